@@ -1,0 +1,95 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each constant is an independent, plain-SQL statement of a query's result over
+the input tables registered as views under their own names (``jams``,
+``street_aliases`` ...).  The test suite runs them in DuckDB and compares with
+the Spark queries; they are not used by the Spark jobs themselves.
+
+Conventions: local time is UTC - 3 h, handled as integer microseconds;
+buckets round half to even; the dashboard period is 2024-03-11 .. 2024-03-25
+and "today" is 2024-04-22.
+"""
+
+# Cleaning, alias mapping, dedup and bucketing shared by the base-derived queries.
+_CLEAN = """
+mapped AS (
+    SELECT epoch_us(j.pub_utc_date) - 10800000000 AS ts_us, j.street, a.new_street, a.line_no,
+           j.level, j.length, j.line_geojson
+    FROM jams j JOIN street_aliases a ON j.street = a.street
+    WHERE j.level IN (3, 4, 5) AND j.city = 'São Paulo'
+),
+dedup AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY ts_us, line_geojson
+                                     ORDER BY street DESC, level DESC, length DESC NULLS LAST,
+                                              line_no ASC) AS rn
+        FROM mapped WHERE line_geojson IS NOT NULL)
+    WHERE rn = 1
+)"""
+
+
+def _bucketed(width_us: int) -> str:
+    return f"""
+bucketed AS (
+    SELECT *, (ts_us // {width_us} + CASE WHEN 2 * (ts_us % {width_us}) > {width_us}
+                   OR (2 * (ts_us % {width_us}) = {width_us} AND (ts_us // {width_us}) % 2 = 1)
+                   THEN 1 ELSE 0 END) * {width_us} AS bucket_us
+    FROM dedup
+),
+base AS (
+    SELECT '3-4-5' AS category, bucket_us, new_street, street, line_geojson,
+           avg(length) / 1000.0 AS length_km
+    FROM bucketed GROUP BY ALL
+    UNION ALL
+    SELECT '4-5' AS category, bucket_us, new_street, street, line_geojson,
+           avg(length) / 1000.0 AS length_km
+    FROM bucketed WHERE level >= 4 GROUP BY ALL
+),
+base_cal AS (
+    SELECT *, make_timestamp(bucket_us) AS bucket,
+           CAST(isodow(make_timestamp(bucket_us)) - 1 AS INTEGER) AS week,
+           CASE WHEN isodow(make_timestamp(bucket_us)) >= 6 THEN 'FD' ELSE 'BD' END AS weekday,
+           strftime(make_timestamp(bucket_us), '%H:%M') AS time_hm
+    FROM base
+)"""
+
+
+_BASE30 = "WITH " + _CLEAN + "," + _bucketed(1_800_000_000)
+_BASE5 = "WITH " + _CLEAN + "," + _bucketed(300_000_000)
+
+# Base rows of category 3-4-5 in the closed period [2024-03-11 00:00, 2024-03-25 00:00].
+_PERIOD = """,
+period AS (
+    SELECT * FROM base_cal
+    WHERE category = '3-4-5' AND length_km IS NOT NULL
+      AND bucket BETWEEN TIMESTAMP '2024-03-11 00:00:00' AND TIMESTAMP '2024-03-25 00:00:00'
+),
+step1 AS (SELECT bucket, new_street, time_hm, sum(length_km) AS length_km FROM period GROUP BY ALL),
+step2 AS (SELECT time_hm, new_street, avg(length_km) AS length_km FROM step1 GROUP BY ALL)
+"""
+
+BASE_30MIN_SQL = _BASE30 + """
+SELECT category, bucket, new_street, street, line_geojson, length_km, week, weekday, time_hm
+FROM base_cal
+"""
+
+BASE_5MIN_SQL = _BASE5 + """
+SELECT category, bucket, new_street, street, line_geojson, length_km, week, weekday, time_hm
+FROM base_cal
+"""
+
+CONGESTION_PROFILE_SQL = _BASE30 + _PERIOD + """
+SELECT time_hm, sum(length_km) AS length_km FROM step2 GROUP BY time_hm
+"""
+
+STREET_BUCKET_SUM_SQL = _BASE30 + _PERIOD + """
+SELECT bucket, new_street, time_hm, length_km FROM step1
+"""
+
+STREET_SLOT_MEAN_SQL = _BASE30 + _PERIOD + """
+SELECT time_hm, new_street, length_km FROM step2
+"""
+
+PROFILE_STREET_SQL = _BASE30 + _PERIOD + """
+SELECT new_street, time_hm, length_km FROM step2
+"""

@@ -73,6 +73,12 @@ def local_date(us: Column | str) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
+def utc_date(utc_ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    days = _div(F.unix_micros(_col(utc_ts)), MICROS_PER_DAY).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def hour_of(us: Column | str) -> Column:
     return _div(F.pmod(_div(_col(us), MICROS_PER_MINUTE), F.lit(1440)), 60).cast("int")
 

@@ -22,6 +22,12 @@ def aliases(spark: SparkSession, root: str) -> DataFrame:
     return tables.bounded_broadcast(spark, root, "street_aliases", df)
 
 
+def alias_streets(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct raw streets of the alias file, broadcast-hinted when checked small."""
+    df = tables.read_table(spark, root, "street_aliases").select("street").distinct()
+    return tables.bounded_broadcast(spark, root, "street_aliases", df)
+
+
 def deduplicated(spark: SparkSession, root: str,
                  local_from_us: int | None = None, local_to_us: int | None = None) -> DataFrame:
     """Deduplicated clean rows (``ts_us`` local micros), optionally for a local time range."""

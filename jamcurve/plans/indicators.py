@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamcurve.functions.numeric import round_half_even
 from jamcurve.operators import profile
 from jamcurve.operators.base import CATEGORY_ALL
 from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, segment_base
@@ -19,9 +20,9 @@ def _tagged(df: DataFrame, tag: str, dims: list[str]) -> DataFrame:
 def _indicator_aggs():
     local = F.when(F.col("curve") == "local", F.col("v"))
     glob = F.when(F.col("curve") == "global", F.col("v"))
-    return [F.bround(F.avg(local), 2).alias("mean_local"),
-            F.bround(F.avg(glob), 2).alias("mean_global"),
-            F.bround(F.stddev_samp(glob), 2).alias("std_global"),
+    return [round_half_even(F.avg(local), 2).alias("mean_local"),
+            round_half_even(F.avg(glob), 2).alias("mean_global"),
+            round_half_even(F.stddev_samp(glob), 2).alias("std_global"),
             F.count(F.when(F.col("curve") == "local", 1)).alias("n_local")]
 
 
@@ -75,8 +76,9 @@ def baseline_build(spark: SparkSession, root: str) -> DataFrame:
     base = segment_base(spark, root, 5).where(F.col("length_km").isNotNull())
     v = F.col("length_km")
     return (profile.three_step(base, ["category"])
-            .select("category", "time_hm", F.bround(v, 1).alias("mean"),
-                    F.bround(v * 0.9, 1).alias("mean_m10"), F.bround(v * 1.1, 1).alias("mean_p10")))
+            .select("category", "time_hm", round_half_even(v, 1).alias("mean"),
+                    round_half_even(v * 0.9, 1).alias("mean_m10"),
+                    round_half_even(v * 1.1, 1).alias("mean_p10")))
 
 
 def scan_baseline(spark: SparkSession, root: str) -> DataFrame:

@@ -57,17 +57,29 @@ base_cal AS (
 _BASE30 = "WITH " + _CLEAN + "," + _bucketed(1_800_000_000)
 _BASE5 = "WITH " + _CLEAN + "," + _bucketed(300_000_000)
 
-# Base rows of category 3-4-5 in the closed period [2024-03-11 00:00, 2024-03-25 00:00].
-_PERIOD = """,
+
+def _round_us(expr: str, width_us: int) -> str:
+    """Half-even rounding of integer microseconds to a multiple of ``width_us``."""
+    return (f"(({expr}) // {width_us} + CASE WHEN 2 * (({expr}) % {width_us}) > {width_us} "
+            f"OR (2 * (({expr}) % {width_us}) = {width_us} AND (({expr}) // {width_us}) % 2 = 1) "
+            f"THEN 1 ELSE 0 END) * {width_us}")
+
+
+def _period(categories: str = "('3-4-5')", dims: str = "") -> str:
+    """Base rows in the closed period [2024-03-11 00:00, 2024-03-25 00:00] and profile steps 1-2."""
+    return f""",
 period AS (
     SELECT * FROM base_cal
-    WHERE category = '3-4-5' AND length_km IS NOT NULL
+    WHERE category IN {categories} AND length_km IS NOT NULL
       AND bucket BETWEEN TIMESTAMP '2024-03-11 00:00:00' AND TIMESTAMP '2024-03-25 00:00:00'
 ),
-step1 AS (SELECT bucket, new_street, time_hm, sum(length_km) AS length_km FROM period GROUP BY ALL),
-step2 AS (SELECT time_hm, new_street, avg(length_km) AS length_km FROM step1 GROUP BY ALL)
+step1 AS (SELECT {dims} bucket, new_street, time_hm, sum(length_km) AS length_km FROM period GROUP BY ALL),
+step2 AS (SELECT {dims} time_hm, new_street, avg(length_km) AS length_km FROM step1 GROUP BY ALL)
 """
 
+
+_PERIOD = _period()
+
 BASE_30MIN_SQL = _BASE30 + """
 SELECT category, bucket, new_street, street, line_geojson, length_km, week, weekday, time_hm
 FROM base_cal
@@ -93,3 +105,427 @@ SELECT time_hm, new_street, length_km FROM step2
 PROFILE_STREET_SQL = _BASE30 + _PERIOD + """
 SELECT new_street, time_hm, length_km FROM step2
 """
+
+# --- loader building blocks ---------------------------------------------------------------
+
+SCAN_JAMS_SQL = """
+SELECT pub_utc_date, street, level, length, line_geojson
+FROM jams
+WHERE level IN (3, 4, 5) AND city = 'São Paulo'
+  AND CAST(make_timestamp(epoch_us(pub_utc_date) - 10800000000) AS DATE)
+      BETWEEN DATE '2024-03-11' AND DATE '2024-03-25'
+"""
+
+STREET_ALIAS_MAP_SQL = """
+SELECT street, arg_min(new_street, line_no) AS new_street, CAST(min(line_no) AS INTEGER) AS line_no,
+       CAST(count(DISTINCT new_street) AS INTEGER) AS n_aliases
+FROM street_aliases GROUP BY street
+"""
+
+KNOWN_STREETS_SQL = """
+SELECT pub_utc_date, street, level, length, line_geojson
+FROM jams
+WHERE level IN (3, 4, 5) AND city = 'São Paulo' AND street IS NOT NULL
+  AND street IN (SELECT street FROM street_aliases)
+"""
+
+LOCAL_TIME_SQL = """
+WITH t AS (
+    SELECT DISTINCT pub_utc_date, make_timestamp(epoch_us(pub_utc_date) - 10800000000) AS ts_local FROM jams
+)
+SELECT pub_utc_date, ts_local, CAST(ts_local AS DATE) AS local_date,
+       CAST(hour(ts_local) AS INTEGER) AS hour, CAST(minute(ts_local) AS INTEGER) AS minute
+FROM t
+"""
+
+ROUND_BUCKET_SQL = f"""
+WITH t AS (SELECT DISTINCT pub_utc_date, epoch_us(pub_utc_date) - 10800000000 AS us FROM jams)
+SELECT pub_utc_date, make_timestamp({_round_us("us", 1_800_000_000)}) AS b30,
+       make_timestamp({_round_us("us", 300_000_000)}) AS b5
+FROM t
+"""
+
+DAY_TYPE_SQL = f"""
+WITH t AS (SELECT DISTINCT pub_utc_date,
+                  make_timestamp({_round_us("epoch_us(pub_utc_date) - 10800000000", 1_800_000_000)}) AS b30
+           FROM jams)
+SELECT pub_utc_date, CAST(isodow(b30) - 1 AS INTEGER) AS week,
+       CASE WHEN isodow(b30) >= 6 THEN 'FD' ELSE 'BD' END AS weekday, strftime(b30, '%H:%M') AS time_hm
+FROM t
+"""
+
+MAP_STREETS_SQL = "WITH " + _CLEAN + """
+SELECT make_timestamp(ts_us) AS ts_local, street, new_street, line_no, level, length, line_geojson
+FROM mapped
+"""
+
+DEDUP_JAMS_SQL = "WITH " + _CLEAN + """
+SELECT make_timestamp(ts_us) AS ts_local, line_geojson, street, new_street, level, length, line_no
+FROM dedup
+"""
+
+# --- profiles -----------------------------------------------------------------------------
+
+PROFILE_DAYTYPE_SQL = _BASE30 + _period(dims="weekday,") + """
+SELECT weekday, time_hm, sum(length_km) AS length_km FROM step2 GROUP BY ALL
+"""
+
+PROFILE_BY_DOW_SQL = _BASE30 + _period(dims="week,") + """
+SELECT week, time_hm, sum(length_km) AS length_km FROM step2 GROUP BY ALL
+"""
+
+PROFILE_CATEGORY_SQL = _BASE30 + _period(categories="('3-4-5', '4-5')", dims="category,") + """
+SELECT category, time_hm, sum(length_km) AS length_km FROM step2 GROUP BY ALL
+"""
+
+PROFILE_CUBE_SQL = _BASE30 + """,
+p AS (
+    SELECT * FROM base_cal
+    WHERE length_km IS NOT NULL
+      AND bucket BETWEEN TIMESTAMP '2024-03-11 00:00:00' AND TIMESTAMP '2024-03-25 00:00:00'
+),
+x AS (SELECT *, 'ALL' AS day_type FROM p UNION ALL SELECT *, weekday AS day_type FROM p),
+s1 AS (SELECT category, day_type, bucket, new_street, time_hm, sum(length_km) AS km FROM x GROUP BY ALL),
+s2 AS (SELECT category, day_type, time_hm, new_street, avg(km) AS km FROM s1 GROUP BY ALL)
+SELECT category, day_type, new_street, time_hm, km AS length_km FROM s2
+UNION ALL
+SELECT category, day_type, NULL AS new_street, time_hm, sum(km) AS length_km FROM s2 GROUP BY ALL
+"""
+
+_PROFILE = _BASE30 + _PERIOD + """,
+prof AS (SELECT time_hm, sum(length_km) AS length_km FROM step2 GROUP BY time_hm)
+"""
+
+PEAK_BANDS_SQL = _PROFILE + """
+SELECT CASE WHEN time_hm BETWEEN '06:00' AND '10:00' THEN 'am'
+            WHEN time_hm BETWEEN '15:00' AND '20:00' THEN 'pm' ELSE 'off' END AS band,
+       CAST(count(*) AS INTEGER) AS n_slots, avg(length_km) AS mean_km, max(length_km) AS max_km
+FROM prof GROUP BY 1
+"""
+
+CATEGORY_SHARE_SQL = _BASE30 + _period(categories="('3-4-5', '4-5')", dims="category,") + """,
+pc AS (SELECT category, time_hm, sum(length_km) AS length_km FROM step2 GROUP BY ALL)
+SELECT a.time_hm, a.length_km AS km_345, coalesce(b.length_km, 0.0) AS km_45,
+       CASE WHEN a.length_km = 0 THEN NULL ELSE coalesce(b.length_km, 0.0) / a.length_km END AS share
+FROM pc a LEFT JOIN pc b ON a.time_hm = b.time_hm AND b.category = '4-5'
+WHERE a.category = '3-4-5'
+"""
+
+WEEKDAY_WEEKEND_COMPARE_SQL = _BASE30 + _period(dims="weekday,") + """,
+pd_ AS (SELECT weekday, time_hm, sum(length_km) AS length_km FROM step2 GROUP BY ALL),
+bd AS (SELECT time_hm, length_km FROM pd_ WHERE weekday = 'BD'),
+fd AS (SELECT time_hm, length_km FROM pd_ WHERE weekday = 'FD')
+SELECT coalesce(bd.time_hm, fd.time_hm) AS time_hm, bd.length_km AS bd_km, fd.length_km AS fd_km,
+       CASE WHEN bd.length_km IS NULL OR fd.length_km IS NULL OR bd.length_km = 0 THEN NULL
+            ELSE (fd.length_km - bd.length_km) / bd.length_km END AS rel_change
+FROM bd FULL OUTER JOIN fd ON bd.time_hm = fd.time_hm
+"""
+
+TOP_STREETS_PEAK_SQL = _BASE30 + _PERIOD + """,
+pk AS (
+    SELECT new_street, avg(length_km) AS peak_km FROM step2
+    WHERE time_hm BETWEEN '06:00' AND '10:00' OR time_hm BETWEEN '15:00' AND '20:00'
+    GROUP BY new_street
+)
+SELECT CAST(row_number() OVER (ORDER BY peak_km DESC, new_street ASC) AS INTEGER) AS rank, new_street, peak_km
+FROM pk ORDER BY peak_km DESC, new_street ASC LIMIT 20
+"""
+
+_DAY_CURVE = _BASE30 + """,
+dc AS (
+    SELECT CAST(bucket AS DATE) AS local_date, time_hm, weekday, sum(length_km) AS length_km
+    FROM base_cal WHERE category = '3-4-5' AND length_km IS NOT NULL GROUP BY ALL
+)
+"""
+
+PROFILE_ALL_DAYS_SQL = _DAY_CURVE + """
+SELECT local_date, time_hm, weekday, length_km FROM dc
+"""
+
+DAILY_PEAK_SQL = _DAY_CURVE + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY local_date ORDER BY length_km DESC, time_hm ASC) AS rn,
+           avg(length_km) OVER (PARTITION BY local_date) AS mean_km
+    FROM dc
+)
+SELECT local_date, time_hm AS peak_time_hm, length_km AS peak_km, mean_km, weekday
+FROM ranked WHERE rn = 1
+"""
+
+# --- indicators and baselines -------------------------------------------------------------
+
+_GLOBAL_STEPS = """,
+g1 AS (SELECT bucket, new_street, time_hm, coalesce(sum(length_km), 0.0) AS km
+       FROM base_cal WHERE category = '3-4-5' GROUP BY ALL),
+g2 AS (SELECT time_hm, new_street, avg(km) AS km FROM g1 GROUP BY ALL)
+"""
+
+PERIOD_INDICATOR_SQL = _BASE30 + _PERIOD + _GLOBAL_STEPS + """,
+loc AS (SELECT time_hm, sum(length_km) AS v FROM step2 GROUP BY time_hm),
+gcurve AS (SELECT time_hm, sum(km) AS v FROM g2 GROUP BY time_hm),
+a AS (SELECT round_even(round(avg(v), 9), 2) AS mean_local FROM loc),
+b AS (SELECT round_even(round(avg(v), 9), 2) AS mean_global,
+             round_even(round(stddev_samp(v), 9), 2) AS std_global FROM gcurve)
+SELECT mean_local, mean_global, std_global, mean_global - std_global AS lower,
+       mean_global + std_global AS upper,
+       CASE WHEN mean_global = 0 THEN NULL ELSE (mean_local - mean_global) / mean_global END AS rel_change
+FROM a, b
+"""
+
+STREET_PERIOD_INDICATOR_SQL = _BASE30 + _PERIOD + _GLOBAL_STEPS + """,
+present AS (
+    SELECT DISTINCT new_street FROM base_cal
+    WHERE category = '3-4-5'
+      AND bucket BETWEEN TIMESTAMP '2024-03-11 00:00:00' AND TIMESTAMP '2024-03-25 00:00:00'
+),
+a AS (SELECT new_street, round_even(round(avg(length_km), 9), 2) AS mean_local FROM step2 GROUP BY new_street),
+b AS (SELECT new_street, round_even(round(avg(km), 9), 2) AS mean_global,
+             round_even(round(stddev_samp(km), 9), 2) AS std_global
+      FROM g2 GROUP BY new_street)
+SELECT p.new_street, a.mean_local, b.mean_global, b.std_global,
+       CASE WHEN b.mean_global = 0 THEN NULL
+            ELSE (a.mean_local - b.mean_global) / b.mean_global END AS rel_change
+FROM present p LEFT JOIN a USING (new_street) LEFT JOIN b USING (new_street)
+"""
+
+_BUILT = _BASE5 + """,
+b5 AS (SELECT * FROM base_cal WHERE length_km IS NOT NULL),
+s1 AS (SELECT category, bucket, new_street, time_hm, sum(length_km) AS km FROM b5 GROUP BY ALL),
+s2 AS (SELECT category, time_hm, new_street, avg(km) AS km FROM s1 GROUP BY ALL),
+built AS (
+    SELECT category, time_hm, round_even(round(sum(km), 9), 1) AS mean, round_even(round(sum(km) * 0.9, 9), 1) AS mean_m10,
+           round_even(round(sum(km) * 1.1, 9), 1) AS mean_p10
+    FROM s2 GROUP BY ALL
+)
+"""
+
+BASELINE_BUILD_SQL = _BUILT + """
+SELECT category, time_hm, mean, mean_m10, mean_p10 FROM built
+"""
+
+SCAN_BASELINE_SQL = """
+SELECT category, substr(time_hm, 1, 5) AS time_hm, mean, mean_m10, mean_p10 FROM baseline_slots
+"""
+
+BASELINE_DRIFT_SQL = _BUILT + """,
+pub AS (SELECT category, substr(time_hm, 1, 5) AS time_hm, mean FROM baseline_slots)
+SELECT coalesce(b.category, p.category) AS category, coalesce(b.time_hm, p.time_hm) AS time_hm,
+       b.mean AS built_mean, p.mean AS published_mean, b.mean - p.mean AS diff,
+       CASE WHEN p.mean = 0 THEN NULL ELSE (b.mean - p.mean) / p.mean END AS rel_change
+FROM built b FULL OUTER JOIN pub p ON b.category = p.category AND b.time_hm = p.time_hm
+"""
+
+# --- validation against the observed slowness curve ---------------------------------------
+
+_OBSERVED_CURRENT = """
+oc AS (
+    SELECT obs_date, slot, km, published_at, n_revisions FROM (
+        SELECT *, row_number() OVER (PARTITION BY obs_date, slot ORDER BY published_at DESC) AS rn,
+               CAST(count(*) OVER (PARTITION BY obs_date, slot) AS INTEGER) AS n_revisions
+        FROM observed_slowness)
+    WHERE rn = 1
+)"""
+
+OBSERVED_CURVE_UPSERT_SQL = "WITH " + _OBSERVED_CURRENT + """
+SELECT obs_date, slot, km, published_at, n_revisions FROM oc
+"""
+
+_PAIRS = _DAY_CURVE + "," + _OBSERVED_CURRENT + """,
+pairs AS (
+    SELECT o.obs_date, o.slot, o.km AS observed, coalesce(d.length_km, 0.0) AS app
+    FROM oc o LEFT JOIN dc d ON d.local_date = o.obs_date AND d.time_hm = o.slot
+    WHERE o.km IS NOT NULL
+)
+"""
+
+CURVE_CORR_SQL = _PAIRS + """
+SELECT count(*) AS n_pairs,
+       CASE WHEN count(*) >= 2 AND stddev_pop(app) > 0 AND stddev_pop(observed) > 0
+            THEN corr(app, observed) END AS corr
+FROM pairs
+"""
+
+DAILY_CURVE_CORR_SQL = _PAIRS + """
+SELECT obs_date, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 2 AND stddev_pop(app) > 0 AND stddev_pop(observed) > 0
+            THEN corr(app, observed) END AS corr
+FROM pairs GROUP BY obs_date
+"""
+
+CURVE_CALIBRATION_SQL = _PAIRS + """
+SELECT CASE WHEN count(*) >= 2 AND var_pop(app) > 0 THEN regr_intercept(observed, app) END AS a,
+       CASE WHEN count(*) >= 2 AND var_pop(app) > 0 THEN regr_slope(observed, app) END AS b,
+       CASE WHEN count(*) >= 2 AND var_pop(app) > 0 THEN regr_r2(observed, app) END AS r2,
+       count(*) AS n_pairs
+FROM pairs
+"""
+
+# --- dimensions and data quality ----------------------------------------------------------
+
+REGION_CENTER_SQL = """
+SELECT region, city_la AS lat, city_lo AS lon, mpbx_center AS center_lat FROM region_centers
+"""
+
+STREET_OPTION_LIST_SQL = """
+SELECT city, street, CAST(row_number() OVER (PARTITION BY city ORDER BY street) AS INTEGER) AS pos
+FROM (SELECT DISTINCT city, street FROM street_options)
+"""
+
+STREET_OPTIONS_COVERAGE_SQL = """
+WITH a AS (SELECT DISTINCT new_street AS street FROM street_aliases),
+o AS (SELECT DISTINCT street FROM street_options WHERE city = 'São Paulo, BR')
+SELECT street, 'alias_only' AS side FROM a WHERE street NOT IN (SELECT street FROM o)
+UNION ALL
+SELECT street, 'options_only' AS side FROM o WHERE street NOT IN (SELECT street FROM a)
+"""
+
+ALIAS_FANOUT_CHECK_SQL = """
+SELECT street, CAST(count(DISTINCT new_street) AS INTEGER) AS n_names,
+       list_sort(list(DISTINCT new_street)) AS new_streets
+FROM street_aliases GROUP BY street HAVING count(DISTINCT new_street) >= 2
+"""
+
+UNKNOWN_STREETS_SQL = """
+SELECT street, count(*) AS n_rows, min(pub_utc_date) AS first_seen, max(pub_utc_date) AS last_seen
+FROM jams
+WHERE level IN (3, 4, 5) AND city = 'São Paulo' AND street IS NOT NULL
+  AND street NOT IN (SELECT street FROM street_aliases)
+GROUP BY street
+"""
+
+LATE_PARTITION_ROWS_SQL = """
+SELECT make_date(year, month, day) AS load_date,
+       CAST(make_timestamp(epoch_us(pub_utc_date)) AS DATE) AS event_date, count(*) AS n_rows
+FROM jams
+WHERE make_date(year, month, day) <> CAST(make_timestamp(epoch_us(pub_utc_date)) AS DATE)
+GROUP BY ALL
+"""
+
+# A usable geometry: a JSON object, type LineString, >= 2 coordinate pairs of two numbers.
+_LINE_OK = """(CASE WHEN json_valid({t}) THEN (
+    json_type({t}) = 'OBJECT'
+    AND coalesce(json_extract_string({t}, '$.type') = 'LineString', FALSE)
+    AND coalesce(json_type({t}, '$.coordinates') = 'ARRAY', FALSE)
+    AND coalesce(json_array_length({t}, '$.coordinates') >= 2, FALSE)
+    AND coalesce(list_bool_and(list_transform(
+            CAST(json_extract({t}, '$.coordinates[*]') AS JSON[]),
+            lambda c: json_type(c) = 'ARRAY' AND json_array_length(c) = 2
+                 AND json_type(c, '$[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                 AND json_type(c, '$[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT'))), FALSE))
+    ELSE FALSE END)"""
+
+GEOMETRY_QUARANTINE_SQL = f"""
+SELECT line_geojson, count(*) AS n_rows FROM jams
+WHERE line_geojson IS NOT NULL AND NOT coalesce({_LINE_OK.format(t="line_geojson")}, FALSE)
+GROUP BY line_geojson
+"""
+
+DUPLICATE_OBSERVATION_REPORT_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM jams GROUP BY ALL),
+p AS (
+    SELECT CAST(make_timestamp(epoch_us(pub_utc_date)) AS DATE) AS event_date, pub_utc_date, line_geojson,
+           sum(copies) AS n, count(*) AS k
+    FROM d GROUP BY ALL
+)
+SELECT event_date, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(n) - sum(k) AS BIGINT) AS n_repeats,
+       count(*) FILTER (WHERE line_geojson IS NOT NULL AND k >= 2) AS n_conflicts
+FROM p GROUP BY event_date
+"""
+
+JAM_QUALITY_REPORT_SQL = """
+WITH r AS (
+    SELECT *, CASE
+        WHEN level IS NULL OR level NOT IN (3, 4, 5) THEN 'level'
+        WHEN city IS NULL OR city <> 'São Paulo' THEN 'city'
+        WHEN street IS NULL THEN 'null_street'
+        WHEN street NOT IN (SELECT street FROM street_aliases) THEN 'unknown_street'
+        WHEN line_geojson IS NULL THEN 'null_geometry'
+    END AS reason FROM jams
+),
+passed AS (SELECT *, count(*) AS copies FROM (SELECT * EXCLUDE (reason) FROM r WHERE reason IS NULL) GROUP BY ALL)
+SELECT reason, count(*) AS n_rows FROM r WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'repeat' AS reason, CAST(sum(copies) - count(*) AS BIGINT) AS n_rows FROM passed
+HAVING sum(copies) - count(*) > 0
+UNION ALL
+SELECT 'kept' AS reason, count(*) AS n_rows FROM passed HAVING count(*) > 0
+"""
+
+# --- map data -----------------------------------------------------------------------------
+
+_SEGMENTS = _BASE30 + _PERIOD + """,
+segs AS (SELECT new_street, line_geojson, CAST(count(DISTINCT bucket) AS INTEGER) AS n_buckets
+         FROM period GROUP BY ALL)
+"""
+
+_POINTS = """,
+geoms AS (SELECT DISTINCT line_geojson FROM segs),
+parsed AS (
+    SELECT line_geojson,
+           CAST(json_extract(line_geojson, '$.coordinates') AS DOUBLE[][]) AS coords
+    FROM geoms WHERE coalesce(""" + _LINE_OK.format(t="line_geojson") + """, FALSE)
+),
+pts AS (
+    SELECT line_geojson, CAST(generate_subscripts(coords, 1) - 1 AS INTEGER) AS pos, unnest(coords) AS c
+    FROM parsed
+)
+"""
+
+MAP_SEGMENTS_SQL = _SEGMENTS + """
+SELECT new_street, line_geojson, n_buckets FROM segs
+"""
+
+MAP_POINTS_SQL = _SEGMENTS + _POINTS + """
+SELECT line_geojson, pos, c[1] AS lon, c[2] AS lat FROM pts
+"""
+
+MAP_CENTER_SQL = _SEGMENTS + _POINTS + """
+SELECT s.new_street, avg(p.c[2]) AS center_lat, count(p.c) AS n_points
+FROM segs s LEFT JOIN pts p ON s.line_geojson = p.line_geojson
+GROUP BY s.new_street
+"""
+
+MAP_POLYLINE_EXPORT_SQL = _SEGMENTS + _POINTS + """,
+sized AS (
+    SELECT s.new_street, s.line_geojson, len(p.coords) + 1 AS n
+    FROM segs s JOIN parsed p ON s.line_geojson = p.line_geojson
+),
+offs AS (
+    SELECT *, sum(n) OVER (PARTITION BY new_street ORDER BY line_geojson
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - n AS off
+    FROM sized
+)
+SELECT o.new_street, CAST(o.off + p.pos + 1 AS BIGINT) AS row_no, p.c[2] AS lat, p.c[1] AS lon
+FROM offs o JOIN pts p ON o.line_geojson = p.line_geojson
+UNION ALL
+SELECT new_street, CAST(off + n AS BIGINT) AS row_no, NULL AS lat, NULL AS lon FROM offs
+"""
+
+ZONE_TAG_SQL = """
+WITH g AS (
+    SELECT DISTINCT line_geojson FROM jams
+    WHERE coalesce(""" + _LINE_OK.format(t="line_geojson") + """, FALSE)
+),
+fp AS (
+    SELECT line_geojson, CAST(json_extract(line_geojson, '$.coordinates[0][0]') AS DOUBLE) AS lon,
+           CAST(json_extract(line_geojson, '$.coordinates[0][1]') AS DOUBLE) AS lat
+    FROM g
+),
+zp AS (
+    SELECT name, generate_subscripts(string_split(points, ';'), 1) AS i, unnest(string_split(points, ';')) AS pt
+    FROM zones
+),
+zv AS (SELECT name, i, CAST(split_part(pt, ',', 1) AS DOUBLE) AS x, CAST(split_part(pt, ',', 2) AS DOUBLE) AS y FROM zp),
+edges AS (
+    SELECT a.name, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+    FROM zv a JOIN zv b ON a.name = b.name AND b.i = a.i + 1
+),
+hits AS (
+    SELECT f.line_geojson, e.name,
+           sum(CASE WHEN (e.y1 > f.lat) <> (e.y2 > f.lat)
+                     AND f.lon < (e.x2 - e.x1) * (f.lat - e.y1) / (e.y2 - e.y1) + e.x1
+                    THEN 1 ELSE 0 END) AS crossings
+    FROM fp f CROSS JOIN edges e GROUP BY ALL
+)
+SELECT line_geojson, name AS zone FROM hits WHERE crossings % 2 = 1
+"""

@@ -11,12 +11,12 @@ and "today" is 2024-04-22.
 """
 
 # Cleaning, alias mapping, dedup and bucketing shared by the base-derived queries.
-_CLEAN = """
+_CLEAN_TEMPLATE = """
 mapped AS (
     SELECT epoch_us(j.pub_utc_date) - 10800000000 AS ts_us, j.street, a.new_street, a.line_no,
            j.level, j.length, j.line_geojson
     FROM jams j JOIN street_aliases a ON j.street = a.street
-    WHERE j.level IN (3, 4, 5) AND j.city = 'São Paulo'
+    WHERE j.level IN (3, 4, 5) AND j.city = 'São Paulo' {extra}
 ),
 dedup AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -26,6 +26,7 @@ dedup AS (
         FROM mapped WHERE line_geojson IS NOT NULL)
     WHERE rn = 1
 )"""
+_CLEAN = _CLEAN_TEMPLATE.format(extra="")
 
 
 def _bucketed(width_us: int) -> str:
@@ -80,6 +81,14 @@ step2 AS (SELECT {dims} time_hm, new_street, avg(length_km) AS length_km FROM st
 
 _PERIOD = _period()
 
+# The loader run for local dates 2024-03-11 .. 2024-03-25 (whole days) only.
+_RANGE = ("AND CAST(make_timestamp(epoch_us(j.pub_utc_date) - 10800000000) AS DATE) "
+          "BETWEEN DATE '2024-03-11' AND DATE '2024-03-25'")
+HISTORICAL_BASE_LOAD_SQL = "WITH " + _CLEAN_TEMPLATE.format(extra=_RANGE) + "," + _bucketed(1_800_000_000) + """
+SELECT category, bucket, new_street, street, line_geojson, length_km, week, weekday, time_hm
+FROM base_cal
+"""
+
 BASE_30MIN_SQL = _BASE30 + """
 SELECT category, bucket, new_street, street, line_geojson, length_km, week, weekday, time_hm
 FROM base_cal
@@ -529,3 +538,209 @@ hits AS (
 )
 SELECT line_geojson, name AS zone FROM hits WHERE crossings % 2 = 1
 """
+
+# --- live feed ----------------------------------------------------------------------------
+
+# First reason a landed document is unusable, or NULL.
+_DOC_REASON = r"""CASE
+    WHEN NOT json_valid(payload) THEN 'unparseable'
+    WHEN json_type(payload) <> 'OBJECT' THEN 'unparseable'
+    WHEN NOT coalesce(regexp_full_match(json_extract_string(payload, '$.endTime'),
+                                        '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}:\d{3}')
+                      AND try_strptime(substr(json_extract_string(payload, '$.endTime'), 1, 19) || '.'
+                                       || substr(json_extract_string(payload, '$.endTime'), 21, 3),
+                                       '%Y-%m-%d %H:%M:%S.%g') IS NOT NULL, FALSE) THEN 'no_end_time'
+    WHEN coalesce(json_type(payload, '$.jams') <> 'ARRAY', TRUE) THEN 'no_jams'
+END"""
+
+_JAM_LIST = ('[{"uuid":"BIGINT","city":"VARCHAR","street":"VARCHAR","level":"INTEGER","length":"DOUBLE",'
+             '"speed":"DOUBLE","delay":"INTEGER","roadType":"INTEGER","line":[{"x":"DOUBLE","y":"DOUBLE"}]}]')
+
+_FEED = f"""
+docs AS (SELECT DISTINCT doc_id, zone, received_at, payload FROM feed_docs),
+checked AS (SELECT *, {_DOC_REASON} AS reason FROM docs),
+valid AS (
+    SELECT doc_id, zone, received_at, json_extract_string(payload, '$.endTime') AS end_text,
+           from_json(json_extract(payload, '$.jams'), '{_JAM_LIST}') AS jams
+    FROM checked WHERE reason IS NULL
+),
+timed AS (
+    SELECT *, strptime(substr(end_text, 1, 19), '%Y-%m-%d %H:%M:%S') AS end_wall,
+           strptime(substr(end_text, 1, 19) || '.' || substr(end_text, 21, 3), '%Y-%m-%d %H:%M:%S.%g') AS end_ms_wall
+    FROM valid
+),
+flat AS (
+    SELECT doc_id, zone, received_at, end_wall, end_ms_wall,
+           CAST(generate_subscripts(jams, 1) - 1 AS INTEGER) AS idx, unnest(jams) AS j
+    FROM timed
+),
+kept AS (
+    SELECT doc_id, idx, zone, received_at, end_wall, end_ms_wall, end_wall - INTERVAL 3 HOUR AS ts_local,
+           j.uuid AS jam_uuid, j.street AS street, j.level AS level, j.length AS length, j.line AS line
+    FROM flat
+    WHERE j.city = 'São Paulo' AND j.level >= 3 AND j.street IN (SELECT street FROM street_aliases)
+)"""
+
+
+def _live_dedup(source: str) -> str:
+    return f""",
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ts_local, street, line
+                                 ORDER BY level DESC NULLS LAST, length DESC NULLS LAST) AS rn
+    FROM {source}
+),
+live AS (
+    SELECT ts_local, street, line, level, length,
+           make_timestamp({_round_us("epoch_us(ts_local)", 300_000_000)}) AS bucket5
+    FROM ranked WHERE rn = 1
+)"""
+
+
+_LIVE = "WITH " + _FEED + _live_dedup("kept")
+_LIVE_ON_TIME = "WITH " + _FEED + """,
+on_time AS (SELECT * FROM kept WHERE epoch_us(received_at) <= epoch_us(end_ms_wall) + 900000000)""" \
+    + _live_dedup("on_time")
+
+STREAM_FEED_SQL = "WITH " + _FEED + """
+SELECT doc_id, idx, zone, ts_local, street, level, length, line FROM kept
+"""
+
+STREAM_DEDUP_SQL = _LIVE + """
+SELECT ts_local, street, line, level, length FROM live
+"""
+
+LIVE_FEED_RECORDER_SQL = _LIVE + """
+SELECT ts_local, street, level, length, bucket5, strftime(bucket5, '%H:%M') AS time_hm, line FROM live
+"""
+
+_SUMS = """,
+sums AS (
+    SELECT bucket5, street, strftime(bucket5, '%H:%M') AS time_hm, sum(length) / 1000.0 AS length_km,
+           count(*) AS n_jams
+    FROM live GROUP BY ALL
+)"""
+
+STREAM_5MIN_SQL = _LIVE + _SUMS + """
+SELECT bucket5, street, time_hm, length_km, n_jams FROM sums
+"""
+
+STREAM_ON_TIME_5MIN_SQL = _LIVE_ON_TIME + _SUMS + """
+SELECT bucket5, street, time_hm, length_km, n_jams FROM sums
+"""
+
+STREAM_STREET_LATEST_SQL = _LIVE + _SUMS + """
+SELECT street, max(bucket5) AS last_bucket5, arg_max(length_km, bucket5) AS length_km,
+       arg_max(n_jams, bucket5) AS n_jams
+FROM sums GROUP BY street
+"""
+
+FEED_QUARANTINE_SQL = "WITH " + _FEED + """
+SELECT doc_id, zone, received_at, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+_ALL_ENTRIES = "WITH " + _FEED + """,
+entries AS (
+    SELECT doc_id, zone, end_wall, end_ms_wall, idx, j.uuid AS jam_uuid, j.city AS city, j.street AS street,
+           j.level AS level, j.length AS length, j.speed AS speed, j.delay AS delay,
+           j.roadType AS road_type, j.line AS line
+    FROM flat
+),
+uz AS (
+    SELECT end_wall AS end_time_utc, zone, jam_uuid, max(street) AS street, max(level) AS level,
+           max(length) AS length
+    FROM entries GROUP BY ALL
+)"""
+
+UNION_ZONES_SQL = _ALL_ENTRIES + """
+SELECT end_time_utc, zone, jam_uuid, street, level, length FROM uz
+"""
+
+STREAM_ZONE_OVERLAP_SQL = _ALL_ENTRIES + """
+SELECT end_time_utc, jam_uuid, CAST(count(DISTINCT zone) AS INTEGER) AS n_zones,
+       list_sort(list(DISTINCT zone)) AS zones
+FROM uz GROUP BY ALL HAVING count(DISTINCT zone) >= 2
+"""
+
+FEED_TO_JAMS_SQL = _ALL_ENTRIES + """,
+one AS (
+    SELECT end_ms_wall AS pub_utc_date, jam_uuid, max(city) AS city, max(street) AS street,
+           max(level) AS level, max(length) AS length, max(speed) AS speed_kmh, max(delay) AS delay_s,
+           max(road_type) AS road_type, max(line) AS line
+    FROM entries GROUP BY ALL
+)
+SELECT pub_utc_date, jam_uuid, city, street, level, length, speed_kmh, delay_s, road_type,
+       '{"type":"LineString","coordinates":['
+       || array_to_string(list_transform(line, lambda p: '[' || CAST(p.x AS VARCHAR) || ','
+                                                  || CAST(p.y AS VARCHAR) || ']'), ',')
+       || ']}' AS line_geojson,
+       CAST(year(pub_utc_date) AS INTEGER) AS year, CAST(month(pub_utc_date) AS INTEGER) AS month,
+       CAST(day(pub_utc_date) AS INTEGER) AS day
+FROM one
+"""
+
+_SNAPSHOT = "WITH " + _FEED + """,
+newest AS (SELECT max(end_wall) AS end_wall FROM timed),
+snap AS (
+    SELECT k.jam_uuid, max(k.level) AS level, max(k.line) AS line, max(k.ts_local) AS ts_local
+    FROM kept k JOIN newest n ON k.end_wall = n.end_wall GROUP BY k.jam_uuid
+)"""
+
+LIVE_MAP_SNAPSHOT_SQL = _SNAPSHOT + """
+SELECT ts_local, jam_uuid, CAST(generate_subscripts(line, 1) - 1 AS INTEGER) AS pos,
+       unnest(line).y AS lat, unnest(line).x AS lon, level
+FROM snap
+"""
+
+LIVE_MAP_45_SQL = _SNAPSHOT + """,
+sized AS (
+    SELECT *, (CASE WHEN level = 3 THEN 0 ELSE len(line) END) + 1 AS n FROM snap
+),
+offs AS (SELECT *, sum(n) OVER (ORDER BY jam_uuid ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - n AS off
+         FROM sized),
+pts AS (
+    SELECT off, level, CAST(generate_subscripts(line, 1) - 1 AS INTEGER) AS pos, unnest(line) AS p
+    FROM offs WHERE level IS DISTINCT FROM 3
+)
+SELECT CAST(off + pos + 1 AS BIGINT) AS row_no, p.y AS lat, p.x AS lon, level FROM pts
+UNION ALL
+SELECT CAST(off + n AS BIGINT) AS row_no, NULL AS lat, NULL AS lon, NULL AS level FROM offs
+"""
+
+# Today's (2024-04-22) live rows: bucket5 from 00:00 to the next day's 00:00, both included.
+_TODAY = """,
+today AS (
+    SELECT *, strftime(bucket5, '%H:%M') AS time_hm FROM live
+    WHERE bucket5 BETWEEN TIMESTAMP '2024-04-22 00:00:00' AND TIMESTAMP '2024-04-23 00:00:00'
+      AND ts_local IS NOT NULL AND street IS NOT NULL AND level IS NOT NULL AND length IS NOT NULL
+      AND line IS NOT NULL
+),
+cats AS (
+    SELECT '3-4-5' AS category, * FROM today UNION ALL SELECT '4-5' AS category, * FROM today WHERE level >= 4
+),
+l1 AS (SELECT category, bucket5, street, time_hm, sum(length / 1000.0) AS km FROM cats GROUP BY ALL),
+l2 AS (SELECT category, time_hm, street, avg(km) AS km FROM l1 GROUP BY ALL),
+l3 AS (SELECT category, time_hm, sum(km) AS length_km FROM l2 GROUP BY ALL),
+pub AS (SELECT category, substr(time_hm, 1, 5) AS time_hm, mean, mean_m10, mean_p10 FROM baseline_slots)
+"""
+
+LIVE_PROFILE_SQL = _LIVE + _TODAY + """
+SELECT time_hm, length_km FROM l3 WHERE category = '3-4-5'
+"""
+
+LIVE_VS_BASELINE_SQL = _LIVE + _TODAY + """
+SELECT p.time_hm, l.length_km AS live_km, p.mean, p.mean_m10, p.mean_p10
+FROM pub p LEFT JOIN l3 l ON l.time_hm = p.time_hm AND l.category = '3-4-5'
+WHERE p.category = '3-4-5'
+"""
+
+LIVE_CATEGORY_VIEW_SQL = _LIVE + _TODAY + """
+SELECT p.category, p.time_hm, l.length_km AS live_km, p.mean, p.mean_m10, p.mean_p10
+FROM pub p LEFT JOIN l3 l ON l.time_hm = p.time_hm AND l.category = p.category
+"""
+
+LIVE_INDICATOR_SQL = _LIVE + _TODAY + """,
+latest AS (SELECT time_hm, length_km FROM l3 WHERE category = '3-4-5' ORDER BY time_hm DESC LIMIT 1)
+SELECT l.time_hm, l.length_km, p.mean,
+       CASE WHEN p.mean IS NULL OR p.mean = 0 THEN NULL ELSE (l.length_km - p.mean) / p.mean END AS rel_change
+FROM latest l LEFT JOIN pub p ON p.time_hm = l.time_hm AND p.category = '3-4-5'
+"""

@@ -129,10 +129,15 @@ def curve_pairs(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("app", F.lit(0.0)).alias("app")))
 
 
+def _pearson(x: str, y: str) -> F.Column:
+    """Pearson correlation, null when a side is constant (no division by zero)."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def _corr_aggs():
     n = F.count("*")
     ok = (n >= 2) & (F.stddev_pop("app") > 0) & (F.stddev_pop("observed") > 0)
-    return [n.alias("n_pairs"), F.when(ok, F.corr("app", "observed")).alias("corr")]
+    return [n.alias("n_pairs"), F.when(ok, _pearson("app", "observed")).alias("corr")]
 
 
 def curve_corr(spark: SparkSession, root: str) -> DataFrame:
@@ -149,8 +154,9 @@ def curve_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares fit observed = a + b * app, with its R^2."""
     n = F.count("*")
     ok = (n >= 2) & (F.var_pop("app") > 0)
+    slope = F.try_divide(F.covar_pop("app", "observed"), F.var_pop("app"))
+    intercept = F.avg("observed") - slope * F.avg("app")
+    r2 = F.when(F.var_pop("observed") == 0, F.lit(1.0)).otherwise(F.pow(_pearson("app", "observed"), 2))
     return curve_pairs(spark, root).agg(
-        F.when(ok, F.regr_intercept("observed", "app")).alias("a"),
-        F.when(ok, F.regr_slope("observed", "app")).alias("b"),
-        F.when(ok, F.regr_r2("observed", "app")).alias("r2"),
+        F.when(ok, intercept).alias("a"), F.when(ok, slope).alias("b"), F.when(ok, r2).alias("r2"),
         n.alias("n_pairs"))

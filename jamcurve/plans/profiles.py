@@ -171,14 +171,26 @@ def daily_peak(spark: SparkSession, root: str) -> DataFrame:
                     (-F.col("b.neg_km")).alias("peak_km"), "mean_km", "weekday"))
 
 
-def slot_km_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 10th / 50th / 90th percentiles of daily slot kilometres per time of day."""
+def slot_km_quantiles(spark: SparkSession, root: str,
+                      quantiles: tuple[float, ...] = (0.1, 0.5, 0.9)) -> DataFrame:
+    """10th / 50th / 90th percentiles of daily slot kilometres per time of day.
+
+    Each percentile is the member of the slot's daily values whose rank (the
+    number of values at most it) lies closest to q * n_days, the smaller value
+    on ties.  The input is already reduced to one value per (date, slot), so a
+    slot's window holds one row per day of history.
+    """
     curve = day_curve(spark, root)
-    q = F.percentile_approx("length_km", [0.1, 0.5, 0.9], accuracy)
-    return (curve.groupBy("time_hm")
-            .agg(F.count("*").alias("n_days"), q.alias("q"))
-            .select("time_hm", "n_days", F.col("q")[0].alias("p10"),
-                    F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")))
+    upto = Window.partitionBy("time_hm").orderBy("length_km") \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (curve.withColumn("le", F.count("*").over(upto))
+              .withColumn("n", F.count("*").over(Window.partitionBy("time_hm"))))
+    picks = [F.min(F.struct(F.abs(F.col("le") - F.col("n") * q).alias("err"),
+                            F.col("length_km").alias("v")))["v"].alias(f"p{int(round(q * 100))}")
+             for q in quantiles]
+    return (ranked.groupBy("time_hm")
+            .agg(F.max("n").alias("n_days"), *picks)
+            .select("time_hm", "n_days", *[f"p{int(round(q * 100))}" for q in quantiles]))
 
 
 # --- base tables as queries ---------------------------------------------------------------

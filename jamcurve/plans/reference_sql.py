@@ -744,3 +744,19 @@ SELECT l.time_hm, l.length_km, p.mean,
        CASE WHEN p.mean IS NULL OR p.mean = 0 THEN NULL ELSE (l.length_km - p.mean) / p.mean END AS rel_change
 FROM latest l LEFT JOIN pub p ON p.time_hm = l.time_hm AND p.category = '3-4-5'
 """
+
+# Rank-closest member per slot: rank = number of daily values at most it.
+SLOT_KM_QUANTILES_SQL = _DAY_CURVE + """,
+r AS (
+    SELECT time_hm, length_km,
+           count(*) OVER (PARTITION BY time_hm ORDER BY length_km
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+           count(*) OVER (PARTITION BY time_hm) AS n
+    FROM dc
+)
+SELECT time_hm, max(n) AS n_days,
+       arg_min(length_km, {'e': abs(le - n * 0.1), 'v': length_km}) AS p10,
+       arg_min(length_km, {'e': abs(le - n * 0.5), 'v': length_km}) AS p50,
+       arg_min(length_km, {'e': abs(le - n * 0.9), 'v': length_km}) AS p90
+FROM r GROUP BY time_hm
+"""

@@ -1,0 +1,94 @@
+"""Every query with reference SQL returns what the SQL states, on the smallest data set."""
+
+from __future__ import annotations
+
+import pytest
+
+import sql_compare
+from jamcurve.plans import blocks, indicators, jobs, live, maps, profiles, quality, reference_sql, streams
+
+CASES = {
+    "congestion_profile": (profiles.congestion_profile, reference_sql.CONGESTION_PROFILE_SQL),
+    "street_bucket_sum": (profiles.street_bucket_sum, reference_sql.STREET_BUCKET_SUM_SQL),
+    "street_slot_mean": (profiles.street_slot_mean, reference_sql.STREET_SLOT_MEAN_SQL),
+    "profile_street": (profiles.profile_street, reference_sql.PROFILE_STREET_SQL),
+    "profile_daytype": (profiles.profile_daytype, reference_sql.PROFILE_DAYTYPE_SQL),
+    "profile_by_dow": (profiles.profile_by_dow, reference_sql.PROFILE_BY_DOW_SQL),
+    "profile_category": (profiles.profile_category, reference_sql.PROFILE_CATEGORY_SQL),
+    "profile_cube": (profiles.profile_cube, reference_sql.PROFILE_CUBE_SQL),
+    "peak_bands": (profiles.peak_bands, reference_sql.PEAK_BANDS_SQL),
+    "category_share": (profiles.category_share, reference_sql.CATEGORY_SHARE_SQL),
+    "weekday_weekend_compare": (profiles.weekday_weekend_compare, reference_sql.WEEKDAY_WEEKEND_COMPARE_SQL),
+    "top_streets_peak": (profiles.top_streets_peak, reference_sql.TOP_STREETS_PEAK_SQL),
+    "profile_all_days": (profiles.profile_all_days, reference_sql.PROFILE_ALL_DAYS_SQL),
+    "daily_peak": (profiles.daily_peak, reference_sql.DAILY_PEAK_SQL),
+    "slot_km_quantiles": (profiles.slot_km_quantiles, reference_sql.SLOT_KM_QUANTILES_SQL),
+    "base_30min": (profiles.base_30min, reference_sql.BASE_30MIN_SQL),
+    "base_5min": (profiles.base_5min, reference_sql.BASE_5MIN_SQL),
+    "scan_jams": (blocks.scan_jams, reference_sql.SCAN_JAMS_SQL),
+    "street_alias_map": (blocks.street_alias_map, reference_sql.STREET_ALIAS_MAP_SQL),
+    "known_streets": (blocks.known_streets, reference_sql.KNOWN_STREETS_SQL),
+    "local_time": (blocks.local_time, reference_sql.LOCAL_TIME_SQL),
+    "round_bucket": (blocks.round_bucket, reference_sql.ROUND_BUCKET_SQL),
+    "day_type": (blocks.day_type, reference_sql.DAY_TYPE_SQL),
+    "map_streets": (blocks.map_streets, reference_sql.MAP_STREETS_SQL),
+    "dedup_jams": (blocks.dedup_jams, reference_sql.DEDUP_JAMS_SQL),
+    "period_indicator": (indicators.period_indicator, reference_sql.PERIOD_INDICATOR_SQL),
+    "street_period_indicator": (indicators.street_period_indicator, reference_sql.STREET_PERIOD_INDICATOR_SQL),
+    "baseline_build": (indicators.baseline_build, reference_sql.BASELINE_BUILD_SQL),
+    "scan_baseline": (indicators.scan_baseline, reference_sql.SCAN_BASELINE_SQL),
+    "baseline_drift": (indicators.baseline_drift, reference_sql.BASELINE_DRIFT_SQL),
+    "curve_corr": (indicators.curve_corr, reference_sql.CURVE_CORR_SQL),
+    "daily_curve_corr": (indicators.daily_curve_corr, reference_sql.DAILY_CURVE_CORR_SQL),
+    "curve_calibration": (indicators.curve_calibration, reference_sql.CURVE_CALIBRATION_SQL),
+    "region_center": (quality.region_center, reference_sql.REGION_CENTER_SQL),
+    "street_option_list": (quality.street_option_list, reference_sql.STREET_OPTION_LIST_SQL),
+    "street_options_coverage": (quality.street_options_coverage, reference_sql.STREET_OPTIONS_COVERAGE_SQL),
+    "alias_fanout_check": (quality.alias_fanout_check, reference_sql.ALIAS_FANOUT_CHECK_SQL),
+    "unknown_streets": (quality.unknown_streets, reference_sql.UNKNOWN_STREETS_SQL),
+    "late_partition_rows": (quality.late_partition_rows, reference_sql.LATE_PARTITION_ROWS_SQL),
+    "geometry_quarantine": (quality.geometry_quarantine, reference_sql.GEOMETRY_QUARANTINE_SQL),
+    "duplicate_observation_report": (quality.duplicate_observation_report,
+                                     reference_sql.DUPLICATE_OBSERVATION_REPORT_SQL),
+    "jam_quality_report": (quality.jam_quality_report, reference_sql.JAM_QUALITY_REPORT_SQL),
+    "map_segments": (maps.map_segments, reference_sql.MAP_SEGMENTS_SQL),
+    "map_points": (maps.map_points, reference_sql.MAP_POINTS_SQL),
+    "map_center": (maps.map_center, reference_sql.MAP_CENTER_SQL),
+    "map_polyline_export": (maps.map_polyline_export, reference_sql.MAP_POLYLINE_EXPORT_SQL),
+    "zone_tag": (maps.zone_tag, reference_sql.ZONE_TAG_SQL),
+    "feed_quarantine": (live.feed_quarantine, reference_sql.FEED_QUARANTINE_SQL),
+    "union_zones": (live.union_zones, reference_sql.UNION_ZONES_SQL),
+    "stream_zone_overlap": (live.stream_zone_overlap, reference_sql.STREAM_ZONE_OVERLAP_SQL),
+    "live_map_snapshot": (live.live_map_snapshot, reference_sql.LIVE_MAP_SNAPSHOT_SQL),
+    "live_map_45": (live.live_map_45, reference_sql.LIVE_MAP_45_SQL),
+    "feed_to_jams": (live.feed_to_jams, reference_sql.FEED_TO_JAMS_SQL),
+    "live_profile": (live.live_profile, reference_sql.LIVE_PROFILE_SQL),
+    "live_vs_baseline": (live.live_vs_baseline, reference_sql.LIVE_VS_BASELINE_SQL),
+    "live_indicator": (live.live_indicator, reference_sql.LIVE_INDICATOR_SQL),
+    "live_category_view": (live.live_category_view, reference_sql.LIVE_CATEGORY_VIEW_SQL),
+    "stream_feed": (streams.stream_feed, reference_sql.STREAM_FEED_SQL),
+    "stream_dedup": (streams.stream_dedup, reference_sql.STREAM_DEDUP_SQL),
+    "stream_5min": (streams.stream_5min, reference_sql.STREAM_5MIN_SQL),
+    "stream_on_time_5min": (streams.stream_on_time_5min, reference_sql.STREAM_ON_TIME_5MIN_SQL),
+    "stream_street_latest": (streams.stream_street_latest, reference_sql.STREAM_STREET_LATEST_SQL),
+    "live_feed_recorder": (streams.live_feed_recorder, reference_sql.LIVE_FEED_RECORDER_SQL),
+    "historical_base_load": (jobs.historical_base_load, reference_sql.HISTORICAL_BASE_LOAD_SQL),
+    "base_incremental_refresh": (jobs.base_incremental_refresh, reference_sql.BASE_30MIN_SQL),
+    "observed_curve_upsert": (jobs.observed_curve_upsert, reference_sql.OBSERVED_CURVE_UPSERT_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def small(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="module")
+def con(small):
+    return sql_compare.duck(small)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, small, con, name):
+    fn, sql = CASES[name]
+    assert sql_compare.mismatch(fn(spark, small), con, sql) is None

@@ -22,17 +22,21 @@ def linestring_points(text: Column | str) -> Column:
     The text parses when it is a JSON object with "type" equal to
     "LineString" and "coordinates" an array of at least two [lon, lat] pairs
     of numbers.  Anything else (null, empty, cut off, other geometry types)
-    gives null, never an error.
+    gives null, never an error.  The text is parsed once per row: the parsed
+    value is bound to a lambda variable instead of being re-parsed for each
+    test.
     """
-    g = F.from_json(_col(text), schemas.GEOJSON_LINE, {"mode": "PERMISSIVE"})
-    coords = g["coordinates"]
-    valid = (
-        (g["type"] == F.lit("LineString"))
-        & (F.size(coords) >= 2)
-        & F.forall(coords, lambda c: (F.size(c) == 2) & c[0].isNotNull() & c[1].isNotNull())
-    )
-    points = F.transform(coords, lambda c: F.struct(c[0].alias("lon"), c[1].alias("lat")))
-    return F.when(F.coalesce(valid, F.lit(False)), points)
+    parsed = F.from_json(_col(text), schemas.GEOJSON_LINE, {"mode": "PERMISSIVE"})
+
+    def points(g: Column) -> Column:
+        coords = g["coordinates"]
+        valid = ((g["type"] == F.lit("LineString"))
+                 & (F.size(coords) >= 2)
+                 & F.forall(coords, lambda c: (F.size(c) == 2) & c[0].isNotNull() & c[1].isNotNull()))
+        return F.when(F.coalesce(valid, F.lit(False)),
+                      F.transform(coords, lambda c: F.struct(c[0].alias("lon"), c[1].alias("lat"))))
+
+    return F.transform(F.array(parsed), points)[0]
 
 
 def parse_ring(points_text: Column | str) -> Column:

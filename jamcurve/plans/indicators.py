@@ -13,13 +13,9 @@ from jamcurve.plans.profiles import day_curve
 from jamcurve.sources import tables
 
 
-def _tagged(df: DataFrame, tag: str, dims: list[str]) -> DataFrame:
-    return df.select(*dims, F.lit(tag).alias("curve"), F.col("length_km").alias("v"))
-
-
 def _indicator_aggs():
-    local = F.when(F.col("curve") == "local", F.col("v"))
-    glob = F.when(F.col("curve") == "global", F.col("v"))
+    local = F.when(F.col("curve") == "local", F.col("length_km"))
+    glob = F.when(F.col("curve") == "global", F.col("length_km"))
     return [round_half_even(F.avg(local), 2).alias("mean_local"),
             round_half_even(F.avg(glob), 2).alias("mean_global"),
             round_half_even(F.stddev_samp(glob), 2).alias("std_global"),
@@ -31,19 +27,39 @@ def _rel_change(value: str, reference: str) -> F.Column:
                   F.try_divide(F.col(value) - F.col(reference), F.col(reference)))
 
 
+def _both_curves(base: DataFrame, start: str, end: str, keep_null_local: bool) -> DataFrame:
+    """Base rows tagged 'global' (all of them) and also 'local' (those in the period).
+
+    Both curves then come out of one pass over one base: the history is
+    scanned, cleaned and deduplicated once, not once per curve.
+    """
+    lo, hi = profile.period_bounds(start, end)
+    local = F.col("bucket_us").between(lo, hi)
+    if not keep_null_local:
+        local = local & F.col("length_km").isNotNull()
+    tags = F.array(F.lit("global"), F.when(local, F.lit("local")))
+    return base.withColumn("curve", F.explode(tags)).where(F.col("curve").isNotNull())
+
+
+def _curve_steps(tagged: DataFrame, dims: list[str]) -> DataFrame:
+    """Steps 1-2 per curve; the baseline ('global') counts an all-null bucket as 0."""
+    sums = profile.bucket_sums(tagged, ["curve", *dims])
+    sums = sums.withColumn("length_km", F.when(F.col("curve") == "global", F.coalesce("length_km", F.lit(0.0)))
+                           .otherwise(F.col("length_km")))
+    return profile.slot_means(sums, ["curve", *dims])
+
+
 def period_indicator(spark: SparkSession, root: str, start: str = DEFAULT_START,
                      end: str = DEFAULT_END) -> DataFrame:
     """Mean congestion of the period against the history's mean +- one sample deviation.
 
     The local curve is the period profile (null lengths dropped); the baseline
     curve is the profile over the whole history, where a bucket of only null
-    lengths sums to 0.  Both curves come out of one base and are reduced by a
-    single aggregation over their tagged union.
+    lengths sums to 0.
     """
     base = segment_base(spark, root, 30).where(F.col("category") == CATEGORY_ALL)
-    local = profile.three_step(profile.in_period(base, start, end))
-    glob = profile.three_step(base, zero_null_sums=True)
-    out = _tagged(local, "local", []).unionByName(_tagged(glob, "global", [])).agg(*_indicator_aggs())
+    curves = profile.slot_totals(_curve_steps(_both_curves(base, start, end, False), []), ["curve"])
+    out = curves.agg(*_indicator_aggs())
     return out.select(
         "mean_local", "mean_global", "std_global",
         (F.col("mean_global") - F.col("std_global")).alias("lower"),
@@ -53,17 +69,15 @@ def period_indicator(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 def street_period_indicator(spark: SparkSession, root: str, start: str = DEFAULT_START,
                             end: str = DEFAULT_END) -> DataFrame:
-    """The period indicator for every street with a base row in the period."""
+    """The period indicator for every street with a base row in the period.
+
+    A street's curves are its step-2 values.  Null lengths stay in the local
+    branch only to show that the street was present; they add nothing to sums
+    and means.
+    """
     base = segment_base(spark, root, 30).where(F.col("category") == CATEGORY_ALL)
-    lo, hi = profile.period_bounds(start, end)
-    # Null lengths are kept in the local branch only to see that the street was
-    # present; they contribute nothing to sums and means.
-    in_period = base.where(F.col("bucket_us").between(lo, hi))
-    local = profile.slot_means(profile.bucket_sums(in_period))
-    glob = profile.slot_means(profile.bucket_sums(base, zero_null_sums=True))
-    dims = ["new_street"]
-    out = (_tagged(local, "local", dims).unionByName(_tagged(glob, "global", dims))
-           .groupBy("new_street").agg(*_indicator_aggs()))
+    means = _curve_steps(_both_curves(base, start, end, True), [])
+    out = means.groupBy("new_street").agg(*_indicator_aggs())
     return out.where(F.col("n_local") > 0).select(
         "new_street", "mean_local", "mean_global", "std_global",
         _rel_change("mean_local", "mean_global").alias("rel_change"))

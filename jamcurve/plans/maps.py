@@ -56,12 +56,14 @@ def map_polyline_export(spark: SparkSession, root: str, start: str = DEFAULT_STA
     sizes (points + separator), so every point gets its row number without a
     global sort of all points.
     """
+    # Segments that do not parse get size 0 and explode to nothing (concat with a
+    # null array is null), so no filter on the parse result is needed; such a
+    # filter would be pushed below the aggregation and parse every base row.
     segs = (map_segments(spark, root, start, end).select("new_street", "line_geojson")
-            .withColumn("pts", geo.linestring_points("line_geojson"))
-            .where(F.col("pts").isNotNull()))
+            .withColumn("pts", geo.linestring_points("line_geojson")))
     w = Window.partitionBy("new_street").orderBy("line_geojson") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sized = segs.withColumn("n", F.size("pts") + 1) \
+    sized = segs.withColumn("n", F.when(F.col("pts").isNull(), F.lit(0)).otherwise(F.size("pts") + 1)) \
         .withColumn("offset", F.sum("n").over(w) - F.col("n"))
     points = sized.select("new_street", F.col("offset"),
                           F.posexplode(F.concat(F.transform("pts", lambda p: F.struct(
@@ -108,10 +110,12 @@ def tag_zones(points: DataFrame, cells: DataFrame, lon: str = "lon", lat: str =
 def zone_tag(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct parsing jam geometry with the feed zones containing its first point."""
     geoms = tables.read_table(spark, root, "jams").select("line_geojson").distinct()
-    first = (geoms.withColumn("pts", geo.linestring_points("line_geojson"))
-             .where(F.col("pts").isNotNull())
-             .select("line_geojson", F.col("pts")[0]["lon"].alias("lon"),
-                     F.col("pts")[0]["lat"].alias("lat")))
+    # The first point comes out of a generator over the parsed points, so the
+    # texts are parsed after the distinct (one parse per geometry) and texts
+    # that do not parse simply yield no row.
+    first = (geoms.select("line_geojson", F.explode(F.slice(geo.linestring_points("line_geojson"), 1, 1))
+                          .alias("p"))
+             .select("line_geojson", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat")))
     cells = zone_cells(tables.read_table(spark, root, "zones"))
     cells = tables.bounded_broadcast(spark, root, "zones", cells)
     return tag_zones(first, cells).select("line_geojson", "zone")

@@ -79,9 +79,14 @@ def late_partition_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def geometry_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Distinct geometry texts that are not usable line strings, with their row counts."""
-    jams = tables.read_table(spark, root, "jams")
-    bad = jams.where(F.col("line_geojson").isNotNull() & geo.linestring_points("line_geojson").isNull())
-    return bad.groupBy("line_geojson").agg(F.count("*").alias("n_rows"))
+    counts = (tables.read_table(spark, root, "jams").where(F.col("line_geojson").isNotNull())
+              .groupBy("line_geojson").agg(F.count("*").alias("n_rows")))
+    # Each distinct text is parsed once, after the counting: the list of its
+    # problems is exploded, so a usable text yields no row.  (A filter on the
+    # parse result would be pushed below the aggregation and parse every row.)
+    issues = F.when(geo.linestring_points("line_geojson").isNull(), F.array(F.lit("unusable_geometry")))
+    bad = counts.select("line_geojson", "n_rows", F.explode(issues).alias("issue"))
+    return bad.select("line_geojson", "n_rows")
 
 
 def duplicate_observation_report(spark: SparkSession, root: str) -> DataFrame:

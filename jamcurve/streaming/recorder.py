@@ -5,8 +5,8 @@
 * :func:`start_live_dedup` -- one row per (instant, street, line) as a windowless
   stateful aggregation; state is dropped once the watermark passes the instant.
 * :func:`start_street_5min` -- five-minute sums per street with repeats removed
-  inside each bucket's state (``applyInPandasWithState``); a bucket's state is
-  dropped once the watermark passes its end.
+  inside each bucket's state (a set of observations); a bucket's state is
+  dropped once the watermark passes it.
 * :func:`start_recorder` -- the recorder: per micro-batch it quarantines unusable
   documents, appends the live log and refreshes the latest-map snapshot, never
   with an older publication.
@@ -18,13 +18,9 @@ neither loses nor duplicates rows); readers keep the newest version per key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jamcurve import schemas
 from jamcurve.functions import timefn as tf
@@ -152,46 +148,44 @@ def read_live_dedup(spark: SparkSession, log_path: str) -> DataFrame:
 
 # --- five-minute sums per street ----------------------------------------------------------
 
-STATE_SCHEMA = "obs array<string>, levels array<int>, lengths array<double>"
 SUMS_SCHEMA = "bucket5_us long, street string, length_km double, n_jams long"
 
 
-def _bucket_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one (level, length) per observation of a street's 5-minute bucket; emit the sums."""
-    bucket5_us, street = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b[["obs", "level", "length"]] for b in batches]
-    if state.exists:
-        obs, levels, lengths = state.get
-        frames.append(pd.DataFrame({"obs": list(obs), "level": list(levels), "length": list(lengths)}))
-    seen = pd.concat(frames, ignore_index=True)
-    seen["level"] = seen["level"].astype("float64")
-    seen["length"] = seen["length"].astype("float64")
-    best = (seen.sort_values(["level", "length"], na_position="first")
-            .drop_duplicates("obs", keep="last"))
-    state.update((best["obs"].tolist(),
-                  [None if pd.isna(v) else int(v) for v in best["level"]],
-                  [None if pd.isna(v) else float(v) for v in best["length"]]))
-    # Close the bucket once event time has passed its end.
-    end_ms = (bucket5_us + tf.LOCAL_OFFSET_MICROS + 5 * tf.MICROS_PER_MINUTE) // 1000
-    state.setTimeoutTimestamp(int(end_ms))
-    total = best["length"].sum(min_count=1)
-    yield pd.DataFrame({"bucket5_us": [int(bucket5_us)], "street": [street],
-                        "length_km": [None if pd.isna(total) else float(total) / 1000.0],
-                        "n_jams": [int(len(best))]})
+def _one_per_observation(seen: Column) -> Column:
+    """Entries of a bucket's observation set, one per observation key.
+
+    Sorted ascending by (key, level, length) with nulls first, the last entry of
+    each key carries its greatest level and, among those, its greatest length.
+    """
+    ordered = F.array_sort(seen)
+    n = F.size(ordered)
+    return F.filter(ordered, lambda x, i: (i == n - 1) | (ordered[i + 1]["obs"] != x["obs"]))
 
 
 def street_5min_sums(rows: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
-    """Streaming per-(bucket5, street) sums over repeated entries; bounded state."""
-    keyed = (rows.withColumn("bucket5_us", tf.round_micros("ts_us", 5))
-             .withColumn("obs", F.concat_ws("|", F.col("ts_us").cast("string"), F.to_json("line")))
-             .select("end_ts", "bucket5_us", "street", "obs", "level", "length"))
-    return (keyed.withWatermark("end_ts", delay)
-            .groupBy("bucket5_us", "street")
-            .applyInPandasWithState(_bucket_state, SUMS_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+    """Streaming per-(bucket5, street) sums over repeated entries, in update mode.
+
+    The state of a group is the set of its distinct (observation, level, length)
+    entries; repeats of an entry collapse in the set, and an observation seen
+    with two levels keeps the greater one when the sums are taken.  The bucket
+    is part of the key and carries the watermark, so a bucket's state is
+    dropped once the stream has passed it.
+    """
+    b5 = tf.round_micros("ts_us", 5)
+    keyed = (rows.withColumn("bucket5_us", b5)
+             .withColumn("bucket5_ts", F.timestamp_micros(F.col("bucket5_us") + F.lit(tf.LOCAL_OFFSET_MICROS)))
+             .withColumn("entry", F.struct(
+                 F.concat_ws("|", F.col("ts_us").cast("string"), F.to_json("line")).alias("obs"),
+                 F.col("level"), F.col("length"))))
+    sets = (keyed.withWatermark("bucket5_ts", delay)
+            .groupBy("bucket5_ts", "bucket5_us", "street")
+            .agg(F.collect_set("entry").alias("seen")))
+    picked = _one_per_observation(F.col("seen"))
+    total = F.aggregate(picked, F.lit(0.0), lambda acc, x: acc + F.coalesce(x["length"], F.lit(0.0)))
+    any_length = F.exists(picked, lambda x: x["length"].isNotNull())
+    return sets.select("bucket5_us", "street",
+                       F.when(any_length, total / 1000.0).alias("length_km"),
+                       F.size(picked).cast("long").alias("n_jams"))
 
 
 def start_street_5min(spark: SparkSession, feed_path: str, streets: DataFrame, log_path: str,

@@ -32,7 +32,7 @@ def _base_from(jams: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _write(base: DataFrame, base_path: str) -> None:
-    (base.select(*base_ops.BASE_COLUMNS, "bucket_date")
+    (base.select(*base_ops.BASE_COLUMNS, "bucket_us", "bucket_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket_date").parquet(base_path))
 
@@ -78,9 +78,24 @@ def refresh_base(spark: SparkSession, root: str, aliases: DataFrame, base_path:
 
 STORED_BASE_SCHEMA = ("category string, bucket timestamp_ntz, new_street string, street string, "
                       "line_geojson string, length_km double, week int, weekday string, "
-                      "time_hm string, bucket_date date")
+                      "time_hm string, bucket_us long, bucket_date date")
 
 
 def read_base(spark: SparkSession, base_path: str) -> DataFrame:
     """The stored base with its public columns."""
     return spark.read.schema(STORED_BASE_SCHEMA).parquet(base_path).select(*base_ops.BASE_COLUMNS)
+
+
+def read_internal(spark: SparkSession, base_path: str, start: str | None = None,
+                  end: str | None = None) -> DataFrame:
+    """The stored base in the internal form of the profile operators.
+
+    With ``start`` / ``end`` (local dates) only the bucket-date partitions of
+    that range are listed and read.
+    """
+    stored = spark.read.schema(STORED_BASE_SCHEMA).parquet(base_path)
+    if start is not None:
+        stored = stored.where(F.col("bucket_date") >= F.lit(dt.date.fromisoformat(start)))
+    if end is not None:
+        stored = stored.where(F.col("bucket_date") <= F.lit(dt.date.fromisoformat(end)))
+    return stored.select("category", "bucket_us", "new_street", "street", "line_geojson", "length_km")

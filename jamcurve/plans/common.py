@@ -36,13 +36,23 @@ def deduplicated(spark: SparkSession, root: str,
 
 
 def segment_base(spark: SparkSession, root: str, minutes: int = 30,
-                 local_from_us: int | None = None, local_to_us: int | None = None) -> DataFrame:
-    """Base rows (internal form with ``bucket_us``) over the whole history or a time range."""
+                 local_from_us: int | None = None, local_to_us: int | None = None,
+                 stored_base: str | None = None) -> DataFrame:
+    """Base rows (internal form with ``bucket_us``) over the whole history or a time range.
+
+    With ``stored_base`` (a 30-minute base written by the loader jobs) the rows
+    are read from that table instead of being rebuilt from the jam history.
+    """
+    if stored_base is not None:
+        if minutes != 30:
+            raise ValueError("the stored base holds 30-minute buckets")
+        from jamcurve.jobs import base_load
+        return base_load.read_internal(spark, stored_base)
     return base_ops.segment_base(deduplicated(spark, root, local_from_us, local_to_us), minutes)
 
 
 def period_segment_base(spark: SparkSession, root: str, start: str, end: str,
-                        minutes: int = 30) -> DataFrame:
+                        minutes: int = 30, stored_base: str | None = None) -> DataFrame:
     """Base rows whose bucket lies in [start 00:00, end 00:00], nulls dropped.
 
     Only observations that can round into the period are read: local time
@@ -53,6 +63,9 @@ def period_segment_base(spark: SparkSession, root: str, start: str, end: str,
     from jamcurve.operators import profile
 
     lo, hi = profile.period_bounds(start, end)
+    if stored_base is not None:
+        from jamcurve.jobs import base_load
+        return profile.in_period(base_load.read_internal(spark, stored_base, start, end), start, end)
     half = minutes * tf.MICROS_PER_MINUTE // 2
     base = segment_base(spark, root, minutes, lo - half, hi + half)
     return profile.in_period(base, start, end)

@@ -17,70 +17,70 @@ from jamcurve.operators.base import CATEGORY_ALL
 from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, period_segment_base, segment_base
 
 
-def _period_all(spark, root, start, end) -> DataFrame:
-    base = period_segment_base(spark, root, start, end)
+def _period_all(spark, root, start, end, stored_base=None) -> DataFrame:
+    base = period_segment_base(spark, root, start, end, stored_base=stored_base)
     return base.where(F.col("category") == CATEGORY_ALL)
 
 
 def street_bucket_sum(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                      end: str = DEFAULT_END) -> DataFrame:
+                      end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Level one of the profile: kilometres per street and 30-minute bucket."""
-    sums = profile.bucket_sums(_period_all(spark, root, start, end))
+    sums = profile.bucket_sums(_period_all(spark, root, start, end, stored_base))
     return sums.select(tf.ntz_from_micros("bucket_us").alias("bucket"), "new_street",
                        "time_hm", "length_km")
 
 
 def street_slot_mean(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                     end: str = DEFAULT_END) -> DataFrame:
+                     end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Level two: typical kilometres per street and time of day (present buckets only)."""
-    means = profile.slot_means(profile.bucket_sums(_period_all(spark, root, start, end)))
+    means = profile.slot_means(profile.bucket_sums(_period_all(spark, root, start, end, stored_base)))
     return means.select("time_hm", "new_street", "length_km")
 
 
 def congestion_profile(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                       end: str = DEFAULT_END) -> DataFrame:
+                       end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """City congestion profile: km of jams by time of day, category 3-4-5, all streets."""
-    return profile.three_step(_period_all(spark, root, start, end)).select("time_hm", "length_km")
+    return profile.three_step(_period_all(spark, root, start, end, stored_base)).select("time_hm", "length_km")
 
 
 def profile_daytype(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                    end: str = DEFAULT_END) -> DataFrame:
+                    end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile split into business days ('BD') and weekends ('FD')."""
-    base = _period_all(spark, root, start, end).withColumn(
+    base = _period_all(spark, root, start, end, stored_base).withColumn(
         "weekday", tf.day_class(tf.weekday_number("bucket_us")))
     return profile.three_step(base, ["weekday"]).select("weekday", "time_hm", "length_km")
 
 
 def profile_by_dow(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END) -> DataFrame:
+                   end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile for each day of the week, Monday = 0 ... Sunday = 6."""
-    base = _period_all(spark, root, start, end).withColumn("week", tf.weekday_number("bucket_us"))
+    base = _period_all(spark, root, start, end, stored_base).withColumn("week", tf.weekday_number("bucket_us"))
     return profile.three_step(base, ["week"]).select("week", "time_hm", "length_km")
 
 
 def profile_street(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END) -> DataFrame:
+                   end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile of every single street (step 3 over one street is its step-2 value)."""
-    return profile.three_step(_period_all(spark, root, start, end), ["new_street"]) \
+    return profile.three_step(_period_all(spark, root, start, end, stored_base), ["new_street"]) \
         .select("new_street", "time_hm", "length_km")
 
 
 def profile_category(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                     end: str = DEFAULT_END) -> DataFrame:
+                     end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile for both severity categories, '3-4-5' and '4-5'."""
-    base = period_segment_base(spark, root, start, end)
+    base = period_segment_base(spark, root, start, end, stored_base=stored_base)
     return profile.three_step(base, ["category"]).select("category", "time_hm", "length_km")
 
 
 def profile_cube(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                 end: str = DEFAULT_END) -> DataFrame:
+                 end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Every dashboard combination: category x day type (ALL/BD/FD) x street or all streets.
 
     Day types are produced by exploding each base row into 'ALL' and its own
     class; the street-or-all choice is one grouping-sets aggregation over the
     step-2 rows (a street's profile is its own step-2 value).
     """
-    base = (period_segment_base(spark, root, start, end)
+    base = (period_segment_base(spark, root, start, end, stored_base=stored_base)
             .withColumn("day_type", F.explode(F.array(
                 F.lit("ALL"), tf.day_class(tf.weekday_number("bucket_us"))))))
     dims = ["category", "day_type"]
@@ -93,9 +93,9 @@ def profile_cube(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def peak_bands(spark: SparkSession, root: str, start: str = DEFAULT_START,
-               end: str = DEFAULT_END) -> DataFrame:
+               end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile summarised inside the morning / evening peak bands and outside them."""
-    prof = congestion_profile(spark, root, start, end)
+    prof = congestion_profile(spark, root, start, end, stored_base)
     return (prof.withColumn("band", profile.peak_band("time_hm"))
             .groupBy("band")
             .agg(F.count("*").cast("int").alias("n_slots"),
@@ -104,9 +104,9 @@ def peak_bands(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def category_share(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END) -> DataFrame:
+                   end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Share of level 4-5 kilometres in all severe (3-4-5) kilometres per time of day."""
-    prof = profile_category(spark, root, start, end)
+    prof = profile_category(spark, root, start, end, stored_base)
     wide = prof.groupBy("time_hm").agg(
         F.max(F.when(F.col("category") == "3-4-5", F.col("length_km"))).alias("km_345"),
         F.max(F.when(F.col("category") == "4-5", F.col("length_km"))).alias("km_45"),
@@ -119,9 +119,9 @@ def category_share(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def weekday_weekend_compare(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                            end: str = DEFAULT_END) -> DataFrame:
+                            end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Business-day against weekend profile, slot by slot, with relative change."""
-    prof = profile_daytype(spark, root, start, end)
+    prof = profile_daytype(spark, root, start, end, stored_base)
     wide = prof.groupBy("time_hm").agg(
         F.max(F.when(F.col("weekday") == "BD", F.col("length_km"))).alias("bd_km"),
         F.max(F.when(F.col("weekday") == "FD", F.col("length_km"))).alias("fd_km"))
@@ -131,9 +131,9 @@ def weekday_weekend_compare(spark: SparkSession, root: str, start: str = DEFAULT
 
 
 def top_streets_peak(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                     end: str = DEFAULT_END, top: int = 20) -> DataFrame:
+                     end: str = DEFAULT_END, top: int = 20, stored_base: str | None = None) -> DataFrame:
     """The streets with the most typical congestion inside the peak bands (top-k report)."""
-    means = street_slot_mean(spark, root, start, end)
+    means = street_slot_mean(spark, root, start, end, stored_base)
     per_street = (means.where(profile.in_peak("time_hm"))
                   .groupBy("new_street").agg(F.avg("length_km").alias("peak_km")))
     ordering = [F.col("peak_km").desc(), F.col("new_street").asc()]
@@ -144,9 +144,9 @@ def top_streets_peak(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 # --- history-wide day curves --------------------------------------------------------------
 
-def day_curve(spark: SparkSession, root: str) -> DataFrame:
+def day_curve(spark: SparkSession, root: str, stored_base: str | None = None) -> DataFrame:
     """km per (local date, slot): sum of category 3-4-5 base kilometres of that bucket."""
-    base = segment_base(spark, root, 30)
+    base = segment_base(spark, root, 30, stored_base=stored_base)
     base = base.where((F.col("category") == CATEGORY_ALL) & F.col("length_km").isNotNull())
     week = tf.weekday_number("bucket_us")
     return (base.groupBy("bucket_us").agg(F.sum("length_km").alias("length_km"))
@@ -155,14 +155,14 @@ def day_curve(spark: SparkSession, root: str) -> DataFrame:
                     tf.day_class(week).alias("weekday"), "length_km"))
 
 
-def profile_all_days(spark: SparkSession, root: str) -> DataFrame:
+def profile_all_days(spark: SparkSession, root: str, stored_base: str | None = None) -> DataFrame:
     """Congestion curve of every single day over the whole history."""
-    return day_curve(spark, root).select("local_date", "time_hm", "weekday", "length_km")
+    return day_curve(spark, root, stored_base).select("local_date", "time_hm", "weekday", "length_km")
 
 
-def daily_peak(spark: SparkSession, root: str) -> DataFrame:
+def daily_peak(spark: SparkSession, root: str, stored_base: str | None = None) -> DataFrame:
     """Per day: the peak slot (earliest on ties), its kilometres and the day's mean."""
-    curve = day_curve(spark, root)
+    curve = day_curve(spark, root, stored_base)
     best = F.min(F.struct((-F.col("length_km")).alias("neg_km"), F.col("time_hm")))
     return (curve.groupBy("local_date")
             .agg(best.alias("b"), F.avg("length_km").alias("mean_km"),
@@ -172,7 +172,8 @@ def daily_peak(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slot_km_quantiles(spark: SparkSession, root: str,
-                      quantiles: tuple[float, ...] = (0.1, 0.5, 0.9)) -> DataFrame:
+                      quantiles: tuple[float, ...] = (0.1, 0.5, 0.9),
+                      stored_base: str | None = None) -> DataFrame:
     """10th / 50th / 90th percentiles of daily slot kilometres per time of day.
 
     Each percentile is the member of the slot's daily values whose rank (the
@@ -180,7 +181,7 @@ def slot_km_quantiles(spark: SparkSession, root: str,
     on ties.  The input is already reduced to one value per (date, slot), so a
     slot's window holds one row per day of history.
     """
-    curve = day_curve(spark, root)
+    curve = day_curve(spark, root, stored_base)
     upto = Window.partitionBy("time_hm").orderBy("length_km") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (curve.withColumn("le", F.count("*").over(upto))

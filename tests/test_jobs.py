@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import collect, utc, write_tables
@@ -48,3 +49,17 @@ def test_range_load_rerun_is_idempotent(spark, data_root, tmp_path):
     first = base_load.read_base(spark, path).collect()
     base_load.load_base_range(spark, root, dims, path, "2024-03-11", "2024-03-17")
     assert sorted(map(tuple, first)) == sorted(map(tuple, base_load.read_base(spark, path).collect()))
+
+
+def test_profiles_over_the_stored_base_equal_profiles_over_the_history(spark, data_root, tmp_path):
+    root = f"{data_root}/sf0.001"
+    path = str(tmp_path / "base")
+    base_load.refresh_base(spark, root, aliases(spark, root), path, jobs.load_dates(spark, root))
+    for query, value in ((profiles.congestion_profile, "length_km"), (profiles.profile_cube, "length_km"),
+                         (profiles.daily_peak, "mean_km")):
+        direct = {tuple(v for k, v in r.items() if k != value): r[value] for r in collect(query(spark, root))}
+        stored = {tuple(v for k, v in r.items() if k != value): r[value]
+                  for r in collect(query(spark, root, stored_base=path))}
+        assert direct.keys() == stored.keys()
+        for k in direct:   # equal up to the order of floating-point additions
+            assert stored[k] == pytest.approx(direct[k], rel=1e-9)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jamcurve import schemas
 from jamcurve.functions import geo
 from jamcurve.functions import timefn as tf
 from jamcurve.plans.common import DEFAULT_AS_OF, alias_streets
@@ -41,17 +42,27 @@ def live_log(spark: SparkSession, root: str, docs: DataFrame | None = None) -> D
                        tf.ntz_from_micros("bucket5_us").alias("bucket5"), "time_hm", "line")
 
 
-def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Documents that cannot be used, with the first failing reason (one row per doc_id).
+def quarantined_documents(docs: DataFrame) -> DataFrame:
+    """Unusable documents, one row per doc_id, with reason and payload.
 
     The reason is computed row by row before any shuffle; only failing
     documents are then reduced to one row per id.
     """
-    docs = feed_docs(spark, root).withColumn("reason", feed.quarantine_reason("payload"))
-    bad = docs.where(F.col("reason").isNotNull())
+    bad = docs.withColumn("reason", feed.quarantine_reason("payload")).where(F.col("reason").isNotNull())
     return (bad.groupBy("doc_id")
-            .agg(F.min(F.struct("zone", "received_at", "reason")).alias("d"))
-            .select("doc_id", "d.zone", "d.received_at", "d.reason"))
+            .agg(F.min(F.struct("zone", "received_at", "reason", "payload")).alias("d"))
+            .select("doc_id", "d.zone", "d.received_at", "d.reason", "d.payload"))
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write unusable documents with their payload to a quarantine table; report them."""
+    from jamcurve.session import fresh_dir
+
+    path = fresh_dir(spark, "feed-quarantine")
+    quarantined_documents(feed_docs(spark, root)).write.mode("overwrite").parquet(path)
+    stored = spark.read.schema("doc_id long, zone string, received_at timestamp, reason string, "
+                               "payload string").parquet(path)
+    return stored.select("doc_id", "zone", "received_at", "reason")
 
 
 def union_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -126,8 +137,19 @@ def live_map_45(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_to_jams(spark: SparkSession, root: str) -> DataFrame:
+    """Append the feed to a jam table (twice: the rerun adds nothing) and return that table."""
+    from jamcurve.jobs.feed_append import append_feed
+    from jamcurve.session import fresh_dir
+
+    target, ledger = fresh_dir(spark, "feed-jams"), fresh_dir(spark, "feed-jams-ledger")
+    for _ in range(2):
+        append_feed(spark, feed_docs(spark, root), feed_jam_rows, target, ledger)
+    return spark.read.schema(schemas.JAMS).parquet(target).select(*schemas.JAMS.fieldNames())
+
+
+def feed_jam_rows(docs: DataFrame) -> DataFrame:
     """Feed entries in the shape of the historical jam table, one per (publication, jam)."""
-    entries = feed.jam_entries(feed_docs(spark, root))
+    entries = feed.jam_entries(docs)
     one = (entries.groupBy(F.col("end_ms_ts").alias("pub_utc_date"), "jam_uuid")
            .agg(F.max(F.struct("city", "street", "level", "length", "speed", "delay",
                                "road_type", "line")).alias("e")))

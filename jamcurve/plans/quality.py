@@ -77,9 +77,9 @@ def late_partition_rows(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("load_date", "event_date").agg(F.count("*").alias("n_rows")))
 
 
-def geometry_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def unusable_geometries(jams: DataFrame) -> DataFrame:
     """Distinct geometry texts that are not usable line strings, with their row counts."""
-    counts = (tables.read_table(spark, root, "jams").where(F.col("line_geojson").isNotNull())
+    counts = (jams.where(F.col("line_geojson").isNotNull())
               .groupBy("line_geojson").agg(F.count("*").alias("n_rows")))
     # Each distinct text is parsed once, after the counting: the list of its
     # problems is exploded, so a usable text yields no row.  (A filter on the
@@ -89,6 +89,26 @@ def geometry_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return bad.select("line_geojson", "n_rows")
 
 
+def geometry_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write the jam rows carrying unusable geometries to a quarantine table; report the texts.
+
+    The report (one row per bad text) is stored first; the affected rows are
+    then selected by a join with it, broadcast when its size is checked small.
+    """
+    from jamcurve.session import fresh_dir
+
+    jams = tables.read_table(spark, root, "jams")
+    report_path, rows_path = fresh_dir(spark, "geometry-report"), fresh_dir(spark, "geometry-quarantine")
+    unusable_geometries(jams).write.mode("overwrite").parquet(report_path)
+    report = spark.read.schema("line_geojson string, n_rows long").parquet(report_path)
+    texts = report.select("line_geojson")
+    if report.count() <= tables.BROADCAST_MAX_ROWS:
+        texts = F.broadcast(texts)
+    (jams.join(texts, "line_geojson", "left_semi")
+     .write.mode("overwrite").partitionBy("year", "month", "day").parquet(rows_path))
+    return report
+
+
 def duplicate_observation_report(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: rows, exact repeats, and (instant, geometry) pairs with conflicting rows."""
     jams = tables.read_table(spark, root, "jams")

@@ -129,3 +129,19 @@ def test_feed_to_jams_formats_geometry(spark, root):
     assert len(big) == 1
     assert big[0]["line_geojson"] == '{"type":"LineString","coordinates":[[-46.6,-23.5],[-46.61,-23.51]]}'
     assert (big[0]["year"], big[0]["month"], big[0]["day"]) == (2024, 4, 22)
+
+
+def test_feed_append_skips_documents_and_jams_already_stored(spark, root, tmp_path):
+    from jamcurve.jobs.feed_append import append_feed
+
+    target, ledger = str(tmp_path / "jams"), str(tmp_path / "ledger")
+    docs = live.feed_docs(spark, root)
+    append_feed(spark, docs, live.feed_jam_rows, target, ledger)
+    first = spark.read.parquet(target).count()
+    append_feed(spark, docs, live.feed_jam_rows, target, ledger)          # rerun
+    refetch = write_tables(spark, tmp_path / "refetch", feed_docs=[
+        (100, "Z3", utc("2024-04-22 11:27:00"), feed_rows()[0][3])])      # same document, new id
+    append_feed(spark, live.feed_docs(spark, refetch), live.feed_jam_rows, target, ledger)
+    stored = spark.read.parquet(target)
+    assert stored.count() == first == 4
+    assert stored.select("pub_utc_date", "jam_uuid").distinct().count() == 4

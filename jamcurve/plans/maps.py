@@ -119,3 +119,28 @@ def zone_tag(spark: SparkSession, root: str) -> DataFrame:
     cells = zone_cells(tables.read_table(spark, root, "zones"))
     cells = tables.bounded_broadcast(spark, root, "zones", cells)
     return tag_zones(first, cells).select("line_geojson", "zone")
+
+
+def first_point_zones(geoms: DataFrame, cells: DataFrame) -> DataFrame:
+    """(line_geojson, zone) for distinct geometry texts whose first point lies in a zone."""
+    first = (geoms.select("line_geojson", F.explode(F.slice(geo.linestring_points("line_geojson"), 1, 1))
+                          .alias("p"))
+             .select("line_geojson", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat")))
+    return tag_zones(first, cells).select("line_geojson", "zone")
+
+
+def zone_profile(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                 stored_base: str | None = None) -> DataFrame:
+    """Congestion profile of each feed zone for a period (category 3-4-5, all days).
+
+    A segment belongs to every zone containing its first point; each zone's
+    profile is the three-step profile over its segments' base rows.  Segments
+    are tagged once per distinct geometry, then joined back to the base rows.
+    """
+    from jamcurve.operators import profile
+
+    base = (period_segment_base(spark, root, start, end, stored_base=stored_base)
+            .where(F.col("category") == CATEGORY_ALL))
+    cells = tables.bounded_broadcast(spark, root, "zones", zone_cells(tables.read_table(spark, root, "zones")))
+    tags = first_point_zones(base.select("line_geojson").distinct(), cells)
+    return profile.three_step(base.join(tags, "line_geojson"), ["zone"]).select("zone", "time_hm", "length_km")

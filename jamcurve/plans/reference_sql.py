@@ -760,3 +760,29 @@ SELECT time_hm, max(n) AS n_days,
        arg_min(length_km, {'e': abs(le - n * 0.9), 'v': length_km}) AS p90
 FROM r GROUP BY time_hm
 """
+
+# Zone of a segment: every feed polygon containing its first point (even-odd rule).
+ZONE_PROFILE_SQL = _BASE30 + _PERIOD + """,
+g AS (SELECT DISTINCT line_geojson FROM period),
+fp AS (
+    SELECT line_geojson, CAST(json_extract(line_geojson, '$.coordinates[0][0]') AS DOUBLE) AS lon,
+           CAST(json_extract(line_geojson, '$.coordinates[0][1]') AS DOUBLE) AS lat
+    FROM g WHERE coalesce(""" + _LINE_OK.format(t="line_geojson") + """, FALSE)
+),
+zp AS (
+    SELECT name, generate_subscripts(string_split(points, ';'), 1) AS i, unnest(string_split(points, ';')) AS pt
+    FROM zones
+),
+zv AS (SELECT name, i, CAST(split_part(pt, ',', 1) AS DOUBLE) AS x, CAST(split_part(pt, ',', 2) AS DOUBLE) AS y FROM zp),
+edges AS (SELECT a.name, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2 FROM zv a JOIN zv b ON a.name = b.name AND b.i = a.i + 1),
+tags AS (
+    SELECT f.line_geojson, e.name AS zone FROM fp f CROSS JOIN edges e GROUP BY ALL
+    HAVING sum(CASE WHEN (e.y1 > f.lat) <> (e.y2 > f.lat)
+                     AND f.lon < (e.x2 - e.x1) * (f.lat - e.y1) / (e.y2 - e.y1) + e.x1
+                    THEN 1 ELSE 0 END) % 2 = 1
+),
+z1 AS (SELECT t.zone, p.bucket, p.new_street, p.time_hm, sum(p.length_km) AS km
+       FROM period p JOIN tags t ON p.line_geojson = t.line_geojson GROUP BY ALL),
+z2 AS (SELECT zone, time_hm, new_street, avg(km) AS km FROM z1 GROUP BY ALL)
+SELECT zone, time_hm, sum(km) AS length_km FROM z2 GROUP BY ALL
+"""

@@ -130,3 +130,18 @@ def test_baseline_bands_are_ordered(spark, data_root):
     rows = collect(indicators.baseline_build(spark, f"{data_root}/sf0.001"))
     assert rows
     assert all(r["mean_m10"] <= r["mean"] <= r["mean_p10"] for r in rows)
+
+
+def test_partitioned_jam_layout_is_pruned_and_gives_the_same_profile(spark, data_root, tmp_path):
+    from jamcurve.sources import tables
+
+    src = f"{data_root}/sf0.001"
+    dst = str(tmp_path)
+    tables.read_table(spark, src, "jams").write.partitionBy("year", "month", "day").parquet(f"{dst}/jams.parquet")
+    tables.read_table(spark, src, "street_aliases").write.parquet(f"{dst}/street_aliases.parquet")
+    df = profiles.congestion_profile(spark, dst)
+    scan_filters = df._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [" in scan_filters and "make_date(year" in scan_filters
+    got = {r["time_hm"]: r["length_km"] for r in collect(df)}
+    want = {r["time_hm"]: r["length_km"] for r in collect(profiles.congestion_profile(spark, src))}
+    assert got == pytest.approx(want)

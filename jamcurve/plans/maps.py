@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcurve.functions import geo
+from jamcurve.operators import sequence
 from jamcurve.operators.base import CATEGORY_ALL
 from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, period_segment_base
 from jamcurve.sources import tables
@@ -54,23 +55,21 @@ def map_polyline_export(spark: SparkSession, root: str, start: str = DEFAULT_STA
 
     Segments are numbered per street in text order by a running sum of their
     sizes (points + separator), so every point gets its row number without a
-    global sort of all points.
+    global sort of all points; the running sum is computed slice by slice, so a
+    street with very many segments is spread over many tasks.
     """
-    # Segments that do not parse get size 0 and explode to nothing (concat with a
-    # null array is null), so no filter on the parse result is needed; such a
-    # filter would be pushed below the aggregation and parse every base row.
-    segs = (map_segments(spark, root, start, end).select("new_street", "line_geojson")
-            .withColumn("pts", geo.linestring_points("line_geojson")))
-    w = Window.partitionBy("new_street").orderBy("line_geojson") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sized = segs.withColumn("n", F.when(F.col("pts").isNull(), F.lit(0)).otherwise(F.size("pts") + 1)) \
-        .withColumn("offset", F.sum("n").over(w) - F.col("n"))
-    points = sized.select("new_street", F.col("offset"),
-                          F.posexplode(F.concat(F.transform("pts", lambda p: F.struct(
-                              p["lat"].alias("lat"), p["lon"].alias("lon"))),
-                              F.array(F.struct(F.lit(None).cast("double").alias("lat"),
-                                               F.lit(None).cast("double").alias("lon")))))
-                          .alias("pos", "p"))
+    # A segment that does not parse has size 0 and explodes to nothing (concat
+    # with a null array is null); no filter on the parse result is needed, which
+    # Catalyst would push below the aggregation and evaluate on every base row.
+    segs = map_segments(spark, root, start, end).select("new_street", "line_geojson")
+    pts = geo.linestring_points("line_geojson")
+    sized = segs.withColumn("n", F.when(pts.isNull(), F.lit(0)).otherwise(F.size(pts) + 1).cast("long"))
+    numbered = sequence.running_offsets(sized, "new_street", "line_geojson", "n")
+    rows = F.concat(F.transform(geo.linestring_points("line_geojson"),
+                                lambda p: F.struct(p["lat"].alias("lat"), p["lon"].alias("lon"))),
+                    F.array(F.struct(F.lit(None).cast("double").alias("lat"),
+                                     F.lit(None).cast("double").alias("lon"))))
+    points = numbered.select("new_street", "offset", F.posexplode(rows).alias("pos", "p"))
     return points.select("new_street", (F.col("offset") + F.col("pos") + 1).cast("long").alias("row_no"),
                          F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"))
 

@@ -204,3 +204,31 @@ def base_30min(spark: SparkSession, root: str) -> DataFrame:
 def base_5min(spark: SparkSession, root: str) -> DataFrame:
     """Per-segment mean km per 5-minute bucket, both categories, whole history."""
     return base_ops.present_base(segment_base(spark, root, 5))
+
+
+def segment_persistence(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                        end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+    """Per segment and local day: the longest run of consecutive congested 30-minute buckets.
+
+    Category 3-4-5 base rows of the period (nulls dropped).  Runs are found by
+    the gaps-and-islands rule: within a (street, segment, day) the bucket
+    index minus its rank is constant along a run.  A window holds at most the
+    48 buckets of one segment-day.  ``run_start`` is the slot where the
+    longest run begins (the earliest on ties).
+    """
+    base = _period_all(spark, root, start, end, stored_base)
+    slot = (F.col("bucket_us") / F.lit(30 * tf.MICROS_PER_MINUTE)).cast("long")
+    keyed = (base.select("new_street", "line_geojson", "bucket_us").distinct()
+             .withColumn("local_date", tf.local_date("bucket_us"))
+             .withColumn("slot", slot))
+    seg_day = ["new_street", "line_geojson", "local_date"]
+    rank = F.row_number().over(Window.partitionBy(*seg_day).orderBy("slot"))
+    runs = (keyed.withColumn("island", F.col("slot") - rank)
+            .groupBy(*seg_day, "island")
+            .agg(F.count("*").alias("run_len"), F.min("bucket_us").alias("run_from")))
+    best = F.max(F.struct(F.col("run_len"), (-F.col("run_from")).alias("neg_from")))
+    return (runs.groupBy(*seg_day)
+            .agg(F.sum("run_len").alias("n_buckets"), best.alias("b"))
+            .select(*seg_day, F.col("n_buckets").cast("int").alias("n_buckets"),
+                    F.col("b.run_len").cast("int").alias("longest_run"),
+                    tf.hm_label(-F.col("b.neg_from")).alias("run_start")))

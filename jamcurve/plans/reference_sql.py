@@ -786,3 +786,28 @@ z1 AS (SELECT t.zone, p.bucket, p.new_street, p.time_hm, sum(p.length_km) AS km
 z2 AS (SELECT zone, time_hm, new_street, avg(km) AS km FROM z1 GROUP BY ALL)
 SELECT zone, time_hm, sum(km) AS length_km FROM z2 GROUP BY ALL
 """
+
+# Gaps and islands over the distinct congested buckets of each segment-day.
+SEGMENT_PERSISTENCE_SQL = _BASE30 + _PERIOD + """,
+k AS (SELECT DISTINCT new_street, line_geojson, bucket_us FROM period),
+s AS (
+    SELECT *, CAST(make_timestamp(bucket_us) AS DATE) AS local_date, bucket_us // 1800000000 AS slot FROM k
+),
+isl AS (
+    SELECT *, slot - row_number() OVER (PARTITION BY new_street, line_geojson, local_date ORDER BY slot) AS island
+    FROM s
+),
+runs AS (
+    SELECT new_street, line_geojson, local_date, island, count(*) AS run_len, min(bucket_us) AS run_from
+    FROM isl GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY new_street, line_geojson, local_date
+                                 ORDER BY run_len DESC, run_from ASC) AS rn,
+           sum(run_len) OVER (PARTITION BY new_street, line_geojson, local_date) AS n_buckets
+    FROM runs
+)
+SELECT new_street, line_geojson, local_date, CAST(n_buckets AS INTEGER) AS n_buckets,
+       CAST(run_len AS INTEGER) AS longest_run, strftime(make_timestamp(run_from), '%H:%M') AS run_start
+FROM ranked WHERE rn = 1
+"""

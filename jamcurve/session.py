@@ -46,14 +46,18 @@ def build_session(master: str | None = None, app_name: str = "jamcurve",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stored tables, stream checkpoints and lineage cuts.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local test run) a fresh temporary folder is created and set.
+    It is the cluster's ``spark.checkpoint.dir``.  Only when a local-mode
+    session has none (a test run) a fresh temporary folder is created and set;
+    on a cluster a machine-local folder would not be shared, so the setting is
+    required there.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="jamcurve-")
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:

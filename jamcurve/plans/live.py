@@ -7,6 +7,8 @@ the final state that the streams converge to.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -223,3 +225,28 @@ def live_indicator(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
                       F.when(F.col("mean") != 0, F.try_divide(F.col("length_km") - F.col("mean"),
                                                               F.col("mean"))).alias("rel_change"))
 
+
+
+def live_vs_history_day(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Today's live 5-minute profile against the same weekday's profile rebuilt from history.
+
+    The history curve is the three-step profile of category 3-4-5 over the
+    5-minute base rows (nulls dropped) of every earlier date with the same day
+    of week as ``as_of``.  One row per slot present in either curve.
+    """
+    from jamcurve.operators import profile
+    from jamcurve.plans.common import segment_base
+
+    today_us = tf.day_start_micros(as_of)
+    week = dt.date.fromisoformat(as_of).weekday()
+    base = segment_base(spark, root, 5)
+    history = base.where((F.col("category") == "3-4-5") & F.col("length_km").isNotNull()
+                         & (tf.weekday_number("bucket_us") == week) & (F.col("bucket_us") < today_us))
+    hist = profile.three_step(history).select("time_hm", F.col("length_km").alias("hist_km"))
+    live = live_profile(spark, root, as_of).select("time_hm", F.col("length_km").alias("live_km"))
+    both = (live.select("time_hm", "live_km", F.lit(None).cast("double").alias("hist_km"))
+            .unionByName(hist.select("time_hm", F.lit(None).cast("double").alias("live_km"), "hist_km"))
+            .groupBy("time_hm").agg(F.max("live_km").alias("live_km"), F.max("hist_km").alias("hist_km")))
+    return both.withColumn("rel_change", F.when(F.col("hist_km") != 0,
+                                                F.try_divide(F.col("live_km") - F.col("hist_km"),
+                                                             F.col("hist_km"))))

@@ -811,3 +811,21 @@ SELECT new_street, line_geojson, local_date, CAST(n_buckets AS INTEGER) AS n_buc
        CAST(run_len AS INTEGER) AS longest_run, strftime(make_timestamp(run_from), '%H:%M') AS run_start
 FROM ranked WHERE rn = 1
 """
+
+# History: 5-minute base rows of earlier Mondays (2024-04-22 is a Monday), three-step profile.
+LIVE_VS_HISTORY_DAY_SQL = "WITH " + _CLEAN + "," + _bucketed(300_000_000) + "," + _FEED + _live_dedup("kept") \
+    + _TODAY + """,
+h0 AS (
+    SELECT * FROM base_cal
+    WHERE category = '3-4-5' AND length_km IS NOT NULL AND week = 0
+      AND bucket < TIMESTAMP '2024-04-22 00:00:00'
+),
+h1 AS (SELECT bucket, new_street, time_hm, sum(length_km) AS km FROM h0 GROUP BY ALL),
+h2 AS (SELECT time_hm, new_street, avg(km) AS km FROM h1 GROUP BY ALL),
+hist AS (SELECT time_hm, sum(km) AS hist_km FROM h2 GROUP BY ALL),
+lv AS (SELECT time_hm, length_km AS live_km FROM l3 WHERE category = '3-4-5')
+SELECT coalesce(lv.time_hm, hist.time_hm) AS time_hm, lv.live_km, hist.hist_km,
+       CASE WHEN hist.hist_km IS NULL OR lv.live_km IS NULL OR hist.hist_km = 0 THEN NULL
+            ELSE (lv.live_km - hist.hist_km) / hist.hist_km END AS rel_change
+FROM lv FULL OUTER JOIN hist ON lv.time_hm = hist.time_hm
+"""

@@ -58,6 +58,7 @@ CASES = {
     "zone_tag": (maps.zone_tag, reference_sql.ZONE_TAG_SQL),
     "zone_profile": (maps.zone_profile, reference_sql.ZONE_PROFILE_SQL),
     "segment_persistence": (profiles.segment_persistence, reference_sql.SEGMENT_PERSISTENCE_SQL),
+    "live_vs_history_day": (live.live_vs_history_day, reference_sql.LIVE_VS_HISTORY_DAY_SQL),
     "feed_quarantine": (live.feed_quarantine, reference_sql.FEED_QUARANTINE_SQL),
     "union_zones": (live.union_zones, reference_sql.UNION_ZONES_SQL),
     "stream_zone_overlap": (live.stream_zone_overlap, reference_sql.STREAM_ZONE_OVERLAP_SQL),

@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from jamcurve import schemas
 from jamcurve.functions import geo
 from jamcurve.functions import timefn as tf
+from jamcurve.operators.live import live_profile_of, snapshot_entries, snapshot_points, with_bucket5
 from jamcurve.plans.common import DEFAULT_AS_OF, alias_streets
 from jamcurve.plans.indicators import scan_baseline
 from jamcurve.sources import feed, tables
 
-LIVE_LOG_COLUMNS = ["ts_local", "street", "level", "length", "bucket5", "time_hm", "line"]
-
-
 def feed_docs(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "feed_docs")
 
@@ -32,18 +30,6 @@ def live_rows(spark: SparkSession, root: str, docs: DataFrame | None = None) ->
     return feed.severe_known(feed.jam_entries(docs), alias_streets(spark, root))
 
 
-def with_bucket5(rows: DataFrame) -> DataFrame:
-    b5 = tf.round_micros("ts_us", 5)
-    return rows.withColumn("bucket5_us", b5).withColumn("time_hm", tf.hm_label("bucket5_us"))
-
-
-def live_log(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
-    """The 5-minute live log: one row per (local instant, raw street, line)."""
-    rows = with_bucket5(feed.dedup_live(live_rows(spark, root, docs)))
-    return rows.select(feed.ts_local(), "street", "level", "length",
-                       tf.ntz_from_micros("bucket5_us").alias("bucket5"), "time_hm", "line")
-
-
 def quarantined_documents(docs: DataFrame) -> DataFrame:
     """Unusable documents, one row per doc_id, with reason and payload.
 
@@ -85,27 +71,6 @@ def stream_zone_overlap(spark: SparkSession, root: str) -> DataFrame:
             .select("end_time_utc", "jam_uuid", "n_zones", "zones"))
 
 
-def snapshot_entries(entries: DataFrame, docs: DataFrame) -> DataFrame:
-    """Severe known-street jams of the newest publication, each jam once.
-
-    The newest publication is the greatest endTime among all valid ``docs``
-    (whether or not it holds a severe jam); it is found by a global max and
-    matched back by an equi-join on the publication instant.
-    """
-    latest = feed.valid_documents(docs).agg(F.max("end_ts").alias("end_ts"))
-    newest = entries.join(F.broadcast(latest), "end_ts", "left_semi")
-    return (newest.groupBy("end_ts", "jam_uuid")
-            .agg(F.max(F.struct("level", "line")).alias("j"))
-            .select("end_ts", "jam_uuid", F.col("j.level").alias("level"), F.col("j.line").alias("line")))
-
-
-def snapshot_points(jams: DataFrame) -> DataFrame:
-    return (jams.select(tf.ntz_from_micros(tf.local_micros("end_ts")).alias("ts_local"), "jam_uuid",
-                        "level", F.posexplode("line").alias("pos", "p"))
-            .select("ts_local", "jam_uuid", F.col("pos").cast("int").alias("pos"),
-                    F.col("p.y").alias("lat"), F.col("p.x").alias("lon"), "level"))
-
-
 def live_map_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Points of the severe known-street jams of the newest feed publication."""
     docs = feed_docs(spark, root)
@@ -165,23 +130,6 @@ def feed_jam_rows(docs: DataFrame) -> DataFrame:
 
 # --- live profiles ------------------------------------------------------------------------
 
-def _live_today(rows: DataFrame, as_of: str) -> DataFrame:
-    lo = tf.day_start_micros(as_of)
-    hi = lo + tf.MICROS_PER_DAY
-    return rows.where(F.col("bucket5_us").between(lo, hi)).dropna()
-
-
-def live_profile_of(rows: DataFrame, as_of: str, dims: list[str] | None = None) -> DataFrame:
-    """Three-step live profile of deduplicated live rows (with bucket5) of the day ``as_of``."""
-    dims = dims or []
-    today = _live_today(rows, as_of)
-    sums = (today.groupBy(*dims, "bucket5_us", "street")
-            .agg(F.sum(F.col("length") / 1000.0).alias("length_km"))
-            .withColumn("time_hm", tf.hm_label("bucket5_us")))
-    means = sums.groupBy(*dims, "time_hm", "street").agg(F.avg("length_km").alias("length_km"))
-    return means.groupBy(*dims, "time_hm").agg(F.sum("length_km").alias("length_km"))
-
-
 def _live_rows5(spark, root) -> DataFrame:
     return with_bucket5(feed.dedup_live(live_rows(spark, root)))
 

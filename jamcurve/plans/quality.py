@@ -14,9 +14,6 @@ from jamcurve.sources import tables
 # Region label of the alias file's city in the street option list.
 SAO_PAULO_REGION = "São Paulo, BR"
 
-# Cleaning rules of the loader, in the order they are applied.
-QUALITY_REASONS = ("level", "city", "null_street", "unknown_street", "null_geometry", "repeat", "kept")
-
 
 def region_center(spark: SparkSession, root: str) -> DataFrame:
     """Map centre per region for the initial map view."""

@@ -221,7 +221,7 @@ def read_street_5min(spark: SparkSession, log_path: str) -> DataFrame:
 
 def _recorder_batch(spark: SparkSession, streets: DataFrame, log_path: str, snapshot_path: str,
                     quarantine_path: str):
-    from jamcurve.plans.live import snapshot_entries, snapshot_points, with_bucket5
+    from jamcurve.operators.live import live_log_rows, snapshot_entries
 
     def process(batch: DataFrame, batch_id: int) -> None:
         docs = batch.dropDuplicates(["doc_id"]).persist()
@@ -230,12 +230,10 @@ def _recorder_batch(spark: SparkSession, streets: DataFrame, log_path: str, snap
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
 
             rows = feed.severe_known(feed.jam_entries(docs), streets)
-            live = with_bucket5(feed.dedup_live(rows)).select(
-                feed.ts_local(), "street", "level", "length",
-                tf.ntz_from_micros("bucket5_us").alias("bucket5"), "time_hm", "line")
+            live = live_log_rows(feed.dedup_live(rows))
             live.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
-            _refresh_snapshot(spark, snapshot_entries(rows, docs), snapshot_path, batch_id, snapshot_points)
+            _refresh_snapshot(spark, snapshot_entries(rows, docs), snapshot_path, batch_id)
         finally:
             docs.unpersist()
     return process
@@ -260,13 +258,15 @@ def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame | None:
             .drop("batch_id"))
 
 
-def _refresh_snapshot(spark, jams: DataFrame, snapshot_path: str, batch_id: int, to_points) -> None:
+def _refresh_snapshot(spark, jams: DataFrame, snapshot_path: str, batch_id: int) -> None:
     """Write a new snapshot version unless the stored one is of a newer publication.
 
     A batch holding more documents of the stored publication (other zones)
     merges them into a new version of that publication.
     """
-    points = to_points(jams).persist()
+    from jamcurve.operators.live import snapshot_points
+
+    points = snapshot_points(jams).persist()
     try:
         newest = points.agg(F.max("ts_local")).first()[0]
         if newest is None:

@@ -8,6 +8,7 @@ import json
 import pytest
 
 from conftest import collect, utc, write_tables
+from jamcurve.operators.live import snapshot_entries
 from jamcurve.plans import live
 from jamcurve.plans.common import alias_streets
 from jamcurve.streaming import recorder
@@ -72,7 +73,7 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, root, tmp_path):
     first = collect(recorder.read_live_dedup(spark, log), ["ts_us", "street"])
     recorder.start_live_dedup(spark, feed_path, streets, log, chk).awaitTermination()
     again = collect(recorder.read_live_dedup(spark, log), ["ts_us", "street"])
-    batch = live.with_bucket5(live.feed.dedup_live(live.live_rows(spark, root)))
+    batch = live.feed.dedup_live(live.live_rows(spark, root))
     want = collect(batch.select("ts_us", "street", "line", "level", "length"), ["ts_us", "street"])
     assert first == again == want
     assert len(want) == 3
@@ -114,8 +115,8 @@ def test_recorder_keeps_the_newest_snapshot(spark, root, tmp_path):
                                            doc("2024-04-22 10:00:00", [entry(7, "Av. A", 5, 1.0, LINE1)]))],
                  street_aliases=ALIASES)
     recorder._refresh_snapshot(
-        spark, live.snapshot_entries(live.live_rows(spark, str(older)), live.feed_docs(spark, str(older))),
-        paths["snap"], 99, live.snapshot_points)
+        spark, snapshot_entries(live.live_rows(spark, str(older)), live.feed_docs(spark, str(older))),
+        paths["snap"], 99)
     assert collect(recorder.read_snapshot(spark, paths["snap"])) == snap
     log_rows = collect(recorder.read_live_log(spark, paths["log"]))
     assert len(log_rows) == 3

@@ -109,6 +109,8 @@ def test_recorder_keeps_the_newest_snapshot(spark, root, tmp_path):
                             paths["quarantine"], paths["chk"]).awaitTermination()
     snap = collect(recorder.read_snapshot(spark, paths["snap"]))
     assert {r["ts_local"] for r in snap} == {dt.datetime(2024, 4, 22, 8, 30)}
+    flat = spark.read.parquet(paths["feed"])
+    assert flat.count() == flat.select("doc_id", "idx").distinct().count() == 4
     # An older publication landing afterwards does not replace the snapshot.
     older = tmp_path / "older"
     write_tables(spark, older, feed_docs=[(9, "Z1", utc("2024-04-22 15:00:00"),
@@ -146,3 +148,41 @@ def test_feed_append_skips_documents_and_jams_already_stored(spark, root, tmp_pa
     stored = spark.read.parquet(target)
     assert stored.count() == first == 4
     assert stored.select("pub_utc_date", "jam_uuid").distinct().count() == 4
+
+
+def test_streams_over_two_landings_equal_the_batch_over_both(spark, tmp_path):
+    """Documents land in two files; each run of the streams picks up only the new file."""
+    landing = tmp_path / "landing"
+    rows = feed_rows()
+    aliases_root = write_tables(spark, tmp_path / "dims", street_aliases=ALIASES)
+    streets = alias_streets(spark, aliases_root)
+    schema = "doc_id long, zone string, received_at timestamp, payload string"
+    spark.createDataFrame(rows[:2], schema).write.parquet(str(landing / "part1"))
+    paths = {k: str(tmp_path / k) for k in ("dedup", "dedup_chk", "sums", "sums_chk", "log", "snap", "q", "rec_chk",
+                                            "feed", "feed_chk")}
+
+    def run_all():
+        src = str(landing) + "/*"
+        recorder.start_feed_stream(spark, src, streets, paths["feed"], paths["feed_chk"]).awaitTermination()
+        recorder.start_live_dedup(spark, src, streets, paths["dedup"], paths["dedup_chk"]).awaitTermination()
+        recorder.start_street_5min(spark, src, streets, paths["sums"], paths["sums_chk"]).awaitTermination()
+        recorder.start_recorder(spark, src, streets, paths["log"], paths["snap"], paths["q"],
+                                paths["rec_chk"]).awaitTermination()
+
+    run_all()
+    spark.createDataFrame(rows[2:], schema).write.parquet(str(landing / "part2"))
+    run_all()
+    both = write_tables(spark, tmp_path / "both", feed_docs=rows, street_aliases=ALIASES)
+    want = collect(live.feed.dedup_live(live.live_rows(spark, both)).select("ts_us", "street", "level", "length"),
+                   ["ts_us", "street"])
+    got = collect(recorder.read_live_dedup(spark, paths["dedup"]).select("ts_us", "street", "level", "length"),
+                  ["ts_us", "street"])
+    assert got == want
+    sums = {(r["bucket5"], r["street"]): r["n_jams"] for r in collect(recorder.read_street_5min(spark, paths["sums"]))}
+    assert sums == {(dt.datetime(2024, 4, 22, 8, 25), "Av. A"): 1, (dt.datetime(2024, 4, 22, 8, 25), "Av. B"): 1,
+                    (dt.datetime(2024, 4, 22, 8, 30), "Av. B"): 1}
+    assert len(collect(recorder.read_live_log(spark, paths["log"]))) == len(want)
+    snap = collect(recorder.read_snapshot(spark, paths["snap"]))
+    assert {r["ts_local"] for r in snap} == {dt.datetime(2024, 4, 22, 8, 30)}
+    flat = spark.read.parquet(paths["feed"])
+    assert flat.count() == flat.select("doc_id", "idx").distinct().count() == 4

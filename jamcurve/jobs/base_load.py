@@ -99,3 +99,27 @@ def read_internal(spark: SparkSession, base_path: str, start: str | None = None,
     if end is not None:
         stored = stored.where(F.col("bucket_date") <= F.lit(dt.date.fromisoformat(end)))
     return stored.select("category", "bucket_us", "new_street", "street", "line_geojson", "length_km")
+
+
+# Column layout of a base exported as CSV: bucket as text, length in metres.
+# Nulls are written as \N so that empty texts (an empty geometry) stay empty.
+CSV_NULL = "\\N"
+BASE_CSV_SCHEMA = ("category string, bucket string, new_street string, street string, "
+                   "line_geojson string, length_m double, week int, weekday string, time_hm string")
+
+
+def export_base_csv(base: DataFrame, path: str) -> None:
+    """Write base rows (public columns) as CSV with a header; lengths in metres."""
+    (base.select("category", F.date_format("bucket", "yyyy-MM-dd HH:mm:ss").alias("bucket"), "new_street",
+                 "street", "line_geojson", (F.col("length_km") * 1000.0).alias("length_m"),
+                 "week", "weekday", "time_hm")
+     .write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL).csv(path))
+
+
+def read_base_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV-exported base with an explicit schema: bucket parsed, metres to kilometres."""
+    raw = (spark.read.schema(BASE_CSV_SCHEMA).option("header", True).option("mode", "FAILFAST")
+           .option("nullValue", CSV_NULL).csv(path))
+    return raw.select("category", F.to_timestamp_ntz("bucket", F.lit("yyyy-MM-dd HH:mm:ss")).alias("bucket"),
+                      "new_street", "street", "line_geojson", (F.col("length_m") / 1000.0).alias("length_km"),
+                      "week", "weekday", "time_hm")

@@ -61,3 +61,12 @@ def observed_curve_upsert(spark: SparkSession, root: str) -> DataFrame:
     observed.upsert_observed(spark, path, newest_first.where(F.col("rank") == 1).drop("rank"))
     observed.upsert_observed(spark, path, revisions)
     return observed.read_current(spark, path)
+
+
+def scan_base(spark: SparkSession, root: str) -> DataFrame:
+    """Export the 30-minute base as CSV (lengths in metres) and read it back as base rows."""
+    from jamcurve.plans.profiles import base_30min
+
+    path = fresh_dir(spark, "base30-csv")
+    base_load.export_base_csv(base_30min(spark, root), path)
+    return base_load.read_base_csv(spark, path)

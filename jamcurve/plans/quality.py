@@ -15,16 +15,21 @@ from jamcurve.sources import tables
 SAO_PAULO_REGION = "São Paulo, BR"
 
 
-def region_center(spark: SparkSession, root: str) -> DataFrame:
-    """Map centre per region for the initial map view."""
-    return tables.read_table(spark, root, "region_centers").select(
-        "region", F.col("city_la").alias("lat"), F.col("city_lo").alias("lon"),
-        F.col("mpbx_center").alias("center_lat"))
-
-
-def street_option_list(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct street choices per region, numbered in code-point order."""
-    options = tables.read_table(spark, root, "street_options").select("city", "street").distinct()
+def region_center(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
+    """Map centre per region (or of one region) for the initial map view."""
+    centers = tables.read_table(spark, root, "region_centers")
+    if region is not None:
+        centers = centers.where(F.col("region") == region)
+    return centers.select("region", F.col("city_la").alias("lat"), F.col("city_lo").alias("lon"),
+                          F.col("mpbx_center").alias("center_lat"))
+
+
+def street_option_list(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
+    """Distinct street choices per region (or of one region), numbered in code-point order."""
+    options = tables.read_table(spark, root, "street_options")
+    if region is not None:
+        options = options.where(F.col("city") == region)
+    options = options.select("city", "street").distinct()
     pos = F.row_number().over(Window.partitionBy("city").orderBy("street"))
     return options.select("city", "street", pos.cast("int").alias("pos"))
 

@@ -145,3 +145,11 @@ def test_partitioned_jam_layout_is_pruned_and_gives_the_same_profile(spark, data
     got = {r["time_hm"]: r["length_km"] for r in collect(df)}
     want = {r["time_hm"]: r["length_km"] for r in collect(profiles.congestion_profile(spark, src))}
     assert got == pytest.approx(want)
+
+
+def test_a_date_range_over_a_month_end_keeps_all_its_days(spark, root):
+    rows = [jam(local(f"{d} 12:00"), "Av. A", 3, 1000.0, line=f"G{i}")
+            for i, d in enumerate(["2024-03-30", "2024-03-31", "2024-04-01", "2024-04-02", "2024-04-03"])]
+    write_tables(spark, root, jams=rows, street_aliases=ALIASES)
+    got = collect(blocks.scan_jams(spark, str(root), "2024-03-30", "2024-04-02"))
+    assert sorted(r["line_geojson"] for r in got) == ["G0", "G1", "G2", "G3"]

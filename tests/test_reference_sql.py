@@ -78,6 +78,7 @@ CASES = {
     "historical_base_load": (jobs.historical_base_load, reference_sql.HISTORICAL_BASE_LOAD_SQL),
     "base_incremental_refresh": (jobs.base_incremental_refresh, reference_sql.BASE_30MIN_SQL),
     "observed_curve_upsert": (jobs.observed_curve_upsert, reference_sql.OBSERVED_CURVE_UPSERT_SQL),
+    "scan_base": (jobs.scan_base, reference_sql.BASE_30MIN_SQL),
 }
 
 

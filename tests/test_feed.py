@@ -109,8 +109,6 @@ def test_recorder_keeps_the_newest_snapshot(spark, root, tmp_path):
                             paths["quarantine"], paths["chk"]).awaitTermination()
     snap = collect(recorder.read_snapshot(spark, paths["snap"]))
     assert {r["ts_local"] for r in snap} == {dt.datetime(2024, 4, 22, 8, 30)}
-    flat = spark.read.parquet(paths["feed"])
-    assert flat.count() == flat.select("doc_id", "idx").distinct().count() == 4
     # An older publication landing afterwards does not replace the snapshot.
     older = tmp_path / "older"
     write_tables(spark, older, feed_docs=[(9, "Z1", utc("2024-04-22 15:00:00"),

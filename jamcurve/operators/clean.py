@@ -12,13 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamcurve.domain import SAO_PAULO, SEVERE_LEVELS
 from jamcurve.functions import timefn as tf
 
-# City kept by the loader, in composed (NFC) form, compared byte for byte.
-SAO_PAULO = "São Paulo"
-# Severity levels counted as congestion.
-SEVERE_LEVELS = (3, 4, 5)
-
 
 def severe_city(jams: DataFrame) -> DataFrame:
     """Rows with a severe level in the loader's city."""

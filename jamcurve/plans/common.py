@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcurve.functions import timefn as tf
+from jamcurve.jobs import base_load
 from jamcurve.operators import base as base_ops
-from jamcurve.operators import clean
+from jamcurve.operators import clean, profile
 from jamcurve.sources import tables
 
 # Default parameters of the dashboard queries (local dates).
@@ -46,7 +47,6 @@ def segment_base(spark: SparkSession, root: str, minutes: int = 30,
     if stored_base is not None:
         if minutes != 30:
             raise ValueError("the stored base holds 30-minute buckets")
-        from jamcurve.jobs import base_load
         return base_load.read_internal(spark, stored_base)
     return base_ops.segment_base(deduplicated(spark, root, local_from_us, local_to_us), minutes)
 
@@ -60,11 +60,8 @@ def period_segment_base(spark: SparkSession, root: str, start: str, end: str,
     geometry) group shares the instant, so this pre-filter leaves the
     deduplication and the per-bucket means unchanged.
     """
-    from jamcurve.operators import profile
-
     lo, hi = profile.period_bounds(start, end)
     if stored_base is not None:
-        from jamcurve.jobs import base_load
         return profile.in_period(base_load.read_internal(spark, stored_base, start, end), start, end)
     half = minutes * tf.MICROS_PER_MINUTE // 2
     base = segment_base(spark, root, minutes, lo - half, hi + half)

@@ -16,7 +16,10 @@ from jamcurve import schemas
 from jamcurve.functions import geo
 from jamcurve.functions import timefn as tf
 from jamcurve.operators.live import live_profile_of, snapshot_entries, snapshot_points, with_bucket5
-from jamcurve.plans.common import DEFAULT_AS_OF, alias_streets
+from jamcurve.jobs.feed_append import append_feed
+from jamcurve.operators import profile
+from jamcurve.plans.common import DEFAULT_AS_OF, alias_streets, segment_base
+from jamcurve.session import fresh_dir
 from jamcurve.plans.indicators import scan_baseline
 from jamcurve.sources import feed, tables
 
@@ -44,8 +47,6 @@ def quarantined_documents(docs: DataFrame) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write unusable documents with their payload to a quarantine table; report them."""
-    from jamcurve.session import fresh_dir
-
     path = fresh_dir(spark, "feed-quarantine")
     quarantined_documents(feed_docs(spark, root)).write.mode("overwrite").parquet(path)
     stored = spark.read.schema("doc_id long, zone string, received_at timestamp, reason string, "
@@ -105,9 +106,6 @@ def live_map_45(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_to_jams(spark: SparkSession, root: str) -> DataFrame:
     """Append the feed to a jam table (twice: the rerun adds nothing) and return that table."""
-    from jamcurve.jobs.feed_append import append_feed
-    from jamcurve.session import fresh_dir
-
     target, ledger = fresh_dir(spark, "feed-jams"), fresh_dir(spark, "feed-jams-ledger")
     for _ in range(2):
         append_feed(spark, feed_docs(spark, root), feed_jam_rows, target, ledger)
@@ -182,9 +180,6 @@ def live_vs_history_day(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     5-minute base rows (nulls dropped) of every earlier date with the same day
     of week as ``as_of``.  One row per slot present in either curve.
     """
-    from jamcurve.operators import profile
-    from jamcurve.plans.common import segment_base
-
     today_us = tf.day_start_micros(as_of)
     week = dt.date.fromisoformat(as_of).weekday()
     base = segment_base(spark, root, 5)

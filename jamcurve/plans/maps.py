@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcurve.functions import geo
-from jamcurve.operators import sequence
+from jamcurve.operators import profile, sequence
 from jamcurve.operators.base import CATEGORY_ALL
 from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, period_segment_base
 from jamcurve.sources import tables
@@ -136,8 +136,6 @@ def zone_profile(spark: SparkSession, root: str, start: str = DEFAULT_START, end
     profile is the three-step profile over its segments' base rows.  Segments
     are tagged once per distinct geometry, then joined back to the base rows.
     """
-    from jamcurve.operators import profile
-
     base = (period_segment_base(spark, root, start, end, stored_base=stored_base)
             .where(F.col("category") == CATEGORY_ALL))
     cells = tables.bounded_broadcast(spark, root, "zones", zone_cells(tables.read_table(spark, root, "zones")))

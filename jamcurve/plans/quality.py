@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jamcurve.domain import SAO_PAULO, SAO_PAULO_REGION, SEVERE_LEVELS
 from jamcurve.functions import geo
 from jamcurve.functions import timefn as tf
 from jamcurve.operators import clean
 from jamcurve.plans.common import alias_streets
+from jamcurve.session import fresh_dir
 from jamcurve.sources import tables
 
-# Region label of the alias file's city in the street option list.
-SAO_PAULO_REGION = "São Paulo, BR"
-
 
 def region_center(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
     """Map centre per region (or of one region) for the initial map view."""
@@ -97,8 +96,6 @@ def geometry_quarantine(spark: SparkSession, root: str) -> DataFrame:
     The report (one row per bad text) is stored first; the affected rows are
     then selected by a join with it, broadcast when its size is checked small.
     """
-    from jamcurve.session import fresh_dir
-
     jams = tables.read_table(spark, root, "jams")
     report_path, rows_path = fresh_dir(spark, "geometry-report"), fresh_dir(spark, "geometry-quarantine")
     unusable_geometries(jams).write.mode("overwrite").parquet(report_path)
@@ -132,8 +129,8 @@ def jam_quality_report(spark: SparkSession, root: str) -> DataFrame:
     jams = tables.read_table(spark, root, "jams")
     listed = alias_streets(spark, root).withColumn("listed", F.lit(True))
     flagged = jams.join(listed, "street", "left")
-    reason = (F.when(F.col("level").isNull() | ~F.col("level").isin(*clean.SEVERE_LEVELS), "level")
-              .when(F.col("city").isNull() | (F.col("city") != F.lit(clean.SAO_PAULO)), "city")
+    reason = (F.when(F.col("level").isNull() | ~F.col("level").isin(*SEVERE_LEVELS), "level")
+              .when(F.col("city").isNull() | (F.col("city") != F.lit(SAO_PAULO)), "city")
               .when(F.col("street").isNull(), "null_street")
               .when(F.col("listed").isNull(), "unknown_street")
               .when(F.col("line_geojson").isNull(), "null_geometry"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamcurve import schemas
+from jamcurve.domain import SAO_PAULO
 from jamcurve.functions import timefn as tf
 
 # Publication time format of the feed: 'YYYY-MM-DD HH:MM:SS:mmm' (UTC).
@@ -82,8 +83,6 @@ def severe_known(entries: DataFrame, streets: DataFrame) -> DataFrame:
     dimension); the join is a stream-static join when ``entries`` streams.
     Adds ``ts_us``: local microseconds of the publication second.
     """
-    from jamcurve.operators.clean import SAO_PAULO
-
     kept = entries.where((F.col("city") == F.lit(SAO_PAULO)) & (F.col("level") >= 3)
                          & F.col("street").isNotNull())
     return (kept.join(streets, "street", "left_semi")

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jamcurve import schemas
 from jamcurve.functions import timefn as tf
+from jamcurve.operators.live import live_log_rows, snapshot_entries, snapshot_points
 from jamcurve.sources import feed
 
 # Watermark delay on the landing instant for repeated document ids.
@@ -221,8 +222,6 @@ def read_street_5min(spark: SparkSession, log_path: str) -> DataFrame:
 
 def _recorder_batch(spark: SparkSession, streets: DataFrame, log_path: str, snapshot_path: str,
                     quarantine_path: str):
-    from jamcurve.operators.live import live_log_rows, snapshot_entries
-
     def process(batch: DataFrame, batch_id: int) -> None:
         docs = batch.dropDuplicates(["doc_id"]).persist()
         try:
@@ -264,8 +263,6 @@ def _refresh_snapshot(spark, jams: DataFrame, snapshot_path: str, batch_id: int)
     A batch holding more documents of the stored publication (other zones)
     merges them into a new version of that publication.
     """
-    from jamcurve.operators.live import snapshot_points
-
     points = snapshot_points(jams).persist()
     try:
         newest = points.agg(F.max("ts_local")).first()[0]

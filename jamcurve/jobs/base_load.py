@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from jamcurve.functions import timefn as tf
 from jamcurve.operators import base as base_ops
 from jamcurve.operators import clean
+from jamcurve.jobs import store
+from jamcurve.session import work_root
 from jamcurve.sources import tables
 
 HALF_BUCKET_US = 15 * tf.MICROS_PER_MINUTE
@@ -38,18 +40,28 @@ def _write(base: DataFrame, base_path: str) -> None:
 
 
 def load_base_range(spark: SparkSession, root: str, aliases: DataFrame, base_path: str,
-                    start: str, end: str) -> list[dt.date]:
-    """Build the base of local dates start..end (whole days) and store it.
-
-    Returns the bucket dates written (start .. end, plus end + 1 when the last
-    observations round up to its midnight).
+                    start: str, end: str) -> DataFrame:
+    """Build the base of local dates start..end (whole days), store it, return the built rows.
+
+    Only the bucket-date partitions start..end are replaced.  Observations of
+    the range's last minutes can round up to end + 1 at 00:00; those rows are
+    stored only when that day has no partition yet, so a rerun never touches a
+    neighbouring range's data.  The built rows are checkpointed once (shared
+    folder) and then both written and returned.
     """
+    work_root(spark)   # the checkpoint folder must be set
     lo, hi = tables.local_day_range(start, end)
-    base = _base_from(tables.read_jams(spark, root, lo, hi), aliases)
-    _write(base, base_path)
-    first = dt.date.fromisoformat(start)
-    return [first + dt.timedelta(days=i)
-            for i in range((dt.date.fromisoformat(end) - first).days + 2)]
+    base = _base_from(tables.read_jams(spark, root, lo, hi), aliases).checkpoint()
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    _write(base.where(F.col("bucket_date").between(F.lit(first), F.lit(last))), base_path)
+    rollover = last + dt.timedelta(days=1)
+    fs, _ = store._fs(spark, base_path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base_path}/bucket_date={rollover.isoformat()}")
+    if not fs.exists(marker):
+        (base.where(F.col("bucket_date") == F.lit(rollover))
+         .select(*base_ops.BASE_COLUMNS, "bucket_us", "bucket_date")
+         .write.mode("append").partitionBy("bucket_date").parquet(base_path))
+    return base.select(*base_ops.BASE_COLUMNS)
 
 
 def touched_dates(jams: DataFrame) -> list[dt.date]:

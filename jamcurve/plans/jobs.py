@@ -22,8 +22,7 @@ def historical_base_load(spark: SparkSession, root: str, start: str = DEFAULT_ST
                          end: str = DEFAULT_END) -> DataFrame:
     """Load the 30-minute base of local dates start..end and return the stored rows."""
     path = fresh_dir(spark, "base30")
-    base_load.load_base_range(spark, root, aliases(spark, root), path, start, end)
-    return base_load.read_base(spark, path)
+    return base_load.load_base_range(spark, root, aliases(spark, root), path, start, end)
 
 
 def load_dates(spark: SparkSession, root: str) -> list[dt.date]:

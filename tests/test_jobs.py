@@ -63,3 +63,14 @@ def test_profiles_over_the_stored_base_equal_profiles_over_the_history(spark, da
         assert direct.keys() == stored.keys()
         for k in direct:   # equal up to the order of floating-point additions
             assert stored[k] == pytest.approx(direct[k], rel=1e-9)
+
+
+def test_range_load_leaves_the_next_range_partitions_alone(spark, data_root, tmp_path):
+    root = f"{data_root}/sf0.001"
+    dims = aliases(spark, root)
+    path = str(tmp_path / "base")
+    base_load.load_base_range(spark, root, dims, path, "2024-03-18", "2024-03-24")
+    later = base_load.read_base(spark, path).where(F.col("bucket") >= dt.datetime(2024, 3, 18)).collect()
+    base_load.load_base_range(spark, root, dims, path, "2024-03-11", "2024-03-17")
+    again = base_load.read_base(spark, path).where(F.col("bucket") >= dt.datetime(2024, 3, 18)).collect()
+    assert sorted(map(tuple, later)) == sorted(map(tuple, again))

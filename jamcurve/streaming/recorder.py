@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jamcurve import schemas
 from jamcurve.functions import timefn as tf
 from jamcurve.operators.live import live_log_rows, snapshot_entries, snapshot_points
+from jamcurve.session import work_root
 from jamcurve.sources import feed
 
 # Watermark delay on the landing instant for repeated document ids.
@@ -37,9 +38,7 @@ ON_TIME_LIMIT_MINUTES = 15
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
@@ -232,7 +231,7 @@ def _recorder_batch(spark: SparkSession, streets: DataFrame, log_path: str, snap
             live = live_log_rows(feed.dedup_live(rows))
             live.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
-            _refresh_snapshot(spark, snapshot_entries(rows, docs), snapshot_path, batch_id)
+            _refresh_snapshot(spark, docs, snapshot_entries(rows, docs), snapshot_path)
         finally:
             docs.unpersist()
     return process
@@ -242,49 +241,59 @@ LIVE_LOG_SCHEMA = ("ts_local timestamp_ntz, street string, level int, length dou
                    "bucket5 timestamp_ntz, time_hm string, line array<struct<x:double,y:double>>, "
                    "batch_id long")
 SNAPSHOT_SCHEMA = "ts_local timestamp_ntz, jam_uuid long, pos int, lat double, lon double, level int"
+PUBLICATION_SCHEMA = "ts_local timestamp_ntz"
 
 
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame | None:
-    """The stored latest map: rows of the newest publication, newest version of it."""
-    from pyspark.sql.types import _parse_datatype_string
+    """The stored latest map: the points of the stored publication (None before the first)."""
+    if not _exists(spark, f"{snapshot_path}/publication"):
+        return None
+    pub = spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{snapshot_path}/publication")
+    points = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{snapshot_path}/points")
+    return points.join(F.broadcast(pub), "ts_local", "left_semi")
 
-    if not _exists(spark, snapshot_path):
+
+def _stored_publication(spark: SparkSession, snapshot_path: str):
+    if not _exists(spark, f"{snapshot_path}/publication"):
         return None
-    schema = _parse_datatype_string(SNAPSHOT_SCHEMA).add("batch_id", "long")
-    snap = spark.read.schema(schema).parquet(snapshot_path)
-    newest = snap.agg(F.max(F.struct("ts_local", "batch_id")).alias("n"))
-    return (snap.join(F.broadcast(newest.select("n.ts_local", "n.batch_id")), ["ts_local", "batch_id"], "left_semi")
-            .drop("batch_id"))
+    row = spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{snapshot_path}/publication").first()
+    return row[0] if row else None
 
 
-def _refresh_snapshot(spark, jams: DataFrame, snapshot_path: str, batch_id: int) -> None:
-    """Write a new snapshot version unless the stored one is of a newer publication.
+def _refresh_snapshot(spark, docs: DataFrame, jams: DataFrame, snapshot_path: str) -> None:
+    """Overwrite the stored snapshot with the batch's newest publication, never with an older one.
 
-    A batch holding more documents of the stored publication (other zones)
-    merges them into a new version of that publication.
+    The publication is the newest valid document of the batch, whether or not
+    it holds a severe jam (then the snapshot is empty).  More documents of
+    the stored publication (other zones, landing in a later batch) are merged
+    into it; the merged rows are checkpointed before the stored ones are
+    overwritten.  The publication row is written last and marks the snapshot.
     """
-    points = snapshot_points(jams).persist()
-    try:
-        newest = points.agg(F.max("ts_local")).first()[0]
-        if newest is None:
-            return
-        stored = read_snapshot(spark, snapshot_path)
-        stored_ts = stored.agg(F.max("ts_local")).first()[0] if stored is not None else None
-        if stored_ts is not None and stored_ts > newest:
-            return
-        out = points
-        if stored_ts is not None and stored_ts == newest:
-            out = points.unionByName(stored).dropDuplicates(["jam_uuid", "pos"])
-        out.write.mode("overwrite").parquet(f"{snapshot_path}/batch_id={batch_id}")
-    finally:
-        points.unpersist()
+    newest = (feed.valid_documents(docs).agg(F.max("end_ts").alias("t"))
+              .select(tf.ntz_from_micros(tf.local_micros("t"))).first()[0])
+    if newest is None:
+        return
+    stored = _stored_publication(spark, snapshot_path)
+    if stored is not None and stored > newest:
+        return
+    points = snapshot_points(jams)
+    if stored is not None and stored == newest:
+        points = points.unionByName(read_snapshot(spark, snapshot_path)).dropDuplicates(["jam_uuid", "pos"])
+        points = points.checkpoint()
+    points.write.mode("overwrite").parquet(f"{snapshot_path}/points")
+    spark.createDataFrame([(newest,)], PUBLICATION_SCHEMA).write.mode("overwrite") \
+        .parquet(f"{snapshot_path}/publication")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*"))) > 0
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def start_recorder(spark: SparkSession, feed_path: str, streets: DataFrame, log_path: str,
@@ -292,6 +301,7 @@ def start_recorder(spark: SparkSession, feed_path: str, streets: DataFrame, log_
                    available_now: bool = True, processing_time: str | None = "5 minutes",
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """The live recorder: quarantine, append the live log, refresh the latest map."""
+    work_root(spark)   # snapshot merges checkpoint below the shared folder
     docs = read_feed_stream(spark, feed_path, max_files_per_trigger)
     writer = docs.writeStream.foreachBatch(
         _recorder_batch(spark, streets, log_path, snapshot_path, quarantine_path))

@@ -114,9 +114,9 @@ def test_recorder_keeps_the_newest_snapshot(spark, root, tmp_path):
     write_tables(spark, older, feed_docs=[(9, "Z1", utc("2024-04-22 15:00:00"),
                                            doc("2024-04-22 10:00:00", [entry(7, "Av. A", 5, 1.0, LINE1)]))],
                  street_aliases=ALIASES)
-    recorder._refresh_snapshot(
-        spark, snapshot_entries(live.live_rows(spark, str(older)), live.feed_docs(spark, str(older))),
-        paths["snap"], 99)
+    older_docs = live.feed_docs(spark, str(older))
+    recorder._refresh_snapshot(spark, older_docs, snapshot_entries(live.live_rows(spark, str(older)), older_docs),
+                               paths["snap"])
     assert collect(recorder.read_snapshot(spark, paths["snap"])) == snap
     log_rows = collect(recorder.read_live_log(spark, paths["log"]))
     assert len(log_rows) == 3

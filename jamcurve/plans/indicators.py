@@ -50,14 +50,14 @@ def _curve_steps(tagged: DataFrame, dims: list[str]) -> DataFrame:
 
 
 def period_indicator(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                     end: str = DEFAULT_END) -> DataFrame:
+                     end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Mean congestion of the period against the history's mean +- one sample deviation.
 
     The local curve is the period profile (null lengths dropped); the baseline
     curve is the profile over the whole history, where a bucket of only null
     lengths sums to 0.
     """
-    base = segment_base(spark, root, 30).where(F.col("category") == CATEGORY_ALL)
+    base = segment_base(spark, root, 30, stored_base=stored_base).where(F.col("category") == CATEGORY_ALL)
     curves = profile.slot_totals(_curve_steps(_both_curves(base, start, end, False), []), ["curve"])
     out = curves.agg(*_indicator_aggs())
     return out.select(
@@ -68,14 +68,14 @@ def period_indicator(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def street_period_indicator(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                            end: str = DEFAULT_END) -> DataFrame:
+                            end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """The period indicator for every street with a base row in the period.
 
     A street's curves are its step-2 values.  Null lengths stay in the local
     branch only to show that the street was present; they add nothing to sums
     and means.
     """
-    base = segment_base(spark, root, 30).where(F.col("category") == CATEGORY_ALL)
+    base = segment_base(spark, root, 30, stored_base=stored_base).where(F.col("category") == CATEGORY_ALL)
     means = _curve_steps(_both_curves(base, start, end, True), [])
     out = means.groupBy("new_street").agg(*_indicator_aggs())
     return out.where(F.col("n_local") > 0).select(
@@ -131,11 +131,11 @@ def observed_current(observed: DataFrame) -> DataFrame:
                     F.col("l.published_at").alias("published_at"), "n_revisions"))
 
 
-def curve_pairs(spark: SparkSession, root: str) -> DataFrame:
+def curve_pairs(spark: SparkSession, root: str, stored_base: str | None = None) -> DataFrame:
     """(obs_date, slot, observed, app): observed km with the app curve value (0 when absent)."""
     observed = observed_current(tables.read_table(spark, root, "observed_slowness")) \
         .where(F.col("km").isNotNull())
-    app = day_curve(spark, root).select(F.col("local_date").alias("obs_date"),
+    app = day_curve(spark, root, stored_base).select(F.col("local_date").alias("obs_date"),
                                         F.col("time_hm").alias("slot"),
                                         F.col("length_km").alias("app"))
     return (observed.join(app, ["obs_date", "slot"], "left")
@@ -154,23 +154,23 @@ def _corr_aggs():
     return [n.alias("n_pairs"), F.when(ok, _pearson("app", "observed")).alias("corr")]
 
 
-def curve_corr(spark: SparkSession, root: str) -> DataFrame:
+def curve_corr(spark: SparkSession, root: str, stored_base: str | None = None) -> DataFrame:
     """Pearson correlation of app and observed curves over all dates and slots."""
-    return curve_pairs(spark, root).agg(*_corr_aggs())
+    return curve_pairs(spark, root, stored_base).agg(*_corr_aggs())
 
 
-def daily_curve_corr(spark: SparkSession, root: str) -> DataFrame:
+def daily_curve_corr(spark: SparkSession, root: str, stored_base: str | None = None) -> DataFrame:
     """Pearson correlation of app and observed curves per business day."""
-    return curve_pairs(spark, root).groupBy("obs_date").agg(*_corr_aggs())
+    return curve_pairs(spark, root, stored_base).groupBy("obs_date").agg(*_corr_aggs())
 
 
-def curve_calibration(spark: SparkSession, root: str) -> DataFrame:
+def curve_calibration(spark: SparkSession, root: str, stored_base: str | None = None) -> DataFrame:
     """Least-squares fit observed = a + b * app, with its R^2."""
     n = F.count("*")
     ok = (n >= 2) & (F.var_pop("app") > 0)
     slope = F.try_divide(F.covar_pop("app", "observed"), F.var_pop("app"))
     intercept = F.avg("observed") - slope * F.avg("app")
     r2 = F.when(F.var_pop("observed") == 0, F.lit(1.0)).otherwise(F.pow(_pearson("app", "observed"), 2))
-    return curve_pairs(spark, root).agg(
+    return curve_pairs(spark, root, stored_base).agg(
         F.when(ok, intercept).alias("a"), F.when(ok, slope).alias("b"), F.when(ok, r2).alias("r2"),
         n.alias("n_pairs"))

@@ -16,9 +16,10 @@ ZONE_CELL_DEG = 0.05
 
 
 def map_segments(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                 end: str = DEFAULT_END) -> DataFrame:
+                 end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Distinct affected geometries per street in the period, with their bucket count."""
-    base = period_segment_base(spark, root, start, end).where(F.col("category") == CATEGORY_ALL)
+    base = (period_segment_base(spark, root, start, end, stored_base=stored_base)
+            .where(F.col("category") == CATEGORY_ALL))
     return (base.groupBy("new_street", "line_geojson")
             .agg(F.countDistinct("bucket_us").cast("int").alias("n_buckets")))
 
@@ -30,27 +31,27 @@ def _points(df: DataFrame) -> DataFrame:
 
 
 def map_points(spark: SparkSession, root: str, start: str = DEFAULT_START,
-               end: str = DEFAULT_END) -> DataFrame:
+               end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Ordered points (lat, lon) of every distinct affected geometry of the period."""
-    geoms = map_segments(spark, root, start, end).select("line_geojson").distinct()
+    geoms = map_segments(spark, root, start, end, stored_base).select("line_geojson").distinct()
     return _points(geoms).select("line_geojson", F.col("pos").cast("int").alias("pos"), "lon", "lat")
 
 
 def map_center(spark: SparkSession, root: str, start: str = DEFAULT_START,
-               end: str = DEFAULT_END) -> DataFrame:
+               end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Mean latitude of the points of each street's distinct affected segments.
 
     Each (street, segment) row is parsed in place, so no join between
     segments and points is needed.
     """
-    segs = map_segments(spark, root, start, end).select("new_street", "line_geojson")
+    segs = map_segments(spark, root, start, end, stored_base).select("new_street", "line_geojson")
     pts = segs.select("new_street", F.explode_outer(geo.linestring_points("line_geojson")).alias("p"))
     return (pts.groupBy("new_street")
             .agg(F.avg("p.lat").alias("center_lat"), F.count("p").alias("n_points")))
 
 
 def map_polyline_export(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                        end: str = DEFAULT_END) -> DataFrame:
+                        end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Each street's segments as one point sequence with a null separator after every line.
 
     Segments are numbered per street in text order by a running sum of their
@@ -61,7 +62,7 @@ def map_polyline_export(spark: SparkSession, root: str, start: str = DEFAULT_STA
     # A segment that does not parse has size 0 and explodes to nothing (concat
     # with a null array is null); no filter on the parse result is needed, which
     # Catalyst would push below the aggregation and evaluate on every base row.
-    segs = map_segments(spark, root, start, end).select("new_street", "line_geojson")
+    segs = map_segments(spark, root, start, end, stored_base).select("new_street", "line_geojson")
     pts = geo.linestring_points("line_geojson")
     sized = segs.withColumn("n", F.when(pts.isNull(), F.lit(0)).otherwise(F.size(pts) + 1).cast("long"))
     numbered = sequence.running_offsets(sized, "new_street", "line_geojson", "n")

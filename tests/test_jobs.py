@@ -74,3 +74,18 @@ def test_range_load_leaves_the_next_range_partitions_alone(spark, data_root, tmp
     base_load.load_base_range(spark, root, dims, path, "2024-03-11", "2024-03-17")
     again = base_load.read_base(spark, path).where(F.col("bucket") >= dt.datetime(2024, 3, 18)).collect()
     assert sorted(map(tuple, later)) == sorted(map(tuple, again))
+
+
+def test_indicators_and_maps_over_the_stored_base(spark, data_root, tmp_path):
+    from jamcurve.plans import indicators, maps
+
+    root = f"{data_root}/sf0.001"
+    path = str(tmp_path / "base")
+    base_load.refresh_base(spark, root, aliases(spark, root), path, jobs.load_dates(spark, root))
+    for query in (indicators.period_indicator, indicators.curve_corr, maps.map_segments):
+        direct = sorted(tuple(r) for r in query(spark, root).collect())
+        stored = sorted(tuple(r) for r in query(spark, root, stored_base=path).collect())
+        assert len(direct) == len(stored)
+        for a, b in zip(direct, stored):
+            for x, y in zip(a, b):
+                assert (y == pytest.approx(x, rel=1e-9)) if isinstance(x, float) else x == y

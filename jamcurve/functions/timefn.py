@@ -99,12 +99,12 @@ def day_class(week: Column | str) -> Column:
 
 
 def day_start_micros(day: str) -> int:
-    """Local microseconds of 00:00 on a 'YYYY-MM-DD' date (driver-side constant)."""
+    """Local microseconds of 00:00 on a 'YYYY-MM-DD' date (computed in Python when the plan is built)."""
     import datetime as _dt
     d = _dt.date.fromisoformat(str(day))
     return (d - _dt.date(1970, 1, 1)).days * MICROS_PER_DAY
 
 
 def utc_micros_of_local(local_us: int) -> int:
-    """UTC microseconds of a local wall time in microseconds (driver-side constant)."""
+    """UTC microseconds of a local wall time in microseconds (computed in Python when the plan is built)."""
     return local_us + LOCAL_OFFSET_MICROS

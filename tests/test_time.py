@@ -78,3 +78,27 @@ def test_utc_date_is_session_independent(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert d == dt.date(2024, 4, 23)
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_time_parts_match_python_on_random_instants(spark):
+    import random
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    instants = [base + dt.timedelta(microseconds=rnd.randrange(0, 400 * 86_400_000_000)) for _ in range(400)]
+    # exact halves of 5 and 30 minutes, in local time
+    instants += [local("2024-05-05 10:02:30"), local("2024-05-05 10:15:00"), local("2024-12-31 23:45:00")]
+    df = spark.createDataFrame([(i,) for i in instants], "ts timestamp")
+    us = tf.local_micros("ts")
+    rows = df.select(tf.round_micros(us, 30).alias("b30"), tf.round_micros(us, 5).alias("b5"),
+                     tf.hm_label(us).alias("hm"), tf.weekday_number(us).alias("wd"),
+                     tf.local_date(us).alias("d")).collect()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    for ts, r in zip(instants, rows):
+        local_us = (ts - epoch) // dt.timedelta(microseconds=1) - 3 * 3_600_000_000
+        wall = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=local_us)
+        for width, got in ((1_800_000_000, r.b30), (300_000_000, r.b5)):
+            assert got == round(local_us / width) * width   # Python rounds halves to even
+        assert r.hm == wall.strftime("%H:%M")
+        assert r.wd == wall.weekday()
+        assert r.d == wall.date()

@@ -62,6 +62,8 @@ def period_segment_base(spark: SparkSession, root: str, start: str, end: str,
     """
     lo, hi = profile.period_bounds(start, end)
     if stored_base is not None:
+        if minutes != 30:
+            raise ValueError("the stored base holds 30-minute buckets")
         return profile.in_period(base_load.read_internal(spark, stored_base, start, end), start, end)
     half = minutes * tf.MICROS_PER_MINUTE // 2
     base = segment_base(spark, root, minutes, lo - half, hi + half)

@@ -40,7 +40,7 @@ def running_offsets(df: DataFrame, group: str, key: str, size: str, partitions:
                 continue
             sizes = pdf[size].astype("int64")
             within = sizes.groupby(pdf[group], sort=False).cumsum() - sizes
-            start = pdf[group].map(lambda g: carry.get(g, 0)).astype("int64")
+            start = pdf[group].map(carry).fillna(0).astype("int64")
             pdf = pdf.assign(_local=within + start)
             totals = sizes.groupby(pdf[group], sort=False).sum()
             for g, t in totals.items():

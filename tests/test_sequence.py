@@ -21,3 +21,19 @@ def test_running_offsets_match_brute_force_with_a_hot_group(spark):
             want[(g, k)] = total
             total += n
     assert got == want
+
+
+def test_running_offsets_carry_over_arrow_batches(spark):
+    rows = [("hot", f"k{i:05d}", 1 + i % 3) for i in range(2500)] + [("cold", "a", 5)]
+    df = spark.createDataFrame(rows, "grp string, key string, n long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        got = {(r["grp"], r["key"]): r["offset"] for r in running_offsets(df, "grp", "key", "n", 3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    total, want = 0, {}
+    for _, k, n in sorted(r for r in rows if r[0] == "hot"):
+        want[("hot", k)] = total
+        total += n
+    want[("cold", "a")] = 0
+    assert got == want

@@ -9,6 +9,7 @@ import pytest
 from conftest import collect, jam, local, write_tables
 from jamcurve.plans import blocks, indicators, profiles
 
+# A made-up alias file: two plain streets, one raw street with two names, one repeated line.
 ALIASES = [
     {"line_no": 1, "new_street": "AV A", "street": "Av. A"},
     {"line_no": 2, "new_street": "AV B", "street": "Av. B"},

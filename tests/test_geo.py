@@ -8,6 +8,7 @@ from conftest import collect, jam, local, write_tables
 from jamcurve.functions import geo
 from jamcurve.plans import maps
 
+# Geometries and polygons below are made up for the tests.
 LINE = '{"type":"LineString","coordinates":[[-46.60,-23.50],[-46.61,-23.51],[-46.62,-23.52]]}'
 
 

@@ -80,9 +80,11 @@ def refresh_base(spark: SparkSession, root: str, aliases: DataFrame, base_path:
     dates = touched_dates(new_rows)
     if not dates:
         return []
-    lo = tf.day_start_micros(dates[0].isoformat()) - HALF_BUCKET_US
-    hi = tf.day_start_micros(dates[-1].isoformat()) + tf.MICROS_PER_DAY + HALF_BUCKET_US
-    source = tables.read_jams(spark, root, lo, hi)
+    # Every observation that can round into a touched date, read date by date
+    # (a single late row for an old date does not widen the scan to a long range).
+    ranges = [(tf.day_start_micros(d.isoformat()) - HALF_BUCKET_US,
+               tf.day_start_micros(d.isoformat()) + tf.MICROS_PER_DAY + HALF_BUCKET_US) for d in dates]
+    source = tables.read_jams_ranges(spark, root, ranges)
     base = _base_from(source, aliases).where(F.col("bucket_date").isin(*dates))
     _write(base, base_path)
     return dates

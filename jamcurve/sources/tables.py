@@ -81,6 +81,32 @@ def read_jams(spark: SparkSession, root: str,
     return jams.where(cond)
 
 
+def read_jams_ranges(spark: SparkSession, root: str, ranges: list[tuple[int, int]],
+                     late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
+    """Jam rows whose local time lies in any of the inclusive local-microsecond ``ranges``.
+
+    Overlapping or touching ranges are merged; the load partitions read are
+    exactly the UTC dates of the ranges, each widened by ``late_days``.
+    """
+    merged: list[list[int]] = []
+    for lo, hi in sorted(ranges):
+        if merged and lo <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], hi)
+        else:
+            merged.append([lo, hi])
+    if not merged:
+        return read_table(spark, root, "jams").where(F.lit(False))
+    cond = F.lit(False)
+    load_days: set[dt.date] = set()
+    for lo, hi in merged:
+        utc_lo, utc_hi = tf.utc_micros_of_local(lo), tf.utc_micros_of_local(hi)
+        cond = cond | F.col("pub_utc_date").between(utc_instant(utc_lo), utc_instant(utc_hi))
+        first, last = _utc_date(utc_lo), _utc_date(utc_hi) + dt.timedelta(days=late_days)
+        load_days.update(first + dt.timedelta(days=i) for i in range((last - first).days + 1))
+    load_date = F.make_date("year", "month", "day")
+    return read_table(spark, root, "jams").where(load_date.isin(*sorted(load_days)) & cond)
+
+
 def _utc_date(utc_us: int) -> dt.date:
     return dt.date(1970, 1, 1) + dt.timedelta(days=utc_us // tf.MICROS_PER_DAY)
 

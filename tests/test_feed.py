@@ -184,3 +184,5 @@ def test_streams_over_two_landings_equal_the_batch_over_both(spark, tmp_path):
     assert {r["ts_local"] for r in snap} == {dt.datetime(2024, 4, 22, 8, 30)}
     flat = spark.read.parquet(paths["feed"])
     assert flat.count() == flat.select("doc_id", "idx").distinct().count() == 4
+    batch_snap = collect(live.live_map_snapshot(spark, both), ["jam_uuid", "pos"])
+    assert collect(recorder.read_snapshot(spark, paths["snap"]), ["jam_uuid", "pos"]) == batch_snap

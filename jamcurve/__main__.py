@@ -26,11 +26,12 @@ def query_function(name: str):
     raise SystemExit(f"unknown query: {name}")
 
 
-def _params(pairs: list[str]) -> dict[str, str]:
-    out = {}
+def _params(pairs: list[str]) -> dict[str, object]:
+    """key=value pairs; whole numbers become ints (e.g. top=10), anything else stays text."""
+    out: dict[str, object] = {}
     for pair in pairs:
         key, _, value = pair.partition("=")
-        out[key] = value
+        out[key] = int(value) if value.lstrip("-").isdigit() else value
     return out
 
 

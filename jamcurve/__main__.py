@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     q.add_argument("--data", required=True, help="folder holding the input tables")
     q.add_argument("--param", action="append", default=[], help="query parameter key=value")
-    q.add_argument("--out", help="write the result as Parquet here (default: print it)")
+    q.add_argument("--out", help="write the result as Parquet to this new folder (default: print it)")
 
     lb = sub.add_parser("load-base", help="build the 30-minute base of a local date range")
     lb.add_argument("--data", required=True)
@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "query":
         df = query_function(args.name)(spark, args.data, **_params(args.param))
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)   # fails rather than replace an existing folder
         else:
             df.show(50, truncate=False)
     elif args.command == "load-base":

@@ -6,8 +6,9 @@
   touch and rebuilds exactly those dates from every observation that can round
   into them, so the stored table always equals the base over all loaded rows.
 
-Both overwrite only the partitions they rebuild (dynamic partition overwrite),
-which makes a rerun after a failure idempotent.
+Nothing is overwritten or deleted: every write adds a new version folder
+``bucket_date=<date>/v=<name>`` for the dates it rebuilds, and readers take the
+newest version of each date.  A rerun after a failure adds an equal version.
 """
 
 from __future__ import annotations
@@ -34,9 +35,25 @@ def _base_from(jams: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _write(base: DataFrame, base_path: str) -> None:
+    """Add the rows as a new version of each bucket date they cover."""
     (base.select(*base_ops.BASE_COLUMNS, "bucket_us", "bucket_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket_date").parquet(base_path))
+     .withColumn("v", F.lit(store.new_version_name()))
+     .write.mode("append").partitionBy("bucket_date", "v").parquet(base_path))
+
+
+def stored_dates(spark: SparkSession, base_path: str) -> dict[str, str]:
+    """Newest version name of every stored bucket date (one listing of the table)."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = store._fs(spark, base_path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base_path}/bucket_date=*/v=*")) or []
+    latest: dict[str, str] = {}
+    for status in found:
+        if status.isDirectory():
+            version = status.getPath().getName()[len("v="):]
+            day = status.getPath().getParent().getName()[len("bucket_date="):]
+            if version > latest.get(day, ""):
+                latest[day] = version
+    return latest
 
 
 def load_base_range(spark: SparkSession, root: str, aliases: DataFrame, base_path: str,
@@ -53,14 +70,11 @@ def load_base_range(spark: SparkSession, root: str, aliases: DataFrame, base_pat
     lo, hi = tables.local_day_range(start, end)
     base = _base_from(tables.read_jams(spark, root, lo, hi), aliases).checkpoint()
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    _write(base.where(F.col("bucket_date").between(F.lit(first), F.lit(last))), base_path)
     rollover = last + dt.timedelta(days=1)
-    fs, _ = store._fs(spark, base_path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base_path}/bucket_date={rollover.isoformat()}")
-    if not fs.exists(marker):
-        (base.where(F.col("bucket_date") == F.lit(rollover))
-         .select(*base_ops.BASE_COLUMNS, "bucket_us", "bucket_date")
-         .write.mode("append").partitionBy("bucket_date").parquet(base_path))
+    keep = F.col("bucket_date").between(F.lit(first), F.lit(last))
+    if rollover.isoformat() not in stored_dates(spark, base_path):
+        keep = keep | (F.col("bucket_date") == F.lit(rollover))
+    _write(base.where(keep), base_path)
     return base.select(*base_ops.BASE_COLUMNS)
 
 
@@ -92,12 +106,23 @@ def refresh_base(spark: SparkSession, root: str, aliases: DataFrame, base_path:
 
 STORED_BASE_SCHEMA = ("category string, bucket timestamp_ntz, new_street string, street string, "
                       "line_geojson string, length_km double, week int, weekday string, "
-                      "time_hm string, bucket_us long, bucket_date date")
+                      "time_hm string, bucket_us long, bucket_date date, v string")
+
+
+def _read_latest(spark: SparkSession, base_path: str, start: str | None = None,
+                 end: str | None = None) -> DataFrame:
+    """Rows of the newest version of each stored bucket date (optionally start..end)."""
+    latest = stored_dates(spark, base_path)
+    days = [d for d in sorted(latest) if (start is None or d >= start) and (end is None or d <= end)]
+    if not days:
+        return spark.createDataFrame([], STORED_BASE_SCHEMA)
+    paths = [f"{base_path}/bucket_date={d}/v={latest[d]}" for d in days]
+    return spark.read.schema(STORED_BASE_SCHEMA).option("basePath", base_path).parquet(*paths)
 
 
 def read_base(spark: SparkSession, base_path: str) -> DataFrame:
     """The stored base with its public columns."""
-    return spark.read.schema(STORED_BASE_SCHEMA).parquet(base_path).select(*base_ops.BASE_COLUMNS)
+    return _read_latest(spark, base_path).select(*base_ops.BASE_COLUMNS)
 
 
 def read_internal(spark: SparkSession, base_path: str, start: str | None = None,
@@ -107,11 +132,7 @@ def read_internal(spark: SparkSession, base_path: str, start: str | None = None,
     With ``start`` / ``end`` (local dates) only the bucket-date partitions of
     that range are listed and read.
     """
-    stored = spark.read.schema(STORED_BASE_SCHEMA).parquet(base_path)
-    if start is not None:
-        stored = stored.where(F.col("bucket_date") >= F.lit(dt.date.fromisoformat(start)))
-    if end is not None:
-        stored = stored.where(F.col("bucket_date") <= F.lit(dt.date.fromisoformat(end)))
+    stored = _read_latest(spark, base_path, start, end)
     return stored.select("category", "bucket_us", "new_street", "street", "line_geojson", "length_km")
 
 
@@ -127,7 +148,7 @@ def export_base_csv(base: DataFrame, path: str) -> None:
     (base.select("category", F.date_format("bucket", "yyyy-MM-dd HH:mm:ss").alias("bucket"), "new_street",
                  "street", "line_geojson", (F.col("length_km") * 1000.0).alias("length_m"),
                  "week", "weekday", "time_hm")
-     .write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL).csv(path))
+     .write.option("header", True).option("nullValue", CSV_NULL).csv(path))
 
 
 def read_base_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -19,13 +19,6 @@ from jamcurve.session import work_root
 LEDGER_SCHEMA = "doc_id long"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    fs, hpath = store._fs(spark, path)
-    if fs.exists(hpath):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def append_feed(spark: SparkSession, docs: DataFrame, to_rows, jams_path: str, ledger_path: str) -> int:
     """Append the rows of documents not yet in the ledger; return the number of days touched.
 
@@ -34,7 +27,7 @@ def append_feed(spark: SparkSession, docs: DataFrame, to_rows, jams_path: str, l
     only the partitions of the days they touch are read to skip stored keys.
     """
     work_root(spark)   # the checkpoint folder below must be set
-    seen = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+    seen = store.read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
     fresh = docs.join(seen, "doc_id", "left_anti")
     rows = to_rows(fresh).select(*schemas.JAMS.fieldNames()).checkpoint()
     days = [(r["year"], r["month"], r["day"]) for r in rows.select("year", "month", "day").distinct().collect()]
@@ -42,7 +35,7 @@ def append_feed(spark: SparkSession, docs: DataFrame, to_rows, jams_path: str, l
         touched = F.lit(False)
         for y, m, d in days:
             touched = touched | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-        existing = (_read_or_empty(spark, jams_path, schemas.JAMS).where(touched)
+        existing = (store.read_or_empty(spark, jams_path, schemas.JAMS).where(touched)
                     .select("year", "month", "day", "pub_utc_date", "jam_uuid"))
         new_rows = rows.join(existing, ["year", "month", "day", "pub_utc_date", "jam_uuid"], "left_anti")
         new_rows.write.mode("append").partitionBy("year", "month", "day").parquet(jams_path)

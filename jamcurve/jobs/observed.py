@@ -2,10 +2,10 @@
 
 The current table holds one row per (obs_date, slot) with the value of the
 latest revision and the set of revision instants seen.  Every upsert writes a
-new committed version (``v=<n>``) computed from the previous version and the
-incoming revisions, so readers always see a complete table, a rerun of the same
-revisions changes nothing, and an older revision arriving later never replaces
-a newer one.
+new committed version (``v=<name>``) computed from the newest committed version
+and the incoming revisions, so readers always see a complete table, a rerun of
+the same revisions changes nothing, and an older revision arriving later never
+replaces a newer one.  No version is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -33,9 +33,7 @@ def upsert_observed(spark: SparkSession, current_path: str, revisions: DataFrame
               .agg(F.max(F.struct("published_at", "km")).alias("l"),
                    F.array_distinct(F.flatten(F.collect_list("revisions"))).alias("revisions"))
               .select("obs_date", "slot", "l.km", "l.published_at", "revisions"))
-    target = store.next_version_path(spark, current_path)
-    merged.write.mode("overwrite").parquet(target)
-    return target
+    return store.write_version(merged, current_path)
 
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:

@@ -1,8 +1,26 @@
-"""Small helpers for stored tables on the shared file system (any Hadoop file system)."""
+"""Stored tables on the shared file system (any Hadoop file system), written without deleting.
+
+Jobs never remove or overwrite files they did not create in the same run.
+Instead every write lands in a new, uniquely named folder and readers pick
+the newest complete one:
+
+* a versioned table is a folder of ``v=<name>`` versions, each a complete
+  table committed with a ``_SUCCESS`` marker (``write_version``,
+  ``latest_version_path``);
+* a batch log is a folder of ``batch_id=<n>/attempt=<name>`` outputs; a batch
+  that already has a committed attempt is not written again
+  (``write_batch_once``), so a replayed micro-batch adds nothing.
+
+Version names start with the write time in nanoseconds, so they sort in
+write order; old versions stay until an operator removes them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -11,26 +29,59 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
-    """Committed version numbers below ``path`` (folders ``v=<n>`` holding a _SUCCESS marker)."""
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names (after ``prefix``) of the sub-folders ``<prefix><name>`` of ``path``, sorted."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    found = []
+    names = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[len(prefix):]))
-    return sorted(found)
+            names.append(name[len(prefix):])
+    return sorted(names)
+
+
+def new_version_name(tag: str = "") -> str:
+    """A unique name that sorts after every earlier one (``tag`` sorts first)."""
+    return f"{tag}{time.time_ns():019d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    found = versions(spark, path)
-    return f"{path}/v={found[-1]}" if found else None
+    """The newest committed ``v=<name>`` version of a versioned table, or None."""
+    for name in reversed(subfolders(spark, path, "v=")):
+        if committed(spark, f"{path}/v={name}"):
+            return f"{path}/v={name}"
+    return None
+
+
+def write_version(df: DataFrame, path: str, tag: str = "") -> str:
+    """Write ``df`` as a new version of the versioned table at ``path``; return its folder."""
+    target = f"{path.rstrip('/')}/v={new_version_name(tag)}"
+    df.write.parquet(target)
+    return target
+
+
+def write_batch_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows under ``batch_id`` unless an attempt of it is committed."""
+    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+    if any(committed(spark, f"{folder}/attempt={a}") for a in subfolders(spark, folder, "attempt=")):
+        return
+    df.write.parquet(f"{folder}/attempt={new_version_name()}")
 
 
-def next_version_path(spark: SparkSession, path: str) -> str:
-    found = versions(spark, path)
-    return f"{path}/v={(found[-1] + 1) if found else 0}"
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet data below ``path`` with ``schema``; empty when nothing was written yet."""
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

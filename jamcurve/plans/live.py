@@ -48,7 +48,7 @@ def quarantined_documents(docs: DataFrame) -> DataFrame:
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write unusable documents with their payload to a quarantine table; report them."""
     path = fresh_dir(spark, "feed-quarantine")
-    quarantined_documents(feed_docs(spark, root)).write.mode("overwrite").parquet(path)
+    quarantined_documents(feed_docs(spark, root)).write.parquet(path)
     stored = spark.read.schema("doc_id long, zone string, received_at timestamp, reason string, "
                                "payload string").parquet(path)
     return stored.select("doc_id", "zone", "received_at", "reason")

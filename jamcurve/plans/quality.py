@@ -98,13 +98,13 @@ def geometry_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """
     jams = tables.read_table(spark, root, "jams")
     report_path, rows_path = fresh_dir(spark, "geometry-report"), fresh_dir(spark, "geometry-quarantine")
-    unusable_geometries(jams).write.mode("overwrite").parquet(report_path)
+    unusable_geometries(jams).write.parquet(report_path)
     report = spark.read.schema("line_geojson string, n_rows long").parquet(report_path)
     texts = report.select("line_geojson")
     if report.count() <= tables.BROADCAST_MAX_ROWS:
         texts = F.broadcast(texts)
     (jams.join(texts, "line_geojson", "left_semi")
-     .write.mode("overwrite").partitionBy("year", "month", "day").parquet(rows_path))
+     .write.partitionBy("year", "month", "day").parquet(rows_path))
     return report
 
 

@@ -12,8 +12,9 @@
   with an older publication.
 
 Stateful outputs are written in update mode as a change log, one folder per
-micro-batch (rewritten as a whole on replay, so a restart after a failure
-neither loses nor duplicates rows); readers keep the newest version per key.
+micro-batch; a micro-batch replayed after a failure finds its committed folder
+and adds nothing, so a restart neither loses nor duplicates rows.  Readers keep
+the newest version per key.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jamcurve import schemas
 from jamcurve.functions import timefn as tf
+from jamcurve.jobs import store
 from jamcurve.operators.live import live_log_rows, snapshot_entries, snapshot_points
 from jamcurve.session import work_root
 from jamcurve.sources import feed
@@ -38,7 +40,7 @@ ON_TIME_LIMIT_MINUTES = 15
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = store._fs(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
@@ -79,18 +81,23 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
-def _changelog_writer(path: str):
+def _changelog_writer(spark: SparkSession, path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+        store.write_batch_once(spark, batch, path, batch_id)
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
+def _log_schema(schema: str):
+    from pyspark.sql.types import _parse_datatype_string
+
+    return _parse_datatype_string(schema).add("batch_id", "long").add("attempt", "string")
+
+
+def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Newest version of every key of a change log written by the stateful jobs."""
-    full = schema.add("batch_id", "long")
-    log = spark.read.schema(full).parquet(path)
-    values = [c for c in schema.fieldNames() if c not in keys and c != "batch_id"]
+    full = _log_schema(schema)
+    log = store.read_or_empty(spark, path, full)
+    values = [c for c in full.fieldNames() if c not in keys and c not in ("batch_id", "attempt")]
     newest = F.max_by(F.struct(*values), "batch_id")
     return log.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -130,16 +137,13 @@ def start_live_dedup(spark: SparkSession, feed_path: str, streets: DataFrame, lo
            .groupBy("end_ts", "street", "line")
            .agg(F.max(F.struct("level", "length")).alias("m"))
            .select("end_ts", "street", "line", "m.level", "m.length"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(log_path))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(spark, log_path))
     return _start(writer, checkpoint, available_now, processing_time)
 
 
 def read_live_dedup(spark: SparkSession, log_path: str) -> DataFrame:
     """Final deduplicated live rows from the change log (``max`` merges versions exactly)."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    schema = _parse_datatype_string(LIVE_DEDUP_SCHEMA).add("batch_id", "long")
-    log = spark.read.schema(schema).parquet(log_path)
+    log = store.read_or_empty(spark, log_path, _log_schema(LIVE_DEDUP_SCHEMA))
     return (log.withColumn("ts_us", tf.local_micros("end_ts"))
             .groupBy("ts_us", "street", "line")
             .agg(F.max(F.struct("level", "length")).alias("m"))
@@ -196,7 +200,7 @@ def start_street_5min(spark: SparkSession, feed_path: str, streets: DataFrame, l
         docs = on_time(docs)
     rows = feed.severe_known(feed.jam_entries(docs), streets)
     writer = street_5min_sums(rows, delay).writeStream.outputMode("update") \
-        .foreachBatch(_changelog_writer(log_path))
+        .foreachBatch(_changelog_writer(spark, log_path))
     return _start(writer, checkpoint, available_now, processing_time)
 
 
@@ -209,10 +213,7 @@ def start_late_doc_log(spark: SparkSession, feed_path: str, out_path: str, check
 
 
 def read_street_5min(spark: SparkSession, log_path: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    schema = _parse_datatype_string(SUMS_SCHEMA)
-    sums = read_changelog(spark, log_path, ["bucket5_us", "street"], schema)
+    sums = read_changelog(spark, log_path, ["bucket5_us", "street"], SUMS_SCHEMA)
     return sums.select(tf.ntz_from_micros("bucket5_us").alias("bucket5"), "street",
                        tf.hm_label("bucket5_us").alias("time_hm"), "length_km", "n_jams")
 
@@ -225,11 +226,11 @@ def _recorder_batch(spark: SparkSession, streets: DataFrame, log_path: str, snap
         docs = batch.dropDuplicates(["doc_id"]).persist()
         try:
             bad = docs.withColumn("reason", feed.quarantine_reason("payload")).where(F.col("reason").isNotNull())
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            store.write_batch_once(spark, bad, quarantine_path, batch_id)
 
             rows = feed.severe_known(feed.jam_entries(docs), streets)
             live = live_log_rows(feed.dedup_live(rows))
-            live.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+            store.write_batch_once(spark, live, log_path, batch_id)
 
             _refresh_snapshot(spark, docs, snapshot_entries(rows, docs), snapshot_path)
         finally:
@@ -238,36 +239,39 @@ def _recorder_batch(spark: SparkSession, streets: DataFrame, log_path: str, snap
 
 
 LIVE_LOG_SCHEMA = ("ts_local timestamp_ntz, street string, level int, length double, "
-                   "bucket5 timestamp_ntz, time_hm string, line array<struct<x:double,y:double>>, "
-                   "batch_id long")
+                   "bucket5 timestamp_ntz, time_hm string, line array<struct<x:double,y:double>>")
 SNAPSHOT_SCHEMA = "ts_local timestamp_ntz, jam_uuid long, pos int, lat double, lon double, level int"
-PUBLICATION_SCHEMA = "ts_local timestamp_ntz"
+
+
+def _publication_tag(ts) -> str:
+    """Version-name prefix that sorts versions by publication time first."""
+    return ts.strftime("%Y%m%d%H%M%S") + "-"
 
 
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame | None:
-    """The stored latest map: the points of the stored publication (None before the first)."""
-    if not _exists(spark, f"{snapshot_path}/publication"):
+    """The stored latest map (newest publication, newest version of it); None before the first."""
+    path = store.latest_version_path(spark, snapshot_path)
+    if path is None:
         return None
-    pub = spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{snapshot_path}/publication")
-    points = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{snapshot_path}/points")
-    return points.join(F.broadcast(pub), "ts_local", "left_semi")
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
 def _stored_publication(spark: SparkSession, snapshot_path: str):
-    if not _exists(spark, f"{snapshot_path}/publication"):
+    path = store.latest_version_path(spark, snapshot_path)
+    if path is None:
         return None
-    row = spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{snapshot_path}/publication").first()
-    return row[0] if row else None
+    import datetime as _dt
+    return _dt.datetime.strptime(path.rsplit("/v=", 1)[1].split("-")[0], "%Y%m%d%H%M%S")
 
 
 def _refresh_snapshot(spark, docs: DataFrame, jams: DataFrame, snapshot_path: str) -> None:
-    """Overwrite the stored snapshot with the batch's newest publication, never with an older one.
+    """Store the batch's newest publication as the latest map, never an older one.
 
     The publication is the newest valid document of the batch, whether or not
-    it holds a severe jam (then the snapshot is empty).  More documents of
-    the stored publication (other zones, landing in a later batch) are merged
-    into it; the merged rows are checkpointed before the stored ones are
-    overwritten.  The publication row is written last and marks the snapshot.
+    it holds a severe jam (then the snapshot is empty).  Each refresh writes a
+    new version named by publication time, so the newest publication always
+    wins; more documents of the stored publication (other zones, landing in a
+    later batch) are merged into a new version of it.
     """
     newest = (feed.valid_documents(docs).agg(F.max("end_ts").alias("t"))
               .select(tf.ntz_from_micros(tf.local_micros("t"))).first()[0])
@@ -279,21 +283,7 @@ def _refresh_snapshot(spark, docs: DataFrame, jams: DataFrame, snapshot_path: st
     points = snapshot_points(jams)
     if stored is not None and stored == newest:
         points = points.unionByName(read_snapshot(spark, snapshot_path)).dropDuplicates(["jam_uuid", "pos"])
-        points = points.checkpoint()
-    points.write.mode("overwrite").parquet(f"{snapshot_path}/points")
-    spark.createDataFrame([(newest,)], PUBLICATION_SCHEMA).write.mode("overwrite") \
-        .parquet(f"{snapshot_path}/publication")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    store.write_version(points, snapshot_path, _publication_tag(newest))
 
 
 def start_recorder(spark: SparkSession, feed_path: str, streets: DataFrame, log_path: str,
@@ -310,7 +300,7 @@ def start_recorder(spark: SparkSession, feed_path: str, streets: DataFrame, log_
 
 def read_live_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The recorded live log, repeats across micro-batches merged (greatest level, length)."""
-    log = spark.read.schema(LIVE_LOG_SCHEMA).parquet(log_path)
+    log = store.read_or_empty(spark, log_path, _log_schema(LIVE_LOG_SCHEMA))
     return (log.groupBy("ts_local", "street", "line")
             .agg(F.max(F.struct("level", "length", "bucket5", "time_hm")).alias("m"))
             .select("ts_local", "street", "m.level", "m.length", "m.bucket5", "m.time_hm", "line"))

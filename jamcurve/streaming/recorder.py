@@ -19,15 +19,17 @@ the newest version per key.  Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from jamcurve import schemas
 from jamcurve.functions import timefn as tf
 from jamcurve.jobs import store
 from jamcurve.operators.live import live_log_rows, snapshot_entries, snapshot_points
-from jamcurve.session import work_root
 from jamcurve.sources import feed
 
 # Watermark delay on the landing instant for repeated document ids.
@@ -87,10 +89,9 @@ def _changelog_writer(spark: SparkSession, path: str):
     return write
 
 
-def _log_schema(schema: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(schema).add("batch_id", "long").add("attempt", "string")
+def _log_schema(schema: str) -> T.StructType:
+    """A change-log row: the given columns plus the batch and attempt folder columns."""
+    return T.StructType.fromDDL(schema).add("batch_id", "long").add("attempt", "string")
 
 
 def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
@@ -195,6 +196,7 @@ def street_5min_sums(rows: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
 def start_street_5min(spark: SparkSession, feed_path: str, streets: DataFrame, log_path: str,
                       checkpoint: str, available_now: bool = True, on_time_only: bool = False,
                       delay: str = LATE_DELAY, processing_time: str | None = "5 minutes") -> StreamingQuery:
+    """Maintain five-minute sums per raw street; optionally from on-time documents only."""
     docs = read_feed_stream(spark, feed_path)
     if on_time_only:
         docs = on_time(docs)
@@ -213,6 +215,7 @@ def start_late_doc_log(spark: SparkSession, feed_path: str, out_path: str, check
 
 
 def read_street_5min(spark: SparkSession, log_path: str) -> DataFrame:
+    """Final five-minute sums per raw street from the change log (newest value per key)."""
     sums = read_changelog(spark, log_path, ["bucket5_us", "street"], SUMS_SCHEMA)
     return sums.select(tf.ntz_from_micros("bucket5_us").alias("bucket5"), "street",
                        tf.hm_label("bucket5_us").alias("time_hm"), "length_km", "n_jams")
@@ -260,8 +263,7 @@ def _stored_publication(spark: SparkSession, snapshot_path: str):
     path = store.latest_version_path(spark, snapshot_path)
     if path is None:
         return None
-    import datetime as _dt
-    return _dt.datetime.strptime(path.rsplit("/v=", 1)[1].split("-")[0], "%Y%m%d%H%M%S")
+    return dt.datetime.strptime(path.rsplit("/v=", 1)[1].split("-")[0], "%Y%m%d%H%M%S")
 
 
 def _refresh_snapshot(spark, docs: DataFrame, jams: DataFrame, snapshot_path: str) -> None:
@@ -291,7 +293,6 @@ def start_recorder(spark: SparkSession, feed_path: str, streets: DataFrame, log_
                    available_now: bool = True, processing_time: str | None = "5 minutes",
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """The live recorder: quarantine, append the live log, refresh the latest map."""
-    work_root(spark)   # snapshot merges checkpoint below the shared folder
     docs = read_feed_stream(spark, feed_path, max_files_per_trigger)
     writer = docs.writeStream.foreachBatch(
         _recorder_batch(spark, streets, log_path, snapshot_path, quarantine_path))

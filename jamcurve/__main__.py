@@ -12,7 +12,12 @@ import argparse
 import datetime as dt
 import sys
 
+from jamcurve.jobs import base_load
 from jamcurve.plans import blocks, indicators, jobs, live, maps, profiles, quality, streams
+from jamcurve.plans.common import alias_streets, aliases
+from jamcurve.session import build_session
+from jamcurve.sources import tables
+from jamcurve.streaming import recorder
 
 MODULES = (profiles, blocks, indicators, maps, quality, live, streams, jobs)
 
@@ -63,13 +68,6 @@ def main(argv: list[str] | None = None) -> int:
     rec.add_argument("--trigger", default="5 minutes")
 
     args = parser.parse_args(argv)
-
-    from jamcurve.plans.common import aliases, alias_streets
-    from jamcurve.jobs import base_load
-    from jamcurve.session import build_session
-    from jamcurve.sources import tables
-    from jamcurve.streaming import recorder
-
     spark = build_session(args.master)
     if args.command == "query":
         df = query_function(args.name)(spark, args.data, **_params(args.param))

@@ -12,6 +12,8 @@ that ``window()`` or ``date_trunc`` would give.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -100,9 +102,8 @@ def day_class(week: Column | str) -> Column:
 
 def day_start_micros(day: str) -> int:
     """Local microseconds of 00:00 on a 'YYYY-MM-DD' date (computed in Python when the plan is built)."""
-    import datetime as _dt
-    d = _dt.date.fromisoformat(str(day))
-    return (d - _dt.date(1970, 1, 1)).days * MICROS_PER_DAY
+    d = dt.date.fromisoformat(str(day))
+    return (d - dt.date(1970, 1, 1)).days * MICROS_PER_DAY
 
 
 def utc_micros_of_local(local_us: int) -> int:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcurve import schemas
@@ -49,7 +49,7 @@ def bounded_broadcast(spark: SparkSession, root: str, name: str, df: DataFrame,
     return F.broadcast(df) if _dimension_rows[path] <= max_rows else df
 
 
-def utc_instant(utc_us: int):
+def utc_instant(utc_us: int) -> Column:
     """A foldable timestamp literal for a UTC instant in microseconds."""
     return F.timestamp_micros(F.lit(utc_us).cast("long"))
 

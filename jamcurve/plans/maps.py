@@ -116,8 +116,7 @@ def zone_tag(spark: SparkSession, root: str) -> DataFrame:
     first = (geoms.select("line_geojson", F.explode(F.slice(geo.linestring_points("line_geojson"), 1, 1))
                           .alias("p"))
              .select("line_geojson", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat")))
-    cells = zone_cells(tables.read_table(spark, root, "zones"))
-    cells = tables.bounded_broadcast(spark, root, "zones", cells)
+    cells = tables.broadcast_if_small(zone_cells(tables.read_table(spark, root, "zones")))
     return tag_zones(first, cells).select("line_geojson", "zone")
 
 
@@ -139,6 +138,6 @@ def zone_profile(spark: SparkSession, root: str, start: str = DEFAULT_START, end
     """
     base = (period_segment_base(spark, root, start, end, stored_base=stored_base)
             .where(F.col("category") == CATEGORY_ALL))
-    cells = tables.bounded_broadcast(spark, root, "zones", zone_cells(tables.read_table(spark, root, "zones")))
+    cells = tables.broadcast_if_small(zone_cells(tables.read_table(spark, root, "zones")))
     tags = first_point_zones(base.select("line_geojson").distinct(), cells)
     return profile.three_step(base.join(tags, "line_geojson"), ["zone"]).select("zone", "time_hm", "length_km")

@@ -49,6 +49,15 @@ def bounded_broadcast(spark: SparkSession, root: str, name: str, df: DataFrame,
     return F.broadcast(df) if _dimension_rows[path] <= max_rows else df
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast-hint a small derived table after counting it (one cheap action).
+
+    For tables derived from a dimension (e.g. the grid cells of the zones),
+    whose size depends on the derivation rather than on the file.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def utc_instant(utc_us: int) -> Column:
     """A foldable timestamp literal for a UTC instant in microseconds."""
     return F.timestamp_micros(F.lit(utc_us).cast("long"))

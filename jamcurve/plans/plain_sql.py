@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Plain SQL (DuckDB dialect) stating what several queries return.
 
 Each constant is an independent, plain-SQL statement of a query's result over
 the input tables registered as views under their own names (``jams``,

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jamcurve.session import work_root
+
 
 def running_offsets(df: DataFrame, group: str, key: str, size: str, partitions: int | None = None) -> DataFrame:
     """``df`` plus ``offset``: sum of ``size`` over the rows before each row in its group.
@@ -25,10 +27,14 @@ def running_offsets(df: DataFrame, group: str, key: str, size: str, partitions:
     Rows are ordered by ``key`` within ``group`` (keys unique within a group).
     """
     spark = df.sparkSession
+    work_root(spark)   # the checkpoint folder must be set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The sliced rows feed two branches (slice sums and slice totals); they are
+    # checkpointed once so the input is computed and range-partitioned once.
     ranged = (df.repartitionByRange(n, group, key)
               .sortWithinPartitions(group, key)
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint())
 
     out_schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
 

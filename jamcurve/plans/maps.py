@@ -9,6 +9,7 @@ from jamcurve.functions import geo
 from jamcurve.operators import profile, sequence
 from jamcurve.operators.base import CATEGORY_ALL
 from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, period_segment_base
+from jamcurve.session import work_root
 from jamcurve.sources import tables
 
 # Side of the square grid cells used to pair points with candidate zones, in degrees.
@@ -136,8 +137,13 @@ def zone_profile(spark: SparkSession, root: str, start: str = DEFAULT_START, end
     profile is the three-step profile over its segments' base rows.  Segments
     are tagged once per distinct geometry, then joined back to the base rows.
     """
+    work_root(spark)   # the checkpoint folder must be set
+    # The base rows feed both the tagging of their geometries and the profile;
+    # they are checkpointed once so the history is scanned and deduplicated once.
     base = (period_segment_base(spark, root, start, end, stored_base=stored_base)
-            .where(F.col("category") == CATEGORY_ALL))
+            .where(F.col("category") == CATEGORY_ALL)
+            .select("bucket_us", "new_street", "line_geojson", "length_km")
+            .checkpoint())
     cells = tables.broadcast_if_small(zone_cells(tables.read_table(spark, root, "zones")))
     tags = first_point_zones(base.select("line_geojson").distinct(), cells)
     return profile.three_step(base.join(tags, "line_geojson"), ["zone"]).select("zone", "time_hm", "length_km")

@@ -125,7 +125,13 @@ def duplicate_observation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def jam_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every jam row counted under the first cleaning rule it fails, or as kept."""
+    """Every jam row counted under the first cleaning rule it fails, or as kept.
+
+    One scan and one aggregation: a failing row is grouped under its reason
+    alone (these groups collapse on the map side), a passing row under its
+    whole content, so exact copies among the passing rows fall into one group
+    whose size gives the repeats.
+    """
     jams = tables.read_table(spark, root, "jams")
     listed = alias_streets(spark, root).withColumn("listed", F.lit(True))
     flagged = jams.join(listed, "street", "left")
@@ -134,14 +140,14 @@ def jam_quality_report(spark: SparkSession, root: str) -> DataFrame:
               .when(F.col("street").isNull(), "null_street")
               .when(F.col("listed").isNull(), "unknown_street")
               .when(F.col("line_geojson").isNull(), "null_geometry"))
-    with_reason = flagged.withColumn("reason", reason).drop("listed")
-    failed = with_reason.where(F.col("reason").isNotNull()).groupBy("reason").agg(
-        F.count("*").alias("n_rows"))
-    copies = (with_reason.where(F.col("reason").isNull()).drop("reason")
-              .groupBy(*jams.columns).agg(F.count("*").alias("copies")))
-    passed = copies.agg(F.count("*").alias("kept"), (F.sum("copies") - F.count("*")).alias("repeat"))
-    passed = passed.select(F.explode(F.array(
-        F.struct(F.lit("repeat").alias("reason"), F.col("repeat").alias("n_rows")),
-        F.struct(F.lit("kept").alias("reason"), F.col("kept").alias("n_rows")))).alias("r")) \
-        .select("r.reason", "r.n_rows").where(F.col("n_rows") > 0)
-    return failed.unionByName(passed).select("reason", "n_rows")
+    row = F.struct(*[F.col(c) for c in jams.columns])
+    groups = (flagged.withColumn("reason", reason)
+              .withColumn("row", F.when(F.col("reason").isNull(), row))
+              .groupBy("reason", "row").agg(F.count("*").alias("n")))
+    passed = F.col("reason").isNull()
+    report = groups.select(F.explode(F.when(passed, F.array(
+        F.struct(F.lit("kept").alias("reason"), F.lit(1).cast("long").alias("n_rows")),
+        F.struct(F.lit("repeat").alias("reason"), (F.col("n") - 1).alias("n_rows"))))
+        .otherwise(F.array(F.struct(F.col("reason").alias("reason"), F.col("n").alias("n_rows"))))).alias("r"))
+    return (report.groupBy("r.reason").agg(F.sum("r.n_rows").alias("n_rows"))
+            .where(F.col("n_rows") > 0).select("reason", "n_rows"))

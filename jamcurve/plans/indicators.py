@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamcurve.functions import timefn as tf
 from jamcurve.functions.numeric import round_half_even
 from jamcurve.operators import profile
 from jamcurve.operators.base import CATEGORY_ALL
@@ -95,6 +96,17 @@ def baseline_build(spark: SparkSession, root: str) -> DataFrame:
                     round_half_even(v * 1.1, 1).alias("mean_p10")))
 
 
+def baseline_by_daytype(spark: SparkSession, root: str) -> DataFrame:
+    """5-minute baseline curves per category, built separately for business days and weekends."""
+    base = (segment_base(spark, root, 5).where(F.col("length_km").isNotNull())
+            .withColumn("weekday", tf.day_class(tf.weekday_number("bucket_us"))))
+    v = F.col("length_km")
+    return (profile.three_step(base, ["category", "weekday"])
+            .select("category", "weekday", "time_hm", round_half_even(v, 1).alias("mean"),
+                    round_half_even(v * 0.9, 1).alias("mean_m10"),
+                    round_half_even(v * 1.1, 1).alias("mean_p10")))
+
+
 def scan_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Published baseline curves with slot labels normalised to 'HH:MM'."""
     slots = tables.read_table(spark, root, "baseline_slots")

@@ -829,3 +829,14 @@ SELECT coalesce(lv.time_hm, hist.time_hm) AS time_hm, lv.live_km, hist.hist_km,
             ELSE (lv.live_km - hist.hist_km) / hist.hist_km END AS rel_change
 FROM lv FULL OUTER JOIN hist ON lv.time_hm = hist.time_hm
 """
+
+# 5-minute baselines per category and day class (BD / FD of the rounded bucket).
+BASELINE_BY_DAYTYPE_SQL = _BASE5 + """,
+b5 AS (SELECT * FROM base_cal WHERE length_km IS NOT NULL),
+s1 AS (SELECT category, weekday, bucket, new_street, time_hm, sum(length_km) AS km FROM b5 GROUP BY ALL),
+s2 AS (SELECT category, weekday, time_hm, new_street, avg(km) AS km FROM s1 GROUP BY ALL),
+s3 AS (SELECT category, weekday, time_hm, sum(km) AS v FROM s2 GROUP BY ALL)
+SELECT category, weekday, time_hm, round_even(round(v, 9), 1) AS mean,
+       round_even(round(v * 0.9, 9), 1) AS mean_m10, round_even(round(v * 1.1, 9), 1) AS mean_p10
+FROM s3
+"""

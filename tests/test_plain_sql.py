@@ -36,6 +36,7 @@ CASES = {
     "period_indicator": (indicators.period_indicator, plain_sql.PERIOD_INDICATOR_SQL),
     "street_period_indicator": (indicators.street_period_indicator, plain_sql.STREET_PERIOD_INDICATOR_SQL),
     "baseline_build": (indicators.baseline_build, plain_sql.BASELINE_BUILD_SQL),
+    "baseline_by_daytype": (indicators.baseline_by_daytype, plain_sql.BASELINE_BY_DAYTYPE_SQL),
     "scan_baseline": (indicators.scan_baseline, plain_sql.SCAN_BASELINE_SQL),
     "baseline_drift": (indicators.baseline_drift, plain_sql.BASELINE_DRIFT_SQL),
     "curve_corr": (indicators.curve_corr, plain_sql.CURVE_CORR_SQL),

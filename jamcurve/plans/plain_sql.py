@@ -840,3 +840,17 @@ SELECT category, weekday, time_hm, round_even(round(v, 9), 1) AS mean,
        round_even(round(v * 0.9, 9), 1) AS mean_m10, round_even(round(v * 1.1, 9), 1) AS mean_p10
 FROM s3
 """
+
+# Weekly peak-band typical km per street (weeks start on Monday) and the change from the week before.
+STREET_WEEK_TREND_SQL = _BASE30 + """,
+b AS (SELECT *, CAST(bucket AS DATE) - CAST(week AS INTEGER) AS week_start FROM base_cal
+      WHERE category = '3-4-5' AND length_km IS NOT NULL),
+s1 AS (SELECT week_start, bucket, new_street, time_hm, sum(length_km) AS km FROM b GROUP BY ALL),
+s2 AS (SELECT week_start, time_hm, new_street, avg(km) AS km FROM s1 GROUP BY ALL),
+w AS (SELECT new_street, week_start, avg(km) AS peak_km FROM s2
+      WHERE time_hm BETWEEN '06:00' AND '10:00' OR time_hm BETWEEN '15:00' AND '20:00' GROUP BY ALL)
+SELECT w.new_street, w.week_start, w.peak_km, p.peak_km AS prev_peak_km,
+       CASE WHEN p.peak_km IS NULL OR p.peak_km = 0 THEN NULL
+            ELSE (w.peak_km - p.peak_km) / p.peak_km END AS rel_change
+FROM w LEFT JOIN w p ON p.new_street = w.new_street AND p.week_start = w.week_start - 7
+"""

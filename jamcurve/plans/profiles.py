@@ -232,3 +232,28 @@ def segment_persistence(spark: SparkSession, root: str, start: str = DEFAULT_STA
             .select(*seg_day, F.col("n_buckets").cast("int").alias("n_buckets"),
                     F.col("b.run_len").cast("int").alias("longest_run"),
                     tf.hm_label(-F.col("b.neg_from")).alias("run_start")))
+
+
+def street_week_trend(spark: SparkSession, root: str, stored_base: str | None = None) -> DataFrame:
+    """Week-over-week change of each street's typical peak-band congestion, whole history.
+
+    Per local week (Monday start, of the rounded bucket) a street's typical
+    kilometres per slot are its step-2 values within that week; peak_km is
+    their mean over the peak-band slots.  prev_peak_km is the street's value
+    in the preceding calendar week (null when it had none), rel_change the
+    relative change.  The window holds one row per week of one street.
+    """
+    base = segment_base(spark, root, 30, stored_base=stored_base)
+    base = base.where((F.col("category") == CATEGORY_ALL) & F.col("length_km").isNotNull())
+    day = tf.local_date("bucket_us")
+    base = base.withColumn("week_start", F.date_sub(day, tf.weekday_number("bucket_us")))
+    means = profile.slot_means(profile.bucket_sums(base, ["week_start"]), ["week_start"])
+    weekly = (means.where(profile.in_peak("time_hm"))
+              .groupBy("new_street", "week_start").agg(F.avg("length_km").alias("peak_km")))
+    prev = F.lag(F.struct("week_start", "peak_km")).over(Window.partitionBy("new_street").orderBy("week_start"))
+    out = weekly.withColumn("p", prev).withColumn(
+        "prev_peak_km", F.when(F.col("p.week_start") == F.date_sub("week_start", 7), F.col("p.peak_km")))
+    return out.select("new_street", "week_start", "peak_km", "prev_peak_km",
+                      F.when(F.col("prev_peak_km") != 0,
+                             F.try_divide(F.col("peak_km") - F.col("prev_peak_km"),
+                                          F.col("prev_peak_km"))).alias("rel_change"))

@@ -59,6 +59,7 @@ CASES = {
     "zone_tag": (maps.zone_tag, plain_sql.ZONE_TAG_SQL),
     "zone_profile": (maps.zone_profile, plain_sql.ZONE_PROFILE_SQL),
     "segment_persistence": (profiles.segment_persistence, plain_sql.SEGMENT_PERSISTENCE_SQL),
+    "street_week_trend": (profiles.street_week_trend, plain_sql.STREET_WEEK_TREND_SQL),
     "live_vs_history_day": (live.live_vs_history_day, plain_sql.LIVE_VS_HISTORY_DAY_SQL),
     "feed_quarantine": (live.feed_quarantine, plain_sql.FEED_QUARANTINE_SQL),
     "union_zones": (live.union_zones, plain_sql.UNION_ZONES_SQL),

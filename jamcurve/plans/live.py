@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from jamcurve import schemas
 from jamcurve.functions import geo
 from jamcurve.functions import timefn as tf
-from jamcurve.operators.live import live_profile_of, snapshot_entries, snapshot_points, with_bucket5
 from jamcurve.jobs.feed_append import append_feed
 from jamcurve.operators import profile
+from jamcurve.operators.live import live_profile_of, snapshot_entries, snapshot_points, with_bucket5
 from jamcurve.plans.common import DEFAULT_AS_OF, alias_streets, segment_base
-from jamcurve.session import fresh_dir
 from jamcurve.plans.indicators import scan_baseline
+from jamcurve.session import fresh_dir
 from jamcurve.sources import feed, tables
 
+
 def feed_docs(spark: SparkSession, root: str) -> DataFrame:
+    """The landed feed documents, read with their explicit schema."""
     return tables.read_table(spark, root, "feed_docs")
 
 

@@ -1,0 +1 @@
+"""Column expressions: local time and half-even buckets, GeoJSON and rings, stable rounding."""

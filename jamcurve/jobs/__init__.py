@@ -1,0 +1 @@
+"""Batch jobs that maintain stored tables without overwriting or deleting data."""

@@ -1,0 +1 @@
+"""Table readers with explicit schemas and feed-document parsing."""

@@ -67,7 +67,7 @@ def inside_ring(lon: Column, lat: Column, ring: Column) -> Column:
 def line_to_geojson(line: Column | str) -> Column:
     """Feed point list ``array<struct<x, y>>`` as compact GeoJSON LineString text.
 
-    Numbers use Spark's shortest round-trip decimal form of a double.
+    Numbers use the shortest round-trip decimal form of a double, without exponent.
     """
     coords = F.transform(_col(line), lambda p: F.concat(
         F.lit("["), _num(p["x"]), F.lit(","), _num(p["y"]), F.lit("]")))
@@ -76,4 +76,12 @@ def line_to_geojson(line: Column | str) -> Column:
 
 
 def _num(x: Column) -> Column:
-    return x.cast("string")
+    """Shortest round-trip decimal of a double, written without an exponent.
+
+    Spark's text form is the shortest decimal; only its exponent forms (below
+    1e-3 or from 1e7 up) are rewritten in plain digits.
+    """
+    text = x.cast("string")
+    plain = F.regexp_replace(F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", ""),
+                             r"\.$", ".0")
+    return F.when(text.contains("E"), plain).otherwise(text)

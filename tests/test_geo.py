@@ -62,3 +62,12 @@ def test_polyline_export_puts_a_separator_after_every_line(spark, tmp_path):
     assert rows[-1]["lat"] is None
     centre = collect(maps.map_center(spark, root))
     assert centre[0]["n_points"] == 5
+
+
+def test_geojson_numbers_have_no_exponent(spark):
+    line = [(-46.766252, -23.5), (1e-5, 12345678.5), (-46.0, 1e7)]
+    df = spark.createDataFrame([([{"x": x, "y": y} for x, y in line],)], "line array<struct<x:double,y:double>>")
+    text = df.select(geo.line_to_geojson("line")).first()[0]
+    assert text == ('{"type":"LineString","coordinates":[[-46.766252,-23.5],[0.00001,12345678.5],'
+                    '[-46.0,10000000.0]]}')
+    assert "E" not in text

@@ -154,3 +154,21 @@ def test_a_date_range_over_a_month_end_keeps_all_its_days(spark, root):
     write_tables(spark, root, jams=rows, street_aliases=ALIASES)
     got = collect(blocks.scan_jams(spark, str(root), "2024-03-30", "2024-04-02"))
     assert sorted(r["line_geojson"] for r in got) == ["G0", "G1", "G2", "G3"]
+
+
+def test_reading_several_day_ranges_keeps_late_rows_and_nothing_else(spark, root):
+    from jamcurve.functions import timefn as tf
+    from jamcurve.sources import tables
+
+    rows = [jam(local("2024-03-12 10:00"), "Av. A", 3, 1.0, line="in1"),
+            jam(local("2024-03-12 10:00"), "Av. A", 3, 1.0, line="late", load=dt.date(2024, 3, 14)),
+            jam(local("2024-03-20 23:50"), "Av. A", 3, 1.0, line="in2"),
+            jam(local("2024-03-16 12:00"), "Av. A", 3, 1.0, line="out")]
+    write_tables(spark, root, jams=rows, street_aliases=ALIASES)
+    day = tf.MICROS_PER_DAY
+    ranges = [(tf.day_start_micros("2024-03-12"), tf.day_start_micros("2024-03-12") + day - 1),
+              (tf.day_start_micros("2024-03-20"), tf.day_start_micros("2024-03-20") + day - 1),
+              (tf.day_start_micros("2024-03-20") + day // 2, tf.day_start_micros("2024-03-21"))]
+    got = sorted(r["line_geojson"] for r in collect(tables.read_jams_ranges(spark, str(root), ranges)))
+    assert got == ["in1", "in2", "late"]
+    assert collect(tables.read_jams_ranges(spark, str(root), [])) == []

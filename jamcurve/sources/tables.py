@@ -40,13 +40,13 @@ def bounded_broadcast(spark: SparkSession, root: str, name: str, df: DataFrame,
                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast-hint a dimension only when its row count is known to be small.
 
-    The count is taken once per table path and session process; a dimension
+    The count is taken once per table path and Spark application; a dimension
     that has grown past ``max_rows`` is left to the planner (sort-merge join).
     """
-    path = table_path(root, name)
-    if path not in _dimension_rows:
-        _dimension_rows[path] = read_table(spark, root, name).count()
-    return F.broadcast(df) if _dimension_rows[path] <= max_rows else df
+    key = f"{spark.sparkContext.applicationId}:{table_path(root, name)}"
+    if key not in _dimension_rows:
+        _dimension_rows[key] = read_table(spark, root, name).count()
+    return F.broadcast(df) if _dimension_rows[key] <= max_rows else df
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -22,7 +22,6 @@ one entry per block to its bucket.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from jamcurve.llm.hashing import Prefix, portions, text_bytes
-from jamcurve.llm.tables import id_and_text, read_documents, stored
-from jamcurve.session import fresh_dir
+from jamcurve.llm.tables import id_and_text, read_documents, stored, stored_by
 
 RUNS = ArrayType(LongType())
 
@@ -159,13 +157,7 @@ def in_blocks(docs: DataFrame, text_at: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([block]), pa.ListArray.from_arrays([0, len(rows)], rows)], ["block", "rows"])
                 block, at = block + 1, at + len(portion)
 
-    spark = docs.sparkSession
-    name = f"blocks_{uuid4().hex}"
-    (docs.mapInArrow(pack, schema).write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
-     .option("path", fresh_dir(spark, "blocks")).saveAsTable(name))
-    blocks = spark.table(name)  # knows its files from here on, so the catalog entry can go
-    spark.sql(f"DROP TABLE {name}")
-    return blocks
+    return stored_by(docs.mapInArrow(pack, schema), "block", "blocks")
 
 
 def in_buckets(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +29,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """As ``stored``, in files bucketed by ``key``: joins on it then leave these rows where they are."""
+    spark = df.sparkSession
+    name = f"{purpose}_{uuid4().hex}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+     .option("path", fresh_dir(spark, purpose)).option("compression", "zstd").saveAsTable(name))
+    table = spark.table(name)  # knows its files from here on, so the catalog entry can go
+    spark.sql(f"DROP TABLE {name}")
+    return table

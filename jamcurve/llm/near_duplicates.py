@@ -26,7 +26,7 @@ SKETCH = 32
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], words: int, keep: int | None) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to (doc_id, node, n_shingles, values): the ``keep`` smallest hashes, or all."""
+    """(doc_id, text, row_key) to (doc_id, row_key, node, n_shingles, values): the ``keep`` smallest hashes, or all."""
     for batch in batches:
         sets = [np.unique(hashes >> np.uint64(1)) for hashes in shingles(batch.column(1), words)]
         # Two sums over the set name it: equal sets are one node.
@@ -34,13 +34,18 @@ def shingle_sets(batches: Iterator[pa.RecordBatch], words: int, keep: int | None
         kept = [s[:keep] for s in sets]
         ends = np.cumsum([0, *map(len, kept)])
         values = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*kept, np.zeros(0, np.uint64)]).astype(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.binary()), pa.array(list(map(len, sets)), pa.int64()), values],
-                                         ["doc_id", "node", "n_shingles", "values"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(nodes, pa.binary()), pa.array(list(map(len, sets)), pa.int64()), values],
+                                         ["doc_id", "row_key", "node", "n_shingles", "values"])
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A key that only rows with the same id and text share."""
+    return F.unhex(F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("\n"), F.coalesce(text_col, F.lit("")))))
 
 
 def sets_of(docs: DataFrame, words: int, keep: int | None) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(partial(shingle_sets, words=words, keep=keep), f"doc_id {kind}, node binary, n_shingles long, values array<long>")
+    return docs.mapInArrow(partial(shingle_sets, words=words, keep=keep), f"doc_id {kind}, row_key binary, node binary, n_shingles long, values array<long>")
 
 
 def shared_of_union(a: Column, b: Column) -> Column:
@@ -57,7 +62,7 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = stored(nodes.join(named, "node").select("doc_id", F.col("node").alias("named")), "candidates")
-    texts = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id)).select(docs.doc_id, "text").distinct()
+    texts = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id)).select(docs.doc_id, "text", F.lit(None).cast("binary").alias("row_key"))
     full = stored(sets_of(texts, words, None).select("node", "values").dropDuplicates(["node"]), "shingles")
     one = full.select(F.col("node").alias("a"), F.col("values").alias("va"))
     two = full.select(F.col("node").alias("b"), F.col("values").alias("vb"))
@@ -67,7 +72,7 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept, node) for every row of ``docs``.
+    """(doc_id, n_shingles, component_id, kept, node, row_key) for every row of ``docs``.
 
     Documents whose sets of word shingles have a Jaccard similarity of
     ``percent`` or more are linked; component_id is the smallest id reachable
@@ -75,7 +80,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     together whatever their ids; a row without words stands alone.  Null ids
     count as larger than any other.
     """
-    docs = id_and_text(docs, id_col, text_col)
+    docs = id_and_text(docs, id_col, text_col).withColumn("row_key", row_key())
     rows = stored(sets_of(docs, words, SKETCH), "sketches")
     nodes = stored(rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("values").alias("values")), "nodes")
@@ -117,10 +122,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     least = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     labels = found.join(least, "root").select("node", "component_id")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.select("doc_id", "node", "n_shingles").join(labels, "node", "left").select(
-        "doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"), "node")
+    return rows.select("doc_id", "row_key", "node", "n_shingles").join(labels, "node", "left").select(
+        "doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"), "node", "row_key")
+
+
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id."""
+    found = near_duplicates(docs, words, percent, id_col, text_col).where("kept")
+    alone = found.where("node is null").select("row_key")
+    chosen = found.where("node is not null").groupBy("doc_id", "node").agg(F.min("row_key").alias("row_key")).select("row_key").union(alone).distinct()
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key(id_col, text_col).alias("row_key"))
+    return keyed.join(chosen, "row_key").dropDuplicates(["row_key"]).select("row.*")
 
 
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, similarity of 85 % or more."""
-    return near_duplicates(read_documents(spark, data_dir), words=3, percent=85).drop("node")
+    return near_duplicates(read_documents(spark, data_dir), words=3, percent=85).drop("node", "row_key")

@@ -99,10 +99,10 @@ def centres(vectors: DataFrame, by: list[str], names: list[str]) -> DataFrame:
     now = factored(spread.select(*by, *(f"m_{i}" for i in range(len(names))), *(
         (F.pow(1.4826 * F.col(f"d_{i}"), 2) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1))), names)
     for step in range(STEPS + 1):
-        now = stored(now, "centres")
+        now = stored(now, "centres", files=4)
         half = vectors.join(now, by).groupBy(*by).agg(median(distance(names)).alias("half"))
         if step == STEPS:
-            return stored(now.join(half, by).withColumn("scale", F.greatest(F.col("half") / MEDIAN, F.lit(1.0))).drop("half"), "centres")
+            return stored(now.join(half, by).withColumn("scale", F.greatest(F.col("half") / MEDIAN, F.lit(1.0))).drop("half"), "centres", files=4)
         close = vectors.join(now.join(half, by), by).where(distance(names) <= F.col("half"))
         now = factored(close.groupBy(*by).agg(*(F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)), *(
             F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1))), names)
@@ -123,7 +123,7 @@ def judged(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sour
     measured = stored(measured, "statistics")
     names, by = list(VECTOR), ["g_lang", "g_group"]
     distinct = measured.where("not base_failed").select("g_lang", "g_source", "v.*").distinct()
-    sizes = stored(distinct.groupBy("g_lang", "g_source").count().select("g_lang", "g_source", F.when(F.col("count") >= GROUP, F.concat(F.lit("="), "g_source")).otherwise("").alias("g_group")), "groups")
+    sizes = stored(distinct.groupBy("g_lang", "g_source").count().select("g_lang", "g_source", F.when(F.col("count") >= GROUP, F.concat(F.lit("="), "g_source")).otherwise("").alias("g_group")), "groups", files=4)
     vectors = stored(distinct.join(sizes, ["g_lang", "g_source"]), "vectors")
     enough = vectors.groupBy(*by).count().where(F.col("count") >= GROUP).drop("count")
     found = centres(vectors.join(enough, by, "left_semi"), by, names)

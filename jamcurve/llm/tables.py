@@ -20,14 +20,14 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def stored(df: DataFrame, purpose: str, files: int | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder, small tables in few ``files``, and read it back.
 
     Cuts the lineage and computes ``df`` once however often the result is
     used; any executor can read the files again after another one is lost.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    (df.coalesce(files) if files else df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

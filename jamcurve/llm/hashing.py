@@ -77,7 +77,7 @@ def shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     A-Z lower-cased.  A text of fewer words gives its whole sequence as one
     shingle, a text without words none.
     """
-    for portion in portions(texts):
+    for portion in portions(texts, 1 << 19):
         hashes, at = _shingles(portion, words)
         yield from (hashes[a:b] for a, b in zip(at[:-1], at[1:]))
 

@@ -105,6 +105,7 @@ def encoded(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
     docs = id_and_text(docs, id_col, text_col)
     kind = docs.schema["doc_id"].dataType.simpleString()
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = np.uint16 if max(read_ranks(ranks).values()) < 1 << 16 else np.uint32  # of ids on their way back to the blocks
     blocks = stored_by(docs.mapInArrow(split, f"block long, ids array<{kind}>, sizes array<int>, places binary, words array<string>"), "block", "words")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +124,7 @@ def encoded(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
         words = lists.flatten().dictionary_encode()
         tokens = [encoding(ranks).encode_ordinary(w) for w in words.dictionary.to_pylist()]
         at = np.cumsum([0, *map(len, tokens)])
-        flat = np.array([t for own in tokens for t in own], np.uint32)
+        flat = np.array([t for own in tokens for t in own], width)
         index = words.indices.to_numpy()
         ends = np.cumsum([0, *(len(x) for x in lists)])
         own = [index[a:b] for a, b in zip(ends[:-1], ends[1:])]
@@ -134,7 +135,7 @@ def encoded(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             for i in range(batch.num_rows):
                 found = batch.column("found")[i].as_py() or []
-                flat = np.frombuffer(b"".join(x["tokens"] for x in found), np.uint32)
+                flat = np.frombuffer(b"".join(x["tokens"] for x in found), width)
                 order = np.argsort(bucket_of(batch.column("words")[i].as_py(), buckets), kind="stable")
                 at = np.concatenate([[0], np.cumsum(np.frombuffer(b"".join(x["sizes"] for x in found), np.uint32), dtype=np.int64)])
                 place = np.empty(len(order), np.int64)
@@ -143,7 +144,7 @@ def encoded(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
                 ends = np.cumsum([0, *batch.column("sizes")[i].as_py()])
                 ids = batch.column("ids")[i].values
                 for a in range(0, len(ids), 1000):
-                    own = [gathered(flat, at, index[x:y]).tobytes() for x, y in zip(ends[a:a + 1000], ends[a + 1:a + 1001])]
+                    own = [gathered(flat, at, index[x:y]).astype("<u4").tobytes() for x, y in zip(ends[a:a + 1000], ends[a + 1:a + 1001])]
                     yield pa.RecordBatch.from_arrays([ids.slice(a, 1000), pa.array(own, pa.binary())], ["doc_id", "tokens"])
 
     found = (blocks.select("block", "words").mapInArrow(deal, "bucket int, block long, words array<string>").groupBy("bucket")

@@ -23,6 +23,8 @@ from jamcurve.llm.tables import id_and_text, read_documents, stored
 
 #: Retained hashes.  A pair at 80 % similarity shares fewer than half of the union's sketch once in 100,000 times.
 SKETCH = 32
+#: Rounds in which each inverted list is compared with a single member.
+STARS = 2
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], words: int, keep: int | None) -> Iterator[pa.RecordBatch]:
@@ -58,17 +60,17 @@ def wanted(n: Column, percent: int) -> Column:
     return F.least(F.lit(SKETCH // 2), F.ceil(n * percent / 100)).cast("int")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def similar(a: Column | str, b: Column | str, percent: int) -> Column:
+    """Whether two full sets reach the similarity."""
+    shared = F.size(F.array_intersect(a, b))
+    return shared * 100 >= (F.size(a) + F.size(b) - shared) * percent
+
+
+def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = stored(nodes.join(named, "node").select("doc_id", F.col("node").alias("named")), "candidates")
-    texts = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id)).select(docs.doc_id, "text", F.lit(None).cast("binary").alias("row_key"))
-    full = stored(sets_of(texts, words, None).select("node", "values").dropDuplicates(["node"]), "shingles")
     one = full.select(F.col("node").alias("a"), F.col("values").alias("va"))
     two = full.select(F.col("node").alias("b"), F.col("values").alias("vb"))
-    inter = F.size(F.array_intersect("va", "vb"))
-    return (pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", inter.alias("i"), (F.size("va") + F.size("vb")).alias("s"))
-            .where(F.col("i") * 100 >= (F.col("s") - F.col("i")) * percent).select("a", "b"))
+    return pairs.join(one, "a").join(two, "b").where(similar("va", "vb", percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -101,22 +103,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
                 & (shared_of_union(F.col(f"{a}.values"), F.col(f"{b}.values")) >= wanted(F.least(n, m), percent)))
 
-    # First every list is compared with its best connected member, which links most groups at a cost linear in their size.
-    hubs = entries.groupBy("value").agg(F.max(F.struct("reach", "node", "n", "values")).alias("hub")).select("value", "hub.*")
-    stars = entries.alias("x").join(hubs.alias("y"), "value").where("x.node <> y.node").where(alike("x", "y")).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = stored(confirmed(stored(stars, "pairs"), nodes, docs, words, percent), "links")
-    first = components(links)
+    # Full sets of the nodes that may have a partner.
+    chosen = stored(lists.select("node").join(nodes, "node").select("doc_id", "node"), "candidates").withColumnRenamed("node", "named")
+    texts = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id)).select(docs.doc_id, "text", F.lit(None).cast("binary").alias("row_key")).distinct()
+    full = stored(sets_of(texts, words, None).select("node", "values").join(chosen.select(F.col("named").alias("node")), "node", "left_semi").dropDuplicates(["node"]), "shingles")
+
+    # First every list is compared with one member, which links most groups at a cost linear in their size: the best
+    # connected one, then others at random.
+    links, placed = None, entries.withColumn("root", F.col("node"))
+    for turn in range(STARS):
+        best = F.col("reach") if turn == 0 else F.xxhash64("node", F.lit(turn))
+        hubs = placed.groupBy("value").agg(F.max(F.struct(best.alias("best"), "node", "n", "values", "root")).alias("hub")).select("value", "hub.*")
+        stars = placed.alias("x").join(hubs.alias("y"), "value").where("x.root <> y.root").where(alike("x", "y")).select(
+            F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        new = confirmed(stars, full, percent)
+        links = stored(new if links is None else links.union(new), "links")
+        placed = entries.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     # What the stars left apart is compared within each list; a pair is taken up in the first list that it shares.
-    placed = entries.join(first, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("value")
-    apart = stored(placed.join(mixed, "value"), "apart")
+    apart = stored(placed.join(mixed, "value").join(full.withColumnRenamed("values", "every"), "node"), "apart")
     x, y = apart.alias("x"), apart.alias("y")
     rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
-                  & (F.array_min(F.array_intersect("x.prefix", "y.prefix")) == F.col("x.value")) & alike("x", "y"))
-    more = confirmed(stored(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "pairs"), nodes, docs, words, percent)
-    roots = stored(components(links.union(more)), "components")
+                  & (F.array_min(F.array_intersect("x.prefix", "y.prefix")) == F.col("x.value")) & alike("x", "y") & similar("x.every", "y.every", percent))
+    roots = stored(components(links.union(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))), "components")
 
     found = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     least = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from jamcurve.llm.hashing import Prefix, portions, text_bytes
-from jamcurve.llm.tables import id_and_text, read_documents, stored, stored_by
+from jamcurve.llm.tables import id_and_text, in_short_batches, read_documents, stored, stored_by
 
 RUNS = ArrayType(LongType())
 
@@ -157,7 +157,7 @@ def in_blocks(docs: DataFrame, text_at: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([block]), pa.ListArray.from_arrays([0, len(rows)], rows)], ["block", "rows"])
                 block, at = block + 1, at + len(portion)
 
-    return stored_by(docs.mapInArrow(pack, schema), "block", "blocks")
+    return stored_by(in_short_batches(docs).mapInArrow(pack, schema), "block", "blocks")
 
 
 def in_buckets(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

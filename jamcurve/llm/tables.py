@@ -15,8 +15,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def in_short_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after lowering the rows that the session hands to Python at a time: texts are long."""
+    conf, key = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf.set(key, min(int(conf.get(key)), 1000) if int(conf.get(key)) > 0 else 1000)
+    return docs
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text, a null text being empty; other columns are not read."""
+    docs = in_short_batches(docs)
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcurve.llm.near_duplicates import one_of_each
@@ -21,7 +21,8 @@ from jamcurve.llm.tables import read_documents, stored
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that fail the fixed limits or are outliers of their language and source."""
-    return judged(docs, with_text=True).where("kept").select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text", "lang", "source")
+    return judged(whole).where("kept").select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 400 bytes and more that occur several times; a document of nothing else stays, empty."""
-    return with_text(docs, without_repeats(docs), whole_characters("kept"))
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
+    left = without_repeats(docs.select("text", rest)).select("rest.*", whole_characters("kept").alias("text"))
+    return with_text(docs, left, F.col("text"))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packed(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
 
 
-def with_text(docs: DataFrame, changed: DataFrame, text) -> DataFrame:
+def with_text(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
     """The columns of ``docs`` with a new text and its length."""
     new = changed.withColumn("text", text)
     return new.select(*(F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns))

@@ -108,15 +108,16 @@ def centres(vectors: DataFrame, by: list[str], names: list[str]) -> DataFrame:
             F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1))), names)
 
 
-def judged(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source", with_text: bool = False) -> DataFrame:
-    """``docs`` with ``stats``, ``base_failed``, ``distance`` and ``kept``, and without its text unless asked for.
+def judged(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+    """``docs`` with ``stats``, ``base_failed``, ``distance`` and ``kept``, and without its text.
 
     Null languages and sources are groups of their own.  Sources with fewer
     than GROUP different vectors in a language are taken together; if those
     are too few as well, only the fixed limits apply and distance is null.
-    Repeated documents count once in the estimates.
+    Repeated documents count once in the estimates.  Columns with the names of
+    results are replaced.
     """
-    others = [c for c in docs.columns if with_text or c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, "stats", "base_failed", "distance", "kept")]
     measured = with_statistics(docs, text_col).select(
         F.struct(*others).alias("row"), "stats", base_failed().alias("base_failed"), F.struct(*(c.alias(n) for n, c in vector().items())).alias("v"),
         F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("g_lang"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("g_source"))

@@ -237,8 +237,10 @@ def without_repeats(docs: DataFrame, span: int = 400, text_col: str = "text") ->
     Removed is every byte of a UTF-8 text covered by a string of ``span`` bytes
     that also starts anywhere else, in the same or another document; kept is
     the rest, null and empty texts giving an empty one.  All copies of a
-    passage go, also those of whole documents.
+    passage go, also those of whole documents.  Columns of these two names are
+    replaced.
     """
+    docs = docs.drop("kept", "removed")
     text_at = docs.columns.index(text_col)
     blocks = in_blocks(docs, text_at)
     state = stepped(ranked(blocks, None, Block.anchor_names, text_at, span), Block.anchor_names, Block.after_anchors, text_at, span)

@@ -30,13 +30,15 @@ FLOOR, POWER = 0.6, 4
 #: Labelled texts that the model is fitted on at most, words looked at for insults, insults tried on the texts, look-alikes added.
 SAMPLE, SUSPECTS, TRIED, ALIKE = 20_000, 500, 60, 40
 GAPS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
+#: Signs that do not count.
+SIGNS = b"!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~"
 #: Letters spelled out one by one, as in "s t u p i d".
 SPELLED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 
 
 def text_words(text: str) -> set[str]:
-    """Distinct lower-case words, spelled-out ones joined."""
-    text = text.lower()
+    """Distinct lower-case words without the signs in and around them, spelled-out ones joined."""
+    text = text.lower().encode().translate(None, SIGNS).decode()
     words = set(text.split())
     words.update("".join(m[0].split()) for m in SPELLED.finditer(text))
     return words

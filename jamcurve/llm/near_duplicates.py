@@ -114,8 +114,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     for turn in range(STARS):
         best = F.col("reach") if turn == 0 else F.xxhash64("node", F.lit(turn))
         hubs = placed.groupBy("value").agg(F.max(F.struct(best.alias("best"), "node", "n", "values", "root")).alias("hub")).select("value", "hub.*")
-        stars = placed.alias("x").join(hubs.alias("y"), "value").where("x.root <> y.root").where(alike("x", "y")).select(
-            F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        stars = placed.alias("x").join(hubs.alias("y"), "value").where("x.root <> y.root").where(alike("x", "y")).groupBy(F.col("x.node").alias("a")).agg(
+            F.max(F.struct(shared_of_union(F.col("x.values"), F.col("y.values")), "y.node")).node.alias("b"))  # the likeliest member for each node
         new = confirmed(stars, full, percent)
         links = stored(new if links is None else links.union(new), "links")
         placed = entries.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))

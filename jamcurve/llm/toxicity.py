@@ -1,7 +1,7 @@
 """Toxicity scores from a subsequence string kernel and a support vector machine.
 
 Two words are similar if they share many letter triples in order, gaps being
-allowed at a discount; ``id-i.o_t`` and ``idiotic`` stay close to ``idiot``.  A
+allowed at a discount; ``idxiot`` stays close to ``idiot``.  A
 text is described by its best match with each of a few landmark words (Nyström
 features): insults found in labelled texts, and harmless words that look like
 them.  A linear support vector machine weighs them.  Most words match no

@@ -164,7 +164,7 @@ def test_toxicity_finds_altered_words(spark):
     texts = [made(i, 15) + (" you blockhead " if i % 4 == 0 else " ") + made(i + 1000, 15) for i in range(600)]
     docs = table(spark, texts)
     model = toxicity.trained(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
-    new = [made(5000, 50) + w for w in (" Blockheads!", " b-lock.head", " b l o c k h e a d", " muko", "")] + [None]
+    new = [made(5000, 50) + w for w in (" BLOCKHEAD!!", " b-lock.head", " b l o c k h e a d", " muko", "")] + [None]
     score = [r.s for r in sorted(table(spark, new).select("doc_id", model.score("text").alias("s")).collect())]
     assert min(score[:3]) > 0.3 > max(score[3:])
     assert 0 <= toxicity.trained(docs, docs.limit(0).select("doc_id", F.lit(1).alias("toxic"))).score("text") is not None

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from jamcurve import schemas
 
@@ -26,7 +27,8 @@ def linestring_points(text: Column | str) -> Column:
     value is bound to a lambda variable instead of being re-parsed for each
     test.
     """
-    parsed = F.from_json(_col(text), schemas.GEOJSON_LINE, {"mode": "PERMISSIVE"})
+    # Read as the only element of an array, so that nothing may follow the object.
+    listed = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), ArrayType(schemas.GEOJSON_LINE), {"mode": "PERMISSIVE"})
 
     def points(g: Column) -> Column:
         coords = g["coordinates"]
@@ -36,7 +38,7 @@ def linestring_points(text: Column | str) -> Column:
         return F.when(F.coalesce(valid, F.lit(False)),
                       F.transform(coords, lambda c: F.struct(c[0].alias("lon"), c[1].alias("lat"))))
 
-    return F.transform(F.array(parsed), points)[0]
+    return F.transform(F.array(listed), lambda a: F.when(F.size(a) == 1, points(a[0])))[0]
 
 
 def parse_ring(points_text: Column | str) -> Column:

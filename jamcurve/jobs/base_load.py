@@ -148,13 +148,14 @@ def export_base_csv(base: DataFrame, path: str) -> None:
     (base.select("category", F.date_format("bucket", "yyyy-MM-dd HH:mm:ss").alias("bucket"), "new_street",
                  "street", "line_geojson", (F.col("length_km") * 1000.0).alias("length_m"),
                  "week", "weekday", "time_hm")
-     .write.option("header", True).option("nullValue", CSV_NULL).csv(path))
+     .write.option("header", True).option("nullValue", CSV_NULL)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_base_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV-exported base with an explicit schema: bucket parsed, metres to kilometres."""
     raw = (spark.read.schema(BASE_CSV_SCHEMA).option("header", True).option("mode", "FAILFAST")
-           .option("nullValue", CSV_NULL).csv(path))
+           .option("nullValue", CSV_NULL).option("multiLine", True).csv(path))
     return raw.select("category", F.to_timestamp_ntz("bucket", F.lit("yyyy-MM-dd HH:mm:ss")).alias("bucket"),
                       "new_street", "street", "line_geojson", (F.col("length_m") / 1000.0).alias("length_km"),
                       "week", "weekday", "time_hm")

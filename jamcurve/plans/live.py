@@ -88,7 +88,7 @@ def live_map_45(spark: SparkSession, root: str) -> DataFrame:
     sum of these sizes over the jams of the single newest publication.
     """
     docs = feed_docs(spark, root)
-    jams = snapshot_entries(live_rows(spark, root, docs), docs)
+    jams = snapshot_entries(live_rows(spark, root, docs), docs).where(F.size("line") > 0)
     sized = jams.withColumn(
         "n", F.when(F.col("level") == 3, F.lit(0)).otherwise(F.size("line")) + 1)
     w = Window.partitionBy("end_ts").orderBy("jam_uuid") \

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from jamcurve import schemas
 from jamcurve.functions import timefn as tf
 
-# Rows land in a load partition up to this many days after the UTC date of
-# their publication; date-pruned scans widen the partition range by it.
-DEFAULT_LATE_DAYS = 2
-
 # Dimension tables above this many rows are joined without a broadcast.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -64,15 +60,14 @@ def utc_instant(utc_us: int) -> Column:
 
 
 def read_jams(spark: SparkSession, root: str,
-              local_from_us: int | None = None, local_to_us: int | None = None,
-              late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
+              local_from_us: int | None = None, local_to_us: int | None = None) -> DataFrame:
     """Jam observations, optionally limited to a local wall-time range.
 
     ``local_from_us`` / ``local_to_us`` are inclusive bounds in local
     microseconds (see :mod:`jamcurve.functions.timefn`).  The range is applied
-    exactly on ``pub_utc_date``; the load-date partitions are pruned to the
-    UTC dates of the range widened by ``late_days`` so that late rows, stored in
-    a later partition than their publication date, are kept.
+    exactly on ``pub_utc_date``, which also skips row groups.  Load partitions
+    before the range are not read; later ones are, since rows can land any
+    number of days after their publication.
     """
     jams = read_table(spark, root, "jams")
     if local_from_us is None and local_to_us is None:
@@ -86,16 +81,14 @@ def read_jams(spark: SparkSession, root: str,
     if local_to_us is not None:
         utc_to = tf.utc_micros_of_local(local_to_us)
         cond = cond & (F.col("pub_utc_date") <= utc_instant(utc_to))
-        cond = cond & (load_date <= F.lit(_utc_date(utc_to) + dt.timedelta(days=late_days)))
     return jams.where(cond)
 
 
-def read_jams_ranges(spark: SparkSession, root: str, ranges: list[tuple[int, int]],
-                     late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
+def read_jams_ranges(spark: SparkSession, root: str, ranges: list[tuple[int, int]]) -> DataFrame:
     """Jam rows whose local time lies in any of the inclusive local-microsecond ``ranges``.
 
-    Overlapping or touching ranges are merged; the load partitions read are
-    exactly the UTC dates of the ranges, each widened by ``late_days``.
+    Overlapping or touching ranges are merged.  Load partitions before the
+    first range are not read; rows can land any number of days late.
     """
     merged: list[list[int]] = []
     for lo, hi in sorted(ranges):
@@ -106,14 +99,11 @@ def read_jams_ranges(spark: SparkSession, root: str, ranges: list[tuple[int, int
     if not merged:
         return read_table(spark, root, "jams").where(F.lit(False))
     cond = F.lit(False)
-    load_days: set[dt.date] = set()
     for lo, hi in merged:
         utc_lo, utc_hi = tf.utc_micros_of_local(lo), tf.utc_micros_of_local(hi)
         cond = cond | F.col("pub_utc_date").between(utc_instant(utc_lo), utc_instant(utc_hi))
-        first, last = _utc_date(utc_lo), _utc_date(utc_hi) + dt.timedelta(days=late_days)
-        load_days.update(first + dt.timedelta(days=i) for i in range((last - first).days + 1))
     load_date = F.make_date("year", "month", "day")
-    return read_table(spark, root, "jams").where(load_date.isin(*sorted(load_days)) & cond)
+    return read_table(spark, root, "jams").where((load_date >= F.lit(_utc_date(tf.utc_micros_of_local(merged[0][0])))) & cond)
 
 
 def _utc_date(utc_us: int) -> dt.date:

@@ -86,11 +86,12 @@ def dedup_jams(spark: SparkSession, root: str) -> DataFrame:
         "level", "length", "line_no")
 
 
-def distinct_segments_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate count of distinct segment geometries per street (HyperLogLog++).
+def distinct_segments_approx(spark: SparkSession, root: str, log2_size: int = 14) -> DataFrame:
+    """Approximate count of distinct segment geometries per street (HyperLogLog sketches, exact for small streets).
 
-    Only fixed-size sketches cross the shuffle, not the geometry texts.
+    Only fixed-size sketches cross the shuffle, not the geometry texts.  Sketches
+    leave out empty texts, hence the prefix.
     """
     return (deduplicated(spark, root)
             .groupBy("new_street")
-            .agg(F.approx_count_distinct("line_geojson", rsd).cast("double").alias("n_segments")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "line_geojson"), log2_size)).cast("double").alias("n_segments")))

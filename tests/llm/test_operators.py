@@ -167,7 +167,8 @@ def test_toxicity_finds_altered_words(spark):
     new = [made(5000, 50) + w for w in (" BLOCKHEAD!!", " b-lock.head", " b l o c k h e a d", " muko", "")] + [None]
     score = [r.s for r in sorted(table(spark, new).select("doc_id", model.score("text").alias("s")).collect())]
     assert min(score[:3]) > 0.3 > max(score[3:])
-    assert 0 <= toxicity.trained(docs, docs.limit(0).select("doc_id", F.lit(1).alias("toxic"))).score("text") is not None
+    unlabelled = toxicity.trained(docs, docs.limit(0).select("doc_id", F.lit(1).alias("toxic")))
+    assert all(0 <= r.s <= 1 for r in docs.select(unlabelled.score("text").alias("s")).collect())
 
 
 def test_tool_calls(spark):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from jamcurve.llm.components import components
 from jamcurve.llm.hashing import mix, shingles
-from jamcurve.llm.tables import id_and_text, read_documents, stored
+from jamcurve.llm.tables import id_and_text, read_documents, stored, stored_by
 
 #: Retained hashes.  A pair at 80 % similarity shares fewer than half of the union's sketch once in 100,000 times.
 SKETCH = 32
@@ -67,10 +67,15 @@ def similar(a: Column | str, b: Column | str, percent: int) -> Column:
 
 
 def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
-    one = full.select(F.col("node").alias("a"), F.col("values").alias("va"))
-    two = full.select(F.col("node").alias("b"), F.col("values").alias("vb"))
-    return pairs.join(one, "a").join(two, "b").where(similar("va", "vb", percent)).select("a", "b")
+    """The pairs (a, b) whose full shingle sets reach the similarity; ``a`` is in one pair at most, ``b`` in any number.
+
+    ``full`` is bucketed by node: only the sets that ``a`` and ``b`` name leave their place.
+    """
+    one = pairs.join(full.select(F.col("node").alias("a"), F.col("values").alias("va")), "a")
+    hubs = full.join(pairs.select(F.col("b").alias("node")).distinct(), "node")
+    # A computed key has both sides dealt out anew, so that a b with very many partners can be split.
+    two = hubs.select(F.concat("node", F.lit(b"")).alias("b"), F.col("values").alias("vb"))
+    return one.join(two, "b").where(similar("va", "vb", percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -104,9 +109,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                 & (shared_of_union(F.col(f"{a}.values"), F.col(f"{b}.values")) >= wanted(F.least(n, m), percent)))
 
     # Full sets of the nodes that may have a partner.
-    chosen = stored(lists.select("node").join(nodes, "node").select("doc_id", "node"), "candidates").withColumnRenamed("node", "named")
-    texts = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id)).select(docs.doc_id, "text", F.lit(None).cast("binary").alias("row_key")).distinct()
-    full = stored(sets_of(texts, words, None).select("node", "values").join(chosen.select(F.col("named").alias("node")), "node", "left_semi").dropDuplicates(["node"]), "shingles")
+    chosen = stored(lists.select("node").join(nodes, "node").select(F.struct("doc_id").alias("id"), "node"), "candidates")
+    # In a struct, null ids are equal; rows that lie together by id need no second shuffle to drop repeated ones.
+    texts = docs.select(F.struct("doc_id").alias("id"), "text").join(chosen, "id", "left_semi").distinct()
+    sets = sets_of(texts.select("id.doc_id", "text", F.lit(None).cast("binary").alias("row_key")), words, None)
+    full = stored_by(sets.select("node", "values").join(chosen, "node", "left_semi").dropDuplicates(["node"]), "node", "shingles")
 
     # First every list is compared with one member, which links most groups at a cost linear in their size: the best
     # connected one, then others at random.

@@ -1,7 +1,8 @@
 """Loader jobs for the stored 30-minute base, partitioned by local bucket date.
 
 * :func:`load_base_range` builds the base from the observations of a local date
-  range (wherever their load partition is) and replaces those bucket dates.
+  range (wherever their load partition is) and replaces those bucket dates,
+  complete with what rounds into them from the evening before.
 * :func:`refresh_base` finds the bucket dates that newly loaded partitions
   touch and rebuilds exactly those dates from every observation that can round
   into them, so the stored table always equals the base over all loaded rows.
@@ -28,8 +29,7 @@ from jamcurve.sources import tables
 HALF_BUCKET_US = 15 * tf.MICROS_PER_MINUTE
 
 
-def _base_from(jams: DataFrame, aliases: DataFrame) -> DataFrame:
-    deduped = clean.dedup_observations(clean.map_streets(jams, aliases))
+def _base_of(deduped: DataFrame) -> DataFrame:
     base = base_ops.segment_base(deduped, 30)
     return base_ops.with_calendar(base).withColumn("bucket_date", tf.local_date("bucket_us"))
 
@@ -60,22 +60,20 @@ def load_base_range(spark: SparkSession, root: str, aliases: DataFrame, base_pat
                     start: str, end: str) -> DataFrame:
     """Build the base of local dates start..end (whole days), store it, return the built rows.
 
-    Only the bucket-date partitions start..end are replaced.  Observations of
-    the range's last minutes can round up to end + 1 at 00:00; those rows are
-    stored only when that day has no partition yet, so a rerun never touches a
-    neighbouring range's data.  The built rows are checkpointed once (shared
-    folder) and then both written and returned.
+    Stored are the complete bucket dates start..end, so observations of the
+    minutes before the range that round into its first bucket are read too;
+    ranges can be loaded in any order.  Returned are the rows built from the
+    range's own observations, the last of which can round up to end + 1 at
+    00:00.  The deduplicated observations are checkpointed once (shared
+    folder) for both.
     """
     work_root(spark)   # the checkpoint folder must be set
     lo, hi = tables.local_day_range(start, end)
-    base = _base_from(tables.read_jams(spark, root, lo, hi), aliases).checkpoint()
+    jams = tables.read_jams_ranges(spark, root, [(lo - HALF_BUCKET_US, hi + HALF_BUCKET_US)])
+    seen = clean.dedup_observations(clean.map_streets(jams, aliases)).checkpoint()
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    rollover = last + dt.timedelta(days=1)
-    keep = F.col("bucket_date").between(F.lit(first), F.lit(last))
-    if rollover.isoformat() not in stored_dates(spark, base_path):
-        keep = keep | (F.col("bucket_date") == F.lit(rollover))
-    _write(base.where(keep), base_path)
-    return base.select(*base_ops.BASE_COLUMNS)
+    _write(_base_of(seen).where(F.col("bucket_date").between(F.lit(first), F.lit(last))), base_path)
+    return _base_of(seen.where(F.col("ts_us").between(lo, hi))).select(*base_ops.BASE_COLUMNS)
 
 
 def touched_dates(jams: DataFrame) -> list[dt.date]:
@@ -99,7 +97,7 @@ def refresh_base(spark: SparkSession, root: str, aliases: DataFrame, base_path:
     ranges = [(tf.day_start_micros(d.isoformat()) - HALF_BUCKET_US,
                tf.day_start_micros(d.isoformat()) + tf.MICROS_PER_DAY + HALF_BUCKET_US) for d in dates]
     source = tables.read_jams_ranges(spark, root, ranges)
-    base = _base_from(source, aliases).where(F.col("bucket_date").isin(*dates))
+    base = _base_of(clean.dedup_observations(clean.map_streets(source, aliases))).where(F.col("bucket_date").isin(*dates))
     _write(base, base_path)
     return dates
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import collect, utc, write_tables
+from conftest import collect, jam, local, utc, write_tables
 from jamcurve.jobs import base_load, observed
 from jamcurve.plans import jobs, profiles
 from jamcurve.plans.common import aliases
@@ -65,6 +65,19 @@ def test_profiles_over_the_stored_base_equal_profiles_over_the_history(spark, da
             assert stored[k] == pytest.approx(direct[k], rel=1e-9)
 
 
+@pytest.mark.parametrize("days", [("2024-03-11", "2024-03-12"), ("2024-03-12", "2024-03-11")])
+def test_days_loaded_in_any_order_keep_the_last_minutes_of_the_evening(spark, tmp_path, days):
+    rows = [jam(local(t), "A", 3, 1000.0, line=t) for t in ("2024-03-11 12:00", "2024-03-11 23:50", "2024-03-12 00:05", "2024-03-12 12:00")]
+    root = write_tables(spark, tmp_path, jams=rows, street_aliases=[{"street": "A", "new_street": "A", "line_no": 1}])
+    path = str(tmp_path / "base")
+    for day in days:
+        base_load.load_base_range(spark, root, aliases(spark, root), path, day, day)
+    stored = {(r["line_geojson"], r["bucket"]) for r in base_load.read_base(spark, path).where("category = '3-4-5'").collect()}
+    midnight = dt.datetime(2024, 3, 12)
+    assert stored == {("2024-03-11 12:00", dt.datetime(2024, 3, 11, 12)), ("2024-03-11 23:50", midnight),
+                      ("2024-03-12 00:05", midnight), ("2024-03-12 12:00", dt.datetime(2024, 3, 12, 12))}
+
+
 def test_range_load_leaves_the_next_range_partitions_alone(spark, data_root, tmp_path):
     root = f"{data_root}/sf0.001"
     dims = aliases(spark, root)

@@ -7,9 +7,11 @@ the newest complete one:
 * a versioned table is a folder of ``v=<name>`` versions, each a complete
   table committed with a ``_SUCCESS`` marker (``write_version``,
   ``latest_version_path``);
-* a batch log is a folder of ``batch_id=<n>/attempt=<name>`` outputs; a batch
-  that already has a committed attempt is not written again
-  (``write_batch_once``), so a replayed micro-batch adds nothing.
+* a batch log is a folder of ``stream=<id>/batch_id=<n>/attempt=<name>``
+  outputs; a batch that already has a committed attempt is not written again
+  (``write_batch_once``), so a replayed micro-batch adds nothing.  A stream
+  keeps its id as long as its checkpoint; one with a new checkpoint counts its
+  batches from 0 again, in a folder of its own.
 
 Version names start with the write time in nanoseconds, so they sort in
 write order; old versions stay until an operator removes them.
@@ -73,8 +75,12 @@ def write_version(df: DataFrame, path: str, tag: str = "") -> str:
 
 
 def write_batch_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows under ``batch_id`` unless an attempt of it is committed."""
-    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+    """Write a micro-batch's rows under its stream and ``batch_id`` unless an attempt of it is committed.
+
+    To be called from the stream's ``foreachBatch`` function, where Spark tells the stream's id.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    folder = f"{path.rstrip('/')}/stream={stream}/batch_id={batch_id}"
     if any(committed(spark, f"{folder}/attempt={a}") for a in subfolders(spark, folder, "attempt=")):
         return
     df.write.parquet(f"{folder}/attempt={new_version_name()}")

@@ -28,33 +28,26 @@ def stream_feed(spark: SparkSession, root: str) -> DataFrame:
     out, chk = fresh_dir(spark, "stream-feed"), fresh_dir(spark, "stream-feed-chk")
     q = recorder.start_feed_stream(spark, _feed_path(root), alias_streets(spark, root), out, chk)
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return recorder.read_feed_entries(spark, out)
 
 
-def _live_dedup_rows(spark: SparkSession, root: str) -> DataFrame:
+def _live_dedup_log(spark: SparkSession, root: str, on_time_only: bool = False) -> str:
     log, chk = fresh_dir(spark, "live-dedup"), fresh_dir(spark, "live-dedup-chk")
-    q = recorder.start_live_dedup(spark, _feed_path(root), alias_streets(spark, root), log, chk)
+    q = recorder.start_live_dedup(spark, _feed_path(root), alias_streets(spark, root), log, chk,
+                                  on_time_only=on_time_only)
     q.awaitTermination()
-    return recorder.read_live_dedup(spark, log)
+    return log
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Live observations without repeats: one row per (local instant, raw street, line)."""
-    rows = _live_dedup_rows(spark, root)
+    rows = recorder.read_live_dedup(spark, _live_dedup_log(spark, root))
     return rows.select(ts_local(), "street", "line", "level", "length")
 
 
-def _street_5min(spark: SparkSession, root: str, on_time_only: bool) -> DataFrame:
-    log, chk = fresh_dir(spark, "street-5min"), fresh_dir(spark, "street-5min-chk")
-    q = recorder.start_street_5min(spark, _feed_path(root), alias_streets(spark, root), log, chk,
-                                   on_time_only=on_time_only)
-    q.awaitTermination()
-    return recorder.read_street_5min(spark, log)
-
-
 def stream_5min(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute live kilometres per raw street, maintained over the feed stream."""
-    return _street_5min(spark, root, on_time_only=False)
+    return recorder.read_street_5min(spark, _live_dedup_log(spark, root))
 
 
 def stream_on_time_5min(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +57,7 @@ def stream_on_time_5min(spark: SparkSession, root: str) -> DataFrame:
     """
     late, chk = fresh_dir(spark, "late-docs"), fresh_dir(spark, "late-docs-chk")
     side = recorder.start_late_doc_log(spark, _feed_path(root), late, chk)
-    result = _street_5min(spark, root, on_time_only=True)
+    result = recorder.read_street_5min(spark, _live_dedup_log(spark, root, on_time_only=True))
     side.awaitTermination()
     return result
 

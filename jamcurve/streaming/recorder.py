@@ -1,27 +1,25 @@
 """Structured Streaming jobs over landed feed documents.
 
-* :func:`start_feed_stream` -- flattened severe known-street entries, appended to
-  a Parquet table (exactly once through the file sink and its checkpoint).
-* :func:`start_live_dedup` -- one row per (instant, street, line) as a windowless
-  stateful aggregation; state is dropped once the watermark passes the instant.
-* :func:`start_street_5min` -- five-minute sums per street with repeats removed
-  inside each bucket's state (a set of observations); a bucket's state is
-  dropped once the watermark passes it.
+* :func:`start_feed_stream` -- flattened severe known-street entries.
+* :func:`start_live_dedup` -- observations with their greatest (level, length);
+  five-minute sums per street are taken from them when they are read.
 * :func:`start_recorder` -- the recorder: per micro-batch it quarantines unusable
   documents, appends the live log and refreshes the latest-map snapshot, never
   with an older publication.
 
-Stateful outputs are written in update mode as a change log, one folder per
-micro-batch; a micro-batch replayed after a failure finds its committed folder
-and adds nothing, so a restart neither loses nor duplicates rows.  Readers keep
-the newest version per key.  Nothing is overwritten or deleted.
+Every stream appends each micro-batch to a log, one folder per micro-batch, and
+readers merge repeats.  No stream keeps state or has a watermark, so documents
+count however late and in whatever order they land.  A micro-batch replayed
+after a failure finds its committed folder and adds nothing, so a restart
+neither loses nor duplicates rows.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +30,6 @@ from jamcurve.jobs import store
 from jamcurve.operators.live import live_log_rows, snapshot_entries, snapshot_points
 from jamcurve.sources import feed
 
-# Watermark delay on the landing instant for repeated document ids.
-DOC_REPEAT_DELAY = "1 hour"
-# Watermark delay on the publication instant; must exceed the largest landing delay.
-LATE_DELAY = "6 hours"
 # A document is on time when it lands at most this long after its publication.
 ON_TIME_LIMIT_MINUTES = 15
 
@@ -56,11 +50,6 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(stream_path(spark, path))
 
 
-def once_per_doc(docs: DataFrame, delay: str = DOC_REPEAT_DELAY) -> DataFrame:
-    """Drop repeated landings of a document id (copies share their landing instant)."""
-    return docs.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["doc_id"])
-
-
 def on_time(docs: DataFrame, minutes: int = ON_TIME_LIMIT_MINUTES) -> DataFrame:
     """Documents that landed at most ``minutes`` after their publication (data time only)."""
     end_ms = feed.end_time_millis(feed.end_time_text("payload"))
@@ -83,41 +72,40 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
-def _changelog_writer(spark: SparkSession, path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch_once(spark, batch, path, batch_id)
-    return write
+def _start_log(spark: SparkSession, feed_path: str, rows: Callable[[DataFrame], DataFrame], log_path: str,
+               checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Append what ``rows`` makes of each micro-batch of documents to the log."""
+    def write(docs: DataFrame, batch_id: int) -> None:
+        store.write_batch_once(spark, rows(docs), log_path, batch_id)
+    return _start(read_feed_stream(spark, feed_path).writeStream.foreachBatch(write), checkpoint, available_now,
+                  processing_time)
 
 
 def _log_schema(schema: str) -> T.StructType:
-    """A change-log row: the given columns plus the batch and attempt folder columns."""
-    return T.StructType.fromDDL(schema).add("batch_id", "long").add("attempt", "string")
-
-
-def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest version of every key of a change log written by the stateful jobs."""
-    full = _log_schema(schema)
-    log = store.read_or_empty(spark, path, full)
-    values = [c for c in full.fieldNames() if c not in keys and c not in ("batch_id", "attempt")]
-    newest = F.max_by(F.struct(*values), "batch_id")
-    return log.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    """A log row: the given columns plus the stream, batch and attempt folder columns."""
+    return T.StructType.fromDDL(schema).add("stream", "string").add("batch_id", "long").add("attempt", "string")
 
 
 # --- flattened entries --------------------------------------------------------------------
 
-def feed_entries_stream(docs: DataFrame, streets: DataFrame) -> DataFrame:
-    """Severe known-street entries of a document stream, each document id once."""
-    return feed.severe_known(feed.jam_entries(once_per_doc(docs)), streets)
+FEED_LOG_SCHEMA = ("doc_id long, idx int, zone string, ts_local timestamp_ntz, street string, level int, "
+                   "length double, line array<struct<x:double,y:double>>")
 
 
-def start_feed_stream(spark: SparkSession, feed_path: str, streets: DataFrame, out_path: str,
+def start_feed_stream(spark: SparkSession, feed_path: str, streets: DataFrame, log_path: str,
                       checkpoint: str, available_now: bool = True,
                       processing_time: str | None = "5 minutes") -> StreamingQuery:
-    """Append flattened entries (doc_id, idx, zone, ts_local, street, level, length, line)."""
-    rows = feed_entries_stream(read_feed_stream(spark, feed_path), streets)
-    out = rows.select("doc_id", "idx", "zone", feed.ts_local(), "street", "level", "length", "line")
-    writer = out.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
+    """Append flattened severe entries of known streets."""
+    def entries(docs: DataFrame) -> DataFrame:
+        rows = feed.severe_known(feed.jam_entries(docs.dropDuplicates(["doc_id"])), streets)
+        return rows.select("doc_id", "idx", "zone", feed.ts_local(), "street", "level", "length", "line")
+    return _start_log(spark, feed_path, entries, log_path, checkpoint, available_now, processing_time)
+
+
+def read_feed_entries(spark: SparkSession, log_path: str) -> DataFrame:
+    """The flattened entries, those of a document that landed several times once."""
+    log = store.read_or_empty(spark, log_path, _log_schema(FEED_LOG_SCHEMA))
+    return log.dropDuplicates(["doc_id", "idx"]).drop("stream", "batch_id", "attempt")
 
 
 # --- deduplicated live rows ---------------------------------------------------------------
@@ -127,23 +115,18 @@ LIVE_DEDUP_SCHEMA = "end_ts timestamp, street string, line array<struct<x:double
 
 
 def start_live_dedup(spark: SparkSession, feed_path: str, streets: DataFrame, log_path: str,
-                     checkpoint: str, available_now: bool = True, delay: str = LATE_DELAY,
+                     checkpoint: str, available_now: bool = True, on_time_only: bool = False,
                      processing_time: str | None = "5 minutes") -> StreamingQuery:
-    """Greatest (level, length) per (publication, street, line), maintained in update mode.
-
-    ``max`` ignores repeats, so repeated documents need no separate step.
-    """
-    rows = feed.severe_known(feed.jam_entries(read_feed_stream(spark, feed_path)), streets)
-    agg = (rows.withWatermark("end_ts", delay)
-           .groupBy("end_ts", "street", "line")
-           .agg(F.max(F.struct("level", "length")).alias("m"))
-           .select("end_ts", "street", "line", "m.level", "m.length"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(spark, log_path))
-    return _start(writer, checkpoint, available_now, processing_time)
+    """Append the greatest (level, length) per (publication, street, line); optionally of on-time documents only."""
+    def observations(docs: DataFrame) -> DataFrame:
+        rows = feed.severe_known(feed.jam_entries(on_time(docs) if on_time_only else docs), streets)
+        return (rows.groupBy("end_ts", "street", "line").agg(F.max(F.struct("level", "length")).alias("m"))
+                .select("end_ts", "street", "line", "m.level", "m.length"))
+    return _start_log(spark, feed_path, observations, log_path, checkpoint, available_now, processing_time)
 
 
 def read_live_dedup(spark: SparkSession, log_path: str) -> DataFrame:
-    """Final deduplicated live rows from the change log (``max`` merges versions exactly)."""
+    """Deduplicated live rows from the log (``max`` merges micro-batches exactly)."""
     log = store.read_or_empty(spark, log_path, _log_schema(LIVE_DEDUP_SCHEMA))
     return (log.withColumn("ts_us", tf.local_micros("end_ts"))
             .groupBy("ts_us", "street", "line")
@@ -151,76 +134,21 @@ def read_live_dedup(spark: SparkSession, log_path: str) -> DataFrame:
             .select("ts_us", "street", "line", "m.level", "m.length"))
 
 
-# --- five-minute sums per street ----------------------------------------------------------
-
-SUMS_SCHEMA = "bucket5_us long, street string, length_km double, n_jams long"
-
-
-def _one_per_observation(seen: Column) -> Column:
-    """Entries of a bucket's observation set, one per observation key.
-
-    Sorted ascending by (key, level, length) with nulls first, the last entry of
-    each key carries its greatest level and, among those, its greatest length.
-    """
-    ordered = F.array_sort(seen)
-    n = F.size(ordered)
-    return F.filter(ordered, lambda x, i: (i == n - 1) | (ordered[i + 1]["obs"] != x["obs"]))
-
-
-def street_5min_sums(rows: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
-    """Streaming per-(bucket5, street) sums over repeated entries, in update mode.
-
-    The state of a group is the set of its distinct (observation, level, length)
-    entries; repeats of an entry collapse in the set, and an observation seen
-    with two levels keeps the greater one when the sums are taken.  The bucket
-    is part of the key and carries the watermark, so a bucket's state is
-    dropped once the stream has passed it.
-    """
-    b5 = tf.round_micros("ts_us", 5)
-    keyed = (rows.withColumn("bucket5_us", b5)
-             .withColumn("bucket5_ts", F.timestamp_micros(F.col("bucket5_us") + F.lit(tf.LOCAL_OFFSET_MICROS)))
-             .withColumn("entry", F.struct(
-                 F.concat_ws("|", F.col("ts_us").cast("string"), F.to_json("line")).alias("obs"),
-                 F.col("level"), F.col("length"))))
-    sets = (keyed.withWatermark("bucket5_ts", delay)
-            .groupBy("bucket5_ts", "bucket5_us", "street")
-            .agg(F.collect_set("entry").alias("seen")))
-    picked = _one_per_observation(F.col("seen"))
-    total = F.aggregate(picked, F.lit(0.0), lambda acc, x: acc + F.coalesce(x["length"], F.lit(0.0)))
-    any_length = F.exists(picked, lambda x: x["length"].isNotNull())
-    return sets.select("bucket5_us", "street",
-                       F.when(any_length, total / 1000.0).alias("length_km"),
-                       F.size(picked).cast("long").alias("n_jams"))
-
-
-def start_street_5min(spark: SparkSession, feed_path: str, streets: DataFrame, log_path: str,
-                      checkpoint: str, available_now: bool = True, on_time_only: bool = False,
-                      delay: str = LATE_DELAY, processing_time: str | None = "5 minutes") -> StreamingQuery:
-    """Maintain five-minute sums per raw street; optionally from on-time documents only."""
-    docs = read_feed_stream(spark, feed_path)
-    if on_time_only:
-        docs = on_time(docs)
-    rows = feed.severe_known(feed.jam_entries(docs), streets)
-    writer = street_5min_sums(rows, delay).writeStream.outputMode("update") \
-        .foreachBatch(_changelog_writer(spark, log_path))
-    return _start(writer, checkpoint, available_now, processing_time)
-
-
-def start_late_doc_log(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str,
-                       available_now: bool = True, processing_time: str | None = "5 minutes") -> StreamingQuery:
-    """Side output of the on-time sums: the documents left out as late."""
-    late = late_docs(once_per_doc(read_feed_stream(spark, feed_path)))
-    writer = late.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
-
-
 def read_street_5min(spark: SparkSession, log_path: str) -> DataFrame:
-    """Final five-minute sums per raw street from the change log (newest value per key)."""
-    sums = read_changelog(spark, log_path, ["bucket5_us", "street"], SUMS_SCHEMA)
+    """Five-minute sums per raw street over the deduplicated live rows."""
+    sums = (read_live_dedup(spark, log_path).groupBy(tf.round_micros("ts_us", 5).alias("bucket5_us"), "street")
+            .agg((F.sum("length") / 1000.0).alias("length_km"), F.count("*").alias("n_jams")))
     return sums.select(tf.ntz_from_micros("bucket5_us").alias("bucket5"), "street",
                        tf.hm_label("bucket5_us").alias("time_hm"), "length_km", "n_jams")
 
 
+def start_late_doc_log(spark: SparkSession, feed_path: str, log_path: str, checkpoint: str,
+                       available_now: bool = True, processing_time: str | None = "5 minutes") -> StreamingQuery:
+    """Side output of the on-time sums: the documents left out as late, once per micro-batch they land in."""
+    return _start_log(spark, feed_path, lambda docs: late_docs(docs.dropDuplicates(["doc_id"])), log_path, checkpoint,
+                      available_now, processing_time)
+
+
 # --- recorder -----------------------------------------------------------------------------
 
 def _recorder_batch(spark: SparkSession, streets: DataFrame, log_path: str, snapshot_path: str,

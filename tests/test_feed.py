@@ -82,7 +82,7 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, root, tmp_path):
 def test_five_minute_sums_stream_equals_batch(spark, root, tmp_path):
     streets = alias_streets(spark, root)
     log, chk = str(tmp_path / "sums"), str(tmp_path / "sums-chk")
-    recorder.start_street_5min(spark, f"{root}/feed_docs.parquet", streets, log, chk).awaitTermination()
+    recorder.start_live_dedup(spark, f"{root}/feed_docs.parquet", streets, log, chk).awaitTermination()
     got = {(r["bucket5"], r["street"]): (r["length_km"], r["n_jams"])
            for r in collect(recorder.read_street_5min(spark, log))}
     assert got == {(dt.datetime(2024, 4, 22, 8, 25), "Av. A"): (0.3, 1),
@@ -93,7 +93,7 @@ def test_five_minute_sums_stream_equals_batch(spark, root, tmp_path):
 def test_on_time_sums_leave_late_documents_out(spark, root, tmp_path):
     streets = alias_streets(spark, root)
     log, chk = str(tmp_path / "ontime"), str(tmp_path / "ontime-chk")
-    recorder.start_street_5min(spark, f"{root}/feed_docs.parquet", streets, log, chk,
+    recorder.start_live_dedup(spark, f"{root}/feed_docs.parquet", streets, log, chk,
                                on_time_only=True).awaitTermination()
     keys = {(r["bucket5"], r["street"]) for r in collect(recorder.read_street_5min(spark, log))}
     assert (dt.datetime(2024, 4, 22, 8, 30), "Av. B") not in keys
@@ -163,7 +163,7 @@ def test_streams_over_two_landings_equal_the_batch_over_both(spark, tmp_path):
         src = str(landing) + "/*"
         recorder.start_feed_stream(spark, src, streets, paths["feed"], paths["feed_chk"]).awaitTermination()
         recorder.start_live_dedup(spark, src, streets, paths["dedup"], paths["dedup_chk"]).awaitTermination()
-        recorder.start_street_5min(spark, src, streets, paths["sums"], paths["sums_chk"]).awaitTermination()
+        recorder.start_live_dedup(spark, src, streets, paths["sums"], paths["sums_chk"]).awaitTermination()
         recorder.start_recorder(spark, src, streets, paths["log"], paths["snap"], paths["q"],
                                 paths["rec_chk"]).awaitTermination()
 
@@ -182,7 +182,28 @@ def test_streams_over_two_landings_equal_the_batch_over_both(spark, tmp_path):
     assert len(collect(recorder.read_live_log(spark, paths["log"]))) == len(want)
     snap = collect(recorder.read_snapshot(spark, paths["snap"]))
     assert {r["ts_local"] for r in snap} == {dt.datetime(2024, 4, 22, 8, 30)}
-    flat = spark.read.parquet(paths["feed"])
+    flat = recorder.read_feed_entries(spark, paths["feed"])
     assert flat.count() == flat.select("doc_id", "idx").distinct().count() == 4
     batch_snap = collect(live.live_map_snapshot(spark, both), ["jam_uuid", "pos"])
     assert collect(recorder.read_snapshot(spark, paths["snap"]), ["jam_uuid", "pos"]) == batch_snap
+
+
+def test_streams_keep_documents_of_any_age_and_after_a_new_checkpoint(spark, tmp_path):
+    """Documents land newest first, the last one ten hours older; then the streams start anew on a second folder."""
+    streets = alias_streets(spark, write_tables(spark, tmp_path / "dims", street_aliases=ALIASES))
+    schema = "doc_id long, zone string, received_at timestamp, payload string"
+    feed_log, log, live_log = (str(tmp_path / k) for k in ("feed", "dedup", "live"))
+    hours = ["20", "15", "10", "09"]
+    for n, hour in enumerate(hours):
+        one = (n, "Z1", utc(f"2024-04-22 {hour}:10:00"), doc(f"2024-04-22 {hour}:00:00", [entry(n, "Av. A", 4, 100.0, LINE1)]))
+        part = "second" if n == 3 else "first"
+        spark.createDataFrame([one], schema).write.parquet(str(tmp_path / part / str(n)))
+        src = str(tmp_path / part) + "/*"
+        recorder.start_feed_stream(spark, src, streets, feed_log, str(tmp_path / f"{part}-a")).awaitTermination()
+        recorder.start_live_dedup(spark, src, streets, log, str(tmp_path / f"{part}-b")).awaitTermination()
+        recorder.start_recorder(spark, src, streets, live_log, str(tmp_path / "snap"), str(tmp_path / "bad"),
+                                str(tmp_path / f"{part}-c")).awaitTermination()
+    assert sorted(r["doc_id"] for r in recorder.read_feed_entries(spark, feed_log).collect()) == [0, 1, 2, 3]
+    assert recorder.read_live_dedup(spark, log).count() == 4
+    assert [r["length_km"] for r in recorder.read_street_5min(spark, log).collect()] == [0.1] * 4
+    assert recorder.read_live_log(spark, live_log).count() == 4

@@ -100,7 +100,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     size = F.least("n", F.lit(SKETCH)).cast("int")
     left = size - wanted(F.col("n"), percent) + 1 - (size - F.size("shared"))  # values of one holder come first
     lists = stored(common.where(left > 0).withColumn("prefix", F.slice("shared.value", F.lit(1), left)).join(nodes.select("node", "values"), "node"), "lists")
-    entries = lists.select("node", "n", "reach", "values", "prefix", F.explode("prefix").alias("value"))
+    # Values with the same holders propose the same pairs: the smallest stands for all, so two texts meet once or a few times.
+    distinct = stored(lists.select("node", F.explode("prefix").alias("value")).groupBy("value").agg(
+        F.count("*").alias("holders"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who")).where("holders > 1").groupBy("holders", "who").agg(
+        F.min("value").alias("value")).select("value"), "values")
+    entries = lists.select("node", "n", "reach", "values", "prefix", F.explode("prefix").alias("value")).join(distinct, "value")
 
     def alike(a: str, b: str) -> Column:
         """Lengths allow the similarity and the estimate does not rule it out."""

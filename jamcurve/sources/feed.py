@@ -48,9 +48,12 @@ def quarantine_reason(payload: Column | str = "payload") -> Column:
     p = F.col(payload) if isinstance(payload, str) else payload
     end = end_time_text(p)
     end_ok = end.rlike(END_TIME_PATTERN) & end_time_millis(end).isNotNull()
-    return (F.when(F.json_object_keys(p).isNull(), F.lit("unparseable"))
+    # Read as the first of two array elements, so that nothing may follow the object.
+    listed = F.from_json(F.concat(F.lit("["), p, F.lit(",0]")), "array<string>")
+    whole = F.json_object_keys(p).isNotNull() & (F.size(listed) == 2)
+    return (F.when(~F.coalesce(whole, F.lit(False)), F.lit("unparseable"))
             .when(~F.coalesce(end_ok, F.lit(False)), F.lit("no_end_time"))
-            .when(F.json_array_length(F.get_json_object(p, "$.jams")).isNull(), F.lit("no_jams")))
+            .when(F.from_json(p, "jams array<string>")["jams"].isNull(), F.lit("no_jams")))
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:

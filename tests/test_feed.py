@@ -11,6 +11,7 @@ from conftest import collect, utc, write_tables
 from jamcurve.operators.live import snapshot_entries
 from jamcurve.plans import live
 from jamcurve.plans.common import alias_streets
+from jamcurve.sources import feed
 from jamcurve.streaming import recorder
 
 ALIASES = [{"line_no": 1, "new_street": "AV A", "street": "Av. A"},
@@ -58,6 +59,18 @@ def test_quarantine_reasons(spark, root):
     assert got == {4: "unparseable", 5: "unparseable", 6: "no_end_time", 7: "no_jams", 8: "no_end_time"}
 
 
+def test_quarantine_is_strict(spark):
+    """Nothing may follow the document, and jams must be an array (texts are made up for the test)."""
+    good = doc("2024-04-22 11:00:00", [])
+    full = doc("2024-04-22 11:00:00", [{"uuid": 1, "line": [{"x": -46.6, "y": -23.5}]}, None])
+    texts = {good: None, full: None, f" {good}\n": None, good + "x": "unparseable", good + "}": "unparseable", good + "]": "unparseable",
+             good + "," + good: "unparseable", good + good: "unparseable", f"[{good}]": "unparseable", "": "unparseable",
+             good.replace('"jams": []', '"jams": "[1]"'): "no_jams", good.replace('"jams": []', '"jams": {}'): "no_jams",
+             good.replace('"jams": []', '"jams": null'): "no_jams"}
+    rows = spark.createDataFrame([(t,) for t in texts], "payload string")
+    assert {r[0]: r[1] for r in rows.select("payload", feed.quarantine_reason("payload")).collect()} == texts
+
+
 def test_union_zones_counts_each_zone_document_once(spark, root):
     rows = collect(live.union_zones(spark, root))
     assert len(rows) == 5

@@ -1,15 +1,19 @@
-"""License scans: exact phrases, and text blocks that contain a known notice.
-
-A block (a line of text) meets a notice if it has at least a given share of the
-notice's distinct words, in whatever order and wherever they stand.  The search
-is an exact set-similarity join: words are ordered by how rare they are in the
-whole corpus, only a notice's rarest words are looked up, and a pair is
-dropped as soon as sizes or positions rule the share out.
+"""License scans: exact phrases, and stretches of text that contain a known notice.
+
+A text meets a notice if some stretch of it, a little longer than the notice,
+has at least a given share of the notice's distinct words, in whatever order.
+Line ends count as any other gap between words, so it makes no difference how
+a notice is wrapped.  The search is an exact set-similarity join: words are
+ordered by how rare they are in the whole corpus, only the surroundings of a
+notice's rarest words are looked up, and a pair is dropped as soon as the
+number of words rules the share out.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,8 +38,10 @@ NOTICES = (
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 )
-#: Share of a notice's distinct words that a block must have.
+#: Share of a notice's distinct words that a stretch must have.
 SHARE = 0.9
+#: Length of a stretch, in lengths of the notice: room for words put in between.
+ROOM = 1.25
 
 
 def words_of(text: Column) -> Column:
@@ -51,37 +57,42 @@ def places(words: str, phrase: str) -> Column:
     return F.filter(F.array_compact(starts), lambda i: F.forall(F.array(*(F.coalesce(x, F.lit(False)) for x in follow(i))), lambda x: x))
 
 
-def notice_words(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, set[str]]]:
-    """Label and distinct words of each notice."""
-    return [(label, {w for w in "".join(c if c.isalnum() else " " for c in text.lower()).split()}) for label, text in notices]
+def notice_words(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, set[str], int]]:
+    """Label and distinct words of each notice, and how many words a stretch has that may hold it."""
+    split = [(label, "".join(c if c.isalnum() else " " for c in text.lower()).split()) for label, text in notices]
+    return [(label, set(words), ceil(ROOM * len(words))) for label, words in split]
 
 
-def matched_notices(blocks: DataFrame, frequency: DataFrame, notices: list[tuple[str, set[str]]], share: float) -> DataFrame:
-    """(all columns but words of ``blocks``, label, contained) for every block that holds the share of a notice.
+def matched_notices(texts: DataFrame, frequency: DataFrame, notices: list[tuple[str, set[str], int]], share: float) -> DataFrame:
+    """(all columns but ``seen`` of ``texts``, label, contained) for stretches that hold the share of a notice.
 
-    ``blocks`` has in ``words`` each block's distinct words as far as notices
-    use them, ``frequency`` how many documents have each word.
+    ``texts`` has in ``seen`` place and word of all words that notices use, in
+    order, ``frequency`` how many documents have each word.
     """
-    spark = blocks.sparkSession
+    spark = texts.sparkSession
     # As many rows as notices have words, whatever the corpus holds.
-    known = {r.word for r in frequency.select("word").collect()}
     order = [r.word for r in frequency.orderBy("documents", "word").collect()]
-    order = sorted(set().union(*(w for _, w in notices)) - known) + order
+    order = sorted(set().union(*(w for _, w, _ in notices)) - set(order)) + order
     rank = {w: i for i, w in enumerate(order)}
-    entries = []
-    for number, (label, words) in enumerate(notices):
+    entries, rarest = [], set()
+    for label, words, length in notices:
         need = ceil(share * len(words))
-        for i, word in enumerate(sorted(words, key=rank.get)[:len(words) - need + 1]):
-            entries.append(F.struct(F.lit(word).alias("word"), F.lit(number).alias("notice"), F.lit(label).alias("label"), F.lit(len(words) - i).alias("rest"),
-                                    F.lit(len(words)).alias("size"), F.lit(need).alias("need"), F.array(*map(F.lit, sorted(words))).alias("notice_words")))
+        for word in sorted(words, key=rank.get)[:len(words) - need + 1]:
+            rarest.add(word)
+            entries.append(F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(length).alias("length"), F.lit(len(words)).alias("size"),
+                                    F.lit(need).alias("need"), F.array(*map(F.lit, sorted(words))).alias("notice_words")))
     index = spark.range(1).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    keys = [c for c in blocks.columns if c != "words"]
-    by_rank = F.transform(F.array_sort(F.transform("words", lambda w: F.array_position(F.array(*map(F.lit, order)), w))), lambda i: F.get(F.array(*map(F.lit, order)), (i - 1).cast("int")))
-    looked_up = blocks.select(*keys, "words", by_rank.alias("ordered")).select(*keys, "words", F.posexplode("ordered").alias("at", "word"))
-    left = F.size("words") - F.col("at")  # words from this one on: no more than that many can still be shared
-    pairs = looked_up.join(F.broadcast(index), "word").where((F.size("words") >= F.col("need")) & (F.least(left, F.col("rest")) >= F.col("need")))
-    shared = F.size(F.array_intersect("words", "notice_words"))
-    return pairs.where(shared >= F.col("need")).select(*keys, "label", (shared / F.col("size")).alias("contained"))
+    keys = [c for c in texts.columns if c != "seen"]
+    reach = max(length for *_, length in notices)
+    around = lambda x, i: F.when(x.word.isin(*sorted(rarest)), F.struct(x.at.alias("at"), x.word.alias("word"), F.slice("seen", F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("near")))
+    looked_up = texts.select(*keys, F.explode(F.array_compact(F.transform("seen", around))).alias("x")).select(*keys, "x.*")
+    own = F.filter("near", lambda x: (F.abs(x.at - F.col("at")) < F.col("length")) & F.array_contains("notice_words", x.word))
+    pairs = looked_up.join(F.broadcast(index), "word").select(*keys, "label", "length", "size", "need", own.alias("own"))
+    distinct = lambda hits: F.size(F.array_distinct(F.transform(hits, lambda x: x.word)))
+    # The best stretch can be moved until it starts with one of the notice's words.
+    best = F.array_max(F.transform("own", lambda s: distinct(F.filter("own", lambda x: (x.at >= s.at) & (x.at < s.at + F.col("length"))))))
+    return pairs.where(distinct("own") >= F.col("need")).select(*keys, "label", "size", "need", best.alias("best")).where(F.col("best") >= F.col("need")).select(
+        *keys, "label", (F.col("best") / F.col("size")).alias("contained"))
 
 
 def licensed(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: tuple[tuple[str, str], ...] = NOTICES, share: float = SHARE,
@@ -94,22 +105,21 @@ def licensed(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: tuple[
     empty texts have no words and no labels.
     """
     known = notice_words(notices)
-    least = min(ceil(share * len(w)) for _, w in known)
-    vocabulary = F.array(*map(F.lit, sorted(set().union(*(w for _, w in known)))))
+    vocabulary = sorted(set().union(*(w for _, w, _ in known)))
     inner = BETWEEN[1:-2]
     likely = "(?i)" + "|".join(f"[{inner}]+".join(p.split()) for p in phrases)
     texts = id_and_text(docs, id_col, text_col)
-    lines = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(words_of(line), vocabulary))
-    some = F.col("text").rlike(likely)
-    split = texts.select("doc_id", F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("words"), some.alias("some"),
-                         F.filter(lines, lambda w: F.size(w) >= least).alias("blocks"))
-    found = split.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), F.array_intersect("words", vocabulary).alias("used"), "blocks",
+    split = texts.select("doc_id", F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("words"), F.col("text").rlike(likely).alias("some"))
+    split = split.select("*", F.array_intersect("words", F.array(*map(F.lit, vocabulary))).alias("used"))
+    # Only texts that have enough of a notice's words anywhere can have them close together.
+    enough = reduce(or_, (F.size(F.array_intersect("used", F.array(*map(F.lit, sorted(w))))) >= ceil(share * len(w)) for _, w, _ in known))
+    seen = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(*vocabulary), F.struct(i.alias("at"), w.alias("word")))))
+    found = split.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), "used", F.when(enough, seen).alias("seen"),
                          *(F.when(F.col("some"), places("words", p)).otherwise(F.array().cast("array<int>")).alias(f"p{i}") for i, p in enumerate(phrases)))
     found = stored(found, "licenses")
 
     frequency = found.select(F.explode("used").alias("word")).groupBy("word").agg(F.count("*").alias("documents"))
-    blocks = found.where(F.size("blocks") > 0).select("doc_id", "text_key", F.explode("blocks").alias("words"))
-    matched = matched_notices(blocks, frequency, known, share).groupBy("doc_id", "text_key").agg(
+    matched = matched_notices(found.where(F.col("seen").isNotNull()).select("doc_id", "text_key", "seen"), frequency, known, share).groupBy("doc_id", "text_key").agg(
         F.collect_set("label").alias("more"), F.max("contained").alias("contained"))
     rows, more = found.alias("x"), matched.alias("y")
     of_phrases = F.array_distinct(F.array_compact(F.array(*(F.when(F.size(f"p{i}") > 0, label) for i, label in enumerate(phrases.values())))))

@@ -98,6 +98,18 @@ def test_licenses(spark):
     assert found[1].phrase_labels == [] and found[1].labels == ["gpl-3"] and found[2].labels == [] and found[3].n_words == 0
 
 
+def test_licenses_in_wrapped_lines(spark):
+    wrapped = [re.sub(r"(\S+ \S+ \S+) ", r"\1\n# ", notice) for _, notice in licenses.NOTICES]
+    around = [f"{made(i, 50)}\n{text}\n{made(i + 100, 50)}" for i, text in enumerate(wrapped)]
+    found = rows(licenses.licensed(table(spark, around), phrases={"no such phrase": "none"}))
+    assert all(label in found[i].labels and found[i].score == 1 for i, (label, _) in enumerate(licenses.NOTICES))
+
+
+def test_license_words_far_apart(spark):
+    scattered = [" ".join(f"{word} {made(i, 5)}" for i, word in enumerate(notice.split())) for _, notice in licenses.NOTICES]
+    assert all(r.labels == [] and r.score == 0 for r in licenses.licensed(table(spark, scattered)).collect())
+
+
 def test_packing(spark):
     sizes = [random.Random(i).randint(1, 100) for i in range(500)] + [100, 100]
     out = packing.packed(spark.createDataFrame([(i, s, "x") for i, s in enumerate(sizes)], "doc_id long, length long, size string"), capacity=100).collect()

@@ -13,6 +13,9 @@ import binascii
 import json
 import re
 import struct
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,8 +32,13 @@ SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("st
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-#: Encoded data: lines of one width as in key files, or one unbroken run.
-ENCODED = re.compile(r"(?:[A-Za-z0-9+/]{60,80}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{24,}={0,2}")
+#: What stands between the lines of a key: plain or escaped line ends, indentation, quote and comment marks.
+GAP = r"""(?:[\s"'>#*,]|\\+(?:[nrt]|(?![\\nrt]))|(?<=\s)\+(?=\s))+"""
+#: Encoded data: lines of one width as in key files, or one unbroken run.  The letter of an escape before it is no part of it.
+ENCODED = re.compile(rf"[A-Za-z0-9+/_-](?<!\\[nrt])(?:(?<![_-])[A-Za-z0-9+/]{{59,79}}{GAP}(?:[A-Za-z0-9+/]{{60,80}}{GAP})*[A-Za-z0-9+/_-]+={{0,2}}|[A-Za-z0-9+/_-]{{23,}}={{0,2}})")
+LINE = re.compile(rf"{GAP}|([A-Za-z0-9+/_-]+)")
+#: The first bytes of a private key, with the length stated there if there is one.
+BEGINNING = re.compile(rb"0(?:([\x00-\x7f])|\x81(.)|\x82(..)|\x83(...)|\x84(....))\x02\x01[\x00\x01]|openssh-key-v1\x00", re.S)
 SIGNED = re.compile(r"[A-Za-z0-9_-]{12,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 #: A text without any of these has no secret; checked by a linear-time matcher first.
 HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]{14}|[0-9a-f]{16}|[A-Za-z0-9+/_-]{24}|[A-Za-z0-9_-]{12}\.[A-Za-z0-9_-]+\."
@@ -88,6 +96,27 @@ def key_size(data: bytes) -> int:
     return outer[2] if tags[1:] == [0x02] * 8 or tags[1:3] in ([0x30, 0x04], [0x04, 0xA0], [0x04, 0xA1]) or tags[1:] == [0x04] else 0
 
 
+def private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key, in base64 on one or more lines or in hex on one."""
+    for run in ENCODED.finditer(text):
+        lines = [m.span(1) for m in LINE.finditer(text, *run.span()) if m[1]]
+        joined_lines = "".join(text[a:b] for a, b in lines)
+        offsets = [0, *accumulate(b - a for a, b in lines)]
+        done = 0
+        for (start, end), at in zip(lines, offsets):
+            if at < done:
+                continue
+            if head := BEGINNING.match(decoded(joined_lines[at:at + 20])):
+                shown = 2 * (int.from_bytes(head[head.lastindex], "big") + 9) if head.lastindex else len(joined_lines)
+                if size := key_size(decoded(joined_lines[at:at + shown])):
+                    done = at - (-size * 4 // 3)
+                    last = bisect_left(offsets, done) - 1
+                    stop = lines[last][0] + done - offsets[last]
+                    yield start, stop + len(re.match("=*", text[stop:stop + 2])[0])
+            elif re.fullmatch("(?:[0-9a-f]{2}|[0-9A-F]{2})+", text[start:end]) and (size := key_size(bytes.fromhex(text[start:end]))):
+                yield start, start + 2 * size
+
+
 def is_signed_header(text: str) -> bool:
     """Whether text is base64 of a JSON object that names a signature algorithm."""
     try:
@@ -102,14 +131,7 @@ def secrets(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= 16]
-    for m in ENCODED.finditer(text):
-        word = m[0]
-        if size := key_size(decoded(word)):
-            shown = -(-size * 4 // 3)  # characters that hold the key; line ends come on top
-            end = [i for i, c in enumerate(word) if c not in "\r\n="][shown - 1] + 1
-            found.append(("private_key", m.start(), m.start() + end + len(re.match("=*", word[end:])[0])))
-        elif re.fullmatch("(?:[0-9a-f]{2}|[0-9A-F]{2})+", word) and (size := key_size(bytes.fromhex(word))):
-            found.append(("private_key", m.start(), m.start() + 2 * size))
+    found += [("private_key", *span) for span in private_keys(text)]
     found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_header(m[0].partition(".")[0])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

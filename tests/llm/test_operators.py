@@ -66,6 +66,21 @@ def test_secrets_by_structure():
     assert secrets.secrets('API_key = "abcdefghijkl"') == [("assign", 0, 23)]
 
 
+@pytest.mark.parametrize("before, between", [
+    ("", "\n"), ("key: |\n    ", "\n    "), ("> ", "\r\n> "), ('{"key": "-----BEGIN PRIVATE KEY-----\\n', "\\n"), ("\\\\n", "\\\\r\\\\n"), ('k = "', '\\n" +\n    "'), ("# ", "\n# ")])
+def test_keys_over_several_lines(before, between):
+    # The keys are made up for the test: their numbers are random bytes.
+    numbers = b"".join(b"\x02\x40" + random.Random(i).randbytes(64) for i in range(8))
+    key = base64.b64encode(b"\x30\x82" + (len(numbers) + 3).to_bytes(2, "big") + b"\x02\x01\x00" + numbers).decode()
+    shown = between.join(key[i:i + 64] for i in range(0, len(key), 64))
+    spans = lambda text: [text[a:b] for kind, a, b in secrets.secrets(text) if kind == "private_key"]
+    assert spans(f"é {before}{shown}{between}-----END") == [shown]
+    assert spans(f"{before}{'0a' * 32}{between}{shown}{between}end") == [shown]
+    assert spans(f"{before}{shown[:-90]}") == []
+    short = [base64.b64encode(bytes.fromhex("302e020100300506032b657004220420") + random.Random(i).randbytes(32)).decode() for i in range(3)]
+    assert spans(before + between.join(short)) == short
+
+
 def test_masked_secrets(spark):
     # The password is made up for the test.
     out = table(spark, ["a password=abcdefghijkl b", None, "x"]).select("doc_id", secrets.masked("text").alias("t"))

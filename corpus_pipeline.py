@@ -31,9 +31,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur several times; a document of nothing else stays, empty."""
+    """Cut passages of 400 bytes or over 50 words that occur several times; a document of nothing else stays, empty."""
     rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
-    left = without_repeats(docs.select("text", rest)).select("rest.*", whole_characters("kept").alias("text"))
+    left = without_repeats(docs.select("text", rest), words=51).select("rest.*", whole_characters("kept").alias("text"))
     return with_text(docs, left, F.col("text"))
 
 

@@ -17,11 +17,14 @@ many times its size, so the work is divided:
 Suffixes are represented by 64-bit hashes of the stretch compared.  A block
 sends each value once, so a passage that a third of all documents share adds
 one entry per block to its bucket.
+
+Words can be counted instead of bytes; a suffix then starts at each word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +80,7 @@ class Block:
 
     def __init__(self, rows: pa.Array, text_at: int, span: int):
         self.span = span
-        self.data, self.bounds = text_bytes(pc.struct_field(rows, [text_at]))
+        self.data, self.bounds = self.text, self.text_bounds = text_bytes(pc.struct_field(rows, [text_at]))
         self.prefix = Prefix(self.data)
         #: How many bytes of its document follow each position, itself included.
         self.rest = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.data))
@@ -135,9 +138,37 @@ class Block:
         """Which bytes lie in a repeated span."""
         starts = from_runs(state[2], len(self.data))
         starts[at[twin]] = True
-        at = np.flatnonzero(starts)
-        steps = np.bincount(at, minlength=len(self.data) + 1) - np.bincount(at + self.span, minlength=len(self.data) + 1)
-        return np.cumsum(steps[:len(self.data)]) > 0
+        begins, ends = self.in_bytes(np.flatnonzero(starts))
+        steps = np.bincount(begins, minlength=len(self.text) + 1) - np.bincount(ends, minlength=len(self.text) + 1)
+        return np.cumsum(steps[:len(self.text)]) > 0
+
+    def in_bytes(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the spans from these positions start and end in the text."""
+        return at, at + self.span
+
+
+class WordBlock(Block):
+    """A block whose positions are words, runs of characters other than space and U+0009 to U+000D."""
+
+    def __init__(self, rows: pa.Array, text_at: int, span: int):
+        self.span = span
+        self.text, self.text_bounds = text_bytes(pc.struct_field(rows, [text_at]))
+        inside = np.concatenate([[False], (self.text != 32) & ((self.text < 9) | (self.text > 13)), [False]])
+        edge = np.zeros(len(self.text) + 1, bool)
+        edge[self.text_bounds] = True
+        self.data = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
+        self.ends = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1
+        self.bounds = np.searchsorted(self.data, self.text_bounds)
+        self.letters = Prefix(self.text)
+        self.prefix = self
+        self.rest = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.data))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the text from one word up to another."""
+        return self.letters.of(self.data[starts], self.ends[ends - 1])
+
+    def in_bytes(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.data[at], self.ends[at + self.span - 1]
 
 
 def in_blocks(docs: DataFrame, text_at: int) -> DataFrame:
@@ -167,7 +198,7 @@ def in_buckets(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray,
     return distinct, index, np.concatenate([[0], np.searchsorted(distinct, limits), [len(distinct)]])
 
 
-def ranked(blocks: DataFrame, state: DataFrame | None, names: Callable, text_at: int, span: int) -> DataFrame:
+def ranked(blocks: DataFrame, state: DataFrame | None, names: Callable, read: Callable) -> DataFrame:
     """Blocks with their state and, by bucket, how each of their names ranks among equal ones of all blocks.
 
     A rank is 0 if no other block has the name, 1 in the first block that has it, else 2.
@@ -177,7 +208,7 @@ def ranked(blocks: DataFrame, state: DataFrame | None, names: Callable, text_at:
     held = blocks.join(state, "block") if state is not None else blocks.withColumn("state", F.lit(None).cast(ArrayType(RUNS)))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block, now in each_block(batches, text_at, span):
+        for number, block, now in each_block(batches, read):
             distinct, _, at = in_buckets(names(block, now)[1], buckets)
             own = [(i, distinct[a:b].tobytes()) for i, (a, b) in enumerate(zip(at[:-1], at[1:])) if b > a]
             yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in own], pa.int32()), pa.array([number] * len(own), pa.int64()), pa.array([x for _, x in own], pa.binary())],
@@ -199,20 +230,20 @@ def ranked(blocks: DataFrame, state: DataFrame | None, names: Callable, text_at:
     return held.join(found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "ranks"))).ranks.alias("ranks")), "block", "left")
 
 
-def each_block(batches: Iterator[pa.RecordBatch], text_at: int, span: int) -> Iterator[tuple]:
+def each_block(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[tuple]:
     """Number, text and state of each block."""
     for batch in batches:
         for i in range(batch.num_rows):
             state = batch.column("state")[i].as_py()
-            yield batch.column("block")[i].as_py(), Block(batch.column("rows")[i].values, text_at, span), state and [np.array(x, np.int64) for x in state]
+            yield batch.column("block")[i].as_py(), read(batch.column("rows")[i].values), state and [np.array(x, np.int64) for x in state]
 
 
-def each_ranked(batches: Iterator[pa.RecordBatch], names: Callable, text_at: int, span: int) -> Iterator[tuple]:
+def each_ranked(batches: Iterator[pa.RecordBatch], names: Callable, read: Callable) -> Iterator[tuple]:
     """Also the positions that were named, whether each has a twin, and whether it is the first of its kind."""
     for batch in batches:
         for i in range(batch.num_rows):
             one = batch.slice(i, 1)
-            number, block, state = next(each_block([one], text_at, span))
+            number, block, state = next(each_block([one], read))
             at, values = names(block, state)
             distinct, index, _ = in_buckets(values, 1)
             ranks = np.frombuffer(b"".join(one.column("ranks")[0].as_py() or []), np.uint8)
@@ -222,20 +253,21 @@ def each_ranked(batches: Iterator[pa.RecordBatch], names: Callable, text_at: int
             yield number, block, state, at, twin, ~again & (ranks[index] < 2), one.column("rows")[0].values
 
 
-def stepped(table: DataFrame, names: Callable, step: Callable, text_at: int, span: int) -> DataFrame:
+def stepped(table: DataFrame, names: Callable, step: Callable, read: Callable) -> DataFrame:
     """(block, state) after the ranks are taken in."""
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block, state, at, twin, first, _ in each_ranked(batches, names, text_at, span):
+        for number, block, state, at, twin, first, _ in each_ranked(batches, names, read):
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([[x.tolist() for x in step(block, state, at, twin, first)]], pa.list_(pa.list_(pa.int64())))], ["block", "state"])
 
     return stored(table.mapInArrow(take, StructType([StructField("block", LongType()), StructField("state", ArrayType(RUNS))])), "passages")
 
 
-def without_repeats(docs: DataFrame, span: int = 400, text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, span: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
     """``docs`` with two more columns: ``kept`` (binary) and ``removed`` (array of start, end in bytes).
 
     Removed is every byte of a UTF-8 text covered by a string of ``span`` bytes
-    that also starts anywhere else, in the same or another document; kept is
+    that also starts anywhere else, in the same or another document, and with
+    ``words`` also by that many successive words that do, however short; kept is
     the rest, null and empty texts giving an empty one.  All copies of a
     passage go, also those of whole documents.  Columns of these two names are
     replaced.
@@ -243,13 +275,25 @@ def without_repeats(docs: DataFrame, span: int = 400, text_col: str = "text") ->
     docs = docs.drop("kept", "removed")
     text_at = docs.columns.index(text_col)
     blocks = in_blocks(docs, text_at)
-    state = stepped(ranked(blocks, None, Block.anchor_names, text_at, span), Block.anchor_names, Block.after_anchors, text_at, span)
-    state = stepped(ranked(blocks, state, Block.sample_names, text_at, span), Block.sample_names, Block.after_samples, text_at, span)
-    last = ranked(blocks, state, Block.suffix_names, text_at, span)
+
+    def compared(read: Callable) -> DataFrame:
+        state = stepped(ranked(blocks, None, Block.anchor_names, read), Block.anchor_names, Block.after_anchors, read)
+        state = stepped(ranked(blocks, state, Block.sample_names, read), Block.sample_names, Block.after_samples, read)
+        return ranked(blocks, state, Block.suffix_names, read)
+
+    read = partial(Block, text_at=text_at, span=span)
+    last = compared(read)
+    if words:
+        by_word = partial(WordBlock, text_at=text_at, span=words)
+        removed = lambda block, state, at, twin, first: [to_runs(block.removed(state, at, twin))]
+        more = stepped(compared(by_word), Block.suffix_names, removed, by_word)
+        last = last.join(more.withColumnRenamed("state", "more"), "block").withColumn("state", F.concat("state", "more")).drop("more")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block, state, at, twin, _, rows in each_ranked(batches, Block.suffix_names, text_at, span):
+        for _, block, state, at, twin, _, rows in each_ranked(batches, Block.suffix_names, read):
             gone = block.removed(state, at, twin)
+            for runs in state[3:]:
+                gone |= from_runs(runs, len(gone))
             texts, spans = [], []
             for a, b in zip(block.bounds[:-1], block.bounds[1:]):
                 texts.append(block.data[a:b][~gone[a:b]].tobytes())

@@ -149,6 +149,21 @@ def test_repeated_passages(spark, span):
         assert sum(r.end - r.start for r in found[n].removed) == len(gone)
 
 
+@pytest.mark.parametrize("words", [5, 51])
+def test_repeated_words(spark, words):
+    texts = TEXTS + [f" {made(20, 9)} {'a b c ' * 17} {made(21, 9)}\n", f"{made(22, 9)} {'a b c ' * 17}", made(6, 700), "x " + made(6, 700)]
+    found = rows(repeats.without_repeats(table(spark, texts), 400, words=words))
+    data = [(t or "").encode() for t in texts]
+    spans = [[(d[i:i + 400], i, i + 400) for i in range(len(d) - 399)] for d in data]
+    for d, own in zip(data, spans):
+        at = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", d)]
+        own += [((d[a:b], "words"), a, b) for (a, _), (_, b) in zip(at, at[words - 1:])]
+    count = Counter(name for own in spans for name, _, _ in own)
+    for n, (d, own) in enumerate(zip(data, spans)):
+        gone = {k for name, a, b in own if count[name] > 1 for k in range(a, b)}
+        assert found[n].kept == bytes(b for i, b in enumerate(d) if i not in gone)
+
+
 def test_difference_cover():
     for r in (1, 2, 3):
         period, cover = repeats.difference_cover(r)

@@ -69,21 +69,24 @@ def inside_ring(lon: Column, lat: Column, ring: Column) -> Column:
 def line_to_geojson(line: Column | str) -> Column:
     """Feed point list ``array<struct<x, y>>`` as compact GeoJSON LineString text.
 
-    Numbers use the shortest round-trip decimal form of a double, without exponent.
+    Numbers are written as in the jam history, so that a segment has the same
+    text in both: see :func:`decimal_text`.
     """
     coords = F.transform(_col(line), lambda p: F.concat(
-        F.lit("["), _num(p["x"]), F.lit(","), _num(p["y"]), F.lit("]")))
+        F.lit("["), decimal_text(p["x"]), F.lit(","), decimal_text(p["y"]), F.lit("]")))
     return F.concat(F.lit('{"type":"LineString","coordinates":['),
                     F.array_join(coords, ","), F.lit("]}"))
 
 
-def _num(x: Column) -> Column:
-    """Shortest round-trip decimal of a double, written without an exponent.
-
-    Spark's text form is the shortest decimal; only its exponent forms (below
-    1e-3 or from 1e7 up) are rewritten in plain digits.
-    """
+def decimal_text(x: Column, decimals: int = 6) -> Column:
+    """Shortest decimal that reads back as the same double, without exponent, with at least ``decimals`` decimals."""
     text = x.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", ""),
-                             r"\.$", ".0")
-    return F.when(text.contains("E"), plain).otherwise(text)
+    whole, part = F.substring_index(text, ".", 1), F.regexp_extract(text, r"\.(\d+)", 1)
+    # Spark writes numbers below 0.001 and from 10 million up as <digit>.<digits>E<exponent>.
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int"), F.lit(0))
+    digits = F.concat(F.regexp_extract(whole, r"\d+", 0), F.regexp_replace(part, "0+$", ""))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    small = F.concat(sign, F.lit("0")), F.concat(F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.concat(sign, F.rpad(digits, exponent + 1, F.lit("0"))), F.substring(digits, exponent + 2, F.length(digits))
+    before, after = (F.when(exponent < 0, s).when(exponent > 0, b).otherwise(n) for s, b, n in zip(small, large, (whole, part)))
+    return F.concat(before, F.lit("."), F.rpad(after, F.greatest(F.length(after), F.lit(decimals)), F.lit("0")))

@@ -1,15 +1,14 @@
 """Loader jobs for the stored 30-minute base, partitioned by local bucket date.
 
-* :func:`load_base_range` builds the base from the observations of a local date
-  range (wherever their load partition is) and replaces those bucket dates,
-  complete with what rounds into them from the evening before.
+* :func:`load_base_range` builds and replaces the bucket dates of a range from
+  all observations that round into them, wherever their load partition is.
 * :func:`refresh_base` finds the bucket dates that newly loaded partitions
   touch and rebuilds exactly those dates from every observation that can round
   into them, so the stored table always equals the base over all loaded rows.
 
 Nothing is overwritten or deleted: every write adds a new version folder
 ``bucket_date=<date>/v=<name>`` for the dates it rebuilds, and readers take the
-newest version of each date.  A rerun after a failure adds an equal version.
+newest finished version of each date.  A rerun after a failure adds an equal version.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from jamcurve.functions import timefn as tf
 from jamcurve.operators import base as base_ops
 from jamcurve.operators import clean
 from jamcurve.jobs import store
-from jamcurve.session import work_root
 from jamcurve.sources import tables
 
 HALF_BUCKET_US = 15 * tf.MICROS_PER_MINUTE
@@ -34,46 +32,25 @@ def _base_of(deduped: DataFrame) -> DataFrame:
     return base_ops.with_calendar(base).withColumn("bucket_date", tf.local_date("bucket_us"))
 
 
-def _write(base: DataFrame, base_path: str) -> None:
-    """Add the rows as a new version of each bucket date they cover."""
-    (base.select(*base_ops.BASE_COLUMNS, "bucket_us", "bucket_date")
-     .withColumn("v", F.lit(store.new_version_name()))
-     .write.mode("append").partitionBy("bucket_date", "v").parquet(base_path))
-
-
-def stored_dates(spark: SparkSession, base_path: str) -> dict[str, str]:
-    """Newest version name of every stored bucket date (one listing of the table)."""
-    jvm = spark.sparkContext._jvm
-    fs, _ = store._fs(spark, base_path)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base_path}/bucket_date=*/v=*")) or []
-    latest: dict[str, str] = {}
-    for status in found:
-        if status.isDirectory():
-            version = status.getPath().getName()[len("v="):]
-            day = status.getPath().getParent().getName()[len("bucket_date="):]
-            if version > latest.get(day, ""):
-                latest[day] = version
-    return latest
+def _write(base: DataFrame, base_path: str, dates: list[dt.date]) -> None:
+    """Add the rows as a new version of each of the bucket ``dates``, also of those that have none any more."""
+    store.add_days(base.select(*base_ops.BASE_COLUMNS, "bucket_us", "bucket_date"), base_path, "bucket_date", dates)
 
 
 def load_base_range(spark: SparkSession, root: str, aliases: DataFrame, base_path: str,
                     start: str, end: str) -> DataFrame:
-    """Build the base of local dates start..end (whole days), store it, return the built rows.
-
-    Stored are the complete bucket dates start..end, so observations of the
-    minutes before the range that round into its first bucket are read too;
-    ranges can be loaded in any order.  Returned are the rows built from the
-    range's own observations, the last of which can round up to end + 1 at
-    00:00.  The deduplicated observations are checkpointed once (shared
-    folder) for both.
+    """Build and store the base of the local bucket dates start..end; return the stored rows.
+
+    Observations of the last minutes before ``start`` that round into it
+    count, those of ``end`` that round into the next day belong to that day.
+    So ranges can be loaded in any order, and again.
     """
-    work_root(spark)   # the checkpoint folder must be set
     lo, hi = tables.local_day_range(start, end)
     jams = tables.read_jams_ranges(spark, root, [(lo - HALF_BUCKET_US, hi + HALF_BUCKET_US)])
-    seen = clean.dedup_observations(clean.map_streets(jams, aliases)).checkpoint()
-    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    _write(_base_of(seen).where(F.col("bucket_date").between(F.lit(first), F.lit(last))), base_path)
-    return _base_of(seen.where(F.col("ts_us").between(lo, hi))).select(*base_ops.BASE_COLUMNS)
+    dates = store.day_range(start, end)
+    base = _base_of(clean.dedup_observations(clean.map_streets(jams, aliases))).where(F.col("bucket_date").between(F.lit(dates[0]), F.lit(dates[-1])))
+    _write(base, base_path, dates)
+    return _read_latest(spark, base_path, start, end).select(*base_ops.BASE_COLUMNS)
 
 
 def touched_dates(jams: DataFrame) -> list[dt.date]:
@@ -98,24 +75,20 @@ def refresh_base(spark: SparkSession, root: str, aliases: DataFrame, base_path:
                tf.day_start_micros(d.isoformat()) + tf.MICROS_PER_DAY + HALF_BUCKET_US) for d in dates]
     source = tables.read_jams_ranges(spark, root, ranges)
     base = _base_of(clean.dedup_observations(clean.map_streets(source, aliases))).where(F.col("bucket_date").isin(*dates))
-    _write(base, base_path)
+    _write(base, base_path, dates)
     return dates
 
 
 STORED_BASE_SCHEMA = ("category string, bucket timestamp_ntz, new_street string, street string, "
                       "line_geojson string, length_km double, week int, weekday string, "
-                      "time_hm string, bucket_us long, bucket_date date, v string")
+                      "time_hm string, bucket_us long")
 
 
 def _read_latest(spark: SparkSession, base_path: str, start: str | None = None,
                  end: str | None = None) -> DataFrame:
     """Rows of the newest version of each stored bucket date (optionally start..end)."""
-    latest = stored_dates(spark, base_path)
-    days = [d for d in sorted(latest) if (start is None or d >= start) and (end is None or d <= end)]
-    if not days:
-        return spark.createDataFrame([], STORED_BASE_SCHEMA)
-    paths = [f"{base_path}/bucket_date={d}/v={latest[d]}" for d in days]
-    return spark.read.schema(STORED_BASE_SCHEMA).option("basePath", base_path).parquet(*paths)
+    days = store.day_range(start, end) if start and end else None
+    return store.read_days(spark, base_path, "bucket_date", STORED_BASE_SCHEMA, days, newest=True)
 
 
 def read_base(spark: SparkSession, base_path: str) -> DataFrame:

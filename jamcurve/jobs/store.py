@@ -7,6 +7,9 @@ the newest complete one:
 * a versioned table is a folder of ``v=<name>`` versions, each a complete
   table committed with a ``_SUCCESS`` marker (``write_version``,
   ``latest_version_path``);
+* a table stored by day is a folder of ``<day>/v=<name>`` versions, each with a
+  ``_SUCCESS`` marker of its own that is set once the whole write is complete
+  (``add_days``, ``read_days``);
 * a batch log is a folder of ``stream=<id>/batch_id=<n>/attempt=<name>``
   outputs; a batch that already has a committed attempt is not written again
   (``write_batch_once``), so a replayed micro-batch adds nothing.  A stream
@@ -19,10 +22,13 @@ write order; old versions stay until an operator removes them.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -91,3 +97,37 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def add_days(df: DataFrame, path: str, by: str, days: list[dt.date]) -> None:
+    """Add ``df`` as a new version of each of the ``days`` that its date column ``by`` holds.
+
+    A day without rows gets an empty version.  Readers see a day's version once
+    everything is written.
+    """
+    spark, name = df.sparkSession, new_version_name()
+    df.withColumn("v", F.lit(name)).hint("rebalance", by).write.mode("append").partitionBy(by, "v").parquet(path)
+    for day in days:
+        fs, marker = _fs(spark, f"{path}/{by}={day}/v={name}/_SUCCESS")
+        fs.create(marker).close()
+
+
+def day_range(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
+    """All days from ``first`` to ``last``."""
+    first, last = (dt.date.fromisoformat(str(d)) for d in (first, last))
+    return [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+
+
+def read_days(spark: SparkSession, path: str, by: str, schema: str | T.StructType, days: list[dt.date] | None = None, newest: bool = False) -> DataFrame:
+    """All stored versions of the ``days`` (None: of every day), or only the newest of each.
+
+    ``schema`` names the columns in front of ``by`` and ``v``.  Folders of
+    other days are not listed.
+    """
+    fs, pattern = _fs(spark, f"{path}/{by}={'*' if days is None else '{' + ','.join(map(str, days)) + '}'}/v=*/_SUCCESS")
+    found = sorted(str(status.getPath().getParent()) for status in fs.globStatus(pattern) or [])
+    if newest:
+        found = list({version.rsplit("/", 1)[0]: version for version in found}.values())
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else T.StructType(list(schema))
+    fields.add(by, "date").add("v", "string")
+    return spark.read.schema(fields).option("basePath", path).parquet(*found) if found else spark.createDataFrame([], fields)

@@ -47,19 +47,13 @@ def snapshot_points(jams: DataFrame) -> DataFrame:
                     F.col("p.y").alias("lat"), F.col("p.x").alias("lon"), "level"))
 
 
-def live_today(rows: DataFrame, as_of: str) -> DataFrame:
-    """Rows with bucket5 from ``as_of`` 00:00 to the next day's 00:00 (both included), no nulls."""
+def live_profile_of(sums: DataFrame, as_of: str) -> DataFrame:
+    """(category, time_hm, length_km): live profiles of the day ``as_of`` from five-minute sums per street.
+
+    Buckets from ``as_of`` 00:00 to the next day's 00:00 count, both included.
+    """
     lo = tf.day_start_micros(as_of)
-    hi = lo + tf.MICROS_PER_DAY
-    return rows.where(F.col("bucket5_us").between(lo, hi)).dropna()
-
-
-def live_profile_of(rows: DataFrame, as_of: str, dims: list[str] | None = None) -> DataFrame:
-    """Three-step live profile of deduplicated live rows (with bucket5) of the day ``as_of``."""
-    dims = dims or []
-    today = live_today(rows, as_of)
-    sums = (today.groupBy(*dims, "bucket5_us", "street")
-            .agg(F.sum(F.col("length") / 1000.0).alias("length_km"))
-            .withColumn("time_hm", tf.hm_label("bucket5_us")))
-    means = sums.groupBy(*dims, "time_hm", "street").agg(F.avg("length_km").alias("length_km"))
-    return means.groupBy(*dims, "time_hm").agg(F.sum("length_km").alias("length_km"))
+    km = F.stack(F.lit(2), F.lit("3-4-5"), F.col("whole_km"), F.lit("4-5"), F.col("severe_km")).alias("category", "km")
+    today = sums.where(F.col("bucket_us").between(lo, lo + tf.MICROS_PER_DAY)).select("street", tf.hm_label("bucket_us").alias("time_hm"), km).where("km is not null")
+    means = today.groupBy("category", "time_hm", "street").agg(F.avg("km").alias("km"))
+    return means.groupBy("category", "time_hm").agg(F.sum("km").alias("length_km"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcurve.functions import timefn as tf
 from jamcurve.jobs import base_load
 from jamcurve.operators import base as base_ops
 from jamcurve.operators import clean, profile
+from jamcurve.session import work_root
 from jamcurve.sources import tables
+from jamcurve.streaming import live_store
 
 # Default parameters of the dashboard queries (local dates).
 DEFAULT_START = "2024-03-11"
@@ -68,3 +72,11 @@ def period_segment_base(spark: SparkSession, root: str, start: str, end: str,
     half = minutes * tf.MICROS_PER_MINUTE // 2
     base = segment_base(spark, root, minutes, lo - half, hi + half)
     return profile.in_period(base, start, end)
+
+
+def live_sums_path(spark: SparkSession, root: str) -> str:
+    """The application's store of five-minute live sums for a landing table, after taking in what landed since the last call."""
+    path = f"{work_root(spark)}/live-{spark.sparkContext.applicationId}-{crc32(root.encode()):08x}"
+    live_store.start_live_sums(spark, tables.table_path(root, "feed_docs"), alias_streets(spark, root), f"{path}/sums",
+                               f"{path}/checkpoint").awaitTermination()
+    return f"{path}/sums"

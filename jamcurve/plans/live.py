@@ -17,11 +17,12 @@ from jamcurve.functions import geo
 from jamcurve.functions import timefn as tf
 from jamcurve.jobs.feed_append import append_feed
 from jamcurve.operators import profile
-from jamcurve.operators.live import live_profile_of, snapshot_entries, snapshot_points, with_bucket5
-from jamcurve.plans.common import DEFAULT_AS_OF, alias_streets, segment_base
+from jamcurve.operators.live import live_profile_of, snapshot_entries, snapshot_points
+from jamcurve.plans.common import DEFAULT_AS_OF, alias_streets, live_sums_path, segment_base
 from jamcurve.plans.indicators import scan_baseline
 from jamcurve.session import fresh_dir
 from jamcurve.sources import feed, tables
+from jamcurve.streaming import live_store
 
 
 def feed_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -107,10 +108,9 @@ def live_map_45(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_to_jams(spark: SparkSession, root: str) -> DataFrame:
-    """Append the feed to a jam table (twice: the rerun adds nothing) and return that table."""
+    """Append the feed to a jam table and return that table."""
     target, ledger = fresh_dir(spark, "feed-jams"), fresh_dir(spark, "feed-jams-ledger")
-    for _ in range(2):
-        append_feed(spark, feed_docs(spark, root), feed_jam_rows, target, ledger)
+    append_feed(spark, feed_docs(spark, root), feed_jam_rows, target, ledger)
     return spark.read.schema(schemas.JAMS).parquet(target).select(*schemas.JAMS.fieldNames())
 
 
@@ -130,20 +130,16 @@ def feed_jam_rows(docs: DataFrame) -> DataFrame:
 
 # --- live profiles ------------------------------------------------------------------------
 
-def _live_rows5(spark, root) -> DataFrame:
-    return with_bucket5(feed.dedup_live(live_rows(spark, root)))
+def live_category_profiles(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    """Both categories' live profiles of a day, from the stored sums of that day and the next."""
+    day = dt.date.fromisoformat(as_of)
+    sums = live_store.read_live_sums(spark, live_sums_path(spark, root), [day, day + dt.timedelta(days=1)])
+    return live_profile_of(sums, as_of)
 
 
 def live_profile(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Today's live 5-minute congestion profile, category 3-4-5, raw street names."""
-    return live_profile_of(_live_rows5(spark, root), as_of).select("time_hm", "length_km")
-
-
-def live_category_profiles(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    rows = _live_rows5(spark, root)
-    cats = rows.withColumn("category", F.explode(F.when(
-        F.col("level") >= 4, F.array(F.lit("3-4-5"), F.lit("4-5"))).otherwise(F.array(F.lit("3-4-5")))))
-    return live_profile_of(cats, as_of, ["category"])
+    return live_category_profiles(spark, root, as_of).where("category = '3-4-5'").select("time_hm", "length_km")
 
 
 def live_category_view(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -82,11 +82,9 @@ step2 AS (SELECT {dims} time_hm, new_street, avg(length_km) AS length_km FROM st
 _PERIOD = _period()
 
 # The loader run for local dates 2024-03-11 .. 2024-03-25 (whole days) only.
-_RANGE = ("AND CAST(make_timestamp(epoch_us(j.pub_utc_date) - 10800000000) AS DATE) "
-          "BETWEEN DATE '2024-03-11' AND DATE '2024-03-25'")
-HISTORICAL_BASE_LOAD_SQL = "WITH " + _CLEAN_TEMPLATE.format(extra=_RANGE) + "," + _bucketed(1_800_000_000) + """
+HISTORICAL_BASE_LOAD_SQL = _BASE30 + """
 SELECT category, bucket, new_street, street, line_geojson, length_km, week, weekday, time_hm
-FROM base_cal
+FROM base_cal WHERE CAST(bucket AS DATE) BETWEEN DATE '2024-03-11' AND DATE '2024-03-25'
 """
 
 BASE_30MIN_SQL = _BASE30 + """
@@ -670,8 +668,9 @@ one AS (
 )
 SELECT pub_utc_date, jam_uuid, city, street, level, length, speed_kmh, delay_s, road_type,
        '{"type":"LineString","coordinates":['
-       || array_to_string(list_transform(line, lambda p: '[' || CAST(p.x AS VARCHAR) || ','
-                                                  || CAST(p.y AS VARCHAR) || ']'), ',')
+       || array_to_string(list_transform(list_transform(line, lambda p: [CAST(p.x AS VARCHAR), CAST(p.y AS VARCHAR)]),
+            lambda p: '[' || array_to_string(list_transform(p, lambda n: split_part(n, '.', 1) || '.' || rpad(
+                split_part(n, '.', 2), greatest(6, length(split_part(n, '.', 2)))::INTEGER, '0')), ',') || ']'), ',')
        || ']}' AS line_geojson,
        CAST(year(pub_utc_date) AS INTEGER) AS year, CAST(month(pub_utc_date) AS INTEGER) AS month,
        CAST(day(pub_utc_date) AS INTEGER) AS day

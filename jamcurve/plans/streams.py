@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcurve.plans.common import alias_streets
+from jamcurve.functions import timefn as tf
+from jamcurve.plans.common import alias_streets, live_sums_path
 from jamcurve.session import fresh_dir
 from jamcurve.sources import tables
 from jamcurve.sources.feed import ts_local
-from jamcurve.streaming import recorder
+from jamcurve.streaming import live_store, recorder
 
 
 def _feed_path(root: str) -> str:
@@ -46,8 +47,9 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_5min(spark: SparkSession, root: str) -> DataFrame:
-    """Five-minute live kilometres per raw street, maintained over the feed stream."""
-    return recorder.read_street_5min(spark, _live_dedup_log(spark, root))
+    """Five-minute live kilometres per raw street, each bucket recomputed when the stream brings rows for it."""
+    sums = live_store.read_live_sums(spark, live_sums_path(spark, root))
+    return sums.select(tf.ntz_from_micros("bucket_us").alias("bucket5"), "street", tf.hm_label("bucket_us").alias("time_hm"), "length_km", "n_jams")
 
 
 def stream_on_time_5min(spark: SparkSession, root: str) -> DataFrame:

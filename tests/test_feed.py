@@ -141,7 +141,7 @@ def test_feed_to_jams_formats_geometry(spark, root):
     rows = collect(live.feed_to_jams(spark, root), ["jam_uuid"])
     big = [r for r in rows if r["jam_uuid"] == 9007199254740993]
     assert len(big) == 1
-    assert big[0]["line_geojson"] == '{"type":"LineString","coordinates":[[-46.6,-23.5],[-46.61,-23.51]]}'
+    assert big[0]["line_geojson"] == '{"type":"LineString","coordinates":[[-46.600000,-23.500000],[-46.610000,-23.510000]]}'
     assert (big[0]["year"], big[0]["month"], big[0]["day"]) == (2024, 4, 22)
 
 

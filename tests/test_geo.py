@@ -68,6 +68,15 @@ def test_geojson_numbers_have_no_exponent(spark):
     line = [(-46.766252, -23.5), (1e-5, 12345678.5), (-46.0, 1e7)]
     df = spark.createDataFrame([([{"x": x, "y": y} for x, y in line],)], "line array<struct<x:double,y:double>>")
     text = df.select(geo.line_to_geojson("line")).first()[0]
-    assert text == ('{"type":"LineString","coordinates":[[-46.766252,-23.5],[0.00001,12345678.5],'
-                    '[-46.0,10000000.0]]}')
+    assert text == ('{"type":"LineString","coordinates":[[-46.766252,-23.500000],[0.000010,12345678.500000],'
+                    '[-46.000000,10000000.000000]]}')
     assert "E" not in text
+
+
+def test_decimal_text(spark):
+    from jamcurve.functions.geo import decimal_text
+
+    want = {-46.0: "-46.000000", -46.6: "-46.600000", -23.1234567: "-23.1234567", 0.0: "0.000000", 0.0005: "0.000500", -0.00012345678: "-0.00012345678",
+            1.25e-20: "0.0000000000000000000125", 12345678.5: "12345678.500000", 1e9: "1000000000.000000", -123456789.123: "-123456789.123000"}
+    rows = spark.createDataFrame([(x,) for x in want], "x double")
+    assert {r.x: r.t for r in rows.select("x", decimal_text(F.col("x")).alias("t")).collect()} == want

@@ -102,3 +102,25 @@ def test_indicators_and_maps_over_the_stored_base(spark, data_root, tmp_path):
         for a, b in zip(direct, stored):
             for x, y in zip(a, b):
                 assert (y == pytest.approx(x, rel=1e-9)) if isinstance(x, float) else x == y
+
+
+def test_range_load_takes_the_buckets_of_its_dates(spark, tmp_path):
+    """The last minutes before a range round into it, its own last minutes into the next one."""
+    rows = [jam(local(t), "A", 3, 1000.0, line=t) for t in ("2024-03-10 23:50", "2024-03-11 12:00", "2024-03-12 23:50")]
+    root = write_tables(spark, tmp_path, jams=rows, street_aliases=[{"street": "A", "new_street": "A", "line_no": 1}])
+    got = base_load.load_base_range(spark, root, aliases(spark, root), str(tmp_path / "base"), "2024-03-11", "2024-03-12")
+    assert {r["line_geojson"] for r in got.collect()} == {"2024-03-10 23:50", "2024-03-11 12:00"}
+
+
+def test_emptied_dates_and_unfinished_writes(spark, tmp_path):
+    root = write_tables(spark, tmp_path, jams=[jam(local("2024-03-11 12:00"), "A", 3, 1000.0)], street_aliases=[{"street": "A", "new_street": "A", "line_no": 1}])
+    path, day = str(tmp_path / "base"), "2024-03-11"
+    base_load.load_base_range(spark, root, aliases(spark, root), path, day, day)
+    # A write that stopped half-way leaves files, but no marker.
+    unfinished = base_load.read_base(spark, path).limit(0)
+    unfinished.write.parquet(f"{path}/bucket_date={day}/v=9-unfinished")
+    (tmp_path / "base" / f"bucket_date={day}" / "v=9-unfinished" / "_SUCCESS").unlink()
+    assert base_load.read_base(spark, path).count() == 1
+    nobody = spark.createDataFrame([], aliases(spark, root).schema)
+    base_load.refresh_base(spark, root, nobody, path, jobs.load_dates(spark, root))
+    assert base_load.read_base(spark, path).count() == 0

@@ -22,12 +22,13 @@ from jamcurve.functions import timefn as tf
 PEAK_BANDS = (("am", "06:00", "10:00"), ("pm", "15:00", "20:00"))
 
 
-def period_bounds(start: str, end: str) -> tuple[int, int]:
-    """Local-microsecond bounds of the closed period [start 00:00, end 00:00]."""
-    return tf.day_start_micros(start), tf.day_start_micros(end)
+def period_bounds(start: str, end: str | None = None) -> tuple[int, int]:
+    """Local-microsecond bounds of the closed period [start 00:00, end 00:00], without ``end`` of the whole day ``start``."""
+    lo = tf.day_start_micros(start)
+    return lo, lo + tf.MICROS_PER_DAY - tf.MICROS_PER_SECOND if end is None else tf.day_start_micros(end)
 
 
-def in_period(base: DataFrame, start: str, end: str) -> DataFrame:
+def in_period(base: DataFrame, start: str, end: str | None) -> DataFrame:
     """Base rows whose bucket lies in the closed period, rows with nulls dropped."""
     lo, hi = period_bounds(start, end)
     return base.where(F.col("bucket_us").between(lo, hi) & F.col("length_km").isNotNull())

@@ -55,9 +55,9 @@ def segment_base(spark: SparkSession, root: str, minutes: int = 30,
     return base_ops.segment_base(deduplicated(spark, root, local_from_us, local_to_us), minutes)
 
 
-def period_segment_base(spark: SparkSession, root: str, start: str, end: str,
+def period_segment_base(spark: SparkSession, root: str, start: str, end: str | None,
                         minutes: int = 30, stored_base: str | None = None) -> DataFrame:
-    """Base rows whose bucket lies in [start 00:00, end 00:00], nulls dropped.
+    """Base rows whose bucket lies in [start 00:00, end 00:00] (``end`` None: on the day ``start``), nulls dropped.
 
     Only observations that can round into the period are read: local time
     within half a bucket of its ends.  Every row of a (local instant,
@@ -68,7 +68,7 @@ def period_segment_base(spark: SparkSession, root: str, start: str, end: str,
     if stored_base is not None:
         if minutes != 30:
             raise ValueError("the stored base holds 30-minute buckets")
-        return profile.in_period(base_load.read_internal(spark, stored_base, start, end), start, end)
+        return profile.in_period(base_load.read_internal(spark, stored_base, start, end or start), start, end)
     half = minutes * tf.MICROS_PER_MINUTE // 2
     base = segment_base(spark, root, minutes, lo - half, hi + half)
     return profile.in_period(base, start, end)

@@ -51,7 +51,7 @@ def _curve_steps(tagged: DataFrame, dims: list[str]) -> DataFrame:
 
 
 def period_indicator(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                     end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                     end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Mean congestion of the period against the history's mean +- one sample deviation.
 
     The local curve is the period profile (null lengths dropped); the baseline
@@ -69,7 +69,7 @@ def period_indicator(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def street_period_indicator(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                            end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                            end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """The period indicator for every street with a base row in the period.
 
     A street's curves are its step-2 values.  Null lengths stay in the local

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamcurve import schemas
-from jamcurve.functions import geo
 from jamcurve.functions import timefn as tf
 from jamcurve.jobs.feed_append import append_feed
 from jamcurve.operators import profile
-from jamcurve.operators.live import live_profile_of, snapshot_entries, snapshot_points
+from jamcurve.operators.live import feed_jam_rows, live_profile_of, snapshot_entries, snapshot_points
 from jamcurve.plans.common import DEFAULT_AS_OF, alias_streets, live_sums_path, segment_base
 from jamcurve.plans.indicators import scan_baseline
 from jamcurve.session import fresh_dir
@@ -114,20 +113,6 @@ def feed_to_jams(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.JAMS).parquet(target).select(*schemas.JAMS.fieldNames())
 
 
-def feed_jam_rows(docs: DataFrame) -> DataFrame:
-    """Feed entries in the shape of the historical jam table, one per (publication, jam)."""
-    entries = feed.jam_entries(docs)
-    one = (entries.groupBy(F.col("end_ms_ts").alias("pub_utc_date"), "jam_uuid")
-           .agg(F.max(F.struct("city", "street", "level", "length", "speed", "delay",
-                               "road_type", "line")).alias("e")))
-    day = tf.utc_date("pub_utc_date")
-    return one.select(
-        "pub_utc_date", "jam_uuid", "e.city", "e.street", "e.level", "e.length",
-        F.col("e.speed").alias("speed_kmh"), F.col("e.delay").alias("delay_s"), "e.road_type",
-        geo.line_to_geojson("e.line").alias("line_geojson"),
-        F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"))
-
-
 # --- live profiles ------------------------------------------------------------------------
 
 def live_category_profiles(spark: SparkSession, root: str, as_of: str) -> DataFrame:

@@ -17,7 +17,7 @@ ZONE_CELL_DEG = 0.05
 
 
 def map_segments(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                 end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                 end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Distinct affected geometries per street in the period, with their bucket count."""
     base = (period_segment_base(spark, root, start, end, stored_base=stored_base)
             .where(F.col("category") == CATEGORY_ALL))
@@ -32,14 +32,14 @@ def _points(df: DataFrame) -> DataFrame:
 
 
 def map_points(spark: SparkSession, root: str, start: str = DEFAULT_START,
-               end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+               end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Ordered points (lat, lon) of every distinct affected geometry of the period."""
     geoms = map_segments(spark, root, start, end, stored_base).select("line_geojson").distinct()
     return _points(geoms).select("line_geojson", F.col("pos").cast("int").alias("pos"), "lon", "lat")
 
 
 def map_center(spark: SparkSession, root: str, start: str = DEFAULT_START,
-               end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+               end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Mean latitude of the points of each street's distinct affected segments.
 
     Each (street, segment) row is parsed in place, so no join between
@@ -52,7 +52,7 @@ def map_center(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def map_polyline_export(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                        end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                        end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Each street's segments as one point sequence with a null separator after every line.
 
     Segments are numbered per street in text order by a running sum of their
@@ -129,7 +129,7 @@ def first_point_zones(geoms: DataFrame, cells: DataFrame) -> DataFrame:
     return tag_zones(first, cells).select("line_geojson", "zone")
 
 
-def zone_profile(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+def zone_profile(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str | None = DEFAULT_END,
                  stored_base: str | None = None) -> DataFrame:
     """Congestion profile of each feed zone for a period (category 3-4-5, all days).
 

@@ -853,3 +853,101 @@ SELECT w.new_street, w.week_start, w.peak_km, p.peak_km AS prev_peak_km,
             ELSE (w.peak_km - p.peak_km) / p.peak_km END AS rel_change
 FROM w LEFT JOIN w p ON p.new_street = w.new_street AND p.week_start = w.week_start - 7
 """
+
+CORRIDOR_PROFILE_SQL = _BASE30 + _period() + """
+SELECT c.corridor, s.time_hm, sum(s.length_km) AS length_km
+FROM step2 s JOIN (SELECT DISTINCT new_street, corridor FROM corridors) c ON c.new_street = s.new_street GROUP BY ALL
+"""
+
+# Publications of a jam at most 300 s apart belong to one stretch.
+JAM_DURATION_SQL = """WITH seen AS (SELECT DISTINCT jam_uuid, epoch_us(pub_utc_date) AS us FROM jams),
+marked AS (SELECT *, us - lag(us) OVER (PARTITION BY jam_uuid ORDER BY us) > 300000000 AS gap FROM seen),
+numbered AS (SELECT *, sum(CASE WHEN gap THEN 1 ELSE 0 END) OVER (PARTITION BY jam_uuid ORDER BY us) AS stretch FROM marked),
+stretches AS (SELECT jam_uuid, stretch, max(us) - min(us) AS us FROM numbered GROUP BY ALL)
+SELECT s.jam_uuid, make_timestamptz(min(s.us)) AS first_seen, make_timestamptz(max(s.us)) AS last_seen, count(*) AS n_publications,
+       (max(s.us) - min(s.us)) / 1e6 AS duration_s, (SELECT max(us) FROM stretches t WHERE t.jam_uuid = s.jam_uuid) / 1e6 AS longest_stretch_s
+FROM seen s GROUP BY s.jam_uuid
+"""
+
+ALIAS_REPAIR_SQL = """WITH unknown AS (
+    SELECT street, count(*) AS n_rows FROM jams
+    WHERE level IN (3, 4, 5) AND city = 'São Paulo' AND street IS NOT NULL AND street NOT IN (SELECT street FROM street_aliases) GROUP BY street),
+keyed AS (SELECT *, trim(regexp_replace(lower(strip_accents(street)), '\\s+', ' ', 'g')) AS name FROM unknown),
+lines AS (SELECT *, trim(regexp_replace(lower(strip_accents(street)), '\\s+', ' ', 'g')) AS name FROM street_aliases)
+SELECT k.street, any_value(k.n_rows) AS n_rows, arg_min(l.new_street, l.line_no) AS new_street, min(l.line_no) AS line_no, count(DISTINCT l.new_street) AS n_names
+FROM keyed k LEFT JOIN lines l ON l.name = k.name GROUP BY k.street
+"""
+
+CITY_ROLLOUT_SQL = """WITH known AS (
+    SELECT trim(lower(strip_accents(city))) AS city_key, epoch_us(pub_utc_date) - 10800000000 AS ts_us, street, level, length, line_geojson FROM jams
+    WHERE level IN (3, 4, 5) AND city IS NOT NULL AND street IS NOT NULL AND line_geojson IS NOT NULL),
+one AS (SELECT * FROM known QUALIFY row_number() OVER (
+    PARTITION BY city_key, ts_us, line_geojson ORDER BY street DESC, level DESC, length DESC NULLS LAST) = 1),
+base AS (SELECT city_key, """ + _round_us("ts_us", 1_800_000_000) + """ AS us, street, line_geojson, avg(length) / 1000 AS km
+         FROM one GROUP BY ALL HAVING avg(length) IS NOT NULL),
+l1 AS (SELECT city_key, us, street, strftime(make_timestamp(us), '%H:%M') AS hm, sum(km) AS km FROM base GROUP BY ALL),
+l2 AS (SELECT city_key, hm, street, avg(km) AS km FROM l1 GROUP BY ALL),
+l3 AS (SELECT city_key, hm, sum(km) AS km FROM l2 GROUP BY ALL),
+days AS (SELECT city_key, count(DISTINCT us // 86400000000) AS n_days, count(DISTINCT street) AS n_streets FROM base GROUP BY ALL)
+SELECT city_key, any_value(n_days) AS n_days, any_value(n_streets) AS n_streets, avg(km) AS mean_km, max(km) AS peak_km,
+       first(hm ORDER BY km DESC, hm) AS peak_time_hm
+FROM l3 JOIN days USING (city_key) GROUP BY city_key
+"""
+
+_ALL_SELECTIONS = """(SELECT category, day_type, street, hm, km FROM {steps}
+    UNION ALL SELECT category, day_type, NULL, hm, sum(km) FROM {steps} GROUP BY ALL)"""
+
+DASHBOARD_PUBLISH_SQL = _BASE30 + """,
+typed AS (SELECT *, unnest(['ALL', weekday]) AS day_type FROM base_cal),
+timed AS (SELECT *, unnest(CASE WHEN bucket = TIMESTAMP '2024-03-11 00:00:00' OR bucket BETWEEN TIMESTAMP '2024-03-11 00:00:00' AND TIMESTAMP '2024-03-11 23:59:59'
+                                THEN ['range', 'day'] ELSE ['range'] END) AS period
+          FROM typed WHERE length_km IS NOT NULL AND bucket BETWEEN TIMESTAMP '2024-03-11 00:00:00' AND TIMESTAMP '2024-03-25 00:00:00'),
+g1 AS (SELECT category, day_type, new_street, bucket, time_hm AS hm, coalesce(sum(length_km), 0) AS km FROM typed GROUP BY ALL),
+g2 AS (SELECT category, day_type, new_street AS street, hm, avg(km) AS km FROM g1 GROUP BY ALL),
+baseline AS (SELECT category, day_type, street, avg(km) AS m, stddev_samp(km) AS s FROM """ + _ALL_SELECTIONS.format(steps="g2") + """ GROUP BY ALL),
+p1 AS (SELECT period, category, day_type, new_street, bucket, time_hm AS hm, sum(length_km) AS km FROM timed GROUP BY ALL),
+p2 AS (SELECT period, category, day_type, new_street AS street, hm, avg(km) AS km FROM p1 GROUP BY ALL),
+local AS (SELECT period, category, day_type, street, avg(km) AS m FROM (
+    SELECT * FROM p2 UNION ALL SELECT period, category, day_type, NULL, hm, sum(km) FROM p2 GROUP BY ALL) GROUP BY ALL),
+shown AS (SELECT DISTINCT period, category, day_type, unnest([new_street, NULL]) AS street, line_geojson FROM timed),
+lines AS (SELECT DISTINCT line_geojson, CASE WHEN json_valid(line_geojson) THEN line_geojson::JSON END AS j FROM timed),
+points AS (SELECT line_geojson, unnest((j -> '$.coordinates')::DOUBLE[][])[2] AS lat FROM lines
+           WHERE j ->> '$.type' = 'LineString' AND json_array_length(j, '$.coordinates') >= 2),
+sums AS (SELECT line_geojson, sum(lat) AS lat, count(*) AS n FROM points GROUP BY ALL),
+maps AS (SELECT period, category, day_type, street, count(*) AS n_segments, sum(lat) / sum(n) AS center_lat FROM shown LEFT JOIN sums USING (line_geojson) GROUP BY ALL),
+rounded AS (SELECT l.period, l.category, l.day_type, l.street, round_even(round_even(l.m, 9), 2) AS mean_local, round_even(round_even(b.m, 9), 2) AS mean_global,
+                   round_even(round_even(b.s, 9), 2) AS std_global, m.n_segments, m.center_lat
+            FROM local l JOIN baseline b ON (b.category, b.day_type) = (l.category, l.day_type) AND b.street IS NOT DISTINCT FROM l.street
+            JOIN maps m ON (m.period, m.category, m.day_type) = (l.period, l.category, l.day_type) AND m.street IS NOT DISTINCT FROM l.street)
+SELECT period, category, day_type, street AS new_street, mean_local, mean_global, std_global, mean_global - std_global AS lower, mean_global + std_global AS upper,
+       CASE WHEN mean_global <> 0 THEN (mean_local - mean_global) / mean_global END AS rel_change, n_segments,
+       CASE WHEN street IS NULL THEN (SELECT mpbx_center FROM region_centers WHERE region = 'São Paulo, BR') ELSE center_lat END AS center_lat
+FROM rounded
+"""
+
+STREET_ALERTS_SQL = "WITH feed_jams AS (" + FEED_TO_JAMS_SQL + "), live_base AS (" + _BASE30.replace("FROM jams j", "FROM feed_jams j") + """
+    SELECT * FROM base_cal), base_cal AS (""" + _BASE30 + """ SELECT * FROM base_cal),
+live AS (SELECT bucket, new_street, weekday, time_hm, sum(length_km) AS km FROM live_base WHERE category = '3-4-5' AND length_km IS NOT NULL GROUP BY ALL),
+past AS (SELECT bucket, new_street, weekday, time_hm, sum(length_km) AS km FROM base_cal
+         WHERE category = '3-4-5' AND length_km IS NOT NULL AND bucket < TIMESTAMP '2024-04-22 00:00:00' GROUP BY ALL),
+usual AS (SELECT new_street, weekday, time_hm, avg(km) AS mean_km, stddev_samp(km) AS std_km FROM past GROUP BY ALL)
+SELECT bucket, new_street, km, mean_km, std_km FROM live JOIN usual USING (new_street, weekday, time_hm) WHERE km > mean_km + std_km
+"""
+
+LIVE_DASHBOARD_SQL = _SNAPSHOT + """,
+best AS (SELECT ts_local, street, line, max({'level': level, 'length': length}) AS m FROM kept GROUP BY ALL),
+live AS (SELECT ts_local, street, line, m.level AS level, m.length AS length FROM best),
+today AS (SELECT *, make_timestamp(""" + _round_us("epoch_us(ts_local)", 300_000_000) + """) AS bucket5 FROM live
+          WHERE length IS NOT NULL AND line IS NOT NULL),
+cats AS (SELECT '3-4-5' AS category, 3 AS least UNION ALL SELECT '4-5', 4),
+day AS (SELECT CAST(end_wall - INTERVAL 3 HOURS AS DATE)::TIMESTAMP AS d FROM newest),
+l1 AS (SELECT category, bucket5, street, sum(length) / 1000 AS km FROM today JOIN cats ON level >= least, day
+       WHERE bucket5 BETWEEN d AND d + INTERVAL 1 DAY GROUP BY ALL),
+l2 AS (SELECT category, strftime(bucket5, '%H:%M') AS hm, street, avg(km) AS km FROM l1 GROUP BY ALL),
+l3 AS (SELECT category, hm, sum(km) AS km FROM l2 GROUP BY ALL),
+slots AS (SELECT category, max(hm) AS time_hm, arg_max(km, hm) AS length_km FROM l3 GROUP BY ALL),
+points AS (SELECT level, unnest(line).y AS lat FROM snap),
+centres AS (SELECT category, avg(lat) AS center_lat, count(lat) AS n_points FROM cats LEFT JOIN points ON category = '3-4-5' OR level <> 3 GROUP BY ALL)
+SELECT c.category, s.time_hm, s.length_km, b.mean, CASE WHEN b.mean <> 0 THEN (s.length_km - b.mean) / b.mean END AS rel_change, c.center_lat, c.n_points
+FROM centres c LEFT JOIN slots s USING (category) LEFT JOIN baseline_slots b ON b.category = c.category AND left(b.time_hm, 5) = s.time_hm
+"""

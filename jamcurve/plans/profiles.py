@@ -15,6 +15,7 @@ from jamcurve.operators import base as base_ops
 from jamcurve.operators import profile
 from jamcurve.operators.base import CATEGORY_ALL
 from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, period_segment_base, segment_base
+from jamcurve.sources import tables
 
 
 def _period_all(spark, root, start, end, stored_base=None) -> DataFrame:
@@ -23,7 +24,7 @@ def _period_all(spark, root, start, end, stored_base=None) -> DataFrame:
 
 
 def street_bucket_sum(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                      end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                      end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Level one of the profile: kilometres per street and 30-minute bucket."""
     sums = profile.bucket_sums(_period_all(spark, root, start, end, stored_base))
     return sums.select(tf.ntz_from_micros("bucket_us").alias("bucket"), "new_street",
@@ -31,20 +32,20 @@ def street_bucket_sum(spark: SparkSession, root: str, start: str = DEFAULT_START
 
 
 def street_slot_mean(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                     end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                     end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Level two: typical kilometres per street and time of day (present buckets only)."""
     means = profile.slot_means(profile.bucket_sums(_period_all(spark, root, start, end, stored_base)))
     return means.select("time_hm", "new_street", "length_km")
 
 
 def congestion_profile(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                       end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                       end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """City congestion profile: km of jams by time of day, category 3-4-5, all streets."""
     return profile.three_step(_period_all(spark, root, start, end, stored_base)).select("time_hm", "length_km")
 
 
 def profile_daytype(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                    end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                    end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile split into business days ('BD') and weekends ('FD')."""
     base = _period_all(spark, root, start, end, stored_base).withColumn(
         "weekday", tf.day_class(tf.weekday_number("bucket_us")))
@@ -52,28 +53,41 @@ def profile_daytype(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def profile_by_dow(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                   end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile for each day of the week, Monday = 0 ... Sunday = 6."""
     base = _period_all(spark, root, start, end, stored_base).withColumn("week", tf.weekday_number("bucket_us"))
     return profile.three_step(base, ["week"]).select("week", "time_hm", "length_km")
 
 
 def profile_street(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                   end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile of every single street (step 3 over one street is its step-2 value)."""
     return profile.three_step(_period_all(spark, root, start, end, stored_base), ["new_street"]) \
         .select("new_street", "time_hm", "length_km")
 
 
+def corridor_profile(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                     end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+    """Profile of each traffic corridor: the sum of the typical kilometres of its streets.
+
+    A street of two corridors counts in both.  Corridors meet the streets' few
+    typical values, not the base rows.
+    """
+    corridors = tables.read_table(spark, root, "corridors")
+    members = tables.bounded_broadcast(spark, root, "corridors", corridors.distinct())
+    means = street_slot_mean(spark, root, start, end, stored_base)
+    return means.join(members, "new_street").groupBy("corridor", "time_hm").agg(F.sum("length_km").alias("length_km"))
+
+
 def profile_category(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                     end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                     end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile for both severity categories, '3-4-5' and '4-5'."""
     base = period_segment_base(spark, root, start, end, stored_base=stored_base)
     return profile.three_step(base, ["category"]).select("category", "time_hm", "length_km")
 
 
 def profile_cube(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                 end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                 end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Every dashboard combination: category x day type (ALL/BD/FD) x street or all streets.
 
     Day types are produced by exploding each base row into 'ALL' and its own
@@ -93,7 +107,7 @@ def profile_cube(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def peak_bands(spark: SparkSession, root: str, start: str = DEFAULT_START,
-               end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+               end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Profile summarised inside the morning / evening peak bands and outside them."""
     prof = congestion_profile(spark, root, start, end, stored_base)
     return (prof.withColumn("band", profile.peak_band("time_hm"))
@@ -104,7 +118,7 @@ def peak_bands(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def category_share(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                   end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Share of level 4-5 kilometres in all severe (3-4-5) kilometres per time of day."""
     prof = profile_category(spark, root, start, end, stored_base)
     wide = prof.groupBy("time_hm").agg(
@@ -119,7 +133,7 @@ def category_share(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def weekday_weekend_compare(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                            end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                            end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Business-day against weekend profile, slot by slot, with relative change."""
     prof = profile_daytype(spark, root, start, end, stored_base)
     wide = prof.groupBy("time_hm").agg(
@@ -131,7 +145,7 @@ def weekday_weekend_compare(spark: SparkSession, root: str, start: str = DEFAULT
 
 
 def top_streets_peak(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                     end: str = DEFAULT_END, top: int = 20, stored_base: str | None = None) -> DataFrame:
+                     end: str | None = DEFAULT_END, top: int = 20, stored_base: str | None = None) -> DataFrame:
     """The streets with the most typical congestion inside the peak bands (top-k report)."""
     means = street_slot_mean(spark, root, start, end, stored_base)
     per_street = (means.where(profile.in_peak("time_hm"))
@@ -207,7 +221,7 @@ def base_5min(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_persistence(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                        end: str = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
+                        end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
     """Per segment and local day: the longest run of consecutive congested 30-minute buckets.
 
     Category 3-4-5 base rows of the period (nulls dropped).  Runs are found by
@@ -257,3 +271,24 @@ def street_week_trend(spark: SparkSession, root: str, stored_base: str | None =
                       F.when(F.col("prev_peak_km") != 0,
                              F.try_divide(F.col("peak_km") - F.col("prev_peak_km"),
                                           F.col("prev_peak_km"))).alias("rel_change"))
+
+
+# The feed is polled every five minutes: a jam missing for longer was gone.
+POLLING_SECONDS = 300
+
+
+def jam_duration(spark: SparkSession, root: str, gap_seconds: int = POLLING_SECONDS) -> DataFrame:
+    """How long each jam stayed in the feed, and its longest stretch without a gap of more than ``gap_seconds``.
+
+    Repeated and conflicting rows of one instant collapse before the shuffle;
+    what is left of a jam is at most one row for each publication.
+    """
+    seen = tables.read_table(spark, root, "jams").select("jam_uuid", F.unix_micros("pub_utc_date").alias("us")).distinct()
+    jam = Window.partitionBy("jam_uuid").orderBy("us")
+    begins = F.coalesce(F.col("us") - F.lag("us").over(jam) > gap_seconds * tf.MICROS_PER_SECOND, F.lit(True))
+    stretches = (seen.withColumn("begins", begins).withColumn("stretch", F.count_if("begins").over(jam))
+                 .groupBy("jam_uuid", "stretch").agg(F.min("us").alias("lo"), F.max("us").alias("hi"), F.count("*").alias("n")))
+    seconds = lambda us: us / float(tf.MICROS_PER_SECOND)
+    return stretches.groupBy("jam_uuid").agg(
+        F.timestamp_micros(F.min("lo")).alias("first_seen"), F.timestamp_micros(F.max("hi")).alias("last_seen"), F.sum("n").alias("n_publications"),
+        seconds(F.max("hi") - F.min("lo")).alias("duration_s"), seconds(F.max(F.col("hi") - F.col("lo"))).alias("longest_stretch_s"))

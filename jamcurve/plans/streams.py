@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcurve.functions import timefn as tf
-from jamcurve.plans.common import alias_streets, live_sums_path
+from jamcurve.plans.common import DEFAULT_AS_OF, alias_streets, aliases, live_sums_path, segment_base
 from jamcurve.session import fresh_dir
 from jamcurve.sources import tables
 from jamcurve.sources.feed import ts_local
-from jamcurve.streaming import live_store, recorder
+from jamcurve.streaming import alerts, live_store, recorder
 
 
 def _feed_path(root: str) -> str:
@@ -82,3 +82,12 @@ def live_feed_recorder(spark: SparkSession, root: str) -> DataFrame:
                                 quarantine, chk)
     q.awaitTermination()
     return recorder.read_live_log(spark, log)
+
+
+def street_alerts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Streets whose live kilometres exceed their usual level before ``as_of`` by more than one deviation."""
+    path = fresh_dir(spark, "alerts")
+    alerts.start_street_km(spark, _feed_path(root), aliases(spark, root), path, fresh_dir(spark, "alerts-chk")).awaitTermination()
+    until = tf.day_start_micros(as_of)
+    history = segment_base(spark, root, 30, None, until).where(F.col("bucket_us") < until)
+    return alerts.read_alerts(spark, path, alerts.usual_levels(history))

@@ -69,6 +69,11 @@ OBSERVED_SLOWNESS = T.StructType([
     T.StructField("published_at", T.TimestampType()),
 ])
 
+CORRIDORS = T.StructType([
+    T.StructField("new_street", T.StringType()),
+    T.StructField("corridor", T.StringType()),
+])
+
 TABLES = {
     "jams": JAMS,
     "feed_docs": FEED_DOCS,
@@ -78,6 +83,7 @@ TABLES = {
     "zones": ZONES,
     "baseline_slots": BASELINE_SLOTS,
     "observed_slowness": OBSERVED_SLOWNESS,
+    "corridors": CORRIDORS,
 }
 
 # A feed point as the feed writes it: x = longitude, y = latitude.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import sql_compare
-from jamcurve.plans import blocks, indicators, jobs, live, maps, profiles, quality, plain_sql, streams
+from jamcurve.plans import blocks, dashboard, indicators, jobs, live, maps, profiles, quality, plain_sql, rollout, streams
 
 CASES = {
     "congestion_profile": (profiles.congestion_profile, plain_sql.CONGESTION_PROFILE_SQL),
@@ -80,6 +80,13 @@ CASES = {
     "historical_base_load": (jobs.historical_base_load, plain_sql.HISTORICAL_BASE_LOAD_SQL),
     "base_incremental_refresh": (jobs.base_incremental_refresh, plain_sql.BASE_30MIN_SQL),
     "observed_curve_upsert": (jobs.observed_curve_upsert, plain_sql.OBSERVED_CURVE_UPSERT_SQL),
+    "corridor_profile": (profiles.corridor_profile, plain_sql.CORRIDOR_PROFILE_SQL),
+    "jam_duration": (profiles.jam_duration, plain_sql.JAM_DURATION_SQL),
+    "alias_repair": (rollout.alias_repair, plain_sql.ALIAS_REPAIR_SQL),
+    "city_rollout": (rollout.city_rollout, plain_sql.CITY_ROLLOUT_SQL),
+    "dashboard_publish": (dashboard.dashboard_publish, plain_sql.DASHBOARD_PUBLISH_SQL),
+    "live_dashboard": (dashboard.live_dashboard, plain_sql.LIVE_DASHBOARD_SQL),
+    "street_alerts": (streams.street_alerts, plain_sql.STREET_ALERTS_SQL),
     "scan_base": (jobs.scan_base, plain_sql.BASE_30MIN_SQL),
 }
 

@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jamcurve.jobs import base_load, observed, store
+from jamcurve.jobs import base_load, observed
 from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, aliases
 from jamcurve.plans.profiles import base_30min
 from jamcurve.session import fresh_dir
-from jamcurve.sources import tables
+from jamcurve.sources import load_index, tables
 
 
 def historical_base_load(spark: SparkSession, root: str, start: str = DEFAULT_START,
@@ -31,17 +31,8 @@ def load_dates(spark: SparkSession, root: str) -> list[dt.date]:
     A ``year=/month=/day=`` layout is answered from one directory listing;
     otherwise the three partition columns are scanned.
     """
-    path = tables.table_path(root, "jams")
-    fs, _ = store._fs(spark, path)
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/year=*/month=*/day=*")
-    listed = fs.globStatus(pattern) or []
-    if listed:
-        days = set()
-        for status in listed:
-            p = status.getPath()
-            d, m, y = p.getName(), p.getParent().getName(), p.getParent().getParent().getName()
-            days.add(dt.date(int(y[5:]), int(m[6:]), int(d[4:])))
-        return sorted(days)
+    if listed := load_index.load_partitions(spark, tables.table_path(root, "jams")):
+        return sorted(listed)
     jams = tables.read_table(spark, root, "jams")
     rows = jams.select(F.make_date("year", "month", "day").alias("d")).distinct().collect()
     return sorted(r["d"] for r in rows)

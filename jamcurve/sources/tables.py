@@ -2,9 +2,9 @@
 
 A table ``name`` lives at ``<root>/<name>.parquet``: either one Parquet file or
 a folder of files, for the jam table typically partitioned ``year=/month=/day=``
-by load date.  Date-scoped reads of the jam table filter on the load-date
-partition columns (so a partitioned layout is pruned at listing time) and on
-``pub_utc_date`` (pushed to the Parquet reader as a row-group filter).
+by load date.  Date-scoped reads of the jam table read only the load partitions
+that hold rows of these dates (see :mod:`jamcurve.sources.load_index`) and filter
+on ``pub_utc_date`` (pushed to the Parquet reader as a row-group filter).
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from jamcurve import schemas
 from jamcurve.functions import timefn as tf
+from jamcurve.jobs import store
+from jamcurve.sources import load_index
 
 # Dimension tables above this many rows are joined without a broadcast.
 BROADCAST_MAX_ROWS = 200_000
@@ -64,46 +66,40 @@ def read_jams(spark: SparkSession, root: str,
     """Jam observations, optionally limited to a local wall-time range.
 
     ``local_from_us`` / ``local_to_us`` are inclusive bounds in local
-    microseconds (see :mod:`jamcurve.functions.timefn`).  The range is applied
-    exactly on ``pub_utc_date``, which also skips row groups.  Load partitions
-    before the range are not read; later ones are, since rows can land any
-    number of days after their publication.
+    microseconds (see :mod:`jamcurve.functions.timefn`).  A range with both
+    ends reads as in :func:`read_jams_ranges`; an open one only skips row groups.
     """
+    if local_from_us is not None and local_to_us is not None:
+        return read_jams_ranges(spark, root, [(local_from_us, local_to_us)])
     jams = read_table(spark, root, "jams")
-    if local_from_us is None and local_to_us is None:
-        return jams
-    cond = F.lit(True)
-    load_date = F.make_date("year", "month", "day")
     if local_from_us is not None:
-        utc_from = tf.utc_micros_of_local(local_from_us)
-        cond = cond & (F.col("pub_utc_date") >= utc_instant(utc_from))
-        cond = cond & (load_date >= F.lit(_utc_date(utc_from)))
+        jams = jams.where(F.col("pub_utc_date") >= utc_instant(tf.utc_micros_of_local(local_from_us)))
     if local_to_us is not None:
-        utc_to = tf.utc_micros_of_local(local_to_us)
-        cond = cond & (F.col("pub_utc_date") <= utc_instant(utc_to))
-    return jams.where(cond)
+        jams = jams.where(F.col("pub_utc_date") <= utc_instant(tf.utc_micros_of_local(local_to_us)))
+    return jams
 
 
 def read_jams_ranges(spark: SparkSession, root: str, ranges: list[tuple[int, int]]) -> DataFrame:
     """Jam rows whose local time lies in any of the inclusive local-microsecond ``ranges``.
 
-    Overlapping or touching ranges are merged.  Load partitions before the
-    first range are not read; rows can land any number of days late.
+    The ranges are applied exactly on ``pub_utc_date``, which also skips row
+    groups.  Of a table partitioned by load date only the partitions that hold
+    rows of these days are read, however late these landed.  Overlapping or
+    touching ranges are merged.
     """
     merged: list[list[int]] = []
-    for lo, hi in sorted(ranges):
+    for lo, hi in sorted((tf.utc_micros_of_local(lo), tf.utc_micros_of_local(hi)) for lo, hi in ranges):
         if merged and lo <= merged[-1][1] + 1:
             merged[-1][1] = max(merged[-1][1], hi)
         else:
             merged.append([lo, hi])
-    if not merged:
-        return read_table(spark, root, "jams").where(F.lit(False))
+    jams = read_table(spark, root, "jams")
     cond = F.lit(False)
     for lo, hi in merged:
-        utc_lo, utc_hi = tf.utc_micros_of_local(lo), tf.utc_micros_of_local(hi)
-        cond = cond | F.col("pub_utc_date").between(utc_instant(utc_lo), utc_instant(utc_hi))
-    load_date = F.make_date("year", "month", "day")
-    return read_table(spark, root, "jams").where((load_date >= F.lit(_utc_date(tf.utc_micros_of_local(merged[0][0])))) & cond)
+        cond = cond | F.col("pub_utc_date").between(utc_instant(lo), utc_instant(hi))
+    days = [day for lo, hi in merged for day in store.day_range(_utc_date(lo), _utc_date(hi))]
+    loaded = load_index.load_dates_with(spark, table_path(root, "jams"), days) if days else []
+    return jams.where(cond) if loaded is None else jams.where(F.make_date("year", "month", "day").isin(*loaded) & cond)
 
 
 def _utc_date(utc_us: int) -> dt.date:

@@ -31,11 +31,17 @@ def with_steps(calls: DataFrame) -> DataFrame:
     return now.select("call_id", F.when(F.col("back").isNull(), F.col("step")).alias("step"))
 
 
+def fits(given: Column, wanted: Column) -> Column:
+    """Whether a JSON value's type suits an argument: any number suits one with decimals, a whole one also BIGINT."""
+    fraction = wanted.rlike("^(DOUBLE|FLOAT|DECIMAL)") & given.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    return (given == wanted) | fraction | (wanted.isin("INT", "BIGINT") & given.rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$"))
+
+
 def problems(types: Column, required: Column, allowed: Column) -> Column:
     """What is wrong with arguments of the given types (name to type), sorted: missing, unknown and mistyped names."""
     missing = F.transform(F.array_except(required, F.map_keys(types)), lambda k: F.concat(F.lit("missing "), k))
     unknown = F.transform(F.array_except(F.map_keys(types), F.map_keys(allowed)), lambda k: F.concat(F.lit("unknown "), k))
-    wrong = F.transform(F.filter(F.array_intersect(F.map_keys(types), F.map_keys(allowed)), lambda k: F.element_at(types, k) != F.element_at(allowed, k)),
+    wrong = F.transform(F.filter(F.array_intersect(F.map_keys(types), F.map_keys(allowed)), lambda k: ~fits(F.element_at(types, k), F.element_at(allowed, k))),
                         lambda k: F.concat(F.lit("mistyped "), k))
     return F.sort_array(F.concat(missing, unknown, wrong))
 
@@ -44,7 +50,8 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
     """One row per call: conv_id, call_id, step, errors, message.
 
     ``calls`` has conv_id, call_id, after (the call it builds on, or null), name
-    and arguments (JSON text); ``results`` has call_id and content; ``schemas``
+    and arguments (JSON text); ``results`` has conv_id, call_id and content;
+    identifiers are those of one conversation, others may use them too; ``schemas``
     has name, required (array of argument names) and types (map from argument
     name to STRING, BIGINT, DOUBLE, BOOLEAN ... as in SQL).  Within a
     conversation, ascending step is an order in which every call follows what
@@ -52,12 +59,13 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
     results the smallest counts, and results without a call are left out.
     Repeated calls stay apart.  message is null if there are errors.
     """
-    steps = with_steps(calls)
-    answers = results.groupBy("call_id").agg(F.min("content").alias("content"))
+    own = lambda c: F.when(F.col(c).isNotNull(), F.struct("conv_id", F.col(c).alias("id")))
+    steps = with_steps(calls.select(own("call_id").alias("call_id"), own("after").alias("after"))).withColumnRenamed("call_id", "key")
+    answers = results.groupBy(own("call_id").alias("key")).agg(F.min("content").alias("content"))
     shapes = schemas.groupBy("name").agg(F.first("required").alias("required"), F.first("types").alias("types"))
     parsed = F.try_parse_json("arguments")
-    read = calls.select("conv_id", "call_id", "name", parsed.alias("json"), F.from_json("arguments", "map<string,variant>").alias("values"))
-    joined = (read.join(steps, "call_id", "left").join(answers, "call_id", "left").join(shapes, "name", "left")
+    read = calls.select(own("call_id").alias("key"), "conv_id", "call_id", "name", parsed.alias("json"), F.from_json("arguments", "map<string,variant>").alias("values"))
+    joined = (read.join(steps, "key", "left").join(answers, "key", "left").join(shapes, "name", "left")
               .withColumn("given", F.transform_values("values", lambda _, v: F.schema_of_variant(v))))
     errors = (F.when(F.col("required").isNull(), F.array(F.lit("unknown tool")))
               .when(F.col("json").isNull() | ~F.schema_of_variant("json").startswith("OBJECT"), F.array(F.lit("no JSON object")))

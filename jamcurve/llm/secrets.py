@@ -39,7 +39,7 @@ ENCODED = re.compile(rf"[A-Za-z0-9+/_-](?<!\\[nrt])(?:(?<![_-])[A-Za-z0-9+/]{{59
 LINE = re.compile(rf"{GAP}|([A-Za-z0-9+/_-]+)")
 #: The first bytes of a private key, with the length stated there if there is one.
 BEGINNING = re.compile(rb"0(?:([\x00-\x7f])|\x81(.)|\x82(..)|\x83(...)|\x84(....))\x02\x01[\x00\x01]|openssh-key-v1\x00", re.S)
-SIGNED = re.compile(r"[A-Za-z0-9_-]{12,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{12,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 #: A text without any of these has no secret; checked by a linear-time matcher first.
 HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]{14}|[0-9a-f]{16}|[A-Za-z0-9+/_-]{24}|[A-Za-z0-9_-]{12}\.[A-Za-z0-9_-]+\."
 

@@ -317,4 +317,4 @@ def cut_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     left = without_repeats(id_and_text(read_documents(spark, data_dir)))
     return left.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                        (F.octet_length("text") - F.octet_length("kept")).cast("long").alias("n_removed"),
-                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), whole_characters("kept").alias("text"))

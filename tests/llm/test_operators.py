@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -114,17 +115,27 @@ def test_licenses(spark):
 
 
 def test_licenses_in_wrapped_lines(spark):
-    wrapped = [re.sub(r"(\S+ \S+ \S+) ", r"\1\n# ", notice) for _, notice in licenses.NOTICES]
+    wrapped = [re.sub(r"(\S+ \S+ \S+) ", r"\1\n# ", notice) for _, notice, *_ in licenses.NOTICES]
     around = [f"{made(i, 50)}\n{text}\n{made(i + 100, 50)}" for i, text in enumerate(wrapped)]
     found = rows(licenses.licensed(table(spark, around), phrases={"no such phrase": "none"}))
-    assert all(label in found[i].labels and found[i].score == 1 for i, (label, _) in enumerate(licenses.NOTICES))
+    assert all(label in found[i].labels and found[i].score == 1 for i, (label, *_) in enumerate(licenses.NOTICES))
 
 
 def test_license_words_far_apart(spark):
-    scattered = [" ".join(f"{word} {made(i, 5)}" for i, word in enumerate(notice.split())) for _, notice in licenses.NOTICES]
+    scattered = [" ".join(f"{word} {made(i, 5)}" for i, word in enumerate(notice.split())) for _, notice, *_ in licenses.NOTICES]
     assert all(r.labels == [] and r.score == 0 for r in licenses.licensed(table(spark, scattered)).collect())
 
 
+def test_related_licenses_get_no_wrong_label(spark):
+    gnu = "This {} is free software; you can redistribute it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License"
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    want = {gnu.format("program", "", "2"): [], gnu.format("library", "Lesser ", "2.1"): [], gnu.format("library", "Lesser ", "3"): [], gnu.format("program", "", "3"): ["gpl-3"],
+            cc.format("-NonCommercial"): ["cc-by-nc"], cc.format("-NoDerivatives"): [], cc.format("-ShareAlike"): [], cc.format(""): ["cc-by"],
+            "Licensed under CC BY-ND 4.0.": [], "Licensed under CC BY-SA 4.0.": [], "Licensed under CC BY-NC 4.0.": ["cc-by-nc"]}
+    found = rows(licenses.licensed(table(spark, list(want))))
+    assert [found[i].labels for i in range(len(want))] == list(want.values())
+
+
 def test_packing(spark):
     sizes = [random.Random(i).randint(1, 100) for i in range(500)] + [100, 100]
     out = packing.packed(spark.createDataFrame([(i, s, "x") for i, s in enumerate(sizes)], "doc_id long, length long, size string"), capacity=100).collect()
@@ -213,13 +224,22 @@ def test_toxicity_finds_altered_words(spark):
     assert all(0 <= r.s <= 1 for r in docs.select(unlabelled.score("text").alias("s")).collect())
 
 
+def test_secrets_in_very_long_runs():
+    for text in ("aB" * 500_000, "0a" * 500_000, "abcdefghijklmn." * 70_000):
+        start = time.process_time()
+        assert secrets.secrets(text) == ([("hex", 0, len(text))] if text[0] == "0" else []) and time.process_time() - start < 10
+
+
 def test_tool_calls(spark):
     # The calls are made up for the test.
-    calls = spark.createDataFrame([(1, "b", "a", "f", '{"y": 2, "x": "é"}'), (1, "a", None, "f", '{"x": 1}'), (1, "c", "b", "g", "{}"), (1, "d", "d", "f", '{"x":"v"}'), (1, "e", "c", "f", "[")],
+    calls = spark.createDataFrame([(1, "b", "a", "f", '{"y": 2, "x": "é"}'), (1, "a", None, "f", '{"x": 1}'), (1, "c", "b", "g", "{}"), (1, "d", "d", "f", '{"x":"v"}'), (1, "e", "c", "f", "["),
+                                   (2, "b", None, "f", '{"x": "w", "z": 1}'), (2, "e", "b", "f", '{"x": "w", "z": 1.5}'), (2, "f", "a", "f", '{"x": "w", "y": 1.5}')],
                                   "conv_id long, call_id string, after string, name string, arguments string")
-    results = spark.createDataFrame([("b", 'say "hi"')], "call_id string, content string")
-    schemas = spark.createDataFrame([("f", ["x"], {"x": "STRING", "y": "BIGINT"})], "name string, required array<string>, types map<string,string>")
-    found = {r.call_id: r for r in tool_calls.linked_calls(calls, results, schemas).collect()}
-    assert found["b"].message == '{"arguments":{"x":"é","y":2},"content":"say \\"hi\\"","id":"b","name":"f"}'
-    assert {k: r.step for k, r in found.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": 3}
-    assert {k: r.errors for k, r in found.items() if k != "b"} == {"a": ["mistyped x"], "c": ["unknown tool"], "d": ["builds on itself or has no id"], "e": ["no JSON object"]}
+    results = spark.createDataFrame([(1, "b", 'say "hi"'), (2, "b", "no")], "conv_id long, call_id string, content string")
+    schemas = spark.createDataFrame([("f", ["x"], {"x": "STRING", "y": "BIGINT", "z": "DOUBLE"})], "name string, required array<string>, types map<string,string>")
+    found = {(r.conv_id, r.call_id): r for r in tool_calls.linked_calls(calls, results, schemas).collect()}
+    assert found[1, "b"].message == '{"arguments":{"x":"é","y":2},"content":"say \\"hi\\"","id":"b","name":"f"}'
+    assert found[2, "b"].message == '{"arguments":{"x":"w","z":1},"content":"no","id":"b","name":"f"}'
+    assert {k: r.step for k, r in found.items()} == {(1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (1, "d"): None, (1, "e"): 3, (2, "b"): 0, (2, "e"): 1, (2, "f"): 0}
+    assert {k: r.errors for k, r in found.items() if r.errors} == {
+        (1, "a"): ["mistyped x"], (1, "c"): ["unknown tool"], (1, "d"): ["builds on itself or has no id"], (1, "e"): ["no JSON object"], (2, "f"): ["mistyped y"]}

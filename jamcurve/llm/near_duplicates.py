@@ -78,6 +78,22 @@ def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return one.join(two, "b").where(similar("va", "vb", percent)).select("a", "b")
 
 
+def joined(links: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(node, root) for the graph of both tables.
+
+    A large group can have very many pairs.  Each group takes one link to
+    another at a time, so no more links than nodes are followed.
+    """
+    while True:
+        roots = stored(components(links), "components")
+        for end in ("a", "b"):
+            pairs = pairs.join(roots.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("root", end)).select("a", "b")
+        pairs = stored(pairs.where("a <> b").distinct(), "pairs")
+        if pairs.isEmpty():
+            return roots
+        links = links.union(pairs.union(pairs.select("b", "a")).groupBy("a").agg(F.min("b").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept, node, row_key) for every row of ``docs``.
 
@@ -137,7 +153,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     x, y = apart.alias("x"), apart.alias("y")
     rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
                   & (F.array_min(F.array_intersect("x.prefix", "y.prefix")) == F.col("x.value")) & alike("x", "y") & similar("x.every", "y.every", percent))
-    roots = stored(components(links.union(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))), "components")
+    roots = joined(links, stored(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "pairs"))
 
     found = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     least = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))

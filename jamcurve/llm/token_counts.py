@@ -16,6 +16,7 @@ from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -32,76 +33,76 @@ from jamcurve.llm.tables import id_and_text, read_documents
 #: Tokens that the reported documents may have at most.
 LIMIT = 2048
 #: Distinct words whose counts a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+#: Bytes up to which words share what is known of their beginnings.
+SHARED = 20
 SPACE = regex.compile(r"\s*")
 
 
 class Words(dict):
-    """For each word with the white space before it: the token counts of its prefixes, as 32-bit numbers on end."""
+    """For each word with the white space before it: how each character changes the token count, one signed byte each."""
 
     def __init__(self, model: dict, words: regex.Pattern):
         self.pattern = words
         vocabulary, end = model["vocab"], model["end_of_word_suffix"] or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        # Encodings of parts of words that go on, and of whole words; and how each fitted so far.
+        # Encodings of parts of words that go on, and of whole words; and which tokens fitted behind which so far.
         self.inner = BPE(vocabulary, merges), {t for t in vocabulary if not end or not t.endswith(end)}, {}
         self.final = (BPE(vocabulary, merges, end_of_word_suffix=end), {t.removesuffix(end) for t in vocabulary if t.endswith(end)}, {}) if end else self.inner
         self.longest = max(map(len, self.inner[1] | self.final[1]))
-        self.known: dict[str, tuple[str, int, int]] = {}
+        self.beginnings: dict[str, tuple[str, int, int]] = {}
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the vocabulary
         self.letters = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
 
-    @staticmethod
-    def last_token(data: str, end: int, states: list[tuple[str, int, int]], start: int, coder: tuple) -> tuple[str, int]:
+    def last_token(self, data: str, end: int, states: list[tuple[str, int, int]], coder: tuple) -> tuple[str, int]:
         """The token that ends the encoding of the first ``end`` bytes, and how many tokens these are."""
         model, tokens, fitting = coder
-        for at in range(start, end):
+        for at in range(end - 1, max(0, end - self.longest) - 1, -1):
             token = data[at:end]
             if token in tokens:
-                before = states[at][0]
+                before, count, _ = states[at]
                 fits = fitting.get((before, token))
                 if fits is None:  # whether the two are the encoding of their joined text
                     found = model.tokenize(before + token)
                     fits = len(found) == 1 + (before != "") and found[-1].offsets[0] == len(before.encode())
-                    if len(fitting) > 2 * REMEMBERED:
+                    if len(fitting) > REMEMBERED:
                         fitting.clear()
                     fitting[before, token] = fits
                 if fits:
-                    return token, states[at][1] + 1
+                    return token, count + 1
         raise ValueError(f"the vocabulary cannot encode {data[:end]!r}")
 
     def prefixes(self, word: str) -> list[int]:
         """Token counts of the first 1, 2, ... characters of ``word``, each taken as a whole word."""
-        data = word.encode().decode("latin-1").translate(self.letters)
-        states = [("", 0, 0)]  # for each end: the last token and the count if the word goes on, the count if it ends
-        for end in range(1, len(data) + 1):
-            shared = data[:end] if end < 20 else ""
-            state = self.known.get(shared)
-            if state is None:
-                start = max(0, end - self.longest)
-                state = *self.last_token(data, end, states, start, self.inner), self.last_token(data, end, states, start, self.final)[1]
-                if shared:
-                    self.known[shared] = state
+        data = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letters)
+        # The state behind each byte: the last token and the count if the word goes on, the count if it ends.
+        known, states, end = self.beginnings, [("", 0, 0)], 0
+        while end < min(len(data), SHARED) and (state := known.get(data[:end + 1])):
+            states.append(state)
+            end += 1
+        for end in range(end + 1, len(data) + 1):
+            state = *self.last_token(data, end, states, self.inner), self.last_token(data, end, states, self.final)[1]
             states.append(state)
-        if len(self.known) > 2 * REMEMBERED:
-            self.known.clear()
+            if end <= SHARED:
+                known[data[:end]] = state
+        if len(known) > 2 * REMEMBERED:
+            known.clear()
         if len(data) == len(word):
             return [count for _, _, count in states[1:]]
         return [states[end][2] for end in accumulate(len(c.encode()) for c in word)]
 
     def __missing__(self, item: str) -> bytes:
         word = item[SPACE.match(item).end():]
-        if len(self.pattern.findall(word[:3])) == 1 < len(self.pattern.findall(word[:2])):  # such as 're, which is one word, but 'r is two
-            parts = [self.pattern.findall(word[:n]) for n in range(1, len(word) + 1)]
-            counts = [sum(self.prefixes(p)[-1] for p in some) for some in parts]
+        if word[:1] == "'" and len(word) == 3 and len(self.pattern.findall(word[:2])) > 1:  # 're is one word, but 'r is two
+            counts = [sum(self.prefixes(part)[-1] for part in self.pattern.findall(word[:n])) for n in (1, 2, 3)]
         else:
             counts = self.prefixes(word)
-        out = array("i", [0] * (len(item) - len(word)) + counts).tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(item) < 100:
-            self[item] = out
-        return out
+        changes = array("b", [0] * (len(item) - len(word)) + [*map(sub, counts, [0, *counts])]).tobytes()
+        if len(item) < 50:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[item] = changes
+        return changes
 
 
 class PrefixCounter:
@@ -147,11 +148,8 @@ class PrefixCounter:
         lower, items = self.split(text)
         if not items:
             return np.zeros(0, np.int32)
-        found = [self.words[item] for item in items]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) >> 2
-        counts = np.frombuffer(b"".join(found), np.int32)
-        totals = counts[np.cumsum(sizes) - 1]
-        counts = counts + np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
+        changes = b"".join(map(self.words.__getitem__, items))
+        counts = np.cumsum(np.frombuffer(changes, np.int8), dtype=np.int32)
         if len(lower) != len(text):  # a letter whose lower case is two
             counts = counts[np.cumsum([len(self.lower(c)) for c in text]) - 1]
         return counts

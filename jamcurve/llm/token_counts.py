@@ -85,7 +85,7 @@ class Words(dict):
             states.append(state)
             if end <= SHARED:
                 known[data[:end]] = state
-        if len(known) > 2 * REMEMBERED:
+        if len(known) > 3 * REMEMBERED:
             known.clear()
         if len(data) == len(word):
             return [count for _, _, count in states[1:]]
@@ -136,7 +136,8 @@ class PrefixCounter:
 
     def split(self, text: str) -> tuple[str, list[str]]:
         """The NFC text in lower case, and its words, each with the white space before it."""
-        if all(map(self.is_usual, set(text) - self.usual.keys())) and all(self.usual[c] for c in set(text)):
+        characters = set(text)
+        if all(map(self.usual.get, characters)) or all(map(self.is_usual, characters)):
             lower = self.lower(text)
             return lower, self.pattern.findall(lower)
         lower = "".join(self.lower(c) if self.is_usual(c) else self.tokenizer.normalizer.normalize_str(c) for c in text)

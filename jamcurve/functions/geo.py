@@ -72,21 +72,26 @@ def line_to_geojson(line: Column | str) -> Column:
     Numbers are written as in the jam history, so that a segment has the same
     text in both: see :func:`decimal_text`.
     """
-    coords = F.transform(_col(line), lambda p: F.concat(
-        F.lit("["), decimal_text(p["x"]), F.lit(","), decimal_text(p["y"]), F.lit("]")))
+    # Each number is turned into text once, then padded.
+    texts = F.transform(_col(line), lambda p: F.array(p["x"].cast("string"), p["y"].cast("string")))
+    coords = F.transform(texts, lambda p: F.concat(F.lit("["), padded_decimal(p[0]), F.lit(","), padded_decimal(p[1]), F.lit("]")))
     return F.concat(F.lit('{"type":"LineString","coordinates":['),
                     F.array_join(coords, ","), F.lit("]}"))
 
 
 def decimal_text(x: Column, decimals: int = 6) -> Column:
     """Shortest decimal that reads back as the same double, without exponent, with at least ``decimals`` decimals."""
-    text = x.cast("string")
-    whole, part = F.substring_index(text, ".", 1), F.regexp_extract(text, r"\.(\d+)", 1)
+    return padded_decimal(x.cast("string"), decimals)
+
+
+def padded_decimal(text: Column, decimals: int = 6) -> Column:
+    """The text of a double without exponent, with at least ``decimals`` decimals."""
+    plain = F.rpad(text, F.greatest(F.length(text), F.instr(text, ".") + decimals), "0")
     # Spark writes numbers below 0.001 and from 10 million up as <digit>.<digits>E<exponent>.
-    exponent = F.coalesce(F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int"), F.lit(0))
-    digits = F.concat(F.regexp_extract(whole, r"\d+", 0), F.regexp_replace(part, "0+$", ""))
+    exponent = F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(text, r"^-|\.|E.*", ""), r"(?<=.)0+$", "")
     sign = F.when(text.startswith("-"), "-").otherwise("")
-    small = F.concat(sign, F.lit("0")), F.concat(F.repeat(F.lit("0"), -exponent - 1), digits)
-    large = F.concat(sign, F.rpad(digits, exponent + 1, F.lit("0"))), F.substring(digits, exponent + 2, F.length(digits))
-    before, after = (F.when(exponent < 0, s).when(exponent > 0, b).otherwise(n) for s, b, n in zip(small, large, (whole, part)))
-    return F.concat(before, F.lit("."), F.rpad(after, F.greatest(F.length(after), F.lit(decimals)), F.lit("0")))
+    small = F.concat(F.lit("0."), F.rpad(F.concat(F.repeat(F.lit("0"), -exponent - 1), digits), F.greatest(F.length(digits) - exponent - 1, F.lit(decimals)), "0"))
+    part = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(F.rpad(digits, exponent + 1, "0"), F.lit("."), F.rpad(part, F.greatest(F.length(part), F.lit(decimals)), "0"))
+    return F.when(~text.contains("E"), plain).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))

@@ -22,3 +22,9 @@ def without_accents(text: Column | str) -> Column:
 def plain_name(text: Column | str) -> Column:
     """Lower case, without accents and outer white space, inner white space as single spaces."""
     return F.trim(F.regexp_replace(F.lower(without_accents(text)), _SPACE, " "))
+
+
+def readable_name(street: Column | str) -> Column:
+    """A feed street in the style of the alias file: upper case without accents, dots, extra spaces and the carriageway behind ' - '."""
+    plain = F.regexp_replace(F.regexp_replace(without_accents(street), r"\.", ""), _SPACE, " ")
+    return F.upper(F.substring_index(F.trim(plain), " - ", 1))

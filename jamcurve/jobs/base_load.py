@@ -14,6 +14,7 @@ newest finished version of each date.  A rerun after a failure adds an equal ver
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from jamcurve.sources import tables
 HALF_BUCKET_US = 15 * tf.MICROS_PER_MINUTE
 
 
-def _base_of(deduped: DataFrame) -> DataFrame:
-    base = base_ops.segment_base(deduped, 30)
+def _base_of(deduped: DataFrame, minutes: int = 30) -> DataFrame:
+    base = base_ops.segment_base(deduped, minutes)
     return base_ops.with_calendar(base).withColumn("bucket_date", tf.local_date("bucket_us"))
 
 
@@ -53,9 +54,9 @@ def load_base_range(spark: SparkSession, root: str, aliases: DataFrame, base_pat
     return _read_latest(spark, base_path, start, end).select(*base_ops.BASE_COLUMNS)
 
 
-def touched_dates(jams: DataFrame) -> list[dt.date]:
+def touched_dates(jams: DataFrame, minutes: int = 30) -> list[dt.date]:
     """Local bucket dates that rows of newly loaded partitions round into (a short list)."""
-    us = tf.round_micros(tf.local_micros("pub_utc_date"), 30)
+    us = tf.round_micros(tf.local_micros("pub_utc_date"), minutes)
     rows = jams.select(tf.local_date(us).alias("d")).distinct().collect()
     return sorted(r["d"] for r in rows if r["d"] is not None)
 
@@ -67,16 +68,21 @@ def refresh_base(spark: SparkSession, root: str, aliases: DataFrame, base_path:
     load_date = F.make_date("year", "month", "day")
     new_rows = jams.where(load_date.isin(*load_dates))
     dates = touched_dates(new_rows)
+    rebuild_dates(lambda ranges: tables.read_jams_ranges(spark, root, ranges), aliases, base_path, dates)
+    return dates
+
+
+def rebuild_dates(jams_of: Callable[[list[tuple[int, int]]], DataFrame], aliases: DataFrame, base_path: str,
+                  dates: list[dt.date], minutes: int = 30) -> None:
+    """Store the base of the given bucket dates anew; ``jams_of`` reads the jam rows of local-microsecond ranges."""
     if not dates:
-        return []
+        return
     # Every observation that can round into a touched date, read date by date
     # (a single late row for an old date does not widen the scan to a long range).
     ranges = [(tf.day_start_micros(d.isoformat()) - HALF_BUCKET_US,
                tf.day_start_micros(d.isoformat()) + tf.MICROS_PER_DAY + HALF_BUCKET_US) for d in dates]
-    source = tables.read_jams_ranges(spark, root, ranges)
-    base = _base_of(clean.dedup_observations(clean.map_streets(source, aliases))).where(F.col("bucket_date").isin(*dates))
-    _write(base, base_path, dates)
-    return dates
+    deduped = clean.dedup_observations(clean.map_streets(jams_of(ranges), aliases))
+    _write(_base_of(deduped, minutes).where(F.col("bucket_date").isin(*dates)), base_path, dates)
 
 
 STORED_BASE_SCHEMA = ("category string, bucket timestamp_ntz, new_street string, street string, "

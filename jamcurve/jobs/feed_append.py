@@ -9,6 +9,8 @@ document fetched again under a new id adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,15 @@ from jamcurve.session import work_root
 LEDGER_SCHEMA = "doc_id long"
 
 
-def append_feed(spark: SparkSession, docs: DataFrame, to_rows, jams_path: str, ledger_path: str) -> int:
+def append_feed(spark: SparkSession, docs: DataFrame, to_rows, jams_path: str, ledger_path: str,
+                follow_up: Callable[[DataFrame], None] | None = None) -> int:
     """Append the rows of documents not yet in the ledger; return the number of days touched.
 
     ``to_rows`` turns documents into jam-table rows (one per publication and
     jam).  The rows are materialised once (checkpoint in the shared folder);
     only the partitions of the days they touch are read to skip stored keys.
+    ``follow_up`` gets the rows once they are stored and before their documents
+    count as done, so after a stop it is called with them again.
     """
     work_root(spark)   # the checkpoint folder below must be set
     seen = store.read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
@@ -39,5 +44,7 @@ def append_feed(spark: SparkSession, docs: DataFrame, to_rows, jams_path: str, l
                     .select("year", "month", "day", "pub_utc_date", "jam_uuid"))
         new_rows = rows.join(existing, ["year", "month", "day", "pub_utc_date", "jam_uuid"], "left_anti")
         new_rows.write.mode("append").partitionBy("year", "month", "day").parquet(jams_path)
+        if follow_up:
+            follow_up(rows)
     fresh.select("doc_id").distinct().write.mode("append").parquet(ledger_path)
     return len(days)

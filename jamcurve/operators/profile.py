@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcurve.functions import timefn as tf
+from jamcurve.functions.numeric import round_half_even
 
 # Morning and evening peak bands, inclusive 'HH:MM' text ranges.
 PEAK_BANDS = (("am", "06:00", "10:00"), ("pm", "15:00", "20:00"))
@@ -60,6 +61,14 @@ def three_step(base: DataFrame, dims: Sequence[str] = (), zero_null_sums: bool =
     return slot_totals(slot_means(bucket_sums(base, dims, zero_null_sums), dims), dims)
 
 
+def baseline_curves(base: DataFrame, dims: Sequence[str] = ("category",)) -> DataFrame:
+    """The profile of all base rows as published: ``mean`` and its bands of ten percent, to one decimal."""
+    v = F.col("length_km")
+    return (three_step(base.where(v.isNotNull()), dims)
+            .select(*dims, "time_hm", round_half_even(v, 1).alias("mean"), round_half_even(v * 0.9, 1).alias("mean_m10"),
+                    round_half_even(v * 1.1, 1).alias("mean_p10")))
+
+
 def peak_band(time_hm) -> F.Column:
     """'am', 'pm' or 'off' for an 'HH:MM' label (inclusive text ranges)."""
     expr = F.lit("off")

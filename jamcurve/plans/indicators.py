@@ -88,23 +88,13 @@ def street_period_indicator(spark: SparkSession, root: str, start: str = DEFAULT
 
 def baseline_build(spark: SparkSession, root: str) -> DataFrame:
     """5-minute baseline curves of both categories over the whole history, +-10 % bands."""
-    base = segment_base(spark, root, 5).where(F.col("length_km").isNotNull())
-    v = F.col("length_km")
-    return (profile.three_step(base, ["category"])
-            .select("category", "time_hm", round_half_even(v, 1).alias("mean"),
-                    round_half_even(v * 0.9, 1).alias("mean_m10"),
-                    round_half_even(v * 1.1, 1).alias("mean_p10")))
+    return profile.baseline_curves(segment_base(spark, root, 5))
 
 
 def baseline_by_daytype(spark: SparkSession, root: str) -> DataFrame:
     """5-minute baseline curves per category, built separately for business days and weekends."""
-    base = (segment_base(spark, root, 5).where(F.col("length_km").isNotNull())
-            .withColumn("weekday", tf.day_class(tf.weekday_number("bucket_us"))))
-    v = F.col("length_km")
-    return (profile.three_step(base, ["category", "weekday"])
-            .select("category", "weekday", "time_hm", round_half_even(v, 1).alias("mean"),
-                    round_half_even(v * 0.9, 1).alias("mean_m10"),
-                    round_half_even(v * 1.1, 1).alias("mean_p10")))
+    base = segment_base(spark, root, 5).withColumn("weekday", tf.day_class(tf.weekday_number("bucket_us")))
+    return profile.baseline_curves(base, ["category", "weekday"])
 
 
 def scan_baseline(spark: SparkSession, root: str) -> DataFrame:

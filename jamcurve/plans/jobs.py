@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jamcurve.jobs import base_load, observed
+from jamcurve.jobs import base_load, observed, rollover
 from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, aliases
 from jamcurve.plans.profiles import base_30min
 from jamcurve.session import fresh_dir
@@ -54,6 +54,15 @@ def base_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return base_load.read_base(spark, path)
 
 
+def history_rollover(spark: SparkSession, root: str) -> DataFrame:
+    """Add the recorded feed to the history and release new baseline curves; return them beside the old means."""
+    path, dims = fresh_dir(spark, "rollover"), aliases(spark, root)
+    rollover.refresh(spark, root, dims, path, tables.read_table(spark, root, "jams"))
+    old = rollover.read_curves(spark, path).select("category", "time_hm", F.col("mean").alias("old_mean"))
+    rollover.roll_over(spark, root, dims, tables.read_table(spark, root, "feed_docs"), path)
+    return rollover.read_curves(spark, path).join(old, ["category", "time_hm"], "left")
+
+
 def observed_curve_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the slowness report's revisions into the stored current table.
 

@@ -56,6 +56,30 @@ def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("doc_id", "zone", "received_at", "reason")
 
 
+def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of five-minute slots in which a zone delivered no usable document while the feed was recorded.
+
+    ``n_partial`` of a gap's slots have documents of other zones: live sums
+    exist there but are too low.  A zone that never delivered has one gap, the
+    whole recording; without any usable document there is no recording and no gap.
+    """
+    width = 5 * tf.MICROS_PER_MINUTE
+    path = fresh_dir(spark, "feed-slots")
+    feed.usable_documents(feed_docs(spark, root)).select("zone", tf.round_micros(tf.local_micros("end_ts"), 5).alias("slot")).distinct().write.parquet(path)
+    seen = spark.read.schema("zone string, slot long").parquet(path)
+    first, last = seen.select(F.min("slot")).scalar(), seen.select(F.max("slot")).scalar()
+    # The slots just outside the recording close the gaps at its ends.
+    zones = tables.read_table(spark, root, "zones").select(F.col("name").alias("zone")).distinct()
+    ends = zones.select("zone", F.explode(F.array(first - width, last + width)).alias("slot"))
+    following = F.lead("slot").over(Window.partitionBy("zone").orderBy("slot"))
+    gaps = (seen.join(zones, "zone", "left_semi").union(ends).withColumn("next", following).where(F.col("next") - F.col("slot") > width)
+            .select("zone", (F.col("slot") + width).alias("start"), (F.col("next") - width).alias("end")))
+    missing = gaps.withColumn("slot", F.explode(F.sequence("start", "end", F.lit(width).cast("long"))))
+    return (missing.join(seen.select("slot", F.lit(1).alias("partial")).distinct(), "slot", "left").groupBy("zone", "start", "end")
+            .agg(F.count(F.lit(1)).alias("n_slots"), F.count("partial").alias("n_partial"))
+            .select("zone", tf.ntz_from_micros("start").alias("start_slot"), tf.ntz_from_micros("end").alias("end_slot"), "n_slots", "n_partial"))
+
+
 def union_zones(spark: SparkSession, root: str) -> DataFrame:
     """Per publication, zone and jam one row: each zone document counted once."""
     entries = feed.jam_entries(feed_docs(spark, root))

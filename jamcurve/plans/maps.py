@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcurve.functions import geo
+from jamcurve.functions import geo, tiles
+from jamcurve.functions import timefn as tf
 from jamcurve.operators import profile, sequence
 from jamcurve.operators.base import CATEGORY_ALL
-from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, period_segment_base
+from jamcurve.plans.common import DEFAULT_END, DEFAULT_START, period_segment_base, segment_base
 from jamcurve.session import work_root
 from jamcurve.sources import tables
 
 # Side of the square grid cells used to pair points with candidate zones, in degrees.
 ZONE_CELL_DEG = 0.05
 
+# Zoom levels of the heat map; web maps end at these latitudes.
+HEATMAP_ZOOMS = range(10, 17)
+MAX_LATITUDE = 85.0
+
 
 def map_segments(spark: SparkSession, root: str, start: str = DEFAULT_START,
                  end: str | None = DEFAULT_END, stored_base: str | None = None) -> DataFrame:
@@ -147,3 +152,25 @@ def zone_profile(spark: SparkSession, root: str, start: str = DEFAULT_START, end
     cells = tables.broadcast_if_small(zone_cells(tables.read_table(spark, root, "zones")))
     tags = first_point_zones(base.select("line_geojson").distinct(), cells)
     return profile.three_step(base.join(tags, "line_geojson"), ["zone"]).select("zone", "time_hm", "length_km")
+
+
+def heatmap_tiles(spark: SparkSession, root: str, zooms: range = HEATMAP_ZOOMS, stored_base: str | None = None) -> DataFrame:
+    """The history's congested kilometres per web map tile, for each category, day class and zoom level.
+
+    A segment's kilometres are spread evenly along its line as drawn on the
+    map.  Lines are cut at the deepest zoom only; a tile of a lower zoom is the
+    sum of the four below it, so all zooms have the same total.  Segments that
+    do not parse or leave the map are left out.
+    """
+    base = segment_base(spark, root, 30, stored_base=stored_base).where("length_km is not null")
+    day = tf.day_class(tf.weekday_number("bucket_us"))
+    # Each geometry is parsed and cut once, for its at most four sums.
+    sums = base.groupBy("line_geojson", "category", day.alias("weekday")).agg(F.sum("length_km").alias("km"))
+    lines = sums.groupBy("line_geojson").agg(F.collect_list(F.struct("category", "weekday", "km")).alias("sums"))
+    drawn = lines.select("sums", F.explode(F.array(geo.linestring_points("line_geojson"))).alias("points")).where(
+        F.forall("points", lambda p: (F.abs(p["lon"]) < 180.0) & (F.abs(p["lat"]) <= MAX_LATITUDE)))
+    shares = tiles.line_shares(drawn, zooms[-1]).select("x", "y", "share", F.inline("sums"))
+    deepest = shares.groupBy("category", "weekday", "x", "y").agg(F.sum(F.col("km") * F.col("share")).alias("km"))
+    levels = F.explode(F.array(*(F.struct(F.lit(z).alias("zoom"), F.shiftright("x", zooms[-1] - z).alias("x"), F.shiftright("y", zooms[-1] - z).alias("y")) for z in zooms)))
+    return (deepest.select("category", "weekday", levels.alias("t"), "km").groupBy("category", "weekday", "t.zoom", "t.x", "t.y")
+            .agg(F.sum("km").alias("km")))

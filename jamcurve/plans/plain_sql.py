@@ -636,6 +636,17 @@ FEED_QUARANTINE_SQL = "WITH " + _FEED + """
 SELECT doc_id, zone, received_at, reason FROM checked WHERE reason IS NOT NULL
 """
 
+# Slots without a document of the zone, numbered so that unbroken runs share a difference.
+FEED_GAPS_SQL = "WITH " + _FEED + """,
+seen AS (SELECT DISTINCT zone, """ + _round_us("(epoch_us(end_wall) - 10800000000)", 300_000_000) + """ AS slot FROM timed),
+recording AS (SELECT unnest(range(min(slot), max(slot) + 1, 300000000)) AS slot FROM seen),
+missing AS (SELECT name AS zone, slot FROM (SELECT DISTINCT name FROM zones), recording WHERE (name, slot) NOT IN (SELECT (zone, slot) FROM seen)),
+runs AS (SELECT *, slot // 300000000 - row_number() OVER (PARTITION BY zone ORDER BY slot) AS run FROM missing)
+SELECT zone, make_timestamp(min(slot)) AS start_slot, make_timestamp(max(slot)) AS end_slot, count(*) AS n_slots,
+       count(*) FILTER (slot IN (SELECT slot FROM seen)) AS n_partial
+FROM runs GROUP BY zone, run
+"""
+
 _ALL_ENTRIES = "WITH " + _FEED + """,
 entries AS (
     SELECT doc_id, zone, end_wall, end_ms_wall, idx, j.uuid AS jam_uuid, j.city AS city, j.street AS street,
@@ -894,6 +905,15 @@ SELECT city_key, any_value(n_days) AS n_days, any_value(n_streets) AS n_streets,
 FROM l3 JOIN days USING (city_key) GROUP BY city_key
 """
 
+ALIAS_DRAFT_SQL = """WITH severe AS (
+    SELECT trim(lower(strip_accents(city))) AS city_key, street, count(*) AS n_rows FROM jams
+    WHERE level IN (3, 4, 5) AND city IS NOT NULL AND street IS NOT NULL GROUP BY ALL),
+named AS (SELECT *, upper(split_part(trim(regexp_replace(replace(strip_accents(street), '.', ''), '\\s+', ' ', 'g')), ' - ', 1)) AS new_street FROM severe),
+listed AS (SELECT street, arg_min(new_street, line_no) AS listed_name FROM street_aliases GROUP BY street)
+SELECT city_key, n.street, new_street, n_rows, listed_name
+FROM named n LEFT JOIN listed l ON n.street = l.street AND city_key = 'sao paulo' WHERE new_street <> ''
+"""
+
 _ALL_SELECTIONS = """(SELECT category, day_type, street, hm, km FROM {steps}
     UNION ALL SELECT category, day_type, NULL, hm, sum(km) FROM {steps} GROUP BY ALL)"""
 
@@ -934,6 +954,14 @@ usual AS (SELECT new_street, weekday, time_hm, avg(km) AS mean_km, stddev_samp(k
 SELECT bucket, new_street, km, mean_km, std_km FROM live JOIN usual USING (new_street, weekday, time_hm) WHERE km > mean_km + std_km
 """
 
+HISTORY_ROLLOVER_SQL = "WITH feed_jams AS (" + FEED_TO_JAMS_SQL + """),
+both_jams AS (SELECT pub_utc_date, city, street, level, length, line_geojson FROM jams
+              UNION ALL SELECT pub_utc_date, city, street, level, length, line_geojson FROM feed_jams),
+released AS (""" + BASELINE_BUILD_SQL.replace("FROM jams j", "FROM both_jams j") + "), before AS (" + BASELINE_BUILD_SQL + """)
+SELECT r.category, r.time_hm, r.mean, r.mean_m10, r.mean_p10, b.mean AS old_mean
+FROM released r LEFT JOIN before b ON b.category = r.category AND b.time_hm = r.time_hm
+"""
+
 LIVE_DASHBOARD_SQL = _SNAPSHOT + """,
 best AS (SELECT ts_local, street, line, max({'level': level, 'length': length}) AS m FROM kept GROUP BY ALL),
 live AS (SELECT ts_local, street, line, m.level AS level, m.length AS length FROM best),

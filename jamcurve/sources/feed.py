@@ -56,12 +56,15 @@ def quarantine_reason(payload: Column | str = "payload") -> Column:
             .when(F.from_json(p, "jams array<string>")["jams"].isNull(), F.lit("no_jams")))
 
 
+def usable_documents(docs: DataFrame) -> DataFrame:
+    """Documents that no reason puts in quarantine, with ``end_ts`` (to the second)."""
+    return docs.where(quarantine_reason("payload").isNull()).withColumn("end_ts", end_time_second(end_time_text("payload")))
+
+
 def valid_documents(docs: DataFrame) -> DataFrame:
     """Documents that parse, with ``end_ts`` (to the second), ``end_ms_ts`` and parsed ``doc``."""
-    end = end_time_text("payload")
-    return (docs.where(quarantine_reason("payload").isNull())
-            .withColumn("end_ts", end_time_second(end))
-            .withColumn("end_ms_ts", end_time_millis(end))
+    return (usable_documents(docs)
+            .withColumn("end_ms_ts", end_time_millis(end_time_text("payload")))
             .withColumn("doc", F.from_json("payload", schemas.FEED_PAYLOAD)))
 
 

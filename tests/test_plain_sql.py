@@ -87,6 +87,9 @@ CASES = {
     "dashboard_publish": (dashboard.dashboard_publish, plain_sql.DASHBOARD_PUBLISH_SQL),
     "live_dashboard": (dashboard.live_dashboard, plain_sql.LIVE_DASHBOARD_SQL),
     "street_alerts": (streams.street_alerts, plain_sql.STREET_ALERTS_SQL),
+    "feed_gaps": (live.feed_gaps, plain_sql.FEED_GAPS_SQL),
+    "alias_draft": (rollout.alias_draft, plain_sql.ALIAS_DRAFT_SQL),
+    "history_rollover": (jobs.history_rollover, plain_sql.HISTORY_ROLLOVER_SQL),
     "scan_base": (jobs.scan_base, plain_sql.BASE_30MIN_SQL),
 }
 

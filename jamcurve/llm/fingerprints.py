@@ -23,13 +23,19 @@ SHINGLE_WORDS = 5
 FRACTION = 0.25
 
 
+def threshold(fraction: float) -> int:
+    """The greatest hash that a sketch keeps."""
+    return int(min(fraction, 1.0) * 0xFFFFFFFF)
+
+
 def sketch(texts: pa.Array, words: int = SHINGLE_WORDS, fraction: float = FRACTION) -> list[str]:
     """The sketch of each text: its distinct kept hashes in ascending order, base64 of 4 bytes each.
 
-    The text's smallest hash is kept too when none lies below the threshold,
-    so only a text without words has an empty sketch.
+    A text without a hash below the threshold keeps its smallest one, so that
+    only a text without words has an empty sketch.  That hash tells equal short
+    texts from different ones, but not whether a longer text contains them.
     """
-    limit = np.uint32(min(fraction, 1.0) * 0xFFFFFFFF)
+    limit = np.uint32(threshold(fraction))
     out = []
     for hashes in shingles(texts, words):
         own = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -75,9 +81,12 @@ def containment(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
-def merged(prints: DataFrame, by: list[str], column: str = "fingerprint") -> DataFrame:
+def merged(prints: DataFrame, by: list[str], column: str = "fingerprint", fraction: float = FRACTION) -> DataFrame:
     """One fingerprint per group: that of all its documents together.
 
+    Hashes above the threshold, which very short texts keep, count only in a
+    group that has no others; then the smallest stays.
+
     The hashes are made distinct by an aggregation on (group, hash), so a large
     group is reduced in many tasks before its hashes meet.
     """
@@ -90,4 +99,5 @@ def merged(prints: DataFrame, by: list[str], column: str = "fingerprint") -> Dat
         return pa.array([base64.b64encode(np.array(x, ">u4").tobytes()).decode() for x in values.to_pylist()])
 
     each = prints.select(*by, F.explode_outer(hashes(column)).alias("hash")).distinct()
-    return each.groupBy(*by).agg(packed(F.sort_array(F.collect_list("hash"))).alias(column))
+    sets = each.groupBy(*by).agg(F.collect_list(F.when(F.col("hash") <= threshold(fraction), F.col("hash"))).alias("kept"), F.min("hash").alias("least"))
+    return sets.select(*by, packed(F.when(F.size("kept") > 0, F.sort_array("kept")).otherwise(F.array_compact(F.array("least")))).alias(column))

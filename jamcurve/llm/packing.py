@@ -1,8 +1,8 @@
 """Packing of documents into training sequences of a fixed number of tokens.
 
 Each partition packs its pieces best-fit and is done with the nearly full
-sequences; the others go on as items and meet those of other partitions in
-fewer and fewer tasks, until one task holds the rest or merging gains nothing.
+sequences; the others go on as items and meet those of other partitions in as
+many tasks as they need, until one task holds the rest or merging gains nothing.
 """
 
 from __future__ import annotations
@@ -136,7 +136,7 @@ def packed(items: DataFrame, capacity: int = CAPACITY, length_col: str = "length
             done.append(now)
             break
         done.append(now.where(F.col("size") >= full))
-        level, tasks = level + 1, max(1, min(tasks // 8, -(-left // ITEMS)))
+        level, tasks = level + 1, -(-left // ITEMS)
         single = rest.repartition(tasks)
     every = done[0]
     for more in done[1:]:

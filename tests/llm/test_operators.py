@@ -243,3 +243,27 @@ def test_tool_calls(spark):
     assert {k: r.step for k, r in found.items()} == {(1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (1, "d"): None, (1, "e"): 3, (2, "b"): 0, (2, "e"): 1, (2, "f"): 0}
     assert {k: r.errors for k, r in found.items() if r.errors} == {
         (1, "a"): ["mistyped x"], (1, "c"): ["unknown tool"], (1, "d"): ["builds on itself or has no id"], (1, "e"): ["no JSON object"], (2, "f"): ["mistyped y"]}
+
+
+def test_merged_fingerprint_is_that_of_all_texts_together(spark):
+    """Each short text is one shingle; about three in four of them have no hash below the threshold."""
+    shingles = [" ".join(f"w{i}x{j}" for j in range(5)) for i in range(40)]
+    rows = spark.createDataFrame([("all", t) for t in shingles] + [("one", shingles[0]), ("none", "")], "name string, text string")
+    prints = rows.select("name", "text", fingerprints.fingerprint("text").alias("fingerprint")).cache()
+    each = {r.text: fingerprints.unpack(r.fingerprint).tolist() for r in prints.collect()}
+    got = {r.name: fingerprints.unpack(r.fingerprint).tolist() for r in fingerprints.merged(prints, ["name"]).collect()}
+    below = sorted(h for kept in each.values() for h in kept if h <= fingerprints.threshold(fingerprints.FRACTION))
+    assert 0 < len(below) < 40
+    assert got == {"all": below, "one": each[shingles[0]], "none": []}
+
+
+def test_packing_uses_as_many_tasks_as_the_rest_needs(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS", 50)
+    items = spark.range(600).selectExpr("id", "cast(30 + id % 41 as long) as length")
+    rows = packing.packed(items, capacity=100).collect()
+    assert sorted(r.id for r in rows) == list(range(600))
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 100 and len(ends) < 1.15 * sum(r.length for r in rows) / 100

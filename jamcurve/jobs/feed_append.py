@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jamcurve import schemas
 from jamcurve.jobs import store
-from jamcurve.session import work_root
+from jamcurve.session import fresh_dir
 
 LEDGER_SCHEMA = "doc_id long"
 
@@ -26,15 +26,16 @@ def append_feed(spark: SparkSession, docs: DataFrame, to_rows, jams_path: str, l
     """Append the rows of documents not yet in the ledger; return the number of days touched.
 
     ``to_rows`` turns documents into jam-table rows (one per publication and
-    jam).  The rows are materialised once (checkpoint in the shared folder);
+    jam).  The rows are written once to the shared folder and read from there;
     only the partitions of the days they touch are read to skip stored keys.
     ``follow_up`` gets the rows once they are stored and before their documents
     count as done, so after a stop it is called with them again.
     """
-    work_root(spark)   # the checkpoint folder below must be set
     seen = store.read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
     fresh = docs.join(seen, "doc_id", "left_anti")
-    rows = to_rows(fresh).select(*schemas.JAMS.fieldNames()).checkpoint()
+    staged = fresh_dir(spark, "feed-rows")
+    to_rows(fresh).select(*schemas.JAMS.fieldNames()).write.parquet(staged)
+    rows = spark.read.schema(schemas.JAMS).parquet(staged)
     days = [(r["year"], r["month"], r["day"]) for r in rows.select("year", "month", "day").distinct().collect()]
     if days:
         touched = F.lit(False)

@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,10 @@ from jamcurve.llm.tables import id_and_text, read_documents, stored, stored_by
 SKETCH = 32
 #: Rounds in which each inverted list is compared with a single member.
 STARS = 2
+#: A value with more holders than this is counted by matrix products.
+FEW = 32
+#: Sets, and values in them, that one part of a long list holds at most on average.
+PART_SETS, PART_VALUES = 2048, 1 << 22
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], words: int, keep: int | None) -> Iterator[pa.RecordBatch]:
@@ -78,20 +83,71 @@ def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return one.join(two, "b").where(similar("va", "vb", percent)).select("a", "b")
 
 
-def joined(links: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(node, root) for the graph of both tables.
-
-    A large group can have very many pairs.  Each group takes one link to
-    another at a time, so no more links than nodes are followed.
+def shared_values(sets: pa.ListArray) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    n, values = len(sets), sets.flatten().to_numpy()
+    row = np.repeat(np.arange(n), pc.list_value_length(sets).to_numpy())
+    order = np.argsort(values, kind="stable")
+    row, distinct = row[order], np.unique(values, return_inverse=True)[1][order]
+    common = np.bincount(distinct)[distinct] > FEW if len(distinct) else np.zeros(0, bool)
+    shared = np.zeros((n, n), np.int32)
+    # Pairs are counted one by one for values of few holders, by matrix products for the others.
+    few, holder = distinct[~common], row[~common]
+    for step in range(1, FEW):
+        same = np.flatnonzero(few[step:] == few[:-step])
+        np.add.at(shared.ravel(), holder[same] * n + holder[same + step], 1)
+        if not len(same):
+            break
+    shared = shared + shared.T
+    column = np.unique(distinct[common], return_inverse=True)[1]
+    row = row[common]
+    for first in range(0, column[-1] + 1 if len(column) else 0, 512):
+        a, b = np.searchsorted(column, [first, first + 512])
+        held = np.zeros((n, 512), np.float32)
+        held[row[a:b], column[a:b] - first] = 1
+        shared += (held @ held.T).astype(np.int32)
+    return shared
+
+
+def new_links(table: pa.Table, percent: int) -> pa.Table:
+    """(a, b) for the graph of all similar sets of (node, root, every), at most one link for each node.
+
+    Each node is linked to the first one that it can reach, unless both have the same root already.
+    """
+    sets = table["every"].combine_chunks()
+    sizes, shared = pc.list_value_length(sets).to_numpy().astype(np.int64), shared_values(sets)
+    reached = np.full(len(sets), -1)
+    for first in range(len(sets)):
+        todo = [first] if reached[first] < 0 else []
+        reached[todo] = first
+        while todo:
+            at = todo.pop()
+            both = shared[at].astype(np.int64)
+            near = np.flatnonzero((reached < 0) & (both * 100 >= (sizes[at] + sizes - both) * percent))
+            reached[near] = first
+            todo.extend(near)
+    found = pa.table({"a": table["node"], "b": table["node"].take(pa.array(reached))})
+    return found.filter(pc.not_equal(table["root"], table["root"].take(pa.array(reached))))
+
+
+def compared(lists: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the nodes of each list (value, node, n, root) that holds several roots.
+
+    The members of a long list are dealt into parts, and every two parts are
+    compared in a task of their own.
     """
-    while True:
-        roots = stored(components(links), "components")
-        for end in ("a", "b"):
-            pairs = pairs.join(roots.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("root", end)).select("a", "b")
-        pairs = stored(pairs.where("a <> b").distinct(), "pairs")
-        if pairs.isEmpty():
-            return roots
-        links = links.union(pairs.union(pairs.select("b", "a")).groupBy("a").agg(F.min("b").alias("b")))
+    parts = F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum("n") / PART_VALUES)).cast("int")
+    mixed = lists.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"), parts.alias("parts")).where("low <> high")
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part))
+    dealt = lists.join(mixed.select("value", "parts"), "value").select("value", "node", "root", part.alias("part"), F.explode(others).alias("other"))
+    every = dealt.join(full.withColumnRenamed("values", "every"), "node")
+
+    def compare(group: pa.Table) -> pa.Table:
+        return new_links(group, percent)
+
+    return every.groupBy("value", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).applyInArrow(
+        compare, "a binary, b binary").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -120,7 +176,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     distinct = stored(lists.select("node", F.explode("prefix").alias("value")).groupBy("value").agg(
         F.count("*").alias("holders"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who")).where("holders > 1").groupBy("holders", "who").agg(
         F.min("value").alias("value")).select("value"), "values")
-    entries = lists.select("node", "n", "reach", "values", "prefix", F.explode("prefix").alias("value")).join(distinct, "value")
+    entries = lists.select("node", "n", "reach", "values", F.explode("prefix").alias("value")).join(distinct, "value")
 
     def alike(a: str, b: str) -> Column:
         """Lengths allow the similarity and the estimate does not rule it out."""
@@ -147,13 +203,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         links = stored(new if links is None else links.union(new), "links")
         placed = entries.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    # What the stars left apart is compared within each list; a pair is taken up in the first list that it shares.
-    mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("value")
-    apart = stored(placed.join(mixed, "value").join(full.withColumnRenamed("values", "every"), "node"), "apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
-                  & (F.array_min(F.array_intersect("x.prefix", "y.prefix")) == F.col("x.value")) & alike("x", "y") & similar("x.every", "y.every", percent))
-    roots = joined(links, stored(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "pairs"))
+    # What the stars left apart is compared within each list.
+    roots = components(links.union(compared(placed.select("value", "node", "n", "root"), full, percent)))
 
     found = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     least = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -212,6 +212,18 @@ def test_near_duplicates_against_all_pairs(spark):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_a_large_group_of_near_copies_takes_few_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW", 3)
+    monkeypatch.setattr(near_duplicates, "PART_SETS", 20)
+    # 60 sets of which all pairs are similar, and 10 that share only the value of the list.
+    sets = [[*range(100), 1000 + i] for i in range(60)] + [[0, *range(5000 * i, 5000 * i + 100)] for i in range(1, 11)]
+    full = spark.createDataFrame([(bytes([i]), s) for i, s in enumerate(sets)], "node binary, values array<long>")
+    lists = full.select(F.lit(0).alias("value"), "node", F.size("values").alias("n"), F.col("node").alias("root"))
+    links = near_duplicates.compared(lists, full, 85).collect()
+    assert len(links) < 60 * 4
+    assert [r.root for r in near_duplicates.components(spark.createDataFrame(links)).collect()] == [bytes([0])] * 60
+
+
 def test_toxicity_finds_altered_words(spark):
     # Insults and labels are made up for the test.
     texts = [made(i, 15) + (" you blockhead " if i % 4 == 0 else " ") + made(i + 1000, 15) for i in range(600)]

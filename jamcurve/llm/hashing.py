@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ _LOWER[65:91] += 32
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""
     x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(27)
     x *= np.uint64(0x94D049BB133111EB)
     x ^= x >> np.uint64(31)
@@ -41,7 +42,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def portions(texts: pa.Array, most: int = 1 << 21) -> Iterator[pa.Array]:
+#: Bytes of text that are hashed at a time.
+PORTION = 1 << 21
+
+
+def portions(texts: pa.Array, most: int = PORTION) -> Iterator[pa.Array]:
     """The texts in slices of about ``most`` bytes, since a hash needs many times a text's own size."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
@@ -53,11 +58,22 @@ def portions(texts: pa.Array, most: int = 1 << 21) -> Iterator[pa.Array]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base and of its inverse modulo 2**64."""
+    up, down = kept_powers() if n <= PORTION + 1 else new_powers(n)
+    return up[:n], down[:n]
+
+
+def new_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, _BASE), np.full(n, _INVERSE)
     up[:1] = down[:1] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+@cache
+def kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    """As many as a portion of texts needs, computed once in each process."""
+    return new_powers(PORTION + 1)
+
+
 class Prefix:
     """Hashes of any substrings of a byte array after one pass over it."""
 
@@ -69,6 +85,10 @@ class Prefix:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
+    def of_all(self, width: int) -> np.ndarray:
+        """Hashes of the substrings of this length from every position."""
+        return mix((self.sums[width:] - self.sums[:-width]) * self.down[:len(self.sums) - width])
+
 
 def shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Hashes of the word shingles of each text, in order of the text.

@@ -24,7 +24,7 @@ Words can be counted instead of bytes; a suffix then starts at each word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,12 +55,16 @@ PERIOD, COVER = difference_cover(2)
 
 def window_minima(x: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` successive values."""
-    padded = np.full(-(-len(x) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[:len(x)] = x
-    rows = padded.reshape(-1, width)
-    before = np.minimum.accumulate(rows, 1).ravel()
-    after = np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
-    return np.minimum(after[:len(x) - width + 1], before[width - 1:len(x)])
+    def minima(part: np.ndarray) -> np.ndarray:
+        done = 1
+        while done < width:  # two shorter stretches that touch or overlap give a longer one
+            step = min(done, width - done)
+            part = np.minimum(part[:-step], part[step:])
+            done += step
+        return part
+
+    # Parts that fit the processor's cache.
+    return np.concatenate([minima(x[at:at + (1 << 15) + width - 1]) for at in range(0, len(x) - width + 1, 1 << 15)])
 
 
 def to_runs(mask: np.ndarray) -> np.ndarray:
@@ -85,6 +89,7 @@ class Block:
         #: How many bytes of its document follow each position, itself included.
         self.rest = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.data))
 
+    @cached_property
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """Where the anchor of each start changes, and the anchor from there on.
 
@@ -94,15 +99,16 @@ class Block:
         gram = self.span // 2
         if len(self.data) < self.span:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at = np.arange(len(self.data) - gram + 1)
-        keys = (self.prefix.of(at, at + gram) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+        keys = self.prefix.of_all(gram)
+        keys &= np.uint64(0xFFFFFFFF00000000)
+        keys |= np.arange(len(keys), dtype=np.uint64)
         least = (window_minima(keys, self.span - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         least[self.rest[:len(least)] < self.span] = -1
-        changes = np.flatnonzero(np.diff(least, prepend=-2))
+        changes = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         return changes, least[changes]
 
     def anchor_names(self, state: tuple) -> tuple[np.ndarray, np.ndarray]:
-        _, anchors = self.anchors()
+        _, anchors = self.anchors
         at = np.unique(anchors[anchors >= 0])
         return at, self.prefix.of(at, at + self.span // 2)
 
@@ -121,7 +127,7 @@ class Block:
 
     def after_anchors(self, state: tuple, at: np.ndarray, twin: np.ndarray, first: np.ndarray) -> tuple:
         """State: starts that may have a twin."""
-        changes, anchors = self.anchors()
+        changes, anchors = self.anchors
         shared = np.zeros(len(self.data) + 1, bool)
         shared[at] = twin
         lengths = np.diff(changes, append=max(0, len(self.data) - self.span + 1)) if len(changes) else changes
@@ -130,7 +136,12 @@ class Block:
 
     def after_samples(self, state: tuple, at: np.ndarray, twin: np.ndarray, first: np.ndarray) -> tuple:
         """State: starts that may have a twin, those of them still to be sorted, those known to have one."""
-        covered = lambda at: np.cumsum(np.bincount(at, minlength=len(self.data) + 1)[:len(self.data)] - np.bincount(at + PERIOD, minlength=len(self.data) + 1)[:len(self.data)]) > 0
+        def covered(at: np.ndarray) -> np.ndarray:
+            steps = np.zeros(len(self.data) + PERIOD + 1, np.int32)
+            steps[at] += 1
+            steps[at + PERIOD] -= 1
+            return np.cumsum(steps[:len(self.data)], dtype=np.int32) > 0
+
         left = from_runs(state[0], len(self.data)) & ~covered(at[twin & ~first])
         return state[0], to_runs(left), to_runs(covered(at[twin]))
 
@@ -167,6 +178,10 @@ class WordBlock(Block):
         """Hashes of the text from one word up to another."""
         return self.letters.of(self.data[starts], self.ends[ends - 1])
 
+    def of_all(self, width: int) -> np.ndarray:
+        at = np.arange(len(self.data) - width + 1)
+        return self.of(at, at + width)
+
     def in_bytes(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.data[at], self.ends[at + self.span - 1]
 

@@ -9,10 +9,11 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jamcurve.llm import bpe, fingerprints, licenses, near_duplicates, packing, quality, repeats, secrets, tool_calls, toxicity
+from jamcurve.llm import bpe, fingerprints, hashing, licenses, near_duplicates, packing, quality, repeats, secrets, tool_calls, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, kept string"
 
@@ -175,6 +176,16 @@ def test_repeated_words(spark, words):
         assert found[n].kept == bytes(b for i, b in enumerate(d) if i not in gone)
 
 
+def test_hashing_a_block_repeats_no_work():
+    assert np.shares_memory(hashing.powers(10)[0], hashing.powers(99)[0])
+    values = np.random.default_rng(1).integers(0, 1 << 60, 70_000).astype(np.uint64)
+    for width in (1, 2, 201):
+        assert (repeats.window_minima(values, width) == np.lib.stride_tricks.sliding_window_view(values, width).min(1)).all()
+    text = hashing.Prefix(np.frombuffer(made(1, 50).encode(), np.uint8))
+    at = np.arange(len(text.sums) - 20)
+    assert (text.of_all(20) == text.of(at, at + 20)).all()
+
+
 def test_difference_cover():
     for r in (1, 2, 3):
         period, cover = repeats.difference_cover(r)

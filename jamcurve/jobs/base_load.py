@@ -29,13 +29,13 @@ HALF_BUCKET_US = 15 * tf.MICROS_PER_MINUTE
 
 
 def _base_of(deduped: DataFrame, minutes: int = 30) -> DataFrame:
-    base = base_ops.segment_base(deduped, minutes)
+    base = base_ops.segment_base(deduped, minutes, in_time_order=True)
     return base_ops.with_calendar(base).withColumn("bucket_date", tf.local_date("bucket_us"))
 
 
 def _write(base: DataFrame, base_path: str, dates: list[dt.date]) -> None:
     """Add the rows as a new version of each of the bucket ``dates``, also of those that have none any more."""
-    store.add_days(base.select(*base_ops.BASE_COLUMNS, "bucket_us", "bucket_date"), base_path, "bucket_date", dates)
+    store.add_days(base.select(*base_ops.BASE_COLUMNS, "bucket_us", "bucket_date"), base_path, "bucket_date", dates, in_time_order=True)
 
 
 def load_base_range(spark: SparkSession, root: str, aliases: DataFrame, base_path: str,
@@ -75,13 +75,20 @@ def refresh_base(spark: SparkSession, root: str, aliases: DataFrame, base_path:
 def rebuild_dates(jams_of: Callable[[list[tuple[int, int]]], DataFrame], aliases: DataFrame, base_path: str,
                   dates: list[dt.date], minutes: int = 30) -> None:
     """Store the base of the given bucket dates anew; ``jams_of`` reads the jam rows of local-microsecond ranges."""
-    if not dates:
-        return
-    # Every observation that can round into a touched date, read date by date
-    # (a single late row for an old date does not widen the scan to a long range).
+    if dates:
+        store_dates(observations(jams_of, aliases, dates), base_path, dates, minutes)
+
+
+def observations(jams_of: Callable[[list[tuple[int, int]]], DataFrame], aliases: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Every observation that can round into one of the bucket dates, once each."""
+    # Read date by date (a single late row for an old date does not widen the scan to a long range).
     ranges = [(tf.day_start_micros(d.isoformat()) - HALF_BUCKET_US,
                tf.day_start_micros(d.isoformat()) + tf.MICROS_PER_DAY + HALF_BUCKET_US) for d in dates]
-    deduped = clean.dedup_observations(clean.map_streets(jams_of(ranges), aliases))
+    return clean.dedup_observations(clean.map_streets(jams_of(ranges), aliases))
+
+
+def store_dates(deduped: DataFrame, base_path: str, dates: list[dt.date], minutes: int = 30) -> None:
+    """Store the base of the given bucket dates anew from all their observations."""
     _write(_base_of(deduped, minutes).where(F.col("bucket_date").isin(*dates)), base_path, dates)
 
 

@@ -19,6 +19,7 @@ from jamcurve.jobs import base_load, store
 from jamcurve.jobs.feed_append import append_feed
 from jamcurve.operators import profile
 from jamcurve.operators.live import feed_jam_rows
+from jamcurve.session import fresh_dir
 from jamcurve.sources import tables
 
 WIDTHS = (30, 5)
@@ -32,10 +33,18 @@ def whole_history(spark: SparkSession, root: str, path: str, ranges: list[tuple[
 
 
 def refresh(spark: SparkSession, root: str, aliases: DataFrame, path: str, rows: DataFrame) -> None:
-    """Rebuild the bucket dates that ``rows`` touch in both bases, then release new curves."""
-    for minutes in WIDTHS:
-        base_load.rebuild_dates(lambda ranges: whole_history(spark, root, path, ranges), aliases, f"{path}/base{minutes}",
-                                base_load.touched_dates(rows, minutes), minutes)
+    """Rebuild the bucket dates that ``rows`` touch in both bases, then release new curves.
+
+    The observations are reduced to one each once, for both bases.
+    """
+    dates = {minutes: base_load.touched_dates(rows, minutes) for minutes in WIDTHS}
+    if any(dates.values()):
+        found = base_load.observations(lambda ranges: whole_history(spark, root, path, ranges), aliases, sorted(set().union(*dates.values())))
+        kept = fresh_dir(spark, "observations")
+        found.drop("line_no").write.option("compression", "zstd").parquet(kept)
+        for minutes in WIDTHS:
+            if dates[minutes]:
+                base_load.store_dates(spark.read.schema(found.drop("line_no").schema).parquet(kept), f"{path}/base{minutes}", dates[minutes], minutes)
     store.write_version(profile.baseline_curves(base_load.read_internal(spark, f"{path}/base5")), f"{path}/curves")
 
 

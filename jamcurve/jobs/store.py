@@ -99,14 +99,16 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def add_days(df: DataFrame, path: str, by: str, days: list[dt.date]) -> None:
+def add_days(df: DataFrame, path: str, by: str, days: list[dt.date], in_time_order: bool = False) -> None:
     """Add ``df`` as a new version of each of the ``days`` that its date column ``by`` holds.
 
     A day without rows gets an empty version.  Readers see a day's version once
-    everything is written.
+    everything is written.  The rows of a day are brought together first, unless
+    ``df`` is dealt out ``in_time_order``.
     """
     spark, name = df.sparkSession, new_version_name()
-    df.withColumn("v", F.lit(name)).hint("rebalance", by).write.mode("append").partitionBy(by, "v").parquet(path)
+    placed = df if in_time_order else df.hint("rebalance", by)
+    placed.withColumn("v", F.lit(name)).write.mode("append").partitionBy(by, "v").parquet(path)
     for day in days:
         fs, marker = _fs(spark, f"{path}/{by}={day}/v={name}/_SUCCESS")
         fs.create(marker).close()

@@ -22,16 +22,19 @@ BASE_COLUMNS = ["category", "bucket", "new_street", "street", "line_geojson",
                 "length_km", "week", "weekday", "time_hm"]
 
 
-def segment_base(deduped: DataFrame, minutes: int = 30) -> DataFrame:
+def segment_base(deduped: DataFrame, minutes: int = 30, in_time_order: bool = False) -> DataFrame:
     """Base rows with an internal ``bucket_us`` (local microseconds) key.
 
     ``deduped`` carries ``ts_us, line_geojson, street, new_street, level,
     length``.  ``length_km`` is the mean length (nulls ignored) / 1000, null
-    when every length of the group is null.
+    when every length of the group is null.  With ``in_time_order`` the rows are
+    dealt out by time, so that those of a day can be written without another shuffle.
     """
     severe = F.col("level") >= 4
-    grouped = (deduped
-               .withColumn("bucket_us", tf.round_micros("ts_us", minutes))
+    bucketed = deduped.withColumn("bucket_us", tf.round_micros("ts_us", minutes))
+    if in_time_order:
+        bucketed = bucketed.repartitionByRange("bucket_us", "line_geojson")
+    grouped = (bucketed
                .groupBy("bucket_us", "new_street", "street", "line_geojson")
                .agg(F.sum("length").alias("sum_all"),
                     F.count("length").alias("n_all"),

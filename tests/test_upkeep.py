@@ -105,3 +105,14 @@ def test_rollover_after_a_stop_neither_loses_nor_repeats_rows(spark, tmp_path, m
         assert spark.read.parquet(f"{store}/jams").count() == 1
         assert {(r["category"], r["mean"]) for r in collect(rollover.read_curves(spark, store))} == {("3-4-5", 2.0), ("4-5", 3.0)}
         assert base_load.read_base(spark, f"{store}/base30").count() == 3
+
+
+def test_refresh_reduces_the_observations_once_for_both_bases(spark, tmp_path, monkeypatch):
+    # The second row rounds into the next day in the 30-minute base only.
+    root = write_tables(spark, tmp_path, jams=[jam(local(t), "Av. A", 3, 1000.0) for t in ("2024-04-21 08:00", "2024-04-21 23:50")], street_aliases=ALIASES)
+    calls, reduce = [], base_load.clean.dedup_observations
+    monkeypatch.setattr(base_load.clean, "dedup_observations", lambda rows: calls.append(1) or reduce(rows))
+    rollover.refresh(spark, root, aliases(spark, root), str(tmp_path / "store"), spark.read.parquet(f"{root}/jams.parquet"))
+    assert len(calls) == 1
+    for minutes, last in ((30, "04-22 00:00"), (5, "04-21 23:50")):
+        assert [f"{r['bucket']:%m-%d %H:%M}" for r in collect(base_load.read_base(spark, f"{tmp_path}/store/base{minutes}"), ["bucket"])] == ["04-21 08:00", last]

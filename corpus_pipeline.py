@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jamcurve.llm.near_duplicates import one_of_each
 from jamcurve.llm.packing import packed, token_pieces
 from jamcurve.llm.quality import judged
-from jamcurve.llm.repeats import whole_characters, without_repeats
+from jamcurve.llm.repeats import without_repeats
 from jamcurve.llm.secrets import masked
 from jamcurve.llm.tables import read_documents, stored
 
@@ -33,7 +33,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 400 bytes or over 50 words that occur several times; a document of nothing else stays, empty."""
     rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
-    left = without_repeats(docs.select("text", rest), words=51).select("rest.*", whole_characters("kept").alias("text"))
+    left = without_repeats(docs.select("text", rest), words=51).select("rest.*", F.col("kept_text").alias("text"))
     return with_text(docs, left, F.col("text"))
 
 

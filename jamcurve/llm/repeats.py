@@ -4,7 +4,7 @@ Every byte start is a suffix, and a passage of ``span`` bytes is repeated if two
 suffixes agree that far.  Sorting all suffixes of a corpus at once would take
 many times its size, so the work is divided:
 
-1. Documents are packed into blocks of a few megabytes.
+1. Documents are packed into blocks of about a megabyte.
 2. Anchors (the least hash of each window) show which starts can have a twin
    at all; all others are done with.
 3. Cover samples: the remaining starts at the positions of a difference cover
@@ -18,13 +18,14 @@ Suffixes are represented by 64-bit hashes of the stretch compared.  A block
 sends each value once, so a passage that a third of all documents share adds
 one entry per block to its bucket.
 
-Words can be counted instead of bytes; a suffix then starts at each word.
+Words can be counted besides bytes; suffixes of a second kind then start at each
+word, and both kinds go through the same steps together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from jamcurve.llm.hashing import Prefix, portions, text_bytes
+from jamcurve.llm.hashing import BYTE_VALUES, Prefix, portions, text_bytes
 from jamcurve.llm.tables import id_and_text, in_short_batches, read_documents, stored, stored_by
 
 RUNS = ArrayType(LongType())
@@ -161,16 +162,16 @@ class Block:
 class WordBlock(Block):
     """A block whose positions are words, runs of characters other than space and U+0009 to U+000D."""
 
-    def __init__(self, rows: pa.Array, text_at: int, span: int):
+    def __init__(self, whole: Block, span: int):
         self.span = span
-        self.text, self.text_bounds = text_bytes(pc.struct_field(rows, [text_at]))
+        self.text, self.text_bounds = whole.text, whole.text_bounds
         inside = np.concatenate([[False], (self.text != 32) & ((self.text < 9) | (self.text > 13)), [False]])
         edge = np.zeros(len(self.text) + 1, bool)
         edge[self.text_bounds] = True
         self.data = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
         self.ends = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1
         self.bounds = np.searchsorted(self.data, self.text_bounds)
-        self.letters = Prefix(self.text)
+        self.letters = whole.prefix
         self.prefix = self
         self.rest = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.data))
 
@@ -187,7 +188,7 @@ class WordBlock(Block):
 
 
 def in_blocks(docs: DataFrame, text_at: int) -> DataFrame:
-    """(block, rows): whole rows of ``docs`` in arrays of about two megabytes of text.
+    """(block, rows): whole rows of ``docs`` in arrays of about a megabyte of text.
 
     Kept as files bucketed by block, so that joining what other tasks find out
     about a block moves only the findings, never the text.
@@ -198,7 +199,7 @@ def in_blocks(docs: DataFrame, text_at: int) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             at = 0
-            for portion in portions(batch.column(text_at)):
+            for portion in portions(batch.column(text_at), 1 << 20):
                 rows = batch.slice(at, len(portion)).to_struct_array()
                 yield pa.RecordBatch.from_arrays([pa.array([block]), pa.ListArray.from_arrays([0, len(rows)], rows)], ["block", "rows"])
                 block, at = block + 1, at + len(portion)
@@ -213,6 +214,12 @@ def in_buckets(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray,
     return distinct, index, np.concatenate([[0], np.searchsorted(distinct, limits), [len(distinct)]])
 
 
+def each_name(names: Callable, kinds: list[Block], states: list) -> tuple[list[np.ndarray], np.ndarray]:
+    """The positions of each kind that are named, and all their names on end; those of two kinds differ."""
+    found = [names(kind, state) for kind, state in zip(kinds, states)]
+    return [at for at, _ in found], np.concatenate([values ^ np.uint64(i) * BYTE_VALUES[0] for i, (_, values) in enumerate(found)])
+
+
 def ranked(blocks: DataFrame, state: DataFrame | None, names: Callable, read: Callable) -> DataFrame:
     """Blocks with their state and, by bucket, how each of their names ranks among equal ones of all blocks.
 
@@ -223,8 +230,8 @@ def ranked(blocks: DataFrame, state: DataFrame | None, names: Callable, read: Ca
     held = blocks.join(state, "block") if state is not None else blocks.withColumn("state", F.lit(None).cast(ArrayType(RUNS)))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block, now in each_block(batches, read):
-            distinct, _, at = in_buckets(names(block, now)[1], buckets)
+        for number, kinds, now in each_block(batches, read):
+            distinct, _, at = in_buckets(each_name(names, kinds, now)[1], buckets)
             own = [(i, distinct[a:b].tobytes()) for i, (a, b) in enumerate(zip(at[:-1], at[1:])) if b > a]
             yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in own], pa.int32()), pa.array([number] * len(own), pa.int64()), pa.array([x for _, x in own], pa.binary())],
                                              ["bucket", "block", "names"])
@@ -246,90 +253,93 @@ def ranked(blocks: DataFrame, state: DataFrame | None, names: Callable, read: Ca
 
 
 def each_block(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[tuple]:
-    """Number, text and state of each block."""
+    """Number of each block, its text by kind of position, and the state of each kind."""
     for batch in batches:
         for i in range(batch.num_rows):
-            state = batch.column("state")[i].as_py()
-            yield batch.column("block")[i].as_py(), read(batch.column("rows")[i].values), state and [np.array(x, np.int64) for x in state]
+            kinds = read(batch.column("rows")[i].values)
+            runs = [np.array(x, np.int64) for x in batch.column("state")[i].as_py() or []]
+            yield batch.column("block")[i].as_py(), kinds, [runs[3 * k:3 * k + 3] for k in range(len(kinds))]
 
 
 def each_ranked(batches: Iterator[pa.RecordBatch], names: Callable, read: Callable) -> Iterator[tuple]:
-    """Also the positions that were named, whether each has a twin, and whether it is the first of its kind."""
+    """Number and rows of each block and, for each kind, its text, its state, the positions named, whether each has a twin, and whether it is the first of its sort."""
     for batch in batches:
         for i in range(batch.num_rows):
             one = batch.slice(i, 1)
-            number, block, state = next(each_block([one], read))
-            at, values = names(block, state)
+            number, kinds, states = next(each_block([one], read))
+            at, values = each_name(names, kinds, states)
             distinct, index, _ = in_buckets(values, 1)
             ranks = np.frombuffer(b"".join(one.column("ranks")[0].as_py() or []), np.uint8)
-            again = np.ones(len(at), bool)
+            again = np.ones(len(values), bool)
             again[np.unique(index, return_index=True)[1]] = False
             twin = (ranks[index] > 0) | (np.bincount(index, minlength=len(distinct))[index] > 1)
-            yield number, block, state, at, twin, ~again & (ranks[index] < 2), one.column("rows")[0].values
+            ends = np.cumsum([len(x) for x in at])[:-1]
+            yield number, one.column("rows")[0].values, list(zip(kinds, states, at, np.split(twin, ends), np.split(~again & (ranks[index] < 2), ends)))
 
 
 def stepped(table: DataFrame, names: Callable, step: Callable, read: Callable) -> DataFrame:
-    """(block, state) after the ranks are taken in."""
+    """(block, state) after the ranks are taken in; three arrays of the state belong to each kind."""
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block, state, at, twin, first, _ in each_ranked(batches, names, read):
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([[x.tolist() for x in step(block, state, at, twin, first)]], pa.list_(pa.list_(pa.int64())))], ["block", "state"])
+        for number, _, found in each_ranked(batches, names, read):
+            state = [x.tolist() for one in found for x in step(*one)]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([state], pa.list_(pa.list_(pa.int64())))], ["block", "state"])
 
     return stored(table.mapInArrow(take, StructType([StructField("block", LongType()), StructField("state", ArrayType(RUNS))])), "passages")
 
 
 def without_repeats(docs: DataFrame, span: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
-    """``docs`` with two more columns: ``kept`` (binary) and ``removed`` (array of start, end in bytes).
+    """``docs`` with more columns: ``kept`` (binary), ``removed`` (array of start, end in bytes) and ``kept_text``.
 
     Removed is every byte of a UTF-8 text covered by a string of ``span`` bytes
     that also starts anywhere else, in the same or another document, and with
     ``words`` also by that many successive words that do, however short; kept is
-    the rest, null and empty texts giving an empty one.  All copies of a
-    passage go, also those of whole documents.  Columns of these two names are
-    replaced.
+    the rest, null and empty texts giving an empty one, and ``kept_text`` the
+    same without characters of which a part is missing.  All copies of a
+    passage go, also those of whole documents.  With ``words``, two further
+    columns, ``span_kept`` and ``span_removed``, tell what ``span`` alone would
+    leave and remove.  Columns of these names are replaced.
     """
-    docs = docs.drop("kept", "removed")
+    new = ["kept", "removed", "kept_text", *(["span_kept", "span_removed"] if words else [])]
+    docs = docs.drop(*new)
     text_at = docs.columns.index(text_col)
     blocks = in_blocks(docs, text_at)
 
-    def compared(read: Callable) -> DataFrame:
-        state = stepped(ranked(blocks, None, Block.anchor_names, read), Block.anchor_names, Block.after_anchors, read)
-        state = stepped(ranked(blocks, state, Block.sample_names, read), Block.sample_names, Block.after_samples, read)
-        return ranked(blocks, state, Block.suffix_names, read)
-
-    read = partial(Block, text_at=text_at, span=span)
-    last = compared(read)
-    if words:
-        by_word = partial(WordBlock, text_at=text_at, span=words)
-        removed = lambda block, state, at, twin, first: [to_runs(block.removed(state, at, twin))]
-        more = stepped(compared(by_word), Block.suffix_names, removed, by_word)
-        last = last.join(more.withColumnRenamed("state", "more"), "block").withColumn("state", F.concat("state", "more")).drop("more")
+    def read(rows: pa.Array) -> list[Block]:
+        whole = Block(rows, text_at, span)
+        return [whole, WordBlock(whole, words)] if words else [whole]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block, state, at, twin, _, rows in each_ranked(batches, Block.suffix_names, read):
-            gone = block.removed(state, at, twin)
-            for runs in state[3:]:
-                gone |= from_runs(runs, len(gone))
-            texts, spans = [], []
-            for a, b in zip(block.bounds[:-1], block.bounds[1:]):
-                texts.append(block.data[a:b][~gone[a:b]].tobytes())
-                runs = to_runs(gone[a:b])
-                spans.append([{"start": x, "end": y} for x, y in zip(runs[0::2].tolist(), runs[1::2].tolist())])
-            more = [pa.array(texts, pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
-            yield pa.RecordBatch.from_arrays([*rows.flatten(), *more], [*rows.type.names, "kept", "removed"])
+    state = stepped(ranked(blocks, None, Block.anchor_names, read), Block.anchor_names, Block.after_anchors, read)
+    state = stepped(ranked(blocks, state, Block.sample_names, read), Block.sample_names, Block.after_samples, read)
 
-    pair = StructType([StructField("start", LongType()), StructField("end", LongType())])
-    return last.mapInArrow(cut, StructType([*docs.schema.fields, StructField("kept", BinaryType()), StructField("removed", ArrayType(pair))]))
+    def parted(block: Block, gone: np.ndarray) -> list[pa.Array]:
+        texts, spans = [], []
+        for a, b in zip(block.bounds[:-1], block.bounds[1:]):
+            texts.append(block.data[a:b][~gone[a:b]].tobytes())
+            runs = to_runs(gone[a:b])
+            spans.append([{"start": x, "end": y} for x, y in zip(runs[0::2].tolist(), runs[1::2].tolist())])
+        return [pa.array(texts, pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows, found in each_ranked(batches, Block.suffix_names, read):
+            block = found[0][0]
+            gone = [kind.removed(state, at, twin) for kind, state, at, twin, _ in found]
+            kept, removed = parted(block, np.logical_or.reduce(gone))
+            text = pa.array([x.decode(errors="ignore") for x in kept.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*rows.flatten(), kept, removed, text, *(parted(block, gone[0]) if words else [])], [*rows.type.names, *new])
 
-@F.arrow_udf(StringType())
-def whole_characters(data: pa.Array) -> pa.Array:
-    """UTF-8 bytes as text, leaving out characters of which a part is missing."""
-    return pa.array([x if x is None else x.decode(errors="ignore") for x in data.to_pylist()], pa.string())
+    spans = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
+    types = [BinaryType(), spans, StringType(), BinaryType(), spans]
+    last = ranked(blocks, state, Block.suffix_names, read)
+    return last.mapInArrow(cut, StructType([*docs.schema.fields, *(StructField(c, t) for c, t in zip(new, types))]))
 
 
 def cut_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur elsewhere."""
-    left = without_repeats(id_and_text(read_documents(spark, data_dir)))
+    """What passages of 400 bytes that occur elsewhere make up of every document, and its text without repeated passages.
+
+    Counts and digest are those of the 400 bytes alone; ``text`` is also
+    without shorter passages of over 50 words that occur elsewhere.
+    """
+    left = without_repeats(id_and_text(read_documents(spark, data_dir)), words=51)
     return left.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-                       (F.octet_length("text") - F.octet_length("kept")).cast("long").alias("n_removed"),
-                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), whole_characters("kept").alias("text"))
+                       (F.octet_length("text") - F.octet_length("span_kept")).cast("long").alias("n_removed"),
+                       F.size("span_removed").cast("long").alias("n_spans"), F.sha2("span_kept", 256).alias("kept_sha256"), F.col("kept_text").alias("text"))

@@ -176,6 +176,20 @@ def test_repeated_words(spark, words):
         assert found[n].kept == bytes(b for i, b in enumerate(d) if i not in gone)
 
 
+def test_documents_without_short_repeated_passages(spark, tmp_path):
+    short, long = " ".join(f"{i:02}" for i in range(51)), made(23, 200)
+    texts = [f"{made(i, 60)} {short} {made(i + 10, 60)}" for i in (30, 31)] + [f"{made(i, 60)}\n{long}" for i in (32, 33)] + [made(34, 60), None]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(repeats.cut_documents(spark, str(tmp_path)))
+    assert len(short) < 400 < len(long)
+    for i, text in enumerate(texts):
+        left = (text or "").replace(f"\n{long}", "")  # the line end before it is repeated too
+        size = len((text or "").encode())
+        assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (size, size - len(left.encode()), int(i in (2, 3)))
+        assert found[i].kept_sha256 == hashlib.sha256(left.encode()).hexdigest()
+        assert found[i].text == left.replace(short, "")
+
+
 def test_hashing_a_block_repeats_no_work():
     assert np.shares_memory(hashing.powers(10)[0], hashing.powers(99)[0])
     values = np.random.default_rng(1).integers(0, 1 << 60, 70_000).astype(np.uint64)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from jamcurve.llm.tables import stored
 
+#: Edges that one file holds at most on average: a small graph is not spread over a file for every partition.
+FILE_EDGES = 1 << 18
+
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the undirected ``edges`` (a, b); root is the smallest node reachable.
@@ -27,6 +30,6 @@ def components(edges: DataFrame) -> DataFrame:
         # ... then a node's smaller neighbours do.
         lower = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lower, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        now = stored(small.select("e.*").where("a <> b").distinct(), "edges")
+        now = stored(small.select("e.*").where("a <> b").distinct(), "edges", files=1 + state[0] // FILE_EDGES)
     roots = now.groupBy("a").agg(F.min("b").alias("root")).withColumnRenamed("a", "node")
     return roots.union(roots.select(F.col("root").alias("node"), "root").distinct())

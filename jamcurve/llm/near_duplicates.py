@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jamcurve.llm.components import components
 from jamcurve.llm.hashing import mix, shingles
-from jamcurve.llm.tables import id_and_text, read_documents, stored, stored_by
+from jamcurve.llm.tables import free_memory, freeing, id_and_text, read_documents, stored, stored_by
 
 #: Retained hashes.  A pair at 80 % similarity shares fewer than half of the union's sketch once in 100,000 times.
 SKETCH = 32
@@ -29,9 +29,12 @@ STARS = 2
 #: A value with more holders than this is counted by matrix products.
 FEW = 32
 #: Sets, and values in them, that one part of a long list holds at most on average.
-PART_SETS, PART_VALUES = 2048, 1 << 22
+PART_SETS, PART_VALUES = 2048, 1 << 21
+#: Sets whose shared values are counted at a time.
+ROWS = 512
 
 
+@freeing
 def shingle_sets(batches: Iterator[pa.RecordBatch], words: int, keep: int | None) -> Iterator[pa.RecordBatch]:
     """(doc_id, text, row_key) to (doc_id, row_key, node, n_shingles, values): the ``keep`` smallest hashes, or all."""
     for batch in batches:
@@ -83,30 +86,45 @@ def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return one.join(two, "b").where(similar("va", "vb", percent)).select("a", "b")
 
 
-def shared_values(sets: pa.ListArray) -> np.ndarray:
-    """How many values each two of the sets have in common."""
-    n, values = len(sets), sets.flatten().to_numpy()
-    row = np.repeat(np.arange(n), pc.list_value_length(sets).to_numpy())
+def held_values(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """(value, row) of every value in the sets, ordered by value, then row; values are numbered from 0."""
+    values = sets.flatten().to_numpy()
     order = np.argsort(values, kind="stable")
-    row, distinct = row[order], np.unique(values, return_inverse=True)[1][order]
-    common = np.bincount(distinct)[distinct] > FEW if len(distinct) else np.zeros(0, bool)
-    shared = np.zeros((n, n), np.int32)
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), pc.list_value_length(sets).to_numpy())[order]
+    values = values[order]
+    return np.cumsum(np.diff(values, prepend=values[:1]) != 0, dtype=np.int32), row
+
+
+def similar_sets(sets: pa.ListArray, percent: int) -> np.ndarray:
+    """Which two of the sets reach the similarity: one row of packed bits for each set.
+
+    Shared values are counted for ``ROWS`` sets at a time, so that only the bits grow with the square of their number.
+    """
+    n, sizes = len(sets), pc.list_value_length(sets).to_numpy().astype(np.int32)
+    value, row = held_values(sets)
+    common = np.bincount(value)[value] > FEW if len(value) else np.zeros(0, bool)
     # Pairs are counted one by one for values of few holders, by matrix products for the others.
-    few, holder = distinct[~common], row[~common]
-    for step in range(1, FEW):
-        same = np.flatnonzero(few[step:] == few[:-step])
-        np.add.at(shared.ravel(), holder[same] * n + holder[same + step], 1)
-        if not len(same):
-            break
-    shared = shared + shared.T
-    column = np.unique(distinct[common], return_inverse=True)[1]
-    row = row[common]
-    for first in range(0, column[-1] + 1 if len(column) else 0, 512):
-        a, b = np.searchsorted(column, [first, first + 512])
-        held = np.zeros((n, 512), np.float32)
-        held[row[a:b], column[a:b] - first] = 1
-        shared += (held @ held.T).astype(np.int32)
-    return shared
+    few, holder = value[~common], row[~common]
+    value, row = value[common], row[common]
+    column = np.cumsum(np.diff(value, prepend=value[:1]) != 0, dtype=np.int32)
+    similar = np.zeros((n, (n + 7) // 8), np.uint8)
+    for top in range(0, n, ROWS):
+        shared = np.zeros((min(ROWS, n - top), n), np.int32)
+        for step in range(1, FEW):
+            same = np.flatnonzero(few[step:] == few[:-step])
+            if not len(same):
+                break
+            for a, b in ((holder[same], holder[same + step]), (holder[same + step], holder[same])):
+                here = (a >= top) & (a < top + ROWS)
+                np.add.at(shared, (a[here] - top, b[here]), 1)
+        for first in range(0, column[-1] + 1 if len(column) else 0, 512):
+            a, b = np.searchsorted(column, [first, first + 512])
+            held = np.zeros((n, 512), np.float32)
+            held[row[a:b], column[a:b] - first] = 1
+            shared += (held[top:top + ROWS] @ held.T).astype(np.int32)
+        both = shared.astype(np.int64)
+        similar[top:top + ROWS] = np.packbits(both * 100 >= (sizes[top:top + ROWS, None] + sizes - both) * percent, axis=1)
+    return similar
 
 
 def new_links(table: pa.Table, percent: int) -> pa.Table:
@@ -114,16 +132,13 @@ def new_links(table: pa.Table, percent: int) -> pa.Table:
 
     Each node is linked to the first one that it can reach, unless both have the same root already.
     """
-    sets = table["every"].combine_chunks()
-    sizes, shared = pc.list_value_length(sets).to_numpy().astype(np.int64), shared_values(sets)
-    reached = np.full(len(sets), -1)
-    for first in range(len(sets)):
+    similar = similar_sets(table["every"].combine_chunks(), percent)
+    reached = np.full(len(similar), -1)
+    for first in range(len(similar)):
         todo = [first] if reached[first] < 0 else []
         reached[todo] = first
         while todo:
-            at = todo.pop()
-            both = shared[at].astype(np.int64)
-            near = np.flatnonzero((reached < 0) & (both * 100 >= (sizes[at] + sizes - both) * percent))
+            near = np.flatnonzero((reached < 0) & np.unpackbits(similar[todo.pop()], count=len(similar)).view(bool))
             reached[near] = first
             todo.extend(near)
     found = pa.table({"a": table["node"], "b": table["node"].take(pa.array(reached))})
@@ -144,7 +159,10 @@ def compared(lists: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     every = dealt.join(full.withColumnRenamed("values", "every"), "node")
 
     def compare(group: pa.Table) -> pa.Table:
-        return new_links(group, percent)
+        found = new_links(group, percent)
+        if len(group) > ROWS:
+            free_memory()
+        return found
 
     return every.groupBy("value", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).applyInArrow(
         compare, "a binary, b binary").distinct()

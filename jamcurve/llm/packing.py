@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from jamcurve.llm.bpe import encoding
 from jamcurve.llm.hashing import portions
-from jamcurve.llm.tables import id_and_text, read_documents, stored
+from jamcurve.llm.tables import freeing, id_and_text, read_documents, stored
 
 CAPACITY = 2048
 #: Sequences with less free space than this share of the capacity are full.
@@ -37,6 +37,7 @@ def token_pieces(docs: DataFrame, ranks: str, end: int = 0, capacity: int = CAPA
     """
     docs = id_and_text(docs, id_col, text_col)
 
+    @freeing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(ranks).encode_to_numpy
         for batch in batches:
@@ -114,6 +115,7 @@ def packed(items: DataFrame, capacity: int = CAPACITY, length_col: str = "length
         for at in range(0, len(out), 2000):
             yield out.slice(at, 2000)
 
+    @freeing
     def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("items")
@@ -129,7 +131,7 @@ def packed(items: DataFrame, capacity: int = CAPACITY, length_col: str = "length
     single = items.select(F.lit(0).cast("long").alias("sequence_id"), F.col(length_col).cast("long").alias("size"), F.array(F.struct(*[items[c] for c in items.columns])).alias("items"))
     level, done, tasks, left = 0, [], int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), None
     while True:
-        now = stored(single.mapInArrow(once(level), schema), "sequences")
+        now = stored(single.mapInArrow(freeing(once(level)), schema), "sequences")
         rest = now.where(F.col("size") < full)
         before, left = left, rest.count()
         if (level and tasks == 1) or left < 2 or (before is not None and left > 0.999 * before and left > ITEMS):

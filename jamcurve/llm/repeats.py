@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from jamcurve.llm.hashing import BYTE_VALUES, Prefix, portions, text_bytes
-from jamcurve.llm.tables import id_and_text, in_short_batches, read_documents, stored, stored_by
+from jamcurve.llm.tables import freeing, id_and_text, in_short_batches, read_documents, stored, stored_by
 
 RUNS = ArrayType(LongType())
 
@@ -195,6 +195,7 @@ def in_blocks(docs: DataFrame, text_at: int) -> DataFrame:
     """
     schema = StructType([StructField("block", LongType()), StructField("rows", ArrayType(docs.schema))])
 
+    @freeing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -229,6 +230,7 @@ def ranked(blocks: DataFrame, state: DataFrame | None, names: Callable, read: Ca
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     held = blocks.join(state, "block") if state is not None else blocks.withColumn("state", F.lit(None).cast(ArrayType(RUNS)))
 
+    @freeing
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, kinds, now in each_block(batches, read):
             distinct, _, at = in_buckets(each_name(names, kinds, now)[1], buckets)
@@ -279,6 +281,7 @@ def each_ranked(batches: Iterator[pa.RecordBatch], names: Callable, read: Callab
 
 def stepped(table: DataFrame, names: Callable, step: Callable, read: Callable) -> DataFrame:
     """(block, state) after the ranks are taken in; three arrays of the state belong to each kind."""
+    @freeing
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, _, found in each_ranked(batches, names, read):
             state = [x.tolist() for one in found for x in step(*one)]
@@ -319,6 +322,7 @@ def without_repeats(docs: DataFrame, span: int = 400, text_col: str = "text", wo
             spans.append([{"start": x, "end": y} for x, y in zip(runs[0::2].tolist(), runs[1::2].tolist())])
         return [pa.array(texts, pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
 
+    @freeing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows, found in each_ranked(batches, Block.suffix_names, read):
             block = found[0][0]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,26 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def free_memory() -> None:
+    """Return unused memory of this process to the system, numpy's as well as Arrow's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def freeing(work: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """``work`` on a partition's batches, which frees its memory at the end.
+
+    Spark keeps Python workers for later tasks; several idle ones would
+    otherwise each hold what their largest task took.
+    """
+    @wraps(work)
+    def run(*args, **named) -> Iterator[pa.RecordBatch]:
+        yield from work(*args, **named)
+        free_memory()
+
+    return run
+
+
 def stored(df: DataFrame, purpose: str, files: int | None = None) -> DataFrame:
     """Write ``df`` to the shared folder, small tables in few ``files``, and read it back.
 

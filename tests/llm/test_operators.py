@@ -7,13 +7,15 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from jamcurve.llm import bpe, fingerprints, hashing, licenses, near_duplicates, packing, quality, repeats, secrets, tool_calls, toxicity
+from jamcurve.llm import bpe, fingerprints, hashing, licenses, near_duplicates, packing, quality, repeats, secrets, tables, tool_calls, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, kept string"
 
@@ -249,6 +251,41 @@ def test_a_large_group_of_near_copies_takes_few_links(spark, monkeypatch):
     assert [r.root for r in near_duplicates.components(spark.createDataFrame(links)).collect()] == [bytes([0])] * 60
 
 
+def test_memory_of_comparing_a_list_grows_with_its_length():
+    def peak(n):
+        sets = pa.array([[*range(40), 1000 + i] for i in range(n)], pa.list_(pa.int64()))
+        names = pa.array([i.to_bytes(4, "big") for i in range(n)])
+        tracemalloc.start()
+        links = near_duplicates.new_links(pa.table({"node": names, "root": names, "every": sets}), 80)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert links["b"].to_pylist() == [bytes(4)] * (n - 1)
+        return most
+
+    assert peak(4000) < 3 * peak(2000)  # not four times as much
+
+
+def test_a_finished_task_leaves_little_memory_in_its_worker(spark):
+    def held():
+        return int(re.search(r"\nPss_Anon:\s+(\d+)", open("/proc/self/smaps_rollup").read())[1]) >> 10
+
+    @tables.freeing
+    def work(batches):
+        for batch in batches:
+            before = held()
+            parts = [np.ones(3000) for _ in range(6000)]  # 140 MB in small pieces, of which the last one stays
+            np.kept = parts.pop()
+            yield pa.RecordBatch.from_arrays([pa.array([before])], ["mb"])
+
+    def after(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([held()])], ["mb"])
+
+    one = spark.range(1).coalesce(1)
+    before, left = (one.mapInArrow(f, "mb long").first().mb for f in (work, after))
+    assert left < before + 70
+
+
 def test_toxicity_finds_altered_words(spark):
     # Insults and labels are made up for the test.
     texts = [made(i, 15) + (" you blockhead " if i % 4 == 0 else " ") + made(i + 1000, 15) for i in range(600)]
